@@ -1,0 +1,59 @@
+"""Scratch space in the cluster's shared checkpoint folder, where intermediate results outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pitchframe-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def write_new_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a path that must not exist, and return them as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a scratch table, whose columns later steps can prune and whose true size joins see."""
+    return write_new_table(rows, new_folder(rows.sparkSession, label))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once. Cheaper than `stage` for narrow rows that later steps read whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def concurrently(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A handful of rows as a DataFrame. Going through Arrow keeps them in the plan, where no Python worker is needed."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
