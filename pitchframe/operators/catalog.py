@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.paths import file_path, path_ids
-from pitchframe.operators.documents import current_files
-from pitchframe.operators.records import flatten_matches, listing_records
+from pitchframe.operators.records import flatten_matches
 from pitchframe.schema import SEASON, Landing
 
 _LABELS_IN_MESSAGE = 1000
@@ -55,11 +54,9 @@ def season_manifest(seasons: DataFrame, landing: Landing) -> DataFrame:
     A season needs its own file and, once that can be read, the events and lineups files of every match in it.
     """
     season_files = seasons.select(*SEASON, file_path(F.lit("matches"), *SEASON).alias("file_path"))
-    listings = listing_records(current_files(landing.matches, "matches").join(season_files, "file_path"))
+    listed = flatten_matches(landing.matches).select("file_path", "match_id").dropna().distinct()
     match_files = (
-        listings.select(*SEASON, "match_id")
-        .dropna()
-        .distinct()
+        listed.join(season_files, "file_path")
         .withColumn("kind", F.explode(F.lit(["events", "lineups"])))
         .withColumn("file_path", file_path(F.col("kind"), "match_id"))
     )

@@ -63,7 +63,7 @@ def _symptoms(tables: Tables) -> dict[str, tuple[DataFrame, str, tuple[str, ...]
             ("idx", "period_no", "ts_ms"),
         ),
         "incomplete_shots": (
-            checks.incomplete_shots(events),
+            checks.incomplete_shots(events).withColumn("event_type", F.lit("Shot")),
             """concat('no ', concat_ws(', ',
                 nvl2(shot_xg, NULL, 'xG'), nvl2(x, NULL, 'location'), nvl2(shot_outcome, NULL, 'outcome')))""",
             ("shot_xg", "x", "shot_outcome"),

@@ -1,21 +1,20 @@
 """The results of queries, stated a second time in DuckDB's SQL over views named after the input tables.
 
-Each `.sql` file is named after its query. A line `-- include <name>` stands for `shared/<name>.sql`, a piece of a
-WITH clause that several statements need.
+Each `.sql` file is named after its query and favours the literal definition over speed. A line
+`-- include <name>` stands for the statement in `<name>.sql`; those in `shared` are only ever included.
 """
 
 import re
 from importlib.resources import files
 
 
-def _expand(text: str) -> str:
-    def piece(line: re.Match) -> str:
-        return _expand((files(__name__) / "shared" / f"{line[1]}.sql").read_text()).rstrip()
-
-    return re.sub(r"^-- include (\w+)$", piece, text, flags=re.MULTILINE)
+def statement(name: str) -> str:
+    """One statement, complete in itself."""
+    text = (files(__name__) / f"{name}.sql").read_text().rstrip()
+    return re.sub(r"^ *-- include ([\w/]+)$", lambda line: statement(line[1]), text, flags=re.MULTILINE)
 
 
 def statements() -> dict[str, str]:
-    """Every statement, complete in itself, by the name of its query."""
-    sources = sorted(files(__name__).iterdir(), key=lambda source: source.name)
-    return {s.name.removesuffix(".sql"): _expand(s.read_text()) for s in sources if s.name.endswith(".sql")}
+    """Every statement by the name of its query."""
+    names = sorted(source.name.removesuffix(".sql") for source in files(__name__).iterdir() if ".sql" in source.name)
+    return {name: statement(name) for name in names}
