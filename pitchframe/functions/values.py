@@ -16,7 +16,7 @@ _DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _CLOCK = r"^\d\d:[0-5]\d:[0-5]\d(\.\d{1,3})?\z"
 _UUID_DECORATION = r"^urn:uuid:|[{}-]"
 _UUID_DIGITS = r"^(\p{XDigit}{8})(\p{XDigit}{4})(\p{XDigit}{4})(\p{XDigit}{4})(\p{XDigit}{12})\z"
-_CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+_CANONICAL_UUID = "[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 
 class Reading(NamedTuple):
@@ -75,15 +75,17 @@ def uuid(variant: Column) -> Reading:
     written = text(variant)
     digits = F.regexp_replace(written.value, _UUID_DECORATION, "")
     respelled = F.lower(F.regexp_replace(digits, _UUID_DIGITS, "$1-$2-$3-$4-$5"))
-    value = F.when(written.value.rlike(_CANONICAL_UUID), written.value).when(digits.rlike(_UUID_DIGITS), respelled)
+    token = variant.cast("string")
+    value = F.when(token.rlike(rf"^{_CANONICAL_UUID}\z"), token).when(digits.rlike(_UUID_DIGITS), respelled)
     return Reading(value, written.given)
 
 
 def uuid_list(variant: Column) -> Reading:
     """An array of UUIDs, in order and with repeats. One bad element makes the whole array malformed."""
-    elements = variant.try_cast("array<variant>")
-    ids = F.array_compact(F.transform(elements, lambda element: uuid(element).value))
-    return Reading(F.when(F.size(ids) == F.size(elements), ids), _is_given(variant))
+    ids = F.transform(variant.try_cast("array<variant>"), lambda element: uuid(element).value)
+    # Filtering a one-element array tests the ids and returns them with a single evaluation.
+    all_valid = F.filter(F.array(ids), lambda candidate: F.forall(candidate, lambda element: element.isNotNull()))
+    return Reading(F.get(all_valid, 0), _is_given(variant))
 
 
 def location(variant: Column) -> tuple[Reading, Reading]:

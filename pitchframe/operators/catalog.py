@@ -1,10 +1,9 @@
 """The provider's catalog of seasons, and which of a season's files have landed."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.frames import union_all
 from pitchframe.functions.paths import file_path, path_ids
 from pitchframe.operators.records import flatten_matches
 from pitchframe.schema import SEASON, Landing
@@ -64,7 +63,7 @@ def season_manifest(seasons: DataFrame, landing: Landing) -> DataFrame:
     paths = (
         files.selectExpr(f"'{kind}' AS kind", "file_path", "true AS landed") for kind, files in landing._asdict().items()
     )
-    return needed.join(reduce(DataFrame.union, paths).distinct(), ["kind", "file_path"], "left").selectExpr(
+    return needed.join(union_all(paths).distinct(), ["kind", "file_path"], "left").selectExpr(
         *SEASON, "file_path", "kind", "match_id", "landed IS NOT NULL AS present"
     )
 

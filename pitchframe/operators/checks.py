@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.numbers import as_doubles
+from pitchframe.functions.frames import as_doubles
 from pitchframe.functions.payload import with_payload_fields
 from pitchframe.functions.pitch import on_pitch
 from pitchframe.operators.sides import with_team_totals

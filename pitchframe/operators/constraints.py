@@ -1,11 +1,13 @@
 """The store's constraints as audits: required values, types, keys and references to matches."""
 
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.frames import union_all
 from pitchframe.operators.documents import current_files
 from pitchframe.operators.records import event_records, listing_records, player_records
 from pitchframe.operators.skew import salted_join
@@ -16,6 +18,12 @@ from pitchframe.sources.workspace import concurrently, stage
 EVENT_KEY_COLUMNS = ("match_id", "pos", "event_id", "idx")
 AUDITED_EVENT_COLUMNS = (*EVENT_KEY_COLUMNS, "file_path", "readable", "is_record", "missing", "malformed")
 
+_READERS = {"matches": listing_records, "lineups": player_records, "events": event_records}
+
+
+def _current_records(landing: Landing, kind: str) -> DataFrame:
+    return _READERS[kind](current_files(getattr(landing, kind), kind))
+
 
 class Records(NamedTuple):
     """The records of the current landed files."""
@@ -26,17 +34,17 @@ class Records(NamedTuple):
 
     @classmethod
     def of(cls, landing: Landing) -> "Records":
-        return cls(
-            listing_records(current_files(landing.matches, "matches")),
-            player_records(current_files(landing.lineups, "lineups")),
-            event_records(current_files(landing.events, "events")),
-        )
+        return cls(*(_current_records(landing, kind) for kind in _READERS))
 
-    def staged(self, *event_columns: str) -> "Records":
+    @classmethod
+    def staged(cls, landing: Landing, event_columns: Sequence[str]) -> "Records":
         """Parse the files once for repeated use, keeping of the events only `event_columns`."""
-        narrowed = self._replace(events=self.events.select(*dict.fromkeys(event_columns)))
-        writes = (partial(stage, rows, name) for name, rows in narrowed._asdict().items())
-        return Records(*concurrently(self.events.sparkSession, *writes))
+
+        def parse(kind: str) -> DataFrame:
+            records = _current_records(landing, kind)
+            return stage(records.select(*dict.fromkeys(event_columns)) if kind == "events" else records, kind)
+
+        return cls(*concurrently(landing.events.sparkSession, *(partial(parse, kind) for kind in _READERS)))
 
     @property
     def listed_ids(self) -> DataFrame:
@@ -46,7 +54,7 @@ class Records(NamedTuple):
 
 def _column_faults(records: Records, fault: str) -> DataFrame:
     named = (rows.selectExpr("file_path", "pos", f"explode_outer({fault}) AS column_name") for rows in records)
-    faults = reduce(DataFrame.union, named).where("column_name IS NOT NULL")
+    faults = union_all(named).where("column_name IS NOT NULL")
     return faults.groupBy("file_path", "pos", "column_name").agg(F.count("*").alias("n_records"))
 
 
@@ -61,34 +69,39 @@ def type_violations(records: Records) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """The non-null values of `key` that occur more than once, with their count `n`."""
     return rows.select(*key).dropna().groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
 
 
-def _contested_event_ids(events: DataFrame, stored_events: DataFrame) -> DataFrame:
-    """Landed event ids with other holders, landed or stored. A match's own stored rows are due to be replaced."""
+def contested_event_ids(events: DataFrame, stored_events: DataFrame) -> DataFrame:
+    """Landed events whose id has other holders: once if `landed` events share it, once if a `stored` one does.
+
+    A match's own stored events are due to be replaced, and contest nothing. The store's ids are joined rather than
+    grouped with the landed ones, so that a small batch is broadcast and the store is not shuffled.
+    """
     landed = events.select("match_id", "event_id", "pos").dropna()
     among_landed = salted_join(landed, repeated_keys(landed, "event_id"), ["event_id"], ["match_id", "pos"])
     owners = stored_events.selectExpr("event_id", "match_id AS owner")
     against_store = landed.join(owners, "event_id").where("owner <> match_id")
-    holders = among_landed.selectExpr("match_id", "event_id", "n AS landed", "0 AS stored").union(
+    return among_landed.selectExpr("match_id", "event_id", "n AS landed", "0 AS stored").union(
         against_store.selectExpr("match_id", "event_id", "1 AS landed", "1 AS stored")
     )
-    return holders.groupBy("match_id", "event_id").agg(F.expr("max(landed) + max(stored) AS n"))
 
 
 def key_violations(records: Records, stored_events: DataFrame) -> DataFrame:
     """Keys that occur `n` times where once is allowed: one row per rule, landed match and key value."""
+    contested = contested_event_ids(records.events, stored_events).groupBy("match_id", "event_id")
     rules = {
         "match_id": (repeated_keys(records.listings, "match_id"), "match_id"),
         "lineup_player": (repeated_keys(records.players, "match_id", "player_id"), "player_id"),
         "event_idx": (repeated_keys(records.events, "match_id", "idx"), "idx"),
-        "event_id": (_contested_event_ids(records.events, stored_events), "event_id"),
+        "event_id": (contested.agg(F.expr("max(landed) + max(stored) AS n")), "event_id"),
     }
     labelled = (
         rows.selectExpr(f"'{rule}' AS rule", "match_id", f"CAST({column} AS STRING) AS key_value", "n")
         for rule, (rows, column) in rules.items()
     )
-    return reduce(DataFrame.union, labelled)
+    return union_all(labelled)
 
 
 def orphan_violations(records: Records, tables: Tables) -> DataFrame:
@@ -112,7 +125,7 @@ def orphan_violations(records: Records, tables: Tables) -> DataFrame:
         "stored_events": unstored(tables.events),
         "stored_lineups": unstored(tables.lineups),
     }
-    labelled = reduce(DataFrame.union, (rows.withColumn("table_name", F.lit(name)) for name, rows in orphans.items()))
+    labelled = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in orphans.items())
     return labelled.join(stored, "match_id", "left").selectExpr(
         "table_name", "match_id", "n_rows", "in_store IS NOT NULL AS in_store"
     )
@@ -135,4 +148,4 @@ def table_violations(tables: Tables) -> DataFrame:
         for rule, key, groups in rules:
             key_value = f"to_json(struct({', '.join(key)})) AS key_value"
             found.append(groups.selectExpr(f"'{spec.name}' AS table_name", f"'{rule}' AS rule", key_value, "n"))
-    return reduce(DataFrame.union, found)
+    return union_all(found)

@@ -1,10 +1,9 @@
 """Triage of check failures: which ones are the provider's, and which of those recur enough to be worth reporting."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.frames import union_all
 from pitchframe.operators import checks
 from pitchframe.operators.audit import raw_payload_audit
 from pitchframe.operators.timeline import backward_jumps
@@ -89,7 +88,7 @@ def classified_failures(tables: Tables) -> DataFrame:
         )
         for name, (rows, pattern, relied_on) in _symptoms(tables).items()
     )
-    failures = stage(reduce(DataFrame.union, named), "failures")
+    failures = stage(union_all(named), "failures")
     key = ["match_id", "idx"]
     differences = raw_payload_audit(tables.events.join(failures, key, "left_semi"))
     differing = differences.groupBy(*key).agg(F.collect_set("column_name").alias("differing"))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.numbers import as_doubles, clip, total
+from pitchframe.functions.frames import as_doubles, with_every_label
+from pitchframe.functions.numbers import clip, total
 from pitchframe.operators.shots import shot_totals
 from pitchframe.schema import SEASON
 
@@ -62,9 +63,8 @@ def goals_above_xg(shots: DataFrame, matches: DataFrame) -> DataFrame:
         'season', competition_id, season_id, 'competition', competition_id, NULL, 'all', NULL, NULL
     ) AS (scope, competition_id, season_id)"""
     contributions = match_surpluses(shots, matches).selectExpr(scopes, *measures)
-    overall = shots.sparkSession.sql("SELECT 'all' AS scope")
     totals = (
-        contributions.unionByName(overall, allowMissingColumns=True)
+        with_every_label(contributions, "scope", ["all"])
         .groupBy("scope", *SEASON)
         .agg(*(total(name).alias(name) for name in measures))
     )

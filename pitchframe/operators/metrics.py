@@ -7,9 +7,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.functions.frames import with_every_label
 from pitchframe.functions.numbers import squared_error, surprise, total
 from pitchframe.operators.shots import shot_totals
-from pitchframe.sources.workspace import checkpoint, small_table
+from pitchframe.sources.workspace import checkpoint
 
 # Probabilities are ranked within this many equal ranges, and the ranges among each other, so no task sorts them all.
 SCORE_RANGES = 2**16
@@ -91,9 +92,8 @@ def approximate_auc(shots: DataFrame, scores: dict[str, str], max_error: float =
 
     counts = stack_scores(binned, bins).groupBy("model", "score").agg(*shot_totals())
     counts = counts.withColumn("wins", _goals_over_lower_misses(["model"], "score") + F.expr(_TIED_PAIRS))
-    every_score = small_table(shots.sparkSession, [(name,) for name in scores], "model string")
     return (
-        counts.unionByName(every_score, allowMissingColumns=True)
+        with_every_label(counts, "model", scores)
         .groupBy("model")
         .agg(total("shots").alias("shots"), total("goals").alias("goals"), F.expr(_AUC))
     )

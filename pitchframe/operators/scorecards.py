@@ -1,15 +1,14 @@
 """The checks' failing rows in one table, and counts of them per check, match and season."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.frames import union_all, with_every_label
 from pitchframe.functions.numbers import total
 from pitchframe.operators.checks import CHECKS, Check
 from pitchframe.schema import SEASON, Tables
-from pitchframe.sources.workspace import small_table
 
 
 def label_failures(results: dict[Check, DataFrame]) -> DataFrame:
@@ -19,7 +18,7 @@ def label_failures(results: dict[Check, DataFrame]) -> DataFrame:
     """
     details = "to_json(struct(* EXCEPT (match_id))) AS failing_row"
     labelled = (rows.selectExpr(f"'{check.label}' AS check_name", "match_id", details) for check, rows in results.items())
-    return reduce(DataFrame.union, labelled)
+    return union_all(labelled)
 
 
 def failing_rows(tables: Tables) -> DataFrame:
@@ -82,8 +81,7 @@ def failure_changes(stored_failures: DataFrame, incoming_failures: DataFrame, lo
 
 def regression_summary(changes: DataFrame) -> DataFrame:
     """Per check, the failures before and after a load and the number of matches that get worse or better."""
-    labels = small_table(changes.sparkSession, [(check.label,) for check in CHECKS], "check_name string")
-    every_check = changes.unionByName(labels, allowMissingColumns=True)
+    every_check = with_every_label(changes, "check_name", (check.label for check in CHECKS))
     return every_check.groupBy("check_name").agg(
         total("before").alias("failures_before"),
         total("after").alias("failures_after"),

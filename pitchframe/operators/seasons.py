@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.numbers import as_doubles, correlation, count_ratio, rounded_count_ratio
+from pitchframe.functions.frames import as_doubles
+from pitchframe.functions.numbers import correlation, count_ratio, rounded_count_ratio
 from pitchframe.operators.pressing import COUNTS, SIDE_COUNTS, pressing_counts, side_pressing, summed_counts
 from pitchframe.operators.shots import shot_features
 from pitchframe.operators.sides import team_matches, with_team_totals

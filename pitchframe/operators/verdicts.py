@@ -1,14 +1,13 @@
 """Which listed matches of a landed batch load, and why the others do not. A match loads whole or not at all."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.functions.paths import file_path
-from pitchframe.operators.constraints import AUDITED_EVENT_COLUMNS, Records, key_violations
+from pitchframe.functions.frames import union_all
+from pitchframe.operators.constraints import AUDITED_EVENT_COLUMNS, Records, contested_event_ids, repeated_keys
 from pitchframe.operators.merge import updated_matches
 from pitchframe.schema import Landing, Tables
 from pitchframe.sources.workspace import stage
@@ -17,65 +16,65 @@ from pitchframe.sources.workspace import stage
 STATUSES = ("skipped", "no_lineups", "unreadable", "missing_value", "malformed_value", "repeated_key", "loaded")
 IS_REJECTED = "status NOT IN ('skipped', 'loaded')"
 
+# True for one row of each file among its records.
+OPENS_FILE = "coalesce(pos, 0) = 0"
+
 
 def record_faults(records: DataFrame, *keep: str) -> DataFrame:
-    """The faults that a file shows by itself, row by row: the `keep` columns, status, file_path, pos and detail."""
-    faults = """inline(array(
-        struct('unreadable', IF(readable, '', 'not a JSON array')),
-        struct('missing_value', array_join(missing, ',')),
-        struct('malformed_value', array_join(malformed, ','))
-    )) AS (status, detail)"""
-    faulty = records.where("NOT readable OR size(missing) > 0 OR size(malformed) > 0")
-    return faulty.selectExpr(*keep, "file_path", "pos", faults).where("detail <> ''")
-
-
-def load_faults(records: Records, stored_events: DataFrame) -> DataFrame:
-    """Every reason why a listed match cannot load: match_id, status, file_path, pos and detail."""
-    listed = records.listed_ids
-    players, events = (rows.join(listed, "match_id", "left_semi") for rows in (records.players, records.events))
-    relevant = Records(records.listings.where("match_id IS NOT NULL"), players, events)
-
-    def absent(rows: DataFrame, kind: str, status: str) -> DataFrame:
-        lacking = listed.join(rows.select("match_id").distinct(), "match_id", "left_anti")
-        return lacking.withColumn("file_path", file_path(F.lit(kind), "match_id")).selectExpr(
-            "*", f"'{status}' AS status", "'not delivered' AS detail"
-        )
-
-    # Being listed twice is no fault: the listings are merged.
-    repeats = key_violations(relevant, stored_events).where("rule <> 'match_id'")
-    faults = [
-        *(record_faults(rows, "match_id") for rows in relevant),
-        absent(records.events, "events", "skipped"),
-        absent(records.players, "lineups", "no_lineups"),
-        repeats.select(
-            "match_id",
-            F.lit("repeated_key").alias("status"),
-            file_path(F.expr("IF(rule = 'lineup_player', 'lineups', 'events')"), "match_id").alias("file_path"),
-            F.concat_ws(" ", "rule", "key_value").alias("detail"),
-        ),
-    ]
-    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), faults)
-    return combined.select("match_id", "status", "file_path", "pos", "detail")
-
-
-def load_verdicts(listings: DataFrame, faults: DataFrame) -> DataFrame:
-    """One row per listed match: its number of listings, the place of its `first_listing`, and its status."""
-    statuses = F.lit(list(STATUSES))
-    worst = faults.groupBy("match_id").agg(F.min(F.array_position(statuses, F.col("status"))).cast("int").alias("rank"))
-    listed = (
-        listings.where("match_id IS NOT NULL")
-        .groupBy("match_id")
-        .agg(F.count("*").alias("listings"), F.min(F.struct("file_path", "pos")).alias("first_listing"))
+    """The faults that a file shows row by row: the `keep` columns with a status and, for a value, its column_name."""
+    faults = """inline(concat(
+        IF(readable, array(), array(struct('unreadable', string(NULL) AS name))),
+        transform(missing, name -> struct('missing_value', name AS name)),
+        transform(malformed, name -> struct('malformed_value', name AS name))
+    )) AS (status, column_name)"""
+    return records.where("NOT readable OR size(missing) > 0 OR size(malformed) > 0").selectExpr(*keep, faults)
+
+
+def _reasons(records: Records, stored_events: DataFrame) -> DataFrame:
+    """Everything that is wrong in the landed files, as match_id and a `reason` of status, table and column."""
+    # Files of unlisted matches are never loaded, so their ids contest nobody's.
+    listed_events = records.events.join(records.listed_ids, "match_id", "left_semi")
+    repeats = {
+        ("lineups", "player_id"): repeated_keys(records.players, "match_id", "player_id"),
+        ("events", "idx"): repeated_keys(records.events, "match_id", "idx"),
+        ("events", "event_id"): contested_event_ids(listed_events, stored_events),
+    }
+    found = [record_faults(rows, "match_id", f"'{table}' AS table_name") for table, rows in zip(Tables._fields, records)]
+    for (table, column), rows in repeats.items():
+        labels = (f"'{table}' AS table_name", "'repeated_key' AS status", f"'{column}' AS column_name")
+        found.append(rows.selectExpr("match_id", *labels))
+    return union_all(found).selectExpr("match_id", "struct(status, table_name, column_name) AS reason")
+
+
+def load_verdicts(records: Records, stored_events: DataFrame) -> DataFrame:
+    """One row per listed match: its `listings`, the place of its `first_listing`, its `status` and all `reasons`.
+
+    Listings, files and faults meet in one aggregation. Reasons name columns, not rows, so a match has few of them.
+    """
+    evidence = union_all(
+        [
+            records.listings.where("match_id IS NOT NULL").selectExpr("match_id", "struct(file_path, pos) AS place"),
+            records.players.where(OPENS_FILE).selectExpr("match_id", "true AS has_lineups"),
+            records.events.where(OPENS_FILE).selectExpr("match_id", "true AS has_events"),
+            _reasons(records, stored_events),
+        ]
+    )
+    matches = evidence.groupBy("match_id").agg(
+        F.expr("count(place) AS listings"),
+        F.expr("min(place) AS first_listing"),
+        F.expr("IF(bool_or(has_events), IF(bool_or(has_lineups), 'loaded', 'no_lineups'), 'skipped') AS by_files"),
+        F.expr("sort_array(collect_set(reason)) AS reasons"),
+    )
+    applying = F.array_intersect(F.lit(list(STATUSES)), F.expr("array_append(reasons.status, by_files)"))
+    return matches.where("listings > 0").select(
+        "match_id", "listings", "first_listing", applying[0].alias("status"), "reasons"
     )
-    status = F.coalesce(F.element_at(statuses, F.col("rank")), F.lit("loaded"))
-    return listed.join(worst, "match_id", "left").select("match_id", "listings", "first_listing", status.alias("status"))
 
 
 class Batch(NamedTuple):
-    """Landed records together with the faults and verdicts of their matches."""
+    """Landed records together with the verdicts on their matches."""
 
     records: Records
-    faults: DataFrame
     verdicts: DataFrame
 
     @property
@@ -97,6 +96,5 @@ def assess_batch(landing: Landing, stored_events: DataFrame, event_columns: Sequ
 
     Every value is validated, but beyond their keys the batch's events keep only `event_columns`.
     """
-    records = Records.of(landing).staged(*AUDITED_EVENT_COLUMNS, *event_columns)
-    faults = stage(load_faults(records, stored_events), "faults")
-    return Batch(records, faults, stage(load_verdicts(records.listings, faults), "verdicts"))
+    records = Records.staged(landing, [*AUDITED_EVENT_COLUMNS, *event_columns])
+    return Batch(records, stage(load_verdicts(records, stored_events), "verdicts"))

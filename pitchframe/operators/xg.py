@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe.functions.frames import small_table
 from pitchframe.functions.numbers import correlation
 from pitchframe.operators.folds import FOLDS, SEED, stratified_folds
 from pitchframe.operators.logistic import Scaling, Training, XgModel, fit_models, goal_probability
 from pitchframe.operators.shots import FEATURES, shot_totals
-from pitchframe.sources.workspace import checkpoint, small_table
+from pitchframe.sources.workspace import checkpoint
 
 
 def fit_xg(shots: DataFrame) -> XgModel | None:

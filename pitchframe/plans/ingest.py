@@ -1,10 +1,9 @@
 """The load: landed files into the match store, in one commit that writes only the matches it loads."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitchframe.functions.frames import union_all
 from pitchframe.operators.constraints import Records
 from pitchframe.operators.verdicts import IS_REJECTED, Batch, assess_batch
 from pitchframe.schema import PROMOTED_EVENTS, Landing
@@ -38,7 +37,7 @@ def ingest(landing: Landing, store: MatchStore, strict: bool = False) -> DataFra
 
     stored = store.tables
     if resumed:
-        batch = Batch(Records.of(landing), store.read("faults"), store.read("verdicts"))
+        batch = Batch(Records.of(landing), store.read("verdicts"))
     else:
         batch = assess_batch(landing, stored.events, PROMOTED_EVENTS.columns)
 
@@ -51,10 +50,8 @@ def ingest(landing: Landing, store: MatchStore, strict: bool = False) -> DataFra
         due = due.where(~listed_after(obstacle))
 
     changes = replacing_matches(batch._replace(verdicts=due).incoming(stored.matches)) | {"verdicts": batch.verdicts}
-    if stops:
-        changes["faults"] = batch.faults
-    else:
-        changes["quarantine"] = Replace(batch.faults.where(IS_REJECTED), BY_MATCH, keys_from="verdicts")
+    if not stops:
+        changes["quarantine"] = Replace(batch.verdicts.where(IS_REJECTED), BY_MATCH, keys_from="verdicts")
     store.commit(changes, note={"batch": batch_id, "finished": not stops})
     if stops:
         raise LoadStopped(obstacle)
@@ -73,5 +70,5 @@ def _identify(landing: Landing) -> str:
         files.selectExpr(f"xxhash64('{kind}', delivery_id, file_path, landed_at) AS delivery")
         for kind, files in landing._asdict().items()
     )
-    count, digest = reduce(DataFrame.union, keys).distinct().selectExpr("count(*)", "bit_xor(delivery)").first()
+    count, digest = union_all(keys).distinct().selectExpr("count(*)", "bit_xor(delivery)").first()
     return f"{count}:{digest}"

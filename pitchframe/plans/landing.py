@@ -1,10 +1,9 @@
 """Jobs around landed files that come before any load: what to fetch, and what state the files are in."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.frames import union_all
 from pitchframe.functions.paths import is_stray
 from pitchframe.operators.catalog import resolve_seasons, season_manifest
 from pitchframe.operators.documents import read_documents
@@ -32,7 +31,7 @@ def _all_kinds(landing: Landing) -> DataFrame:
     labelled = (
         files.withColumns({"kind": F.lit(kind), "stray": is_stray(kind)}) for kind, files in landing._asdict().items()
     )
-    return reduce(DataFrame.unionByName, labelled)
+    return union_all(labelled)
 
 
 def lay_out_raw_folder(landing: Landing, root: str) -> DataFrame:

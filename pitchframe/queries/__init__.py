@@ -5,3 +5,18 @@ location, call the job in `plans` or `streaming`, or use the command line.
 
 The `sql` folder states many results a second time, in DuckDB's SQL, as an independent test of them.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pitchframe.queries import expected_goals, landed_files, loading, quality, streams, team_play
+
+
+def by_name() -> dict[str, Callable]:
+    """Every query function by its name."""
+    return {
+        name: function
+        for module in (landed_files, loading, quality, team_play, expected_goals, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

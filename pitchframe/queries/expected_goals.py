@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchframe.functions.numbers import as_doubles
+from pitchframe.functions.frames import as_doubles
 from pitchframe.operators import bootstrap, calibration, experiments, finishing, folds, metrics, shots, xg
 from pitchframe.operators.logistic import goal_probability
 from pitchframe.operators.records import flatten_events

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.functions.numbers import as_doubles
+from pitchframe.functions.frames import as_doubles
 from pitchframe.operators import audit, catalog, constraints, records
 from pitchframe.operators.constraints import EVENT_KEY_COLUMNS, Records
 from pitchframe.operators.verdicts import assess_batch
@@ -71,7 +71,7 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that landed files repeat, among themselves or with another stored match."""
     data = DataFolder(spark, data_dir)
-    return constraints.key_violations(Records.of(data.landing).staged(*EVENT_KEY_COLUMNS), data.events)
+    return constraints.key_violations(Records.staged(data.landing, EVENT_KEY_COLUMNS), data.events)
 
 
 def orphan_violations(spark: SparkSession, data_dir: str) -> DataFrame:

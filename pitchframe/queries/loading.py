@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.functions.numbers import as_doubles
+from pitchframe.functions.frames import as_doubles
 from pitchframe.functions.payload import with_payload_fields
 from pitchframe.operators import merge
 from pitchframe.operators.verdicts import assess_batch

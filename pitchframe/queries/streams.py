@@ -1,11 +1,14 @@
-"""Queries that run a streaming job over all available input and return the table that it has written."""
+"""Queries that run a streaming job over all available input and return the table that it has written.
+
+Given the `root` of an earlier run, a query resumes that job and reads only the files added since.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchframe.functions.numbers import as_doubles
+from pitchframe.functions.frames import as_doubles
 from pitchframe.operators.shots import shot_features
 from pitchframe.operators.xg import fit_xg
 from pitchframe.sources.data_folder import DataFolder
@@ -14,65 +17,67 @@ from pitchframe.sources.workspace import new_folder
 from pitchframe.streaming import deliveries, feed, running_totals, time_alerts
 
 
-def _run(spark: SparkSession, job: Callable[..., StreamingQuery], *inputs) -> PublishedTables:
-    root = new_folder(spark, job.__name__)
-    job(*inputs, root).awaitTermination()
-    return PublishedTables(spark, root)
+def _catch_up(root: str | None, job: Callable[..., StreamingQuery], stream: DataFrame, *others) -> PublishedTables:
+    root = root or new_folder(stream.sparkSession, job.__name__)
+    job(stream, *others, root).awaitTermination()
+    return PublishedTables(stream.sparkSession, root)
 
 
-def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each match's newest acceptable delivery and the events that it left in the table."""
     event_files = DataFolder(spark, data_dir).stream("event_files")
-    return deliveries.ingested_matches(_run(spark, deliveries.ingest_events, event_files))
+    return deliveries.ingested_matches(_catch_up(root, deliveries.ingest_events, event_files))
 
 
-def stream_upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_matches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The matches table that the stream of season files adds up to."""
     match_files = DataFolder(spark, data_dir).stream("match_files")
-    return _run(spark, deliveries.upsert_matches, match_files).read("matches").drop("first_listed", "last_listed")
+    return _catch_up(root, deliveries.upsert_matches, match_files).read("matches").drop("first_listed", "last_listed")
 
 
-def stream_delivery_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_checks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The failures of the event-only checks in each delivery."""
     event_files = DataFolder(spark, data_dir).stream("event_files")
-    return _run(spark, deliveries.delivery_checks, event_files).read("deliveries")
+    return _catch_up(root, deliveries.delivery_checks, event_files).read("deliveries")
 
 
-def stream_match_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_readiness(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Which matches have both of their files, and which still wait for one."""
     data = DataFolder(spark, data_dir)
-    return _run(spark, feed.match_readiness, data.stream("event_files"), data.stream("lineup_files")).read("readiness")
+    files = data.stream("event_files"), data.stream("lineup_files")
+    return _catch_up(root, feed.match_readiness, *files).read("readiness")
 
 
-def stream_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_deliveries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The volume and health of the event feed per landing day."""
-    return _run(spark, feed.daily_deliveries, DataFolder(spark, data_dir).stream("event_files")).read("days")
+    return _catch_up(root, feed.daily_deliveries, DataFolder(spark, data_dir).stream("event_files")).read("days")
 
 
-def stream_goal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_goal_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each match's running score and whether it agrees with the official result."""
     data = DataFolder(spark, data_dir)
-    return _run(spark, running_totals.goal_reconciliation, data.stream("stored_events"), data.matches).read("scores")
+    events = data.stream("stored_events")
+    return _catch_up(root, running_totals.goal_reconciliation, events, data.matches).read("scores")
 
 
-def stream_team_ppda(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_team_ppda(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each team's running pressing counts and PPDA."""
     data = DataFolder(spark, data_dir)
-    return _run(spark, running_totals.team_ppda, data.stream("stored_events"), data.matches).read("teams")
+    return _catch_up(root, running_totals.team_ppda, data.stream("stored_events"), data.matches).read("teams")
 
 
-def stream_xg_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_xg_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each team's running shots, goals and xG per match, scored by a model of the stored shots."""
     data = DataFolder(spark, data_dir)
 
     def train():
         return fit_xg(shot_features(data.events, data.lineups))
 
-    tables = _run(spark, running_totals.xg_scoring, data.stream("stored_events"), data.lineups, train)
+    tables = _catch_up(root, running_totals.xg_scoring, data.stream("stored_events"), data.lineups, train)
     return as_doubles(tables.read("totals"), "provider_xg", "own_xg")
 
 
-def stream_time_goes_backwards(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_goes_backwards(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The backward-time alerts that are still open when all events have arrived."""
     events = DataFolder(spark, data_dir).stream("stored_events")
-    return _run(spark, time_alerts.backward_time_alerts, events).read("alerts").drop("block")
+    return _catch_up(root, time_alerts.backward_time_alerts, events).read("alerts").drop("block")

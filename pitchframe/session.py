@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON shrinks about tenfold in a shuffle, so a small partition is still a lot of parsing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load compiles more classes than the default cache holds, and every micro-batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream's private session would compile all code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

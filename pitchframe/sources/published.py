@@ -8,10 +8,11 @@ run again. Published files are never rewritten or deleted. One job at a time may
 import json
 import uuid
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchframe.functions.frames import union_all
 from pitchframe.sources import filesystem
 from pitchframe.sources.workspace import concurrently
 
@@ -60,7 +61,7 @@ class PublishedTables:
                 replaced = self._scan(part["schema"], later).select(*key)
                 rows = rows.join(replaced, key, "left_anti").select(*rows.columns)
             current.append(rows)
-        return reduce(DataFrame.unionByName, current)
+        return union_all(current)
 
     def commit(self, changes: dict[str, DataFrame | Replace], note: dict | None = None, reset: bool = False) -> None:
         """Write the changes and publish them as one version, with a `note` on the writer's progress.

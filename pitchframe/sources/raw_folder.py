@@ -3,7 +3,6 @@
 import posixpath
 import re
 import uuid
-from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions import values
+from pitchframe.functions.frames import union_all
 from pitchframe.functions.paths import KINDS
 from pitchframe.operators.documents import current_files, read_documents
 from pitchframe.schema import DELIVERIES, Landing
@@ -44,7 +44,7 @@ def write_raw_folder(landing: Landing, root: str) -> None:
                 target.move(draft, f"{base}/{path}")
             yield batch.select(["file_path"])
 
-    files = reduce(DataFrame.union, (current_files(rows, kind) for kind, rows in landing._asdict().items()))
+    files = union_all(current_files(rows, kind) for kind, rows in landing._asdict().items())
     files.select("file_path", "file_text").mapInArrow(write_files, "file_path string").count()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchframe.functions.frames import union_all
 from pitchframe.functions.paths import is_stray
 from pitchframe.operators.checks import EVENT_CHECKS
 from pitchframe.operators.constraints import AUDITED_EVENT_COLUMNS, repeated_keys
@@ -14,7 +15,7 @@ from pitchframe.operators.documents import distinct_deliveries
 from pitchframe.operators.merge import CORRECTABLE, SETTLED
 from pitchframe.operators.records import event_records, listing_records
 from pitchframe.operators.scorecards import failure_counts, label_failures
-from pitchframe.operators.verdicts import record_faults
+from pitchframe.operators.verdicts import OPENS_FILE, record_faults
 from pitchframe.schema import MATCHES, PROMOTED_EVENTS, TYPED_EVENT_COLUMNS
 from pitchframe.sources.published import PublishedTables, Replace
 from pitchframe.sources.store import BY_MATCH
@@ -23,13 +24,13 @@ from pitchframe.streaming.sink import Changes, merge_into, publish_stream
 
 BY_DELIVERY = ("delivery_id",)
 
+_FILE = ("delivery_id", "file_path")
+
 
 def _file_faults(records: DataFrame, kind: str) -> DataFrame:
-    """Stray paths, unreadable files and invalid records, as delivery_id, file_path, pos, status and detail."""
-    strays = records.where(is_stray(kind)).select("delivery_id", "file_path").distinct()
-    return record_faults(records.where(~is_stray(kind)), "delivery_id").unionByName(
-        strays.selectExpr("*", "'stray' AS status", "'unexpected path' AS detail"), allowMissingColumns=True
-    )
+    """Stray paths, unreadable files and invalid records, as delivery_id, file_path, pos, status and column_name."""
+    strays = records.where(OPENS_FILE).where(is_stray(kind)).selectExpr(*_FILE, "'stray' AS status")
+    return union_all([record_faults(records, *_FILE, "pos"), strays])
 
 
 class _EventDeliveries(NamedTuple):
@@ -46,15 +47,13 @@ class _EventDeliveries(NamedTuple):
 def _assess_event_files(batch: DataFrame, event_columns: Sequence[str]) -> _EventDeliveries:
     columns = dict.fromkeys(["delivery_id", "landed_at", *AUDITED_EVENT_COLUMNS, *event_columns])
     records = stage(event_records(distinct_deliveries(batch)).select(*columns), "delivered-events")
-    faults = _file_faults(records, "events")
-    for key in ("idx", "event_id"):
-        repeats = repeated_keys(records, "delivery_id", "file_path", key).selectExpr(
-            "delivery_id", "file_path", "'repeated_key' AS status", f"concat('{key} ', {key}) AS detail"
-        )
-        faults = faults.unionByName(repeats, allowMissingColumns=True)
-    faults = stage(faults, "delivery-faults")
+    repeats = (
+        repeated_keys(records, *_FILE, key).selectExpr(*_FILE, "'repeated_key' AS status", f"'{key}' AS column_name")
+        for key in ("idx", "event_id")
+    )
+    faults = stage(union_all([_file_faults(records, "events"), *repeats]), "delivery-faults")
 
-    proper = records.where("match_id IS NOT NULL AND coalesce(pos, 0) = 0")
+    proper = records.where(f"match_id IS NOT NULL AND {OPENS_FILE}")
     faulty = faults.selectExpr("delivery_id", "true AS faulty").distinct()
     verdicts = proper.join(faulty, "delivery_id", "left").selectExpr(
         "delivery_id", "match_id", "landed_at", "faulty IS NULL AS acceptable"

@@ -2,17 +2,15 @@
 
 import pytest
 
-from pitchframe.queries import expected_goals, landed_files, loading, quality, sql, streams, team_play
+from pitchframe.queries import by_name, sql
 from tests.support.dataset import assert_same, rows_of
 
-QUERY_MODULES = (expected_goals, landed_files, loading, quality, streams, team_play)
 SORTED_BY = {"team_ppda": "team", "qa_summary": "check_name", "competition_lookup": "label", "competition_catalog": "label"}
 
 
 @pytest.mark.parametrize("name", sql.statements())
 def test_query_agrees_with_its_sql(spark, dataset, name):
-    (query,) = (getattr(module, name) for module in QUERY_MODULES if hasattr(module, name))
-    result, expected = query(spark, dataset.path), dataset.sql(name)
+    result, expected = by_name()[name](spark, dataset.path), dataset.sql(name)
     rows = rows_of(result)
     assert_same(rows, expected)
     if dataset.tables["stored_events"]:
