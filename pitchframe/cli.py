@@ -157,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     querying = add(query, "--tables")
     querying.add_argument("name", choices=names, metavar="name", help=", ".join(names))
     querying.add_argument("--save", help="new folder for the whole result, as Parquet")
-    add(stream, "--tables", "--out").add_argument("name", choices=[name for name in names if name.startswith("stream_")])
+    streams = [name for name in names if name.startswith("stream_")]
+    add(stream, "--tables", "--out").add_argument("name", choices=streams)
     return parser
 
 

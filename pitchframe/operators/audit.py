@@ -7,7 +7,7 @@ from pitchframe.functions import values
 from pitchframe.functions.json_text import with_parsed_json
 from pitchframe.functions.paths import file_path
 from pitchframe.functions.payload import with_payload
-from pitchframe.operators.documents import current_files, read_documents
+from pitchframe.operators.documents import OPENS_FILE, current_files, read_documents
 from pitchframe.operators.records import event_records, typed_events
 from pitchframe.schema import EVENTS
 from pitchframe.sources.workspace import stage
@@ -15,13 +15,17 @@ from pitchframe.sources.workspace import stage
 # The columns that are read from the payload, in code point order.
 PAYLOAD_COLUMNS = tuple(sorted(name for name in EVENTS.columns if name not in ("match_id", "raw_json")))
 
+_OUTLINE = "map<string, map<string, struct<>>>"
+
 
 def raw_payload_audit(events: DataFrame) -> DataFrame:
     """One row per stored value that differs from what its own payload gives when it is typed again.
 
     Such a row points at the load or a later edit. A fault that does not show here came from the provider.
     """
-    stored = events.select(F.struct("match_id", *PAYLOAD_COLUMNS).alias("stored"), F.col("idx").alias("pos"), "raw_json")
+    stored = events.select(
+        F.struct("match_id", *PAYLOAD_COLUMNS).alias("stored"), F.col("idx").alias("pos"), "raw_json"
+    )
     derived = typed_events(with_parsed_json(stored, "doc", F.col("raw_json"), "variant"))
     differences = ", ".join(
         f"IF(stored.{name} <=> {name}, NULL, struct('{name}', string(stored.{name}), string({name})))"
@@ -52,7 +56,7 @@ def reload_event_diff(deliveries: DataFrame, matches: DataFrame, events: DataFra
     stored_paths = matches.select(file_path(F.lit("events"), "match_id").alias("file_path"))
     corrections = current_files(deliveries, "events").join(stored_paths, "file_path", "left_semi")
     records = stage(event_records(corrections).select("match_id", "readable", "pos", *PAYLOAD_COLUMNS), "corrections")
-    covered = records.where("readable").select("match_id").distinct()
+    covered = records.where(f"readable AND {OPENS_FILE}").select("match_id")
 
     key = ["match_id", "event_id"]
     compared = [name for name in PAYLOAD_COLUMNS if name not in key]
@@ -79,17 +83,15 @@ def raw_field_profile(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     stored = with_parsed_json(events, "doc", F.col("raw_json"), "variant").selectExpr("doc", "true AS is_stored")
     landed = read_documents(current_files(deliveries, "events")).selectExpr("doc", "false AS is_stored")
-    # An empty struct is the cheapest type to cast to where only the keys matter.
-    fields = """array_distinct(flatten(transform(
-        map_entries(try_cast(doc AS map<string, map<string, struct<>>>)),
-        top -> concat(
-            array(top.key),
-            transform(coalesce(map_keys(top.value), array()), child -> concat(top.key, '.', child))
-        )
-    )))"""
+    # Empty structs stand in for all values, which leaves a payload's outline. Only distinct outlines are exploded.
+    outline = F.to_json(F.col("doc").try_cast(_OUTLINE))
     event_type = F.coalesce(values.text(F.try_variant_get("doc", "$.type.name", "variant")).value, F.lit(""))
-    typed = stored.union(landed).withColumn("event_type", event_type)
-    occurrences = typed.selectExpr("event_type", "is_stored", f"explode({fields}) AS field")
-    return occurrences.groupBy("event_type", "field").agg(
-        F.expr("count_if(is_stored) AS n_stored"), F.expr("count_if(NOT is_stored) AS n_landed")
+    outlines = (
+        stored.union(landed)
+        .groupBy(event_type.alias("event_type"), outline.alias("outline"))
+        .agg(F.expr("count_if(is_stored) AS n_stored"), F.expr("count_if(NOT is_stored) AS n_landed"))
     )
+    children = "transform(coalesce(map_keys(top.value), array()), child -> concat(top.key, '.', child))"
+    fields = f"transform(map_entries(from_json(outline, '{_OUTLINE}')), top -> array_append({children}, top.key))"
+    occurrences = outlines.withColumn("field", F.expr(f"explode(array_distinct(flatten({fields})))"))
+    return occurrences.groupBy("event_type", "field").agg(*(F.sum(n).alias(n) for n in ("n_stored", "n_landed")))

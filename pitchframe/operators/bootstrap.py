@@ -64,9 +64,8 @@ def goals_above_xg_interval(
 
     An interval that holds 0 means that the over- or under-performance may well be chance.
     """
-    surpluses = checkpoint(
-        match_surpluses(shots, matches).selectExpr("competition_id", "match_id", f"bigint(difference * {_UNITS}) AS units")
-    )
+    units = f"bigint(difference * {_UNITS}) AS units"
+    surpluses = checkpoint(match_surpluses(shots, matches).selectExpr("competition_id", "match_id", units))
     counts = surpluses.groupBy("competition_id").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     sharded = salted_join(surpluses, counts, ["competition_id"], ["match_id"]).selectExpr(
         *surpluses.columns, "pmod(xxhash64(match_id), shards) AS shard"

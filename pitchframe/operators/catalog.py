@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
-from pitchframe.functions.paths import file_path, path_ids
+from pitchframe.functions.paths import KINDS, file_path, path_ids
 from pitchframe.operators.records import flatten_matches
 from pitchframe.schema import SEASON, Landing
 
@@ -61,7 +61,7 @@ def season_manifest(seasons: DataFrame, landing: Landing) -> DataFrame:
     )
     needed = season_files.withColumn("kind", F.lit("matches")).unionByName(match_files, allowMissingColumns=True)
     paths = (
-        files.selectExpr(f"'{kind}' AS kind", "file_path", "true AS landed") for kind, files in landing._asdict().items()
+        files.selectExpr(f"'{kind}' AS kind", "file_path", "true AS landed") for kind, files in zip(KINDS, landing)
     )
     return needed.join(union_all(paths).distinct(), ["kind", "file_path"], "left").selectExpr(
         *SEASON, "file_path", "kind", "match_id", "landed IS NOT NULL AS present"

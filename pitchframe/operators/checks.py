@@ -15,7 +15,7 @@ from pitchframe.functions.payload import with_payload_fields
 from pitchframe.functions.pitch import on_pitch
 from pitchframe.operators.sides import with_team_totals
 from pitchframe.operators.timeline import TOLERANCE_MS, backward_jumps
-from pitchframe.schema import Tables
+from pitchframe.schema import SEASON, Tables
 from pitchframe.vocabulary import (
     ALLOWED_AFTER_DISMISSAL,
     ALLOWED_FROM_BENCH,
@@ -26,14 +26,16 @@ from pitchframe.vocabulary import (
 )
 
 # A goal that counts towards the official score. An own goal appears as an event of the team that gains from it.
-IS_GOAL = f"period_no < {SHOOTOUT_PERIOD} AND (event_type = 'Own Goal For' OR event_type = 'Shot' AND shot_outcome = 'Goal')"
+IS_GOAL = (
+    f"period_no < {SHOOTOUT_PERIOD} AND (event_type = 'Shot' AND shot_outcome = 'Goal' OR event_type = 'Own Goal For')"
+)
 
 
 def goal_mismatch(matches: DataFrame, events: DataFrame) -> DataFrame:
     """Matches whose official score is not the number of goals in their events."""
     goals = events.where(IS_GOAL).groupBy("match_id", "team_id").agg(F.count("*").alias("goals"))
     counted = with_team_totals(
-        matches.select("match_id", "home_team_id", "home_team", "home_score", "away_team_id", "away_team", "away_score"),
+        matches.drop(*SEASON, "match_date", "stage"),
         goals,
         {"home_from_events": ("goals", "home_team_id"), "away_from_events": ("goals", "away_team_id")},
     )
@@ -99,7 +101,8 @@ def broken_related_events(events: DataFrame) -> DataFrame:
     """Links that name no event of the same match, one row per array element."""
     links = events.selectExpr("match_id", "idx", "event_type", "explode(related_events) AS related_id")
     targets = events.selectExpr("match_id", "event_id AS related_id")
-    return links.join(targets, ["match_id", "related_id"], "left_anti").select(*links.columns)
+    # With the id as the first key, the join's sort is decided by key prefixes alone.
+    return links.join(targets, ["related_id", "match_id"], "left_anti").select(*links.columns)
 
 
 def time_goes_backwards(events: DataFrame, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from pitchframe.functions.json_text import with_parsed_json
 from pitchframe.functions.paths import is_stray
 
+# Selects each file's first document, or the row that stands in for it: every file once, without a shuffle.
+OPENS_FILE = "coalesce(pos, 0) = 0"
+
 
 def _latest_per(deliveries: DataFrame, key: str) -> DataFrame:
     """Spark applies the limit before the shuffle too, so a key sends one text per task however often it came."""

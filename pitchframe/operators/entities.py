@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.numbers import total
+from pitchframe.operators.constraints import repeated_keys
 from pitchframe.operators.sides import team_matches
 from pitchframe.operators.skew import salted_join
+from pitchframe.sources.workspace import checkpoint
 
 # Sketches of 2^14 registers have a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -15,14 +17,12 @@ def name_conflicts(matches: DataFrame, lineups: DataFrame) -> DataFrame:
     """Teams and players that reports keyed by name get wrong: ids with several names, and names with several ids."""
     teams = team_matches(matches).selectExpr("'team' AS entity", "team_id AS entity_id", "team AS entity_name")
     players = lineups.selectExpr("'player' AS entity", "player_id AS entity_id", "player_name AS entity_name")
-    pairs = teams.union(players).groupBy(*teams.columns).agg(F.count("*").alias("appearances"))
+    pairs = checkpoint(teams.union(players).groupBy(*teams.columns).agg(F.count("*").alias("appearances")))
 
-    def shared(key: str, name: str) -> DataFrame:
-        # Counting the appearances column keeps this plan equal to that of `pairs`, whose shuffle is then reused.
-        return pairs.groupBy("entity", key).agg(F.expr(f"count_if(appearances > 0) AS {name}")).where(f"{name} > 1")
-
-    counted = salted_join(pairs, shared("entity_id", "names_of_id"), ["entity", "entity_id"], ["entity_name"], "left")
-    counted = salted_join(counted, shared("entity_name", "ids_of_name"), ["entity", "entity_name"], ["entity_id"], "left")
+    counted = pairs
+    for key, name in (("entity_id", "names_of_id"), ("entity_name", "ids_of_name")):
+        shared = repeated_keys(pairs, "entity", key).withColumnRenamed("n", name)
+        counted = salted_join(counted, shared, ["entity", key], ["entity_id", "entity_name"], "left")
     conflicts = counted.dropna(how="all", subset=["names_of_id", "ids_of_name"])
     return conflicts.select(*pairs.columns, "names_of_id", "ids_of_name").fillna(1, ["names_of_id", "ids_of_name"])
 

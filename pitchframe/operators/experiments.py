@@ -23,7 +23,8 @@ def _test_on_later_matches(
     scores |= {name: F.col(column) for name, column in given_scores.items()}
 
     is_test, goal = ~F.col("is_training"), F.col("goal")
-    scored = split.select("is_training", "goal", *(F.when(is_test, score).alias(name) for name, score in scores.items()))
+    test_scores = (F.when(is_test, score).alias(name) for name, score in scores.items())
+    scored = split.select("is_training", "goal", *test_scores)
     rows = (
         F.struct(
             F.lit(name).alias("model"),
@@ -62,6 +63,8 @@ def competition_transfer(tables: Tables) -> DataFrame:
     scored = shots.where("NOT is_league").withColumn("own_xg", goal_probability(model))
     return scored.groupBy("competition_id").agg(
         *shot_totals(),
-        *(F.sum(f"{name}_xg").cast("double").alias(f"{name}_xg") for name in ("own", "provider")),
-        *(F.avg(squared_error(F.col("goal"), F.col(f"{name}_xg"))).alias(f"{name}_brier") for name in ("own", "provider")),
+        F.sum("own_xg").alias("own_xg"),
+        F.sum("provider_xg").cast("double").alias("provider_xg"),
+        F.avg(squared_error(F.col("goal"), F.col("own_xg"))).alias("own_brier"),
+        F.avg(squared_error(F.col("goal"), F.col("provider_xg"))).alias("provider_brier"),
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 FOLDS = 5
 SEED = 42
 
-# Each class is ranked in 2^16 ranges of a hash. That bounds the table of offsets at 131,072 rows.
-_RANGE_BITS = 16
+# Each class is ranked in 2^12 ranges of a hash. That bounds the broadcast table of offsets at 8,192 rows.
+_RANGE_BITS = 12
 
 
 def stratified_folds(shots: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

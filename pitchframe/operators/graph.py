@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame, block_size: int = BLOCK_SIZE) -> Data
     bridges = shared.where("root <> idx").selectExpr("match_id", "root AS earlier", "idx AS later")
     merged = _contract_to_stars(bridges).selectExpr("match_id", "later AS root", "earlier AS merged_root")
     relabelled = labels.join(merged, ["match_id", "root"], "left")
-    return relabelled.selectExpr("match_id", "idx", "coalesce(merged_root, root) AS root").distinct()
+    return relabelled.groupBy("match_id", "idx").agg(F.expr("min(coalesce(merged_root, root)) AS root"))
 
 
 def _label_blocks(edges: DataFrame, block_size: int) -> DataFrame:
@@ -89,11 +89,16 @@ def trace_origins(parents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
     # Only the events at which paths enter another block take part in the doubling. All others follow in one step.
     entries = crossing.selectExpr("match_id", "origin AS idx").distinct()
     relays = stage(paths.join(entries, ["match_id", "idx"], "left_semi"), "relays")
-    while not relays.join(relays.selectExpr("match_id", "idx AS origin"), ["match_id", "origin"], "left_semi").isEmpty():
+    while _can_extend(relays):
         relays = stage(_extend(relays, relays), "relays")
     return _extend(paths, relays)
 
 
+def _can_extend(paths: DataFrame) -> bool:
+    starts = paths.selectExpr("match_id", "idx AS origin")
+    return not paths.join(starts, ["match_id", "origin"], "left_semi").isEmpty()
+
+
 def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
     """Each path continued by the onward path that starts at its origin, if there is one."""
     continuation = onward.selectExpr("match_id", "idx AS origin", "struct(origin, hops, weight) AS rest")

@@ -15,7 +15,7 @@ def event_links(events: DataFrame, *alike: str) -> DataFrame:
     shared = ["match_id", *alike]
     sources = events.selectExpr(*shared, "idx", "event_type = 'Pass' AS is_pass", "explode(related_events) AS event_id")
     targets = events.selectExpr(*shared, "event_id", "idx AS target_idx", "event_type = 'Pass' AS target_is_pass")
-    resolved = sources.join(targets, [*shared, "event_id"]).where("idx <> target_idx")
+    resolved = sources.join(targets, ["event_id", *shared]).where("idx <> target_idx")
     return resolved.selectExpr(
         "match_id",
         "least(idx, target_idx) AS earlier",

@@ -61,15 +61,17 @@ class Scaling:
 
 @dataclass(frozen=True)
 class XgModel:
-    """A fitted model. It scores as a plain column expression, in batches and streams alike."""
+    """A fitted model, with the numbers of shots and goals that it was trained on."""
 
     scaling: Scaling
     weights: dict[str, float]
     intercept: float
+    shots: int
+    goals: int
 
 
 def goal_probability(model: XgModel | None) -> Column:
-    """A shot's xG under `model`, or null if there is none."""
+    """A shot's xG under `model` as a plain expression, fit for batches and streams. Null if there is no model."""
     if model is None:
         return F.lit(None).cast("double")
     terms = (f"{_number(weight)} * ({model.scaling.z_score(name)})" for name, weight in model.weights.items())
@@ -147,18 +149,17 @@ def fit_models(shots: DataFrame, trainings: dict[Hashable, Training]) -> dict[Ha
     members = shots.selectExpr("goal", *features, f"posexplode(array({selections})) AS (model, used)").where("used")
     samples = members.groupBy("model").agg(*shot_totals(), *Scaling.aggregates(features)).collect()
 
-    scalings = [Scaling({}, {})] * len(trainings)
-    searches = {}
-    for sample in samples:
-        if 0 < sample.goals < sample.shots:
-            own_features = list(trainings.values())[sample.model].features
-            scalings[sample.model] = Scaling.from_row(features, sample).of(own_features)
-            searches[sample.model] = _Newton(len(features) + 1, sample.shots, sample.goals)
+    usable = {sample.model: sample for sample in samples if 0 < sample.goals < sample.shots}
+    scalings = [
+        Scaling.from_row(features, usable[model]).of(training.features) if model in usable else Scaling({}, {})
+        for model, training in enumerate(trainings.values())
+    ]
+    searches = {model: _Newton(len(features) + 1, sample.shots, sample.goals) for model, sample in usable.items()}
     _minimise(_design(members, features, scalings), len(features) + 1, len(trainings), searches)
 
     def fitted(model: int) -> XgModel:
         intercept, *weights = searches[model].point.tolist()
         own = {name: weight for name, weight in zip(features, weights) if name in scalings[model].means}
-        return XgModel(scalings[model], own, intercept)
+        return XgModel(scalings[model], own, intercept, usable[model].shots, usable[model].goals)
 
-    return {name: fitted(model) if model in searches else None for model, name in enumerate(trainings)}
+    return {name: fitted(model) if model in usable else None for model, name in enumerate(trainings)}

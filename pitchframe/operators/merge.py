@@ -43,7 +43,7 @@ def replace_match_rows(existing: DataFrame, incoming: DataFrame, match_ids: Data
 
 
 def _by_match(tables: Tables, match_ids: DataFrame, how: str) -> Tables:
-    ids = match_ids.select("match_id").distinct()
+    ids = match_ids.select("match_id")
     return Tables(*(rows.join(ids, "match_id", how).select(*rows.columns) for rows in tables))
 
 

@@ -12,9 +12,6 @@ from pitchframe.functions.numbers import squared_error, surprise, total
 from pitchframe.operators.shots import shot_totals
 from pitchframe.sources.workspace import checkpoint
 
-# Probabilities are ranked within this many equal ranges, and the ranges among each other, so no task sorts them all.
-SCORE_RANGES = 2**16
-
 
 def stack_scores(shots: DataFrame, scores: dict[str, str]) -> DataFrame:
     """One row per shot and model: `model`, `goal` and `score`. `scores` maps model names to SQL expressions."""
@@ -23,9 +20,13 @@ def stack_scores(shots: DataFrame, scores: dict[str, str]) -> DataFrame:
 
 
 def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shots and goals per distinct non-null `score`, with its `score_range`. Ties shrink before the shuffle."""
+    """Shots and goals per distinct non-null `score`, cut into ascending `score_range`s of similar size.
+
+    Scores can then be ranked within each range, and the few ranges among each other, so that no task sorts them all.
+    The cuts come from a sample: checkpoint the result before using it twice.
+    """
     counts = scored.where("score IS NOT NULL").groupBy(*by, "score").agg(*shot_totals())
-    return counts.withColumn("score_range", F.floor(F.col("score") * SCORE_RANGES))
+    return counts.repartitionByRange(*by, "score").withColumn("score_range", F.spark_partition_id())
 
 
 def _goals_over_lower_misses(by: Sequence[str], order: str) -> Column:
@@ -73,6 +74,11 @@ def compare_models(shots: DataFrame, scores: dict[str, str]) -> DataFrame:
     return score_metrics(stack_scores(shots, scores), ["model"])
 
 
+def _splits_around(cuts: list[float]) -> list[float]:
+    """Bin limits that put each cut in a bin by itself."""
+    return sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf})
+
+
 def approximate_auc(shots: DataFrame, scores: dict[str, str], max_error: float = 0.002) -> DataFrame:
     """The AUC of scores on any scale, within `max_error`, from two passes that shuffle only sketches and counts.
 
@@ -83,10 +89,9 @@ def approximate_auc(shots: DataFrame, scores: dict[str, str], max_error: float =
     # Adding zero turns -0.0 into 0.0, which the bins would otherwise tell apart.
     shots = checkpoint(shots.selectExpr("goal", *(f"{score} + 0D AS {name}" for name, score in scores.items())))
     steps = math.ceil(1 / max_error)
-    quantiles = shots.where("NOT goal").approxQuantile(list(scores), [i / steps for i in range(steps + 1)], max_error / 4)
-    splits = [
-        sorted({-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)}) for cuts in quantiles
-    ]
+    shares = [step / steps for step in range(steps + 1)]
+    quantiles = shots.where("NOT goal").approxQuantile(list(scores), shares, max_error / 4)
+    splits = [_splits_around(cuts or [0.0]) for cuts in quantiles]
     bins = {name: f"{name}_bin" for name in scores}
     binned = Bucketizer(splitsArray=splits, inputCols=list(bins), outputCols=list(bins.values())).transform(shots)
 

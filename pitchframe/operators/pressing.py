@@ -116,7 +116,8 @@ def adjusted_ppda(matches: DataFrame, events: DataFrame) -> DataFrame:
     this_match = Window.partitionBy("match_id", "opp_id")
     elsewhere = {f"other_{name}": F.col(f"all_{name}") - F.sum(name).over(this_match) for name in COUNTS}
     compared = salted_join(sides, faced, ["opp_id"], ["match_id"]).withColumns(elsewhere)
-    rated = compared.select(*sides.columns, count_ratio(*COUNTS).alias("ppda"), count_ratio(*elsewhere).alias("baseline"))
+    ppda, baseline = count_ratio(*COUNTS), count_ratio(*elsewhere)
+    rated = compared.select(*sides.columns, ppda.alias("ppda"), baseline.alias("baseline"))
     return rated.withColumn("ratio", F.expr("ppda / baseline"))
 
 
@@ -128,10 +129,8 @@ def ppda_rolling_form(matches: DataFrame, events: DataFrame, span: int = 5) -> D
         return {"matches": F.count("*").over(recent)} | {f"recent_{name}": F.sum(name).over(recent) for name in COUNTS}
 
     sides = side_pressing(matches, events, "match_date")
-    home_first = F.desc("side")
-    rolling = with_neighbours(
-        sides, ["team_id"], ["match_date", "match_id", home_first], F.col("match_date"), form, before=span - 1
-    )
+    order, month = ["match_date", "match_id", F.col("side") == "away"], F.trunc("match_date", "month")
+    rolling = with_neighbours(sides, ["team_id"], order, month, form, before=span - 1)
     summed = rolling.selectExpr(
         "match_id", "side", "team_id", "match_date", "matches", *(f"recent_{name} AS {name}" for name in COUNTS)
     )

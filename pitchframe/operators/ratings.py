@@ -73,12 +73,13 @@ def _sweep_with_joins(pairs: DataFrame, settings: _Settings) -> DataFrame:
         targets = pairs.join(partners, partner).groupBy(F.col(owner).alias("team_id")).agg(target.alias("target"))
         gap = F.expr(f"(target - {rating}) / greatest(target, {rating})")
         moved = {rating: F.col("target") * (1 + overshoot * gap), f"{rating}_gap": F.abs(gap)}
-        return ratings.join(targets, "team_id").withColumns(moved).drop("target")
+        return stage(ratings.join(targets, "team_id").withColumns(moved).drop("target"), "ratings")
 
-    ratings = pairs.groupBy("team_id").agg(F.sum("sides").alias("sides")).selectExpr("*", "1D AS press", "1D AS exposure")
+    teams = pairs.groupBy("team_id").agg(F.sum("sides").alias("sides"))
+    ratings = teams.selectExpr("*", "1D AS press", "1D AS exposure")
     for _ in range(_MAX_SWEEPS):
         ratings = update(ratings, "press", "team_id", "exposure", "opp_id")
-        ratings = stage(update(ratings, "exposure", "opp_id", "press", "team_id"), "ratings")
+        ratings = update(ratings, "exposure", "opp_id", "press", "team_id")
         if ratings.where(F.greatest("press_gap", "exposure_gap") > tolerance).isEmpty():
             return ratings.select("team_id", "sides", "press", "exposure")
     raise ArithmeticError("The pressing ratings did not converge.")

@@ -14,7 +14,7 @@ from pitchframe.functions import values
 from pitchframe.functions.paths import path_ids
 from pitchframe.functions.values import Reading
 from pitchframe.operators.documents import current_files, read_documents
-from pitchframe.schema import EVENTS, LINEUPS, MATCHES, XG, TableSpec
+from pitchframe.schema import EVENTS, LINEUPS, MATCHES, PROMOTED_EVENTS, XG, TableSpec
 
 LISTING_DOCUMENT = """struct<
     match_id: string,
@@ -31,6 +31,10 @@ TEAM_SHEET_DOCUMENT = """struct<
     team_id: string,
     lineup: array<struct<player_id: string, player_name: variant, jersey_number: string>>>"""
 
+# Providers give their xG value a key of their own, which this session setting names.
+XG_KEY_SETTING = "spark.pitchframe.xgKey"
+DEFAULT_XG_KEY = "provider_xg"
+
 EVENT_DOCUMENT = """struct<
     id: variant,
     index: string,
@@ -55,7 +59,7 @@ EVENT_DOCUMENT = """struct<
         end_location: variant>,
     carry: struct<end_location: variant>,
     shot: struct<
-        provider_xg: string,
+        `{xg_key}`: string,
         outcome: struct<name: variant>,
         body_part: struct<name: variant>,
         type: struct<name: variant>,
@@ -99,7 +103,7 @@ def _player_readings() -> dict[str, Reading]:
 
 
 @cache
-def _event_readings() -> dict[str, Reading]:
+def _event_readings(xg_key: str) -> dict[str, Reading]:
     x, y = values.location(_at("location"))
     # A JSON null is a variant like any other, so the first action that has the key wins even with a null value.
     end_x, end_y = values.location(F.coalesce(*(_at(f"{action}.end_location") for action in ("pass", "carry", "shot"))))
@@ -128,7 +132,7 @@ def _event_readings() -> dict[str, Reading]:
         "pass_recipient_id": values.integer(_at("pass.recipient.id")),
         "pass_outcome": values.text(_at("pass.outcome.name")),
         "shot_outcome": values.text(_at("shot.outcome.name")),
-        "shot_xg": values.decimal(_at("shot.provider_xg"), XG),
+        "shot_xg": values.decimal(_at("shot")[xg_key], XG),
         "shot_body_part": values.text(_at("shot.body_part.name")),
         "shot_type": values.text(_at("shot.type.name")),
         "card": values.text(card),
@@ -184,8 +188,9 @@ def player_records(files: DataFrame) -> DataFrame:
 
 def typed_events(documents: DataFrame) -> DataFrame:
     """Swap each row's `doc` for the columns of an event, promoted ones included."""
-    sources = _with_source(documents, EVENT_DOCUMENT).withColumn("raw_json", F.to_json("doc"))
-    return _typed(sources, _event_readings(), EVENTS)
+    xg_key = documents.sparkSession.conf.get(XG_KEY_SETTING, DEFAULT_XG_KEY)
+    sources = _with_source(documents, EVENT_DOCUMENT.format(xg_key=xg_key)).withColumn("raw_json", F.to_json("doc"))
+    return _typed(sources, _event_readings(xg_key), EVENTS)
 
 
 def event_records(files: DataFrame) -> DataFrame:
@@ -208,4 +213,4 @@ def flatten_lineups(deliveries: DataFrame) -> DataFrame:
 def flatten_events(deliveries: DataFrame) -> DataFrame:
     """One typed row per event in the current event files. Bad values become null and the row stays."""
     records = event_records(current_files(deliveries, "events")).where("is_record")
-    return records.select("match_id", "pos", *_event_readings(), "raw_json")
+    return records.select("match_id", "pos", *(name for name in PROMOTED_EVENTS.columns if name != "match_id"))

@@ -17,8 +17,9 @@ def label_failures(results: dict[Check, DataFrame]) -> DataFrame:
     Counting them never builds the JSON: Catalyst prunes each check down to its match_id.
     """
     details = "to_json(struct(* EXCEPT (match_id))) AS failing_row"
-    labelled = (rows.selectExpr(f"'{check.label}' AS check_name", "match_id", details) for check, rows in results.items())
-    return union_all(labelled)
+    return union_all(
+        rows.selectExpr(f"'{check.label}' AS check_name", "match_id", details) for check, rows in results.items()
+    )
 
 
 def failing_rows(tables: Tables) -> DataFrame:

@@ -38,7 +38,8 @@ def team_season_report(tables: Tables) -> DataFrame:
 def ppda_versus_results(matches: DataFrame, events: DataFrame) -> DataFrame:
     """Per competition, the correlation of its teams' season PPDA with their points per match.
 
-    Near zero, pressing is a style there rather than a mark of quality.
+    Near zero, pressing is a style there rather than a mark of quality. Two observations always lie on a line, so
+    the correlation needs at least three.
     """
     seasons = (
         side_pressing(matches, events, *SEASON, "points")
@@ -50,5 +51,5 @@ def ppda_versus_results(matches: DataFrame, events: DataFrame) -> DataFrame:
         F.count("*").alias("team_seasons"),
         F.avg("ppda").alias("mean_ppda"),
         F.avg("points").alias("mean_points"),
-        correlation("ppda", "points").alias("correlation"),
+        F.when(F.count("*") > 2, correlation("ppda", "points")).alias("correlation"),
     )

@@ -13,6 +13,8 @@ from pitchframe.vocabulary import PERIOD_START_MINUTES
 # A time that fell back into the period's first second was reset rather than misplaced.
 IS_RESET = "ts_ms < 1000"
 
+SWEPT_TOLERANCES_MS = (0, 100, 500, 1000, 5000, 60000)
+
 # Quantiles of gaps are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 10_000
 
@@ -47,7 +49,7 @@ def timestamp_corrections(events: DataFrame, tolerance_ms: int = TOLERANCE_MS) -
     targets = events.selectExpr(*PERIOD, "event_id", "idx AS linked_idx", "ts_ms AS linked_ts_ms")
     links = stage(links, "backward-jumps")
     anchors = (
-        links.join(targets, [*PERIOD, "event_id"])
+        links.join(targets, ["event_id", *PERIOD])
         .where("linked_idx < idx")
         .unionByName(links, allowMissingColumns=True)
         .groupBy("match_id", "idx", "ts_ms", "prev_ts_ms", "upper_ms")
@@ -95,7 +97,7 @@ def time_reset_patterns(matches: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def time_tolerance_sweep(events: DataFrame, tolerances_ms: Sequence[int] = (0, 100, 500, 1000, 5000, 60000)) -> DataFrame:
+def time_tolerance_sweep(events: DataFrame, tolerances_ms: Sequence[int] = SWEPT_TOLERANCES_MS) -> DataFrame:
     """The events and matches that the backward-time check would flag at each tolerance, from one pass."""
     counters = {f"over_{number}": tolerance for number, tolerance in enumerate(tolerances_ms)}
     per_match = (

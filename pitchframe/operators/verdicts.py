@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
 from pitchframe.operators.constraints import AUDITED_EVENT_COLUMNS, Records, contested_event_ids, repeated_keys
+from pitchframe.operators.documents import OPENS_FILE
 from pitchframe.operators.merge import updated_matches
 from pitchframe.schema import Landing, Tables
 from pitchframe.sources.workspace import stage
@@ -16,9 +17,6 @@ from pitchframe.sources.workspace import stage
 STATUSES = ("skipped", "no_lineups", "unreadable", "missing_value", "malformed_value", "repeated_key", "loaded")
 IS_REJECTED = "status NOT IN ('skipped', 'loaded')"
 
-# True for one row of each file among its records.
-OPENS_FILE = "coalesce(pos, 0) = 0"
-
 
 def record_faults(records: DataFrame, *keep: str) -> DataFrame:
     """The faults that a file shows row by row: the `keep` columns with a status and, for a value, its column_name."""
@@ -39,7 +37,9 @@ def _reasons(records: Records, stored_events: DataFrame) -> DataFrame:
         ("events", "idx"): repeated_keys(records.events, "match_id", "idx"),
         ("events", "event_id"): contested_event_ids(listed_events, stored_events),
     }
-    found = [record_faults(rows, "match_id", f"'{table}' AS table_name") for table, rows in zip(Tables._fields, records)]
+    found = [
+        record_faults(rows, "match_id", f"'{table}' AS table_name") for table, rows in zip(Tables._fields, records)
+    ]
     for (table, column), rows in repeats.items():
         labels = (f"'{table}' AS table_name", "'repeated_key' AS status", f"'{column}' AS column_name")
         found.append(rows.selectExpr("match_id", *labels))

@@ -10,7 +10,7 @@ from pitchframe.functions.frames import small_table
 from pitchframe.functions.numbers import correlation
 from pitchframe.operators.folds import FOLDS, SEED, stratified_folds
 from pitchframe.operators.logistic import Scaling, Training, XgModel, fit_models, goal_probability
-from pitchframe.operators.shots import FEATURES, shot_totals
+from pitchframe.operators.shots import FEATURES
 from pitchframe.sources.workspace import checkpoint
 
 
@@ -36,11 +36,12 @@ def out_of_fold_xg(folded: DataFrame, folds: int = FOLDS) -> CrossValidation:
 
     own_xg is null unless there are enough goals and misses for every fold to get one of each.
     """
-    shots, goals = folded.agg(*shot_totals()).first()
-    held_out = range(folds) if min(goals, shots - goals) >= folds else ()
-    models = fit_models(folded, {"all": Training()} | {fold: Training(f"fold <> {fold}") for fold in held_out})
-    scores = (F.when(F.col("fold") == fold, goal_probability(models.get(fold))) for fold in range(folds))
-    return CrossValidation(folded.withColumn("own_xg", F.coalesce(*scores)), models["all"])
+    models = fit_models(folded, {"all": Training()} | {fold: Training(f"fold <> {fold}") for fold in range(folds)})
+    full = models.pop("all")
+    if full is None or min(full.goals, full.shots - full.goals) < folds:
+        return CrossValidation(folded.withColumn("own_xg", goal_probability(None)), full)
+    scores = (F.when(F.col("fold") == fold, goal_probability(model)) for fold, model in models.items())
+    return CrossValidation(folded.withColumn("own_xg", F.coalesce(*scores)), full)
 
 
 def coefficients(spark: SparkSession, model: XgModel | None) -> DataFrame:

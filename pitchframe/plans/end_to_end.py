@@ -11,7 +11,7 @@ from pitchframe.plans.xg import xg_reports
 from pitchframe.schema import Landing, Tables
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.store import MatchStore
-from pitchframe.sources.workspace import concurrently, stage
+from pitchframe.sources.workspace import concurrently, stage, temporary_stages
 
 
 def raw_files_to_reports(landing: Landing, store: MatchStore, output: PublishedTables) -> DataFrame:
@@ -23,17 +23,18 @@ def raw_files_to_reports(landing: Landing, store: MatchStore, output: PublishedT
     store.commit({}, reset=True)
     ingest(landing, store)
     tables = store.tables
-    failures, model_reports = concurrently(
-        store.spark,
-        lambda: stage(failing_rows(tables), "failures"),
-        lambda: xg_reports(tables.events, tables.lineups),
-    )
-    reports = {
-        "qa_failures": failures,
-        "qa_summary": qa_summary(failures),
-        "team_ppda": team_ppda(tables.matches, tables.events),
-    }
-    output.commit(reports | model_reports)
+    with temporary_stages(store.spark):
+        failures, model_reports = concurrently(
+            store.spark,
+            lambda: stage(failing_rows(tables), "failures"),
+            lambda: xg_reports(tables.events, tables.lineups),
+        )
+        reports = {
+            "qa_failures": failures,
+            "qa_summary": qa_summary(failures),
+            "team_ppda": team_ppda(tables.matches, tables.events),
+        }
+        output.commit(reports | model_reports)
     return overview(tables, output)
 
 
@@ -41,12 +42,13 @@ def overview(tables: Tables, reports: PublishedTables) -> DataFrame:
     """The headline figures of a run as section, item, a count `n` and, where there is one, a `value`."""
     no_value = "double(NULL)"
     model = reports.read("xg_summary")
+    shots = model.first().shots
     sections = [
         *(rows.selectExpr("'load'", f"'{name}'", "count(*)", no_value) for name, rows in tables._asdict().items()),
         reports.read("qa_summary").selectExpr("'qa'", "check_name", "failures", no_value),
         reports.read("team_ppda").selectExpr("'ppda'", "team", "matches", "ppda"),
         model.selectExpr("'xg'", "'shots'", "shots", "coalesce(provider_total, 0)"),
         model.selectExpr("'xg'", "'goals'", "goals", no_value),
-        reports.read("xg_coefficients").selectExpr("'coefficient'", "feature", f"{model.first().shots}L", "coefficient"),
+        reports.read("xg_coefficients").selectExpr("'coefficient'", "feature", f"{shots}L", "coefficient"),
     ]
     return reduce(DataFrame.union, sections).toDF("section", "item", "n", "value")

@@ -9,6 +9,7 @@ from pitchframe.operators.verdicts import IS_REJECTED, Batch, assess_batch
 from pitchframe.schema import PROMOTED_EVENTS, Landing
 from pitchframe.sources.published import Replace
 from pitchframe.sources.store import BY_MATCH, MatchStore, replacing_matches
+from pitchframe.sources.workspace import temporary_stages
 
 
 class LoadStopped(Exception):
@@ -31,31 +32,33 @@ def ingest(landing: Landing, store: MatchStore, strict: bool = False) -> DataFra
     stopped. Running a finished batch again changes nothing.
     """
     batch_id = _identify(landing)
-    resumed = store.note.get("batch") == batch_id
-    if resumed and store.note["finished"]:
-        return store.read("verdicts")
-
-    stored = store.tables
-    if resumed:
-        batch = Batch(Records.of(landing), store.read("verdicts"))
-    else:
-        batch = assess_batch(landing, stored.events, PROMOTED_EVENTS.columns)
-
-    obstacle = batch.verdicts.where(IS_REJECTED).orderBy("first_listing").first() if strict or resumed else None
-    stops = strict and obstacle is not None
-    due = batch.verdicts
-    if resumed:
-        due = due.where(listed_after(obstacle))
-    if stops:
-        due = due.where(~listed_after(obstacle))
-
-    changes = replacing_matches(batch._replace(verdicts=due).incoming(stored.matches)) | {"verdicts": batch.verdicts}
-    if not stops:
+    if store.note.get("batch") != batch_id:
+        with temporary_stages(store.spark):
+            batch = assess_batch(landing, store.tables.events, PROMOTED_EVENTS.columns)
+            obstacle = _first_rejected(batch.verdicts) if strict else None
+            due = ~listed_after(obstacle) if obstacle else F.lit(True)
+            _commit(batch, due, store, batch_id, finished=obstacle is None)
+
+    verdicts = store.read("verdicts")
+    if not store.note["finished"]:
+        obstacle = _first_rejected(verdicts)
+        if strict:
+            raise LoadStopped(obstacle)
+        _commit(Batch(Records.of(landing), verdicts), listed_after(obstacle), store, batch_id, finished=True)
+    return verdicts
+
+
+def _commit(batch: Batch, due: Column, store: MatchStore, batch_id: str, finished: bool) -> None:
+    """Write those loading matches whose verdicts satisfy `due`, and record how far the batch has come."""
+    incoming = Batch(batch.records, batch.verdicts.where(due)).incoming(store.tables.matches)
+    changes = replacing_matches(incoming) | {"verdicts": batch.verdicts}
+    if finished:
         changes["quarantine"] = Replace(batch.verdicts.where(IS_REJECTED), BY_MATCH, keys_from="verdicts")
-    store.commit(changes, note={"batch": batch_id, "finished": not stops})
-    if stops:
-        raise LoadStopped(obstacle)
-    return store.read("verdicts")
+    store.commit(changes, note={"batch": batch_id, "finished": finished})
+
+
+def _first_rejected(verdicts: DataFrame) -> Row | None:
+    return verdicts.where(IS_REJECTED).orderBy("first_listing").first()
 
 
 def listed_after(verdict: Row) -> Column:

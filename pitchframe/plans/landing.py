@@ -41,11 +41,8 @@ def lay_out_raw_folder(landing: Landing, root: str) -> DataFrame:
     read_back = documents.groupBy("kind", "file_path").agg(
         F.expr("IF(bool_and(readable), count(pos), NULL) AS n_elements")
     )
-    deliveries = (
-        _all_kinds(landing)
-        .selectExpr("kind", "file_path", "stray", "landed_at", "delivery_id", "bigint(octet_length(file_text)) AS n_bytes")
-        .distinct()
-    )
+    measured = _all_kinds(landing).withColumn("n_bytes", F.octet_length("file_text").cast("bigint"))
+    deliveries = measured.drop("file_text").distinct()
     paths = deliveries.groupBy("kind", "file_path", "stray").agg(
         F.count("*").alias("deliveries"),
         F.expr("IF(stray, NULL, max(struct(landed_at, delivery_id, n_bytes))) AS newest"),

@@ -46,7 +46,7 @@ def reset_store(tables: Tables, store: MatchStore) -> None:
 def withdraw_matches(withdrawals: DataFrame, store: MatchStore) -> DataFrame:
     """Rewrite the store without the withdrawn matches, and report for each earlier match what is left of it."""
     before = store.tables
-    store.commit(delete_matches(before, withdrawals)._asdict())
+    store.commit(delete_matches(before, checkpoint(withdrawals.select("match_id").distinct()))._asdict())
     after = load_report(store.tables).selectExpr("match_id", "n_events AS events_left", "n_players AS players_left")
     report = load_report(before).join(after, "match_id", "left").selectExpr("*", "events_left IS NULL AS deleted")
     return report.fillna(0, ["events_left", "players_left"]).selectExpr(

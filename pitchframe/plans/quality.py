@@ -10,7 +10,7 @@ from pitchframe.operators.verdicts import assess_batch
 from pitchframe.schema import TYPED_EVENT_COLUMNS, Landing, Tables
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.store import MatchStore
-from pitchframe.sources.workspace import checkpoint, concurrently, stage
+from pitchframe.sources.workspace import checkpoint, concurrently, stage, temporary_stages
 
 
 def publish_validated(tables: Tables, validated: MatchStore) -> DataFrame:
@@ -18,15 +18,16 @@ def publish_validated(tables: Tables, validated: MatchStore) -> DataFrame:
 
     Beside its three tables it gets the `scorecard`, the `held_back_matches` and their `held_back_failures`.
     """
-    failures = stage(failing_rows(tables), "failures")
-    scorecard = stage(match_scorecard(tables.matches, failures), "scorecard")
-    held_back = scorecard.where("NOT passed")
-    evidence = {
-        "scorecard": scorecard,
-        "held_back_matches": tables.matches.join(held_back, "match_id", "left_semi"),
-        "held_back_failures": failures.join(held_back, "match_id", "left_semi"),
-    }
-    validated.commit(keep_matches(tables, scorecard.where("passed"))._asdict() | evidence, reset=True)
+    with temporary_stages(validated.spark):
+        failures = stage(failing_rows(tables), "failures")
+        scorecard = stage(match_scorecard(tables.matches, failures), "scorecard")
+        held_back = scorecard.where("NOT passed")
+        evidence = {
+            "scorecard": scorecard,
+            "held_back_matches": tables.matches.join(held_back, "match_id", "left_semi"),
+            "held_back_failures": failures.join(held_back, "match_id", "left_semi"),
+        }
+        validated.commit(keep_matches(tables, scorecard.where("passed"))._asdict() | evidence, reset=True)
     return validated.read("scorecard")
 
 
@@ -40,8 +41,7 @@ class Regression(NamedTuple):
 def check_batch(landing: Landing, tables: Tables, output: PublishedTables) -> Regression:
     """Run the checks as regression tests on a landed batch, without loading it.
 
-    Publishes the `summary`, the `verdict`, and as `regressions` the failing rows of each check in the matches that
-    would get worse in it.
+    Publishes the `summary`, the `verdict`, and as `regressions` the failing rows of the matches that would get worse.
     """
 
     def check_incoming() -> tuple[DataFrame, DataFrame]:
@@ -51,14 +51,15 @@ def check_batch(landing: Landing, tables: Tables, output: PublishedTables) -> Re
     def check_stored() -> DataFrame:
         return stage(failing_rows(tables).drop("failing_row"), "stored-failures")
 
-    (incoming, loaded_ids), stored = concurrently(output.spark, check_incoming, check_stored)
-    changes = checkpoint(failure_changes(stored, incoming, loaded_ids))
-    worse = changes.where("after > before")
-    output.commit(
-        {
-            "summary": regression_summary(changes),
-            "regressions": incoming.join(worse, ["match_id", "check_name"], "left_semi"),
-            "verdict": worse.selectExpr("count(*) = 0 AS passed", "count(DISTINCT match_id) AS matches_worse"),
-        }
-    )
+    with temporary_stages(output.spark):
+        (incoming, loaded_ids), stored = concurrently(output.spark, check_incoming, check_stored)
+        changes = checkpoint(failure_changes(stored, incoming, loaded_ids))
+        worse = changes.where("after > before")
+        output.commit(
+            {
+                "summary": regression_summary(changes),
+                "regressions": incoming.join(worse, "match_id", "left_semi"),
+                "verdict": worse.selectExpr("count(*) = 0 AS passed", "count(DISTINCT match_id) AS matches_worse"),
+            }
+        )
     return Regression(output.read("verdict").first().passed, output.read("summary").orderBy("check_name"))

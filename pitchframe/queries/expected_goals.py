@@ -63,8 +63,9 @@ def xg_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xg_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the out-of-fold scores, and show predicted against real goal rates by decile for both models."""
-    scored = write_new_table(xg.cross_validate(_shots(DataFolder(spark, data_dir))).scored, new_folder(spark, "xg-scores"))
-    return calibration.calibration(scored, SCORES).drop("lower_edge", "upper_edge")
+    scored = xg.cross_validate(_shots(DataFolder(spark, data_dir))).scored
+    written = write_new_table(scored, new_folder(spark, "xg-scores"))
+    return calibration.calibration(written, SCORES).drop("lower_edge", "upper_edge")
 
 
 def xg_score_landed_shots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def orphan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: whether each listed match would load, and if not, why."""
     data = DataFolder(spark, data_dir)
-    return assess_batch(data.landing, data.events).verdicts.drop("first_listing")
+    return assess_batch(data.landing, data.events).verdicts.select("match_id", "listings", "status")
 
 
 def reload_event_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,4 +16,4 @@ def save_model(spark: SparkSession, model: XgModel | None, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> XgModel | None:
     fields = json.loads(filesystem.read_text(spark, path))
-    return fields and XgModel(Scaling(**fields["scaling"]), fields["weights"], fields["intercept"])
+    return fields and XgModel(**fields | {"scaling": Scaling(**fields["scaling"])})

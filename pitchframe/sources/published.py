@@ -53,6 +53,8 @@ class PublishedTables:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows: each part without the keys that later parts replaced."""
+        if name not in self:
+            raise LookupError(f"No table '{name}' is published in {self.root}. It has: {self.names}")
         key, parts = self._tables[name]["key"], self._tables[name]["parts"]
         current = []
         for position, part in enumerate(parts, start=1):

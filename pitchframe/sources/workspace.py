@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchframe.sources import filesystem
+
+_STAGE_PREFIX = ContextVar("stage_prefix", default="")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -33,7 +39,21 @@ def write_new_table(rows: DataFrame, path: str) -> DataFrame:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table, whose columns later steps can prune and whose true size joins see."""
-    return write_new_table(rows, new_folder(rows.sparkSession, label))
+    return write_new_table(rows, new_folder(rows.sparkSession, _STAGE_PREFIX.get() + label))
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Put the tables staged inside the block in a new folder, and remove that folder when the block ends."""
+    name = f"temporary-{uuid.uuid4().hex}"
+    storage, own_folder = filesystem.locate(spark, f"{shared_folder(spark)}/{name}")
+    storage.mkdirs(own_folder)
+    outer = _STAGE_PREFIX.set(f"{name}/")
+    try:
+        yield
+    finally:
+        _STAGE_PREFIX.reset(outer)
+        storage.delete(own_folder, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -45,5 +65,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

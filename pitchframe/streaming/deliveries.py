@@ -11,11 +11,11 @@ from pitchframe.functions.frames import union_all
 from pitchframe.functions.paths import is_stray
 from pitchframe.operators.checks import EVENT_CHECKS
 from pitchframe.operators.constraints import AUDITED_EVENT_COLUMNS, repeated_keys
-from pitchframe.operators.documents import distinct_deliveries
+from pitchframe.operators.documents import OPENS_FILE, distinct_deliveries
 from pitchframe.operators.merge import CORRECTABLE, SETTLED
 from pitchframe.operators.records import event_records, listing_records
 from pitchframe.operators.scorecards import failure_counts, label_failures
-from pitchframe.operators.verdicts import OPENS_FILE, record_faults
+from pitchframe.operators.verdicts import record_faults
 from pitchframe.schema import MATCHES, PROMOTED_EVENTS, TYPED_EVENT_COLUMNS
 from pitchframe.sources.published import PublishedTables, Replace
 from pitchframe.sources.store import BY_MATCH
@@ -102,11 +102,13 @@ def ingested_matches(tables: PublishedTables) -> DataFrame:
 def delivery_checks(event_files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Run the event-only checks on every delivery: counts go to `deliveries` and failing rows to `failures`.
 
-    The counts of an unacceptable delivery are null.
+    The counts of an unacceptable delivery are null. A delivery that was checked before is passed over.
     """
     names = [check.name for check in EVENT_CHECKS]
 
-    def changes(batch: DataFrame, _: PublishedTables) -> Changes:
+    def changes(batch: DataFrame, tables: PublishedTables) -> Changes:
+        if "deliveries" in tables:
+            batch = batch.join(tables.read("deliveries"), "delivery_id", "left_anti")
         deliveries = _assess_event_files(batch, TYPED_EVENT_COLUMNS)
         verdicts = stage(deliveries.verdicts, "delivery-verdicts")
         # No check looks beyond a match, so each delivery is checked alone by standing in as a match of its own.

@@ -55,6 +55,6 @@ def match_readiness(
         "events.delivery_id AS events_delivery_id",
         "lineups.delivery_id AS lineups_delivery_id",
         "CASE WHEN events IS NULL THEN 'no_events' WHEN lineups IS NULL THEN 'no_lineups' ELSE 'ready' END AS state",
-        "abs(timestampdiff(SECOND, events.landed_at, lineups.landed_at)) AS wait_seconds",
+        "bigint(abs(events.landed_at - lineups.landed_at)) AS wait_seconds",
     )
     return publish_stream(readiness, root, lambda changed, _: {"readiness": Replace(changed, BY_MATCH)}, every)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.sources.published import PublishedTables, Replace
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.sources.workspace import checkpoint, temporary_stages
 
 Changes = dict[str, DataFrame | Replace]
 
@@ -50,7 +50,8 @@ def publish_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         tables = PublishedTables(batch.sparkSession, root)
         if batch_id > tables.note.get("batch_id", -1):
-            tables.commit(changes(batch, tables), note={"batch_id": batch_id})
+            with temporary_stages(batch.sparkSession):
+                tables.commit(changes(batch, tables), note={"batch_id": batch_id})
         else:
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -62,7 +63,11 @@ def publish_stream(
 
 
 def merge_into(
-    tables: PublishedTables, name: str, key: tuple[str, ...], delta: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    tables: PublishedTables,
+    name: str,
+    key: tuple[str, ...],
+    delta: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The new rows of the keys in `delta`, which has one row per key: `combine` of that row and the published one."""
     if name not in tables:

@@ -46,7 +46,9 @@ def backward_time_alerts(
             same_periods = tables.read("block_ends").join(changed, list(PERIOD), "left_semi")
             ends = same_periods.join(changed, list(_BLOCK), "left_anti").unionByName(ends)
         previous = F.lag("tail").over(Window.partitionBy(*PERIOD).orderBy("block"))
-        seams = ends.select(*PERIOD, F.lit(_SEAMS).alias("block"), F.col("head").alias("event"), previous.alias("previous"))
+        seams = ends.withColumn("previous", previous).selectExpr(
+            *PERIOD, f"{_SEAMS} AS block", "head AS event", "previous"
+        )
         jumps = changed.selectExpr(*_BLOCK, "inline(jumps)").unionByName(
             seams.where(f"previous.ts_ms - event.ts_ms > {tolerance_ms:d}")
         )

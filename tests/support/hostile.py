@@ -109,7 +109,8 @@ class _Builder:
         return [{"team_id": team, "lineup": [player(team, slot) for slot in range(4)]} for team in set(_teams(listing))]
 
     def place(self, near_goal: bool = False) -> list | None:
-        x = self.often(self.random.randint(8500 if near_goal else 0, 12000) / 100, 48, 72, 120, 120.01, 123, -0.01, None)
+        ordinary = self.random.randint(8500 if near_goal else 0, 12000) / 100
+        x = self.often(ordinary, 48, 72, 120, 120.01, 123, -0.01, None)
         return self.often([x, self.often(self.random.randint(0, 800) / 10, 36, 40, 80, 80.01, None)])
 
     def details(self, kind: str, teams: tuple) -> dict:
@@ -180,11 +181,11 @@ class _Builder:
         return documents
 
     def deliver(self, kind: str, path: str, content, day: int = 10) -> None:
-        landed = datetime.datetime(2025, 6, day) + datetime.timedelta(microseconds=self.pick(0, 999_999, 86_399_500_000))
+        time_of_day = datetime.timedelta(microseconds=self.pick(0, 999_999, 86_399_500_000))
         delivery = {
             "delivery_id": self.random.getrandbits(62),
             "file_path": path,
-            "landed_at": landed,
+            "landed_at": datetime.datetime(2025, 6, day) + time_of_day,
             "file_text": content if isinstance(content, str) else json.dumps(content, indent=1, ensure_ascii=False),
         }
         self.files[kind] += [delivery] * self.often(1, 2, 3)

@@ -256,7 +256,8 @@ class PlainLoad:
             versions[match_id] += self.listings[match_id]
         tables = {"stored_matches": [merged_match(rows) for rows in versions.values()]}
         for kind in ("lineups", "events"):
-            kept = [row | {"origin": "stored"} for row in self.before[f"stored_{kind}"] if row["match_id"] not in match_ids]
+            stored = self.before[f"stored_{kind}"]
+            kept = [row | {"origin": "stored"} for row in stored if row["match_id"] not in match_ids]
             landed = [row | {"origin": "landed"} for row in self.records(kind) if row["match_id"] in match_ids]
             tables[f"stored_{kind}"] = kept + landed
         return tables

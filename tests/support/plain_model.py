@@ -27,7 +27,8 @@ class PlainModel:
         step = np.linalg.inv(design.T @ design / 4 + np.diag(penalty))
         self.weights = np.zeros(len(penalty))
         for _ in range(2000):
-            self.weights -= step @ (design.T @ (1 / (1 + np.exp(-design @ self.weights)) - goals) + penalty * self.weights)
+            errors = 1 / (1 + np.exp(-design @ self.weights)) - goals
+            self.weights -= step @ (design.T @ errors + penalty * self.weights)
 
     def _design(self, shots: list[dict]) -> np.ndarray:
         return np.c_[(_matrix(shots, self.features) - self.means) / self.scales, np.ones(len(shots))]
@@ -65,7 +66,7 @@ def deciles(shots: list[dict], score: str) -> list[dict]:
     edges = sorted({ordered[int(p)] + (ordered[math.ceil(p)] - ordered[int(p)]) * (p % 1) for p in positions})
     table = []
     for number, (low, high) in enumerate(zip(edges, edges[1:])):
-        inside = [shot for shot in shots if Fraction(shot[score]) <= high and (Fraction(shot[score]) > low or not number)]
+        inside = [shot for shot in shots if (low if number else -math.inf) < Fraction(shot[score]) <= high]
         if inside:
             table.append(bin_row(inside, score) | {"bin": number, "lower_edge": float(low), "upper_edge": float(high)})
     return table

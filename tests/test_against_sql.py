@@ -5,7 +5,7 @@ import pytest
 from pitchframe.queries import by_name, sql
 from tests.support.dataset import assert_same, rows_of
 
-SORTED_BY = {"team_ppda": "team", "qa_summary": "check_name", "competition_lookup": "label", "competition_catalog": "label"}
+SORTED_BY = dict(team_ppda="team", qa_summary="check_name", competition_lookup="label", competition_catalog="label")
 
 
 @pytest.mark.parametrize("name", sql.statements())

@@ -35,7 +35,7 @@ def test_manifest_of_one_season_or_the_labels_to_choose_from(spark, sample, raw,
     run("manifest", "--raw", raw, "--out", tmp_path, "--season", season["competition_name"], season["season_name"])
     output = PublishedTables(spark, str(tmp_path))
     manifest = output.read("manifest").collect()
-    assert {(row.competition_id, row.season_id) for row in manifest} == {(season["competition_id"], season["season_id"])}
+    assert {row[:2] for row in manifest} == {(season["competition_id"], season["season_id"])}
     missing = sorted(row.file_path for row in manifest if not row.present)
     assert sorted(row.file_path for row in output.read("to_fetch").collect()) == missing
 

@@ -141,7 +141,8 @@ def test_approximate_calibration_has_near_decile_cuts_and_exact_bins(spark, data
     for share in np.arange(1, 10) / 10 if shots else []:
         assert any((scores < cut).mean() <= share + 0.001 and (scores <= cut).mean() >= share - 0.001 for cut in cuts)
     expected = [
-        bin_row([shot for shot in shots if low < shot["provider_xg"] <= high], "provider_xg") | dict(bin=n, upper_edge=high)
+        bin_row([shot for shot in shots if low < shot["provider_xg"] <= high], "provider_xg")
+        | dict(bin=n, upper_edge=high)
         for n, (low, high) in enumerate(zip([-np.inf, *cuts], cuts))
     ]
     assert_same(rows, expected)

@@ -53,7 +53,7 @@ def test_a_long_path_in_random_order_is_one_component(spark):
 
 
 def test_a_chain_has_no_length_limit(spark):
-    steps = spark.range(1, 100_001).selectExpr("1L AS match_id", "int(id) AS idx", "int(id - 1) AS parent", "2 AS weight")
+    steps = spark.range(1, 100_001).selectExpr("1L AS match_id", "int(id) AS idx", "idx - 1 AS parent", "2 AS weight")
     paths = trace_origins(steps)
     assert paths.where("origin = 0 AND hops = idx AND weight = 2 * idx").count() == paths.count() == 100_000
 

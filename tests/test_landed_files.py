@@ -68,9 +68,10 @@ def test_orphan_violations(spark, dataset):
     for kind in ("events", "lineups"):
         for file in load.current[kind].values():
             if file["match_id"] not in load.listings:
-                found.append((FILE_TABLES[kind], file["match_id"], None if file["elements"] is None else len(file["records"])))
+                size = None if file["elements"] is None else len(file["records"])
+                found.append((FILE_TABLES[kind], file["match_id"], size))
         by_match = grouped(dataset.tables[f"stored_{kind}"], "match_id")
-        found += [(f"stored_{kind}", match_id, len(rows)) for match_id, rows in by_match.items() if match_id not in stored]
+        found += [(f"stored_{kind}", match_id, len(by_match[match_id])) for match_id in by_match.keys() - stored]
     expected = [dict(table_name=table, match_id=m, n_rows=n, in_store=m in stored) for table, m, n in found]
     assert_same(landed_files.orphan_violations(spark, dataset.path), expected)
 
@@ -110,7 +111,8 @@ def test_scan_raw_folder(spark, dataset):
             row = dict(kind=kind, file_path=path, deliveries=len(versions), state="stray")
             row |= dict.fromkeys(("delivery_id", "n_bytes", "n_elements"))
             if not last["stray"]:
-                row |= dict(state="unreadable", delivery_id=last["delivery_id"], n_bytes=len(last["file_text"].encode()))
+                n_bytes = len(last["file_text"].encode())
+                row |= dict(state="unreadable", delivery_id=last["delivery_id"], n_bytes=n_bytes)
                 if last["elements"] is not None:
                     row |= dict(state="readable", n_elements=len(last["elements"]))
             expected.append(row)
@@ -132,7 +134,8 @@ def test_reload_event_diff(spark, dataset):
             if columns != "":
                 change = "changed" if columns else "added" if new else "removed"
                 places = dict(old_idx=old and old["idx"], new_idx=new and new["idx"])
-                expected.append(dict(match_id=match_id, event_id=event_id, change=change, changed_columns=columns) | places)
+                identity = dict(match_id=match_id, event_id=event_id)
+                expected.append(identity | dict(change=change, changed_columns=columns) | places)
     assert_same(landed_files.reload_event_diff(spark, dataset.path), expected)
 
 
@@ -160,7 +163,9 @@ def test_payload_audits(spark, dataset):
         if row[name] != derived[name]
     ]
     audit = quality.raw_payload_audit(spark, dataset.path).selectExpr(
-        "* EXCEPT (stored_value, raw_value)", "stored_value IS NULL AS stored_is_null", "raw_value IS NULL AS raw_is_null"
+        "* EXCEPT (stored_value, raw_value)",
+        "stored_value IS NULL AS stored_is_null",
+        "raw_value IS NULL AS raw_is_null",
     )
     assert_same(audit, expected)
     times = [row | {"raw_ts_ms": derived["ts_ms"]} for row, derived in pairs if row["ts_ms"] != derived["ts_ms"]]

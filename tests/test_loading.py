@@ -5,6 +5,7 @@ from collections import Counter
 from pitchframe.operators.checks import CHECKS
 from pitchframe.queries import loading, quality, team_play
 from tests.support.dataset import assert_same, run_sql
+from tests.support.plain_loader import grouped
 from tests.support.plain_model import PlainModel
 
 
@@ -31,7 +32,8 @@ def test_stop_and_resume(spark, dataset):
     load, outcomes = dataset.reload, {}
     for match_id, status in load.statuses.items():
         stopped = "failed" in outcomes.values()
-        outcomes[match_id] = "not_reached" if stopped else {"loaded": "committed", "skipped": "skipped"}.get(status, "failed")
+        outcome = {"loaded": "committed", "skipped": "skipped"}.get(status, "failed")
+        outcomes[match_id] = "not_reached" if stopped else outcome
     committed = {match_id for match_id, outcome in outcomes.items() if outcome == "committed"}
     at_stop, at_end = (
         {row["match_id"]: row["n_events"] for row in match_contents(tables)}
@@ -67,10 +69,11 @@ def test_incremental_ppda_equals_a_full_recount(spark, dataset):
 
 
 def test_batch_regression_equals_checking_the_whole_store_twice(spark, dataset):
-    states = [run_sql("shared/failures", tables) for tables in (dataset.tables, dataset.reload.after)]
+    stores = (dataset.tables, dataset.reload.after)
+    states = [grouped(run_sql("shared/failures", tables), "check_name") for tables in stores]
     expected = []
     for check in CHECKS:
-        before, after = (Counter(row["match_id"] for row in rows if row["check_name"] == check.label) for rows in states)
+        before, after = (Counter(row["match_id"] for row in state[check.label]) for state in states)
         counts = dict(failures_before=before.total(), failures_after=after.total())
         changes = dict(matches_worse=len(after - before), matches_better=len(before - after))
         expected.append({"check_name": check.label} | counts | changes)
@@ -85,6 +88,7 @@ def test_raw_files_to_reports(spark, dataset):
     rows += [("ppda", row["team"], row["matches"], row["ppda"]) for row in run_sql("team_ppda", tables)]
     rows += [("xg", "shots", len(shots), sum(shot["provider_xg"] for shot in shots))]
     rows += [("xg", "goals", sum(shot["goal"] for shot in shots), None)]
-    rows += [("coefficient", row["feature"], len(shots), row["coefficient"]) for row in PlainModel(shots).coefficients()]
+    weights = PlainModel(shots).coefficients()
+    rows += [("coefficient", row["feature"], len(shots), row["coefficient"]) for row in weights]
     expected = [dict(zip(("section", "item", "n", "value"), row)) for row in rows]
     assert_same(loading.raw_files_to_reports(spark, dataset.path), expected)

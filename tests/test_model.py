@@ -43,7 +43,8 @@ def test_the_fit_agrees_with_mllib_and_survives_saving(spark, shots, tmp_path):
     training = shots.select(vector.alias("features"), F.col("goal").cast("double").alias("label"))
     theirs = LogisticRegression(regParam=1 / shots.count(), standardization=False, tol=1e-12).fit(training)
 
-    assert [*model.weights.values(), model.intercept] == pytest.approx([*theirs.coefficients, theirs.intercept], abs=1e-6)
+    assert list(model.weights.values()) == pytest.approx(list(theirs.coefficients), abs=1e-6)
+    assert model.intercept == pytest.approx(theirs.intercept, abs=1e-6)
     assert (model.weights["free_kick"], model.scaling.scales["free_kick"]) == (0, 1)
     save_model(spark, model, str(tmp_path / "model.json"))
     assert load_model(spark, str(tmp_path / "model.json")) == model
@@ -77,7 +78,8 @@ def test_folds_ignore_partitioning_and_follow_no_order(shots):
 def test_a_shots_own_outcome_does_not_affect_its_score(shots):
     folded = checkpoint(stratified_folds(shots))
     flipped = folded.withColumn("goal", F.expr("IF(fold = 2, NOT goal, goal)"))
-    before, after = (out_of_fold_xg(rows).scored.select("match_id", "idx", "fold", "own_xg") for rows in (folded, flipped))
+    compared = ("match_id", "idx", "fold", "own_xg")
+    before, after = (out_of_fold_xg(rows).scored.select(*compared) for rows in (folded, flipped))
     assert_same(after.where("fold = 2"), rows_of(before.where("fold = 2")))
     assert after.where("fold <> 2").intersect(before).isEmpty()
 

@@ -82,7 +82,7 @@ def test_a_writer_that_missed_a_version_is_refused(spark, tmp_path):
     assert contents(PublishedTables(spark, str(tmp_path)), "rows") == [(1, "first")]
 
 
-def test_a_load_shows_nothing_until_it_is_whole_and_changes_nothing_when_repeated(spark, hostile, data, store, monkeypatch):
+def test_a_load_appears_whole_and_changes_nothing_when_repeated(spark, hostile, data, store, monkeypatch):
     def crash(*_):
         raise RuntimeError("simulated crash")
 
@@ -124,7 +124,8 @@ def test_a_raw_folder_gives_the_same_verdicts_as_the_delivery_tables(spark, host
     root = tmp_path / "raw files"
     write_raw_folder(data.landing, str(root))
     written = {str(path.relative_to(root)): path.read_bytes().decode() for path in root.rglob("*") if path.is_file()}
-    assert written == {path: file["file_text"] for files in hostile.reload.current.values() for path, file in files.items()}
+    current = (file for files in hostile.reload.current.values() for file in files.values())
+    assert written == {file["file_path"]: file["file_text"] for file in current}
 
     verdicts = assess_batch(read_raw_folder(spark, str(root)), data.events).verdicts
     assert {row.match_id: row.status for row in verdicts.collect()} == hostile.reload.statuses
@@ -133,7 +134,8 @@ def test_a_raw_folder_gives_the_same_verdicts_as_the_delivery_tables(spark, host
 def test_reset_keeps_every_value_and_sets_orphans_aside(spark, hostile, data, store):
     store.commit({"leftover": pairs(spark, (1, "old"))})
     reset_store(data.tables, store)
-    assert_store_holds(store, only_matches(hostile.tables, {row["match_id"] for row in hostile.tables["stored_matches"]}))
+    known = {row["match_id"] for row in hostile.tables["stored_matches"]}
+    assert_store_holds(store, only_matches(hostile.tables, known))
     assert_same(store.read("orphan_events"), only_matches(hostile.tables, {14})["stored_events"])
     assert "leftover" not in store
 

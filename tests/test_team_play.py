@@ -99,7 +99,8 @@ def test_event_coverage_estimates_are_close(spark, dataset):
         for row in dataset.tables["stored_events"]
         if row["match_id"] in competitions
     ]
-    scopes = {("competition", c): rows for c, rows in grouped(events, "competition_id").items()} | {("all", None): events}
+    scopes = {("competition", key): rows for key, rows in grouped(events, "competition_id").items()}
+    scopes["all", None] = events
     rows = rows_of(quality.approx_event_coverage(spark, dataset.path))
     assert len(rows) == len(scopes)
     for row in rows:
