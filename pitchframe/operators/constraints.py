@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
+from pitchframe.functions.paths import file_path
 from pitchframe.operators.documents import current_files
-from pitchframe.operators.records import event_records, listing_records, player_records
+from pitchframe.operators.records import event_records, flatten_matches, listing_records, player_records
 from pitchframe.operators.skew import salted_join
 from pitchframe.schema import EVENTS, LINEUPS, MATCHES, Landing, Tables
-from pitchframe.sources.workspace import concurrently, stage
+from pitchframe.sources.workspace import checkpoint, concurrently, stage
 
 # What the audits need to know about a landed event.
 EVENT_KEY_COLUMNS = ("match_id", "pos", "event_id", "idx")
@@ -104,26 +105,30 @@ def key_violations(records: Records, stored_events: DataFrame) -> DataFrame:
     return union_all(labelled)
 
 
-def orphan_violations(records: Records, tables: Tables) -> DataFrame:
+def _without_match(rows: DataFrame, matches: DataFrame, count: str) -> DataFrame:
+    return rows.groupBy("match_id").agg(F.count("*").alias(count)).join(matches, "match_id", "left_anti")
+
+
+def orphan_violations(landing: Landing, tables: Tables) -> DataFrame:
     """Files of matches that nothing lists, and stored rows of matches that the store lacks.
 
     n_rows is null for an unreadable file. A file whose match is `in_store` is a correction that no load picks up.
+    Of the event and lineup files, only the orphaned ones are parsed.
     """
-    listed = records.listed_ids
+    listed = checkpoint(flatten_matches(landing.matches).select("match_id").dropna().distinct())
     stored = tables.matches.selectExpr("match_id", "true AS in_store")
 
-    def unlisted(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy("match_id").agg(F.expr("IF(bool_and(readable), count_if(is_record), NULL) AS n_rows"))
-        return sizes.join(listed, "match_id", "left_anti")
-
-    def unstored(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("match_id").agg(F.count("*").alias("n_rows")).join(stored, "match_id", "left_anti")
+    def unlisted(kind: str) -> DataFrame:
+        listed_paths = listed.select(file_path(F.lit(kind), "match_id").alias("file_path"))
+        files = current_files(getattr(landing, kind), kind).join(listed_paths, "file_path", "left_anti")
+        size = F.expr("IF(bool_and(readable), count_if(is_record), NULL) AS n_rows")
+        return _READERS[kind](files).groupBy("match_id").agg(size)
 
     orphans = {
-        "event_files": unlisted(records.events),
-        "lineup_files": unlisted(records.players),
-        "stored_events": unstored(tables.events),
-        "stored_lineups": unstored(tables.lineups),
+        "event_files": unlisted("events"),
+        "lineup_files": unlisted("lineups"),
+        "stored_events": _without_match(tables.events, tables.matches, "n_rows"),
+        "stored_lineups": _without_match(tables.lineups, tables.matches, "n_rows"),
     }
     labelled = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in orphans.items())
     return labelled.join(stored, "match_id", "left").selectExpr(
@@ -132,9 +137,9 @@ def orphan_violations(records: Records, tables: Tables) -> DataFrame:
 
 
 def table_violations(tables: Tables) -> DataFrame:
-    """Typed rows that lack a required value or repeat a key, counted per table, rule and key value.
+    """Typed rows that lack a required value, repeat a key or have no match, counted per table, rule and key value.
 
-    The rules are 'required', 'primary_key' and 'unique_key'.
+    The rules are 'required', 'primary_key', 'unique_key' and 'orphan'.
     """
     found = []
     for rows, spec in zip(tables, (MATCHES, LINEUPS, EVENTS)):
@@ -145,6 +150,8 @@ def table_violations(tables: Tables) -> DataFrame:
             ("primary_key", primary, repeated_keys(rows, *primary)),
             *(("unique_key", key, repeated_keys(rows, *key)) for key in others),
         ]
+        if spec is not MATCHES:
+            rules.append(("orphan", ("match_id",), _without_match(rows, tables.matches, "n")))
         for rule, key, groups in rules:
             key_value = f"to_json(struct({', '.join(key)})) AS key_value"
             found.append(groups.selectExpr(f"'{spec.name}' AS table_name", f"'{rule}' AS rule", key_value, "n"))

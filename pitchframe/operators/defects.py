@@ -1,4 +1,10 @@
-"""Triage of check failures: which ones are the provider's, and which of those recur enough to be worth reporting."""
+"""Triage of check failures: which are the provider's, and which of those are defects rather than slips.
+
+In enough data every kind of slip recurs, so recurrence alone proves nothing. But slips fall on events at random,
+in proportion to how common those events are, whereas a defect keeps hitting the same event type or the same season.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,65 +15,116 @@ from pitchframe.operators.audit import raw_payload_audit
 from pitchframe.operators.timeline import backward_jumps
 from pitchframe.operators.timing import IS_RESET
 from pitchframe.schema import SEASON, Tables
-from pitchframe.sources.workspace import stage
+from pitchframe.sources.workspace import checkpoint, stage
 from pitchframe.vocabulary import PITCH_LENGTH, PITCH_WIDTH
 
+# The events that a kind of failure can befall.
+_POPULATIONS = {
+    "anything": "true",
+    "by_players": "player_id IS NOT NULL",
+    "passes": "event_type = 'Pass'",
+    "shots": "event_type = 'Shot'",
+    "with_start": "coalesce(x, y) IS NOT NULL",
+    "with_end": "coalesce(end_x, end_y) IS NOT NULL",
+    "with_links": "size(related_events) > 0",
+}
 
-def _symptoms(tables: Tables) -> dict[str, tuple[DataFrame, str, tuple[str, ...]]]:
-    """For each check: its failures, an expression that names their pattern, and the event columns it relies on."""
-    matches, lineups, events = tables
-    scores = checks.goal_mismatch(matches, events).selectExpr("*", "int(NULL) AS idx", "string(NULL) AS event_type")
-    return {
-        "goal_mismatch": (
-            scores,
-            """CASE sign(home_from_events + away_from_events - home_score - away_score)
-                WHEN -1 THEN 'goals missing from the events'
-                WHEN 1 THEN 'more goals than the official score'
-                ELSE 'goal credited to the wrong side' END""",
-            (),
-        ),
-        "events_after_red_card": (
-            checks.events_after_red_card(events),
-            "concat('acts after a ', lower(card))",
-            ("idx", "player_id", "event_type"),
+# What failures may concentrate on.
+_TRAITS = "concat('event type ', event_type), concat('season ', competition_id, '/', season_id)"
+
+_PATTERN = ("check_name", "pattern")
+
+
+class _Pattern(NamedTuple):
+    """A way to fail a check: a condition on the failing row, and the population of events at risk of it."""
+
+    name: str
+    condition: str
+    population: str
+
+
+class _Symptoms(NamedTuple):
+    """The event columns that a check relies on, and its patterns, of which the first that holds applies."""
+
+    relies_on: tuple[str, ...]
+    patterns: tuple[_Pattern, ...]
+
+
+_EXTRA_GOALS = "home_from_events + away_from_events - home_score - away_score"
+_STARTS_OFF = f"x NOT BETWEEN 0 AND {PITCH_LENGTH} OR y NOT BETWEEN 0 AND {PITCH_WIDTH}"
+
+_SYMPTOMS = {
+    "goal_mismatch": _Symptoms(
+        (),
+        (
+            _Pattern("goals missing from the events", f"{_EXTRA_GOALS} < 0", "anything"),
+            _Pattern("more goals than the official score", f"{_EXTRA_GOALS} > 0", "anything"),
+            _Pattern("goal credited to the wrong side", "true", "anything"),
         ),
-        "events_outside_sub_window": (
-            checks.appearances_from_bench(events),
-            "concat('acts ', issue)",
-            ("idx", "player_id", "event_type"),
+    ),
+    "events_after_red_card": _Symptoms(
+        ("idx", "player_id", "event_type"), (_Pattern("acts after a dismissal", "true", "by_players"),)
+    ),
+    "events_outside_sub_window": _Symptoms(
+        ("idx", "player_id", "event_type"),
+        (
+            _Pattern("acts before coming on", "comes_on", "by_players"),
+            _Pattern("acts after going off", "true", "by_players"),
         ),
-        "bad_pass_recipient": (
-            checks.bad_pass_recipient(events, lineups).withColumn("event_type", F.lit("Pass")),
-            """CASE WHEN team_id IS NULL THEN 'passer has no team'
-                WHEN recipient_team_id IS NULL THEN 'recipient in no lineup'
-                ELSE 'recipient is an opponent' END""",
-            ("team_id", "pass_recipient_id"),
+    ),
+    "bad_pass_recipient": _Symptoms(
+        ("team_id", "pass_recipient_id"),
+        (
+            _Pattern("passer has no team", "team_id IS NULL", "passes"),
+            _Pattern("recipient in no lineup", "recipient_team_id IS NULL", "passes"),
+            _Pattern("recipient is an opponent", "true", "passes"),
         ),
-        "location_out_of_bounds": (
-            checks.location_out_of_bounds(events),
-            f"""IF(x NOT BETWEEN 0 AND {PITCH_LENGTH} OR y NOT BETWEEN 0 AND {PITCH_WIDTH},
-                'starts off the pitch', 'ends off the pitch')""",
-            ("x", "y", "end_x", "end_y"),
+    ),
+    "location_out_of_bounds": _Symptoms(
+        ("x", "y", "end_x", "end_y"),
+        (
+            _Pattern("starts off the pitch", _STARTS_OFF, "with_start"),
+            _Pattern("ends off the pitch", "true", "with_end"),
         ),
-        "broken_related_events": (
-            checks.broken_related_events(events),
-            "IF(related_id IS NULL, 'empty link', 'link to no event of the match')",
-            ("related_events",),
+    ),
+    "broken_related_events": _Symptoms(
+        ("related_events",),
+        (
+            _Pattern("empty link", "related_id IS NULL", "with_links"),
+            _Pattern("link to no event of the match", "true", "with_links"),
         ),
-        "time_goes_backwards": (
-            backward_jumps(events, following={"next_type": "event_type"}),
-            f"""CASE WHEN {IS_RESET} AND next_type = 'Half End' THEN 'reset at the whistle'
-                WHEN {IS_RESET} THEN 'reset during play'
-                ELSE 'jump back' END""",
-            ("idx", "period_no", "ts_ms"),
+    ),
+    "time_goes_backwards": _Symptoms(
+        ("idx", "period_no", "ts_ms"),
+        (
+            _Pattern("reset at the whistle", f"{IS_RESET} AND next_type = 'Half End'", "anything"),
+            _Pattern("reset during play", IS_RESET, "anything"),
+            _Pattern("jump back", "true", "anything"),
         ),
-        "incomplete_shots": (
-            checks.incomplete_shots(events).withColumn("event_type", F.lit("Shot")),
-            """concat('no ', concat_ws(', ',
-                nvl2(shot_xg, NULL, 'xG'), nvl2(x, NULL, 'location'), nvl2(shot_outcome, NULL, 'outcome')))""",
-            ("shot_xg", "x", "shot_outcome"),
+    ),
+    "incomplete_shots": _Symptoms(
+        ("shot_xg", "x", "shot_outcome"),
+        (
+            _Pattern("no xG", "shot_xg IS NULL", "shots"),
+            _Pattern("no location", "x IS NULL", "shots"),
+            _Pattern("no outcome", "true", "shots"),
         ),
+    ),
+}
+
+
+def _detailed_failures(tables: Tables) -> dict[checks.Check, DataFrame]:
+    """Each check's failing rows, with the event's idx and type and all else that its patterns look at."""
+    matches, lineups, events = tables
+    widened = {
+        "goal_mismatch": checks.goal_mismatch(matches, events).selectExpr("*", "NULL AS idx", "NULL AS event_type"),
+        "events_outside_sub_window": checks.appearances_from_bench(events),
+        "bad_pass_recipient": checks.bad_pass_recipient(events, lineups).withColumn("event_type", F.lit("Pass")),
+        "time_goes_backwards": backward_jumps(events, following={"next_type": "event_type"}),
+        "incomplete_shots": checks.incomplete_shots(events).withColumn("event_type", F.lit("Shot")),
     }
+    triaged = (check for check in checks.CHECKS if check.name in _SYMPTOMS)
+    return {check: widened[check.name] if check.name in widened else check.run(tables) for check in triaged}
 
 
 def classified_failures(tables: Tables) -> DataFrame:
@@ -76,56 +133,92 @@ def classified_failures(tables: Tables) -> DataFrame:
     An event is altered if a column that the check relies on differs from its payload. Only the payloads of
     failing events are parsed.
     """
-    labels = {check.name: check.label for check in checks.CHECKS}
-    named = (
-        rows.select(
-            F.lit(labels[name]).alias("check_name"),
-            F.expr(pattern).alias("pattern"),
-            "match_id",
-            "idx",
-            "event_type",
-            F.lit(list(relied_on)).cast("array<string>").alias("relied_on"),
+
+    def classify(check: checks.Check, rows: DataFrame) -> DataFrame:
+        relies_on, patterns = _SYMPTOMS[check.name]
+        cases = " ".join(
+            f"WHEN {condition} THEN struct('{name}' AS pattern, '{population}' AS population)"
+            for name, condition, population in patterns
         )
-        for name, (rows, pattern, relied_on) in _symptoms(tables).items()
-    )
-    failures = stage(union_all(named), "failures")
+        labelled = rows.selectExpr(f"'{check.label}' AS check_name", f"CASE {cases} END AS kind", *key, "event_type")
+        return labelled.withColumn("relies_on", F.lit(list(relies_on)))
+
     key = ["match_id", "idx"]
+    failures = stage(union_all(classify(*found) for found in _detailed_failures(tables).items()), "failures")
     differences = raw_payload_audit(tables.events.join(failures, key, "left_semi"))
     differing = differences.groupBy(*key).agg(F.collect_set("column_name").alias("differing"))
     return failures.join(differing, key, "left").selectExpr(
-        "check_name", "pattern", *key, "event_type", "arrays_overlap(relied_on, differing) IS TRUE AS altered"
+        "check_name", "kind.*", *key, "event_type", "arrays_overlap(relies_on, differing) IS TRUE AS altered"
+    )
+
+
+def _trait_shares(tables: Tables) -> DataFrame:
+    """The `expected_share` of each trait among the events of each population."""
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _POPULATIONS.items())
+    per_match = tables.events.groupBy("match_id", "event_type").agg(*counts).join(tables.matches, "match_id")
+    sizes = checkpoint(
+        per_match.selectExpr(f"explode(array({_TRAITS}, 'any')) AS trait", *_POPULATIONS)
+        .groupBy("trait")
+        .agg(*(F.sum(name).alias(name) for name in _POPULATIONS))
     )
+    totals = sizes.where("trait = 'any'").first() or dict.fromkeys(_POPULATIONS, 0)
+    shares = sizes.selectExpr("trait", *(f"{name} / {max(totals[name], 1)} AS {name}" for name in _POPULATIONS))
+    return shares.unpivot("trait", list(_POPULATIONS), "population", "expected_share")
 
 
-def provider_defect_report(tables: Tables, min_matches: int = 3, min_seasons: int = 2) -> DataFrame:
-    """One row per check and failure pattern, with the evidence and a verdict.
+def _strongest_focus(incidents: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per pattern, the trait whose share of its incidents chance explains least, with a `p_value` for that.
+
+    The p-value is Chernoff's bound on the binomial tail. Multiplying it by 2 / expected_share allows for having
+    tried every event type and every season.
+    """
+    sizes = incidents.groupBy(*_PATTERN).agg(F.count("*").alias("n"))
+    traits = incidents.withColumn("trait", F.expr(f"explode(array({_TRAITS}))"))
+    hits = traits.groupBy(*_PATTERN, "population", "trait").agg(F.count("*").alias("hits"))
+    # There is one size per pattern, and the patterns are a fixed list.
+    compared = hits.join(shares, ["population", "trait"]).join(F.broadcast(sizes), list(_PATTERN))
+    excessive = compared.selectExpr("*", "hits / n AS share").where("share > expected_share AND expected_share > 0")
+    others = "IF(hits = n, 0, (n - hits) * ln((1 - share) / (1 - expected_share)))"
+    p_value = f"least(1D, exp(-hits * ln(share / expected_share) - {others}) * 2 / expected_share)"
+    focus = f"min(struct({p_value} AS p_value, trait AS focus, share AS focus_share, expected_share))"
+    return excessive.groupBy(*_PATTERN).agg(F.expr(focus).alias("strongest")).select(*_PATTERN, "strongest.*")
+
+
+def provider_defect_report(tables: Tables, min_matches: int = 3, significance: float = 0.01) -> DataFrame:
+    """One row per check and failure pattern, with the evidence and a verdict, the most certain defects first.
 
     'load_error': every failure sits in a value that differs from its payload, so the provider is not at fault.
-    'systematic': the provider's own values fail in at least `min_matches` matches of `min_seasons` seasons.
-    'noise': they fail in fewer, like slips of a single match's data entry.
+    'systematic': the provider's own values fail in at least `min_matches` matches, significantly often on one `focus`.
+    'noise': they fail more rarely, or as evenly as random slips would.
 
-    All columns after `altered` describe the provider's failures alone, and the example is the most recent one.
+    One mistake can spoil many events, so a match counts once, by its first failure. The columns after `altered`
+    describe the provider's failures alone, and the example is the most recent one.
     """
-    failures = classified_failures(tables).join(tables.matches.select("match_id", *SEASON, "match_date"), "match_id")
     theirs = "FILTER (WHERE NOT altered)"
-    evidence = failures.groupBy("check_name", "pattern").agg(
-        F.expr("count(*) AS failures"),
-        F.expr("count_if(altered) AS altered"),
-        F.expr(f"count(DISTINCT match_id) {theirs} AS matches"),
-        F.expr(f"count(DISTINCT competition_id, season_id) {theirs} AS seasons"),
+    per_match = (
+        classified_failures(tables)
+        .groupBy(*_PATTERN, "population", "match_id")
+        .agg(
+            F.expr("count(*) AS failures"),
+            F.expr("count_if(altered) AS n_altered"),
+            F.expr(f"min(idx) {theirs} AS idx"),
+            F.expr(f"min_by(event_type, idx) {theirs} AS event_type"),
+        )
+    )
+    dated = per_match.join(tables.matches.select("match_id", *SEASON, "match_date"), "match_id")
+    incidents = checkpoint(dated.withColumn("altered", F.expr("n_altered = failures")))
+    evidence = incidents.groupBy(*_PATTERN).agg(
+        F.expr("sum(failures) AS failures"),
+        F.expr("sum(n_altered) AS altered"),
+        F.expr(f"count(*) {theirs} AS matches"),
         F.expr(f"count(DISTINCT competition_id) {theirs} AS competitions"),
-        F.expr(f"mode(event_type, true) {theirs} AS main_event_type"),
         F.expr(f"min(match_date) {theirs} AS first_seen"),
-        F.expr(f"max(struct(match_date, match_id, idx)) {theirs} AS example"),
-    )
-    verdict = f"""CASE WHEN altered = failures THEN 'load_error'
-        WHEN matches >= {min_matches:d} AND seasons >= {min_seasons:d} THEN 'systematic'
-        ELSE 'noise' END"""
-    report = evidence.selectExpr(
-        "* EXCEPT (example)",
-        "example.match_date AS last_seen",
-        "example.match_id AS example_match_id",
-        "example.idx AS example_idx",
-        f"{verdict} AS verdict",
+        F.expr(f"max(match_date) {theirs} AS last_seen"),
+        F.expr(f"max_by(match_id, struct(match_date, match_id)) {theirs} AS example_match_id"),
+        F.expr(f"max_by(idx, struct(match_date, match_id)) {theirs} AS example_idx"),
     )
-    return report.orderBy(F.desc("matches"), "check_name", "pattern")
+    focus = _strongest_focus(incidents.where("NOT altered"), _trait_shares(tables))
+    is_defect = (F.col("matches") >= min_matches) & (F.col("p_value") <= significance)
+    verdict = F.when(F.col("matches") == 0, "load_error").when(is_defect, "systematic").otherwise("noise")
+    report = evidence.join(focus, list(_PATTERN), "left").withColumn("verdict", verdict)
+    return report.orderBy(F.asc_nulls_last("p_value"), *_PATTERN)

@@ -31,17 +31,23 @@ def summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in COUNTS]
 
 
-def pressing_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each team's open-play `passes` and defensive `actions` in the pressing zone, per match, from one scan."""
+def zone_events(events: DataFrame) -> DataFrame:
+    """The passes, duels and defensive actions in the pressing zone. Only their payloads need parsing."""
     event_type, x = F.col("event_type"), F.col("x")
     in_pass_zone = (event_type == "Pass") & (x < PASS_ZONE_END)
     in_defence_zone = event_type.isin("Duel", *DEFENSIVE_ACTIONS) & (x > DEFENCE_ZONE_START)
     candidates = events.where(f"period_no < {SHOOTOUT_PERIOD}").where(in_pass_zone | in_defence_zone)
     typed = with_payload_fields(candidates, "pass_type", "duel_type", only=event_type.isin("Pass", "Duel"))
+    return typed.select(*EVENT_COLUMNS)
+
 
+def pressing_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each team's open-play `passes` and defensive `actions` in the pressing zone, per match, from one scan."""
+    event_type = F.col("event_type")
     in_open_play = F.col("pass_type").isNull() | ~F.col("pass_type").isin(*SET_PIECES)
     is_tackle = F.expr("event_type = 'Duel' AND duel_type = 'Tackle'")
-    return typed.groupBy("match_id", "team_id", *by).agg(
+    per_team = zone_events(events).groupBy("match_id", "team_id", *by)
+    return per_team.agg(
         F.count_if((event_type == "Pass") & in_open_play).alias("passes"),
         F.count_if(event_type.isin(*DEFENSIVE_ACTIONS) | is_tackle).alias("actions"),
     )

@@ -1,8 +1,8 @@
 """Opponent-adjusted pressing ratings.
 
 A side's defensive actions are modelled as league rate x opponent passes x its own `press` x the opponent's
-`exposure`, and a prior pulls both ratings towards 1. Given the exposures, every press has a closed form, and the
-other way round, so sweeps alternate between the two until nothing moves.
+`exposure`, and a prior pulls both ratings towards 1. Given the exposures, every press has a closed form, and vice
+versa, so sweeps alternate between the two until nothing moves.
 
 Plain sweeps crawl once teams have many actions. Each update therefore overshoots its target by a share that the
 data's size suggests (successive over-relaxation; Young, 1954). The overshoot is bounded so that every update still

@@ -25,10 +25,15 @@ def _without(shots: DataFrame, *reasons: str) -> DataFrame:
     return shots.where(" AND ".join(f"NOT ({EXCLUSIONS[reason]})" for reason in reasons))
 
 
+def shot_events(events: DataFrame) -> DataFrame:
+    """The shots among `events`, with the one payload field that their features need instead of the payload."""
+    return with_payload_fields(events.where("event_type = 'Shot'"), "shot_first_time").drop("raw_json")
+
+
 def _shots(events: DataFrame) -> DataFrame:
-    shots = with_payload_fields(events.where("event_type = 'Shot'"), "shot_first_time")
     x, y = F.col("x"), F.col("y")
-    return shots.withColumns({"distance": goal_distance(x, y), "angle": goal_angle(x, y)}).selectExpr(
+    placed = shot_events(events).withColumns({"distance": goal_distance(x, y), "angle": goal_angle(x, y)})
+    return placed.selectExpr(
         "*",
         "shot_body_part = 'Head' AS header",
         "shot_type = 'Free Kick' AS free_kick",

@@ -24,15 +24,16 @@ def team_games(matches: DataFrame) -> DataFrame:
 
 
 def with_team_totals(
-    rows: DataFrame, per_team: DataFrame, totals: dict[str, tuple[str, str]], by: Sequence[str] = ()
+    rows: DataFrame, per_team: DataFrame, totals: dict[str, tuple[str, str]], by: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
     """Give each match or side in `rows` totals from `per_team`, an aggregate of events by match_id and team_id.
 
     `totals` maps each new column to a measure in `per_team` and the column of `rows` that says whose measure it
     is. A team without events has 0. One join on the match serves all totals, so events are aggregated only once.
-    If `per_team` is further split `by` some columns, so is the result.
+    If `per_team` is further split `by` some columns, so is the result. An inner join, as `how`, leaves out the
+    matches without events.
     """
-    joined = rows.join(per_team.withColumnRenamed("team_id", "acting_team_id"), "match_id", "left")
+    joined = rows.join(per_team.withColumnRenamed("team_id", "acting_team_id"), "match_id", how)
     sums = (
         F.expr(f"coalesce(sum(IF(acting_team_id = {team}, {measure}, NULL)), 0) AS {name}")
         for name, (measure, team) in totals.items()

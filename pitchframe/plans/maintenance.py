@@ -8,6 +8,7 @@ from pitchframe.schema import Tables
 from pitchframe.sources.store import MatchStore
 from pitchframe.sources.workspace import checkpoint
 
+_FATAL_RULES = {"required", "primary_key"}
 _EXAMPLES_IN_MESSAGE = 5
 
 
@@ -28,19 +29,17 @@ def reset_store(tables: Tables, store: MatchStore) -> None:
     their match and idx can still be told apart, so they are stored, and listed in `violations`.
     """
     violations = checkpoint(table_violations(tables))
-    fatal = violations.where("rule <> 'unique_key'")
-    if not fatal.isEmpty():
-        raise ConstraintViolation(fatal)
-    kept, orphans = keep_matches(tables, tables.matches), delete_matches(tables, tables.matches)
-    changes = {
-        "matches": tables.matches,
-        "lineups": kept.lineups,
-        "events": kept.events,
-        "orphan_lineups": orphans.lineups,
-        "orphan_events": orphans.events,
-        "violations": violations,
-    }
-    store.commit(changes, reset=True)
+    broken_rules = {row.rule for row in violations.select("rule").distinct().collect()}
+    if broken_rules & _FATAL_RULES:
+        raise ConstraintViolation(violations.where(violations.rule.isin(_FATAL_RULES)))
+
+    extras = {"violations": violations}
+    # Without orphans, the wide events go straight to the store and meet no join.
+    if "orphan" in broken_rules:
+        orphans = delete_matches(tables, tables.matches)
+        extras |= {"orphan_lineups": orphans.lineups, "orphan_events": orphans.events}
+        tables = keep_matches(tables, tables.matches)
+    store.commit(tables._asdict() | extras, reset=True)
 
 
 def withdraw_matches(withdrawals: DataFrame, store: MatchStore) -> DataFrame:

@@ -77,7 +77,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files and stored rows that belong to no match."""
     data = DataFolder(spark, data_dir)
-    return constraints.orphan_violations(Records.of(data.landing), data.tables)
+    return constraints.orphan_violations(data.landing, data.tables)
 
 
 def load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

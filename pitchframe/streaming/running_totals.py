@@ -3,6 +3,8 @@
 Each job looks events up in a fixed table. It does so inside the micro-batch with the batch operators, which
 aggregate before they join and leave hot keys to adaptive execution; a stateful streaming plan could do neither.
 The batch's sums are then added to the published totals of the keys that it touches.
+
+Filters and projections inside a micro-batch do not reach the source, so each job narrows the stream beforehand.
 """
 
 from collections.abc import Callable
@@ -14,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchframe.functions.numbers import rounded_count_ratio
 from pitchframe.operators.checks import IS_GOAL
 from pitchframe.operators.logistic import XgModel, goal_probability
-from pitchframe.operators.pressing import COUNTS, side_pressing, summed_counts
-from pitchframe.operators.shots import shot_features, shot_totals
+from pitchframe.operators.pressing import COUNTS, SIDE_COUNTS, pressing_counts, summed_counts, zone_events
+from pitchframe.operators.shots import shot_events, shot_features, shot_totals
+from pitchframe.operators.sides import team_matches, with_team_totals
 from pitchframe.sources import filesystem
 from pitchframe.sources.model_file import load_model, save_model
 from pitchframe.sources.published import PublishedTables, Replace
@@ -28,7 +31,7 @@ def goal_reconciliation(events: DataFrame, matches: DataFrame, root: str, every:
 
     def changes(batch: DataFrame, tables: PublishedTables) -> Changes:
         per_team = batch.groupBy("match_id", "team_id").agg(
-            F.expr("count(*) AS n_events"), F.expr(f"count_if({IS_GOAL}) AS goals")
+            F.expr("count(*) AS n_events"), F.expr("count_if(is_goal) AS goals")
         )
         goals = (f"sum(IF(team_id = {side}_team_id, goals, 0)) AS {side}_from_events" for side in ("home", "away"))
         per_match = per_team.join(matches, "match_id").groupBy("match_id")
@@ -39,20 +42,21 @@ def goal_reconciliation(events: DataFrame, matches: DataFrame, root: str, every:
         )
         return {"scores": Replace(scores, BY_MATCH)}
 
-    return publish_stream(events, root, changes, every)
+    return publish_stream(events.selectExpr("match_id", "team_id", f"{IS_GOAL} AS is_goal"), root, changes, every)
 
 
 def team_ppda(events: DataFrame, matches: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep `teams` current: each team name's pressing counts so far, and its ppda once both are above 0."""
     key = ("team",)
+    sides = team_matches(matches).select("match_id", "side", "team_id", "opp_id", "team")
 
     def changes(batch: DataFrame, tables: PublishedTables) -> Changes:
-        playing = matches.join(batch.select("match_id").distinct(), "match_id", "left_semi")
-        sides = side_pressing(playing, batch, "team").where("opp_passes + def_actions > 0")
-        running = add_to_totals(tables, "teams", key, sides.groupBy(*key).agg(*summed_counts()))
+        counted = with_team_totals(sides, pressing_counts(batch), SIDE_COUNTS, how="inner")
+        added = counted.where("opp_passes + def_actions > 0").groupBy(*key).agg(*summed_counts())
+        running = add_to_totals(tables, "teams", key, added)
         return {"teams": Replace(running.withColumn("ppda", rounded_count_ratio(*COUNTS)), key)}
 
-    return publish_stream(events, root, changes, every)
+    return publish_stream(zone_events(events), root, changes, every)
 
 
 def xg_scoring(
@@ -75,4 +79,4 @@ def xg_scoring(
         )
         return {"totals": Replace(add_to_totals(tables, "totals", key, added), key)}
 
-    return publish_stream(events, root, changes, every)
+    return publish_stream(shot_events(events).drop("event_id", "related_events"), root, changes, every)
