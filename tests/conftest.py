@@ -1,9 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from pitchframe import get_session
-from tests.support.dataset import Dataset
+from pitchframe import get_session, queries
+from tests.support.dataset import Dataset, rows_of
 from tests.support.hostile import hostile_tables
 
 
@@ -40,3 +41,30 @@ def empty(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample", "hostile", "empty"])
 def dataset(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def outcomes(request, spark):
+    """The columns and rows of every query and dataset that the selected tests ask for.
+
+    On small tables a query is mostly planning, which uses one core, so they run side by side.
+    """
+
+    def run(query: str, path: str) -> tuple[list[str], list[dict]]:
+        frame = queries.by_name()[query](spark, path)
+        return frame.columns, rows_of(frame)
+
+    selected = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
+    wanted = dict.fromkeys((params["query"], request.getfixturevalue(params["dataset"]).path) for params in selected)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {key: pool.submit(run, *key) for key in wanted}
+
+
+@pytest.fixture
+def columns(outcomes, dataset, query):
+    return outcomes[query, dataset.path].result()[0]
+
+
+@pytest.fixture
+def result(outcomes, dataset, query):
+    return outcomes[query, dataset.path].result()[1]

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from pitchframe.queries import sql
@@ -70,6 +71,11 @@ class Dataset:
         return PlainLoad(self.tables | {"stored_matches": [], "stored_lineups": [], "stored_events": []})
 
 
+def runs(*names: str):
+    """Mark a test as one of the named queries, each of whose rows it gets from the `result` fixture."""
+    return pytest.mark.parametrize("query", names)
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 

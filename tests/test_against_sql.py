@@ -1,20 +1,17 @@
 """Every query that has a second statement in SQL must agree with it."""
 
-import pytest
-
-from pitchframe.queries import by_name, sql
-from tests.support.dataset import assert_same, rows_of
+from pitchframe.queries import sql
+from tests.support.dataset import assert_same, runs
 
 SORTED_BY = dict(team_ppda="team", qa_summary="check_name", competition_lookup="label", competition_catalog="label")
 
 
-@pytest.mark.parametrize("name", sql.statements())
-def test_query_agrees_with_its_sql(spark, dataset, name):
-    result, expected = by_name()[name](spark, dataset.path), dataset.sql(name)
-    rows = rows_of(result)
-    assert_same(rows, expected)
+@runs(*sql.statements())
+def test_query_agrees_with_its_sql(dataset, query, columns, result):
+    expected = dataset.sql(query)
+    assert_same(result, expected)
     if dataset.tables["stored_events"]:
         assert expected, "an empty result would prove little"
-        assert result.columns == list(expected[0])
-    if name in SORTED_BY:
-        assert [row[SORTED_BY[name]] for row in rows] == [row[SORTED_BY[name]] for row in expected]
+        assert columns == list(expected[0])
+    if key := SORTED_BY.get(query):
+        assert [row[key] for row in result] == [row[key] for row in expected]

@@ -7,7 +7,7 @@ import uuid
 from collections import Counter
 
 from pitchframe.queries import quality
-from tests.support.dataset import Dataset, rows_of
+from tests.support.dataset import Dataset, rows_of, runs
 from tests.support.plain_loader import parse, read_event
 
 KINDS = ("Pressure", "Ball Receipt", "Clearance", "Dribble")
@@ -56,9 +56,10 @@ def test_a_planted_defect_stands_out_from_more_frequent_slips_and_from_load_erro
     }
 
 
-def test_the_patterns_account_for_every_failure_of_a_known_match(spark, dataset):
+@runs("provider_defect_report")
+def test_the_patterns_account_for_every_failure_of_a_known_match(dataset, result):
     reported, expected = Counter(), Counter()
-    for row in rows_of(quality.provider_defect_report(spark, dataset.path)):
+    for row in result:
         reported[row["check_name"]] += row["failures"]
     for row in dataset.sql("qa_season_rates"):
         expected[row["check_name"]] += row["failures"]

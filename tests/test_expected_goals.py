@@ -7,8 +7,8 @@ import pytest
 
 from pitchframe.operators.freeze_frames import FRAME_FEATURES
 from pitchframe.operators.shots import FEATURES
-from pitchframe.queries import expected_goals, streams
-from tests.support.dataset import assert_same, rows_of
+from pitchframe.queries import expected_goals
+from tests.support.dataset import assert_same, rows_of, runs
 from tests.support.plain_loader import grouped
 from tests.support.plain_model import PlainModel, bin_row, deciles, event_features, frame_features, measures
 
@@ -49,26 +49,29 @@ def test_folds_are_balanced_within_each_class(scored):
         assert set(sizes) == set(range(5)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 
-def test_coefficients(spark, dataset, shots):
-    rows = rows_of(expected_goals.xg_coefficients(spark, dataset.path))
-    assert_same(rows, PlainModel(shots).coefficients())
-    assert rows == sorted(rows, key=lambda row: row["coefficient"])
+@runs("xg_coefficients")
+def test_coefficients(result, shots):
+    assert_same(result, PlainModel(shots).coefficients())
+    assert result == sorted(result, key=lambda row: row["coefficient"])
 
 
-def test_out_of_fold_scores(spark, dataset, scored):
-    assert_same(expected_goals.xg_out_of_fold(spark, dataset.path), scored)
+@runs("xg_out_of_fold")
+def test_out_of_fold_scores(result, scored):
+    assert_same(result, scored)
 
 
-def test_model_report(spark, dataset, scored):
+@runs("xg_model_report")
+def test_model_report(result, scored):
     expected = measures(scored, "provider_xg")
     for model in ("provider", "own"):
         expected |= {f"{model}_{name}": value for name, value in measures(scored, f"{model}_xg").items()}
-    assert_same(expected_goals.xg_model_report(spark, dataset.path), [expected])
+    assert_same(result, [expected])
 
 
-def test_calibration_of_both_models(spark, dataset, scored):
+@runs("xg_calibration")
+def test_calibration_of_both_models(result, scored):
     expected = [row | {"model": model} for model in ("own", "provider") for row in deciles(scored, f"{model}_xg")]
-    assert_same(expected_goals.xg_calibration(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
 def totals(members: list[dict]) -> dict:
@@ -77,25 +80,29 @@ def totals(members: list[dict]) -> dict:
     return members[0] | own | sums | dict(own_brier=own["brier"], provider_brier=provider["brier"])
 
 
-def test_player_finishing(spark, dataset, scored):
+@runs("player_finishing")
+def test_player_finishing(result, scored):
     expected = [totals(members) for members in grouped(scored, "player_name").values()]
-    assert_same(expected_goals.player_finishing(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_competition_transfer(spark, dataset, shots):
+@runs("xg_competition_transfer")
+def test_competition_transfer(result, shots):
     model = PlainModel([shot for shot in shots if shot.get("stage") == "Regular Season"])
     tested = model.score([shot for shot in shots if shot.get("stage") not in (None, "Regular Season")])
     expected = [totals(members) for members in grouped(tested, "competition_id").values()]
-    assert_same(expected_goals.xg_competition_transfer(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_stream_scoring(spark, dataset, shots):
+@runs("stream_xg_scoring")
+def test_stream_scoring(result, shots):
     teams = grouped(PlainModel(shots).score(shots), "match_id", "team_id")
     expected = [totals(members) for (_, team_id), members in teams.items() if team_id is not None]
-    assert_same(streams.stream_xg_scoring(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_landed_shots_are_scored_by_the_stored_model(spark, dataset, shots):
+@runs("xg_score_landed_shots")
+def test_landed_shots_are_scored_by_the_stored_model(dataset, result, shots):
     needed = ("period_no", "shot_type", "x", "y", "shot_body_part", "play_pattern", "under_pressure")
     landed = [
         event_features(event) | {"provider_xg": event["shot_xg"]}
@@ -103,20 +110,22 @@ def test_landed_shots_are_scored_by_the_stored_model(spark, dataset, shots):
         if event["event_type"] == "Shot" and all(event[name] is not None for name in needed)
         if event["period_no"] < 5 and event["shot_type"] != "Penalty"
     ]
-    assert_same(expected_goals.xg_score_landed_shots(spark, dataset.path), PlainModel(shots).score(landed))
+    assert_same(result, PlainModel(shots).score(landed))
 
 
-def test_feature_ablation(spark, dataset, halves):
+@runs("xg_feature_ablation")
+def test_feature_ablation(result, halves):
     training, test = halves
     expected = []
     for dropped in ("none", *FEATURES):
         model = PlainModel(training, [name for name in FEATURES if name != dropped])
         sizes = dict(dropped=dropped, train_shots=len(training), test_shots=len(test))
         expected.append(measures(model.score(test), "own_xg") | sizes)
-    assert_same(expected_goals.xg_feature_ablation(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_freeze_frame_model(spark, dataset, halves):
+@runs("xg_freeze_frame_model")
+def test_freeze_frame_model(dataset, result, halves):
     events = {key(event): event for event in dataset.tables["stored_events"]}
     training, test = ([shot | frame_features(events[key(shot)]) for shot in half] for half in halves)
     results = {
@@ -125,19 +134,20 @@ def test_freeze_frame_model(spark, dataset, halves):
         "provider": measures(test, "provider_xg"),
     }
     expected = [found | dict(model=model, test_shots=len(test)) for model, found in results.items()]
-    assert_same(expected_goals.xg_freeze_frame_model(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_approximate_auc_is_within_its_stated_error(spark, dataset, shots):
+@runs("approx_score_auc")
+def test_approximate_auc_is_within_its_stated_error(result, shots):
     shots = [shot | {"closeness": -shot["distance"]} for shot in shots]
     expected = [measures(shots, score) | {"score": score} for score in ("provider_xg", "angle", "closeness")]
-    assert_same(expected_goals.approx_score_auc(spark, dataset.path), expected, tolerance=0.002)
+    assert_same(result, expected, tolerance=0.002)
 
 
-def test_approximate_calibration_has_near_decile_cuts_and_exact_bins(spark, dataset, shots):
-    rows = rows_of(expected_goals.approx_xg_calibration(spark, dataset.path))
-    cuts, scores = sorted(row["upper_edge"] for row in rows), np.array([shot["provider_xg"] for shot in shots])
-    assert set(cuts) <= set(scores) and sum(row["shots"] for row in rows) == len(shots)
+@runs("approx_xg_calibration")
+def test_approximate_calibration_has_near_decile_cuts_and_exact_bins(result, shots):
+    cuts, scores = sorted(row["upper_edge"] for row in result), np.array([shot["provider_xg"] for shot in shots])
+    assert set(cuts) <= set(scores) and sum(row["shots"] for row in result) == len(shots)
     for share in np.arange(1, 10) / 10 if shots else []:
         assert any((scores < cut).mean() <= share + 0.001 and (scores <= cut).mean() >= share - 0.001 for cut in cuts)
     expected = [
@@ -145,14 +155,14 @@ def test_approximate_calibration_has_near_decile_cuts_and_exact_bins(spark, data
         | dict(bin=n, upper_edge=high)
         for n, (low, high) in enumerate(zip([-np.inf, *cuts], cuts))
     ]
-    assert_same(rows, expected)
+    assert_same(result, expected)
 
 
-def test_bootstrap_interval_matches_the_ideal_resampling_distribution(spark, dataset, shots):
-    rows = rows_of(expected_goals.goals_above_xg_interval(spark, dataset.path))
+@runs("goals_above_xg_interval")
+def test_bootstrap_interval_matches_the_ideal_resampling_distribution(result, shots):
     competitions = grouped((shot for shot in shots if "competition_id" in shot), "competition_id")
-    assert sorted(row["competition_id"] for row in rows) == sorted(competitions)
-    for row in rows:
+    assert sorted(row["competition_id"] for row in result) == sorted(competitions)
+    for row in result:
         matches = grouped(competitions[row["competition_id"]], "match_id").values()
         surpluses = np.array([sum(shot["goal"] - shot["provider_xg"] for shot in match) for match in matches])
         ideal = np.random.default_rng(0).choice(surpluses, (200_000, len(surpluses))).sum(axis=1)

@@ -6,48 +6,49 @@ import pytest
 
 from pitchframe.operators.audit import PAYLOAD_COLUMNS
 from pitchframe.operators.verdicts import STATUSES
-from pitchframe.queries import landed_files, quality
-from tests.support.dataset import assert_same, rows_of
+from tests.support.dataset import assert_same, runs
 from tests.support.plain_loader import FILE_TABLES, dig, grouped, parse, read_event, repeats
 
 
-def test_flatten_matches(spark, dataset):
-    assert_same(landed_files.flatten_matches(spark, dataset.path), dataset.reload.records("matches"))
+@runs("flatten_matches")
+def test_flatten_matches(dataset, result):
+    assert_same(result, dataset.reload.records("matches"))
 
 
-def test_flatten_lineups(spark, dataset):
-    assert_same(landed_files.flatten_lineups(spark, dataset.path), dataset.reload.records("lineups"))
+@runs("flatten_lineups")
+def test_flatten_lineups(dataset, result):
+    assert_same(result, dataset.reload.records("lineups"))
 
 
-def test_flatten_events_types_every_column_and_keeps_the_whole_payload(spark, dataset):
-    rows = rows_of(landed_files.flatten_events(spark, dataset.path))
+@runs("flatten_events")
+def test_flatten_events_types_every_column_and_keeps_the_whole_payload(dataset, result):
     records = dataset.reload.records("events")
-    payloads = {(row["match_id"], row["pos"]): parse(row.pop("raw_json")) for row in rows}
+    payloads = {(row["match_id"], row["pos"]): parse(row.pop("raw_json")) for row in result}
     assert payloads == {(record["match_id"], record["pos"]): record["document"] for record in records}
 
     def joined(ids):
         return None if ids is None else ",".join(ids)
 
-    assert_same(rows, [record | {"related_ids": joined(record["related_events"])} for record in records], tolerance=0)
+    assert_same(result, [record | {"related_ids": joined(record["related_events"])} for record in records], tolerance=0)
 
 
-def test_loadable_matches(spark, dataset):
+@runs("loadable_matches")
+def test_loadable_matches(dataset, result):
     load = dataset.reload
     expected = [row for row in load.records("matches") if load.file("events", row["match_id"])]
-    assert_same(landed_files.loadable_matches(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-@pytest.mark.parametrize(
-    ("query", "fault"), [(landed_files.required_violations, "missing"), (landed_files.type_violations, "malformed")]
-)
-def test_value_violations(spark, dataset, query, fault):
+@pytest.mark.parametrize(("query", "fault"), [("required_violations", "missing"), ("type_violations", "malformed")])
+def test_value_violations(dataset, result, fault):
     records = (record for kind in FILE_TABLES for record in dataset.reload.records(kind))
     counts = Counter((record["file_path"], record["pos"], name) for record in records for name in record[fault])
     expected = [dict(file_path=path, pos=pos, column_name=name, n_records=n) for (path, pos, name), n in counts.items()]
-    assert_same(query(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_key_violations(spark, dataset):
+@runs("key_violations")
+def test_key_violations(dataset, result):
     load = dataset.reload
     found = [("match_id", value, value, n) for value, n in repeats(load.records("matches"), "match_id").items()]
     for rule, kind, column in (("lineup_player", "lineups", "player_id"), ("event_idx", "events", "idx")):
@@ -59,10 +60,11 @@ def test_key_violations(spark, dataset):
             n = len(holders) + sum(row["match_id"] != match_id for row in stored[event_id])
             found += [("event_id", match_id, event_id, n)] * (n > 1)
     expected = [dict(rule=rule, match_id=match_id, key_value=str(value), n=n) for rule, match_id, value, n in found]
-    assert_same(landed_files.key_violations(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_orphan_violations(spark, dataset):
+@runs("orphan_violations")
+def test_orphan_violations(dataset, result):
     load, stored = dataset.reload, {row["match_id"] for row in dataset.tables["stored_matches"]}
     found = []
     for kind in ("events", "lineups"):
@@ -73,13 +75,14 @@ def test_orphan_violations(spark, dataset):
         by_match = grouped(dataset.tables[f"stored_{kind}"], "match_id")
         found += [(f"stored_{kind}", match_id, len(by_match[match_id])) for match_id in by_match.keys() - stored]
     expected = [dict(table_name=table, match_id=m, n_rows=n, in_store=m in stored) for table, m, n in found]
-    assert_same(landed_files.orphan_violations(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_load_verdicts(spark, dataset):
+@runs("load_verdicts")
+def test_load_verdicts(dataset, result):
     load = dataset.reload
     expected = [dict(match_id=m, listings=len(load.listings[m]), status=status) for m, status in load.statuses.items()]
-    assert_same(landed_files.load_verdicts(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
 def test_the_hostile_batch_has_every_status(hostile):
@@ -87,7 +90,8 @@ def test_the_hostile_batch_has_every_status(hostile):
     assert len(hostile.reload.loaded) >= 10
 
 
-def test_season_download_manifest(spark, dataset):
+@runs("season_download_manifest")
+def test_season_download_manifest(dataset, result):
     seasons = {(row["competition_id"], row["season_id"]) for row in dataset.sql("competition_lookup")}
     expected = []
     for competition, season in (ids for ids in seasons if None not in ids):
@@ -100,10 +104,11 @@ def test_season_download_manifest(spark, dataset):
             present = any(file["file_path"] == file_path for file in dataset.tables[FILE_TABLES[kind]])
             ids = dict(competition_id=competition, season_id=season, match_id=match_id)
             expected.append(dict(file_path=file_path, kind=kind, present=present) | ids)
-    assert_same(landed_files.season_download_manifest(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_scan_raw_folder(spark, dataset):
+@runs("scan_raw_folder")
+def test_scan_raw_folder(dataset, result):
     expected = []
     for kind, deliveries in dataset.reload.deliveries.items():
         for path, versions in grouped(deliveries, "file_path").items():
@@ -116,10 +121,11 @@ def test_scan_raw_folder(spark, dataset):
                 if last["elements"] is not None:
                     row |= dict(state="readable", n_elements=len(last["elements"]))
             expected.append(row)
-    assert_same(landed_files.scan_raw_folder(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_reload_event_diff(spark, dataset):
+@runs("reload_event_diff")
+def test_reload_event_diff(dataset, result):
     stored = grouped(dataset.tables["stored_events"], "match_id")
     expected = []
     for match_id in (row["match_id"] for row in dataset.tables["stored_matches"]):
@@ -136,10 +142,11 @@ def test_reload_event_diff(spark, dataset):
                 places = dict(old_idx=old and old["idx"], new_idx=new and new["idx"])
                 identity = dict(match_id=match_id, event_id=event_id)
                 expected.append(identity | dict(change=change, changed_columns=columns) | places)
-    assert_same(landed_files.reload_event_diff(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_raw_field_profile(spark, dataset):
+@runs("raw_field_profile")
+def test_raw_field_profile(dataset, result):
     def count_fields(payloads) -> Counter:
         counts = Counter()
         for payload in (payload for payload in payloads if isinstance(payload, dict)):
@@ -151,22 +158,26 @@ def test_raw_field_profile(spark, dataset):
     stored = count_fields(parse(row["raw_json"]) for row in dataset.tables["stored_events"])
     landed = count_fields(row["document"] for row in dataset.reload.records("events"))
     expected = [dict(event_type=k[0], field=k[1], n_stored=stored[k], n_landed=landed[k]) for k in stored | landed]
-    assert_same(landed_files.raw_field_profile(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_payload_audits(spark, dataset):
-    pairs = [(row, read_event(parse(row["raw_json"]))) for row in dataset.tables["stored_events"]]
+def stored_and_derived(dataset) -> list[tuple[dict, dict]]:
+    return [(row, read_event(parse(row["raw_json"]))) for row in dataset.tables["stored_events"]]
+
+
+@runs("raw_payload_audit")
+def test_raw_payload_audit(dataset, result):
     expected = [
-        row | dict(column_name=name, stored_is_null=row[name] is None, raw_is_null=derived[name] is None)
-        for row, derived in pairs
+        row | dict(column_name=name, stored_value=row[name] is not None, raw_value=derived[name] is not None)
+        for row, derived in stored_and_derived(dataset)
         for name in PAYLOAD_COLUMNS
         if row[name] != derived[name]
     ]
-    audit = quality.raw_payload_audit(spark, dataset.path).selectExpr(
-        "* EXCEPT (stored_value, raw_value)",
-        "stored_value IS NULL AS stored_is_null",
-        "raw_value IS NULL AS raw_is_null",
-    )
-    assert_same(audit, expected)
-    times = [row | {"raw_ts_ms": derived["ts_ms"]} for row, derived in pairs if row["ts_ms"] != derived["ts_ms"]]
-    assert_same(quality.raw_time_audit(spark, dataset.path), times)
+    shown = [row | {name: row[name] is not None for name in ("stored_value", "raw_value")} for row in result]
+    assert_same(shown, expected)
+
+
+@runs("raw_time_audit")
+def test_raw_time_audit(dataset, result):
+    times = [row | {"raw_ts_ms": derived["ts_ms"]} for row, derived in stored_and_derived(dataset)]
+    assert_same(result, [row for row in times if row["ts_ms"] != row["raw_ts_ms"]])

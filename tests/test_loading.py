@@ -3,8 +3,7 @@
 from collections import Counter
 
 from pitchframe.operators.checks import CHECKS
-from pitchframe.queries import loading, quality, team_play
-from tests.support.dataset import assert_same, run_sql
+from tests.support.dataset import assert_same, run_sql, runs
 from tests.support.plain_loader import grouped
 from tests.support.plain_model import PlainModel
 
@@ -17,18 +16,21 @@ def match_contents(tables: dict) -> list[dict]:
     ]
 
 
-def test_first_load(spark, dataset):
-    assert_same(loading.ingest_first_load(spark, dataset.path), match_contents(dataset.first_load.after))
+@runs("ingest_first_load")
+def test_first_load(dataset, result):
+    assert_same(result, match_contents(dataset.first_load.after))
 
 
-def test_reload(spark, dataset):
+@runs("ingest_reload")
+def test_reload(dataset, result):
     load, stored = dataset.reload, {row["match_id"] for row in dataset.tables["stored_matches"]}
     actions = {match_id: "replaced" if match_id in stored else "inserted" for match_id in load.loaded}
     expected = [row | {"action": actions.get(row["match_id"], "kept")} for row in match_contents(load.after)]
-    assert_same(loading.ingest_reload(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_stop_and_resume(spark, dataset):
+@runs("ingest_stop_and_resume")
+def test_stop_and_resume(dataset, result):
     load, outcomes = dataset.reload, {}
     for match_id, status in load.statuses.items():
         stopped = "failed" in outcomes.values()
@@ -43,32 +45,37 @@ def test_stop_and_resume(spark, dataset):
         dict(match_id=m, first_run=outcome, events_after_stop=at_stop.get(m), events_after_resume=at_end.get(m))
         for m, outcome in outcomes.items()
     ]
-    assert_same(loading.ingest_stop_and_resume(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_upsert_matches(spark, dataset):
-    assert_same(loading.upsert_matches(spark, dataset.path), dataset.reload.after["stored_matches"])
+@runs("upsert_matches")
+def test_upsert_matches(dataset, result):
+    assert_same(result, dataset.reload.after["stored_matches"])
 
 
-def test_replace_events(spark, dataset):
-    assert_same(loading.replace_events(spark, dataset.path), dataset.reload.after["stored_events"])
+@runs("replace_events")
+def test_replace_events(dataset, result):
+    assert_same(result, dataset.reload.after["stored_events"])
 
 
-def test_replace_lineups(spark, dataset):
-    assert_same(loading.replace_lineups(spark, dataset.path), dataset.reload.after["stored_lineups"])
+@runs("replace_lineups")
+def test_replace_lineups(dataset, result):
+    assert_same(result, dataset.reload.after["stored_lineups"])
 
 
-def test_incremental_ppda_equals_a_full_recount(spark, dataset):
+@runs("ppda_incremental_refresh")
+def test_incremental_ppda_equals_a_full_recount(dataset, result):
     before = {row["team"]: row["ppda"] for row in dataset.sql("team_ppda")}
     expected = [
         row | {"ppda_before": before.get(row["team"]), "ppda_after": row["ppda"]}
         for row in run_sql("shared/team_pressing", dataset.reload.after)
         if row["ppda"] is not None or row["team"] in before
     ]
-    assert_same(team_play.ppda_incremental_refresh(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_batch_regression_equals_checking_the_whole_store_twice(spark, dataset):
+@runs("qa_batch_regression")
+def test_batch_regression_equals_checking_the_whole_store_twice(dataset, result):
     stores = (dataset.tables, dataset.reload.after)
     states = [grouped(run_sql("shared/failures", tables), "check_name") for tables in stores]
     expected = []
@@ -77,10 +84,11 @@ def test_batch_regression_equals_checking_the_whole_store_twice(spark, dataset):
         counts = dict(failures_before=before.total(), failures_after=after.total())
         changes = dict(matches_worse=len(after - before), matches_better=len(before - after))
         expected.append({"check_name": check.label} | counts | changes)
-    assert_same(quality.qa_batch_regression(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_raw_files_to_reports(spark, dataset):
+@runs("raw_files_to_reports")
+def test_raw_files_to_reports(dataset, result):
     tables = dataset.first_load.after
     shots = run_sql("xg_shot_features", tables)
     rows = [("load", name, len(tables[f"stored_{name}"]), None) for name in ("matches", "lineups", "events")]
@@ -91,4 +99,4 @@ def test_raw_files_to_reports(spark, dataset):
     weights = PlainModel(shots).coefficients()
     rows += [("coefficient", row["feature"], len(shots), row["coefficient"]) for row in weights]
     expected = [dict(zip(("section", "item", "n", "value"), row)) for row in rows]
-    assert_same(loading.raw_files_to_reports(spark, dataset.path), expected)
+    assert_same(result, expected)

@@ -7,8 +7,7 @@ import pytest
 
 from pitchframe import DataFolder
 from pitchframe.operators.ratings import pressing_ratings
-from pitchframe.queries import quality, team_play
-from tests.support.dataset import assert_same, rows_of
+from tests.support.dataset import assert_same, runs
 from tests.support.plain_loader import grouped
 
 
@@ -29,8 +28,9 @@ def plain_ratings(all_sides: list[dict], prior: float = 10) -> list[dict]:
     return [dict(team_id=team, sides=len(own[team]), press=press[team], exposure=exposure[team]) for team in teams]
 
 
-def test_pressing_ratings(spark, dataset):
-    assert_same(team_play.pressing_ratings(spark, dataset.path), plain_ratings(dataset.sql("shared/side_pressing")))
+@runs("pressing_ratings")
+def test_pressing_ratings(dataset, result):
+    assert_same(result, plain_ratings(dataset.sql("shared/side_pressing")))
 
 
 def test_ratings_too_large_for_one_task_reach_the_same_solution_by_joins(spark, hostile):
@@ -72,38 +72,40 @@ def zone_values(actions):
     return values
 
 
-def test_possession_value_grid(spark, dataset, actions, zone_values):
+@runs("possession_value_grid")
+def test_possession_value_grid(result, actions, zone_values):
     starts = grouped(actions, "start")
     expected = [
         dict(cell_x=x, cell_y=y, zone_value=value, actions=len(starts[x, y]))
         | dict(shots=sum(a["is_shot"] for a in starts[x, y]), moves=sum(a["end"] is not None for a in starts[x, y]))
         for (x, y), value in np.ndenumerate(zone_values)
     ]
-    assert_same(team_play.possession_value_grid(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_player_possession_value(spark, dataset, actions, zone_values):
+@runs("player_possession_value")
+def test_player_possession_value(result, actions, zone_values):
     credited = grouped((action for action in actions if action["end"] and action["player_id"] is not None), "player_id")
     expected = [
         dict(player_id=player, matches=len({move["match_id"] for move in moves}), moves=len(moves))
         | {f"{end}_value": sum(zone_values[move[end]] for move in moves) for end in ("start", "end")}
         for player, moves in credited.items()
     ]
-    assert_same(team_play.player_possession_value(spark, dataset.path), expected)
+    assert_same(result, expected)
 
 
-def test_event_coverage_estimates_are_close(spark, dataset):
+@runs("approx_event_coverage")
+def test_event_coverage_estimates_are_close(dataset, result):
     competitions = {row["match_id"]: row["competition_id"] for row in dataset.tables["stored_matches"]}
     events = [
         row | {"competition_id": competitions[row["match_id"]]}
         for row in dataset.tables["stored_events"]
         if row["match_id"] in competitions
     ]
-    scopes = {("competition", key): rows for key, rows in grouped(events, "competition_id").items()}
+    scopes = {("competition", key): members for key, members in grouped(events, "competition_id").items()}
     scopes["all", None] = events
-    rows = rows_of(quality.approx_event_coverage(spark, dataset.path))
-    assert len(rows) == len(scopes)
-    for row in rows:
+    assert len(result) == len(scopes)
+    for row in result:
         members = scopes[row["scope"], row["competition_id"]]
         players = {event["player_id"] for event in members} - {None}
         possessions = {(event["match_id"], event["possession"]) for event in members if event["possession"] is not None}
@@ -111,11 +113,11 @@ def test_event_coverage_estimates_are_close(spark, dataset):
         assert (row["players"], row["possessions"]) == pytest.approx((len(players), len(possessions)), rel=0.03)
 
 
-def test_gap_quantiles_are_gaps_of_about_the_right_rank(spark, dataset):
+@runs("approx_event_gap_quantiles")
+def test_gap_quantiles_are_gaps_of_about_the_right_rank(dataset, result):
     drops = grouped((row for row in dataset.sql("shared/timeline") if row["drop_ms"] is not None), "event_type")
-    rows = rows_of(quality.approx_event_gap_quantiles(spark, dataset.path))
-    assert sorted(row["event_type"] for row in rows) == sorted(drops)
-    for row in rows:
+    assert sorted(row["event_type"] for row in result) == sorted(drops)
+    for row in result:
         gaps = np.array([-event["drop_ms"] for event in drops[row["event_type"]]])
         exact = (len(gaps), (gaps < 0).sum(), gaps.min(), gaps.max())
         assert (row["n_gaps"], row["n_negative"], row["min_ms"], row["max_ms"]) == exact
