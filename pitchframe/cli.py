@@ -20,7 +20,7 @@ from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.raw_folder import read_catalog, read_raw_folder
 from pitchframe.sources.store import MatchStore
-from pitchframe.sources.workspace import write_new_table
+from pitchframe.workspace import write_new_table
 
 
 class BatchFailed(Exception):

@@ -10,7 +10,7 @@ from pitchframe.functions.payload import with_payload
 from pitchframe.operators.documents import OPENS_FILE, current_files, read_documents
 from pitchframe.operators.records import event_records, typed_events
 from pitchframe.schema import EVENTS
-from pitchframe.sources.workspace import stage
+from pitchframe.workspace import stage
 
 # The columns that are read from the payload, in code point order.
 PAYLOAD_COLUMNS = tuple(sorted(name for name in EVENTS.columns if name not in ("match_id", "raw_json")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchframe.operators.finishing import match_surpluses
 from pitchframe.operators.folds import SEED
 from pitchframe.operators.skew import salted_join
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.workspace import checkpoint
 
 REPLICATES = 2000
 SHARD_SIZE = 20_000

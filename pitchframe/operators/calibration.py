@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.operators.metrics import score_counts, stack_scores
 from pitchframe.operators.shots import shot_totals
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.workspace import checkpoint
 
 # Approximate cuts are off by at most one rank in this many.
 _SKETCH_ACCURACY = 10_000

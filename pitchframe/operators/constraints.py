@@ -13,12 +13,16 @@ from pitchframe.operators.documents import current_files
 from pitchframe.operators.records import event_records, flatten_matches, listing_records, player_records
 from pitchframe.operators.skew import salted_join
 from pitchframe.schema import EVENTS, LINEUPS, MATCHES, Landing, Tables
-from pitchframe.sources.workspace import checkpoint, concurrently, stage
+from pitchframe.workspace import checkpoint, concurrently, stage
 
 # What the audits need to know about a landed event.
 EVENT_KEY_COLUMNS = ("match_id", "pos", "event_id", "idx")
 AUDITED_EVENT_COLUMNS = (*EVENT_KEY_COLUMNS, "file_path", "readable", "is_record", "missing", "malformed")
 
+# The hashes of up to this many landed event ids, 80 MB of them, are broadcast to sift the store's ids where they lie.
+# Only a larger batch has to shuffle the ids of the whole store.
+MAX_BROADCAST_IDS = 10_000_000
+
 _READERS = {"matches": listing_records, "lineups": player_records, "events": event_records}
 
 
@@ -54,6 +58,7 @@ class Records(NamedTuple):
 
 
 def _column_faults(records: Records, fault: str) -> DataFrame:
+    # For a plain explode, Catalyst would infer a filter on the array and type every record a second time for it.
     named = (rows.selectExpr("file_path", "pos", f"explode_outer({fault}) AS column_name") for rows in records)
     faults = union_all(named).where("column_name IS NOT NULL")
     return faults.groupBy("file_path", "pos", "column_name").agg(F.count("*").alias("n_records"))
@@ -77,12 +82,15 @@ def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
 def contested_event_ids(events: DataFrame, stored_events: DataFrame) -> DataFrame:
     """Landed events whose id has other holders: once if `landed` events share it, once if a `stored` one does.
 
-    A match's own stored events are due to be replaced, and contest nothing. The store's ids are joined rather than
-    grouped with the landed ones, so that a small batch is broadcast and the store is not shuffled.
+    A match's own stored events are due to be replaced, and contest nothing. The landed events are read several
+    times, so they should be staged.
     """
     landed = events.select("match_id", "event_id", "pos").dropna()
     among_landed = salted_join(landed, repeated_keys(landed, "event_id"), ["event_id"], ["match_id", "pos"])
     owners = stored_events.selectExpr("event_id", "match_id AS owner")
+    if events.count() <= MAX_BROADCAST_IDS:
+        hashes = F.broadcast(landed.select(F.xxhash64("event_id").alias("id_hash")))
+        owners = owners.join(hashes, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
     against_store = landed.join(owners, "event_id").where("owner <> match_id")
     return among_landed.selectExpr("match_id", "event_id", "n AS landed", "0 AS stored").union(
         against_store.selectExpr("match_id", "event_id", "1 AS landed", "1 AS stored")

@@ -15,8 +15,8 @@ from pitchframe.operators.audit import raw_payload_audit
 from pitchframe.operators.timeline import backward_jumps
 from pitchframe.operators.timing import IS_RESET
 from pitchframe.schema import SEASON, Tables
-from pitchframe.sources.workspace import checkpoint, stage
 from pitchframe.vocabulary import PITCH_LENGTH, PITCH_WIDTH
+from pitchframe.workspace import checkpoint, stage
 
 # The events that a kind of failure can befall.
 _POPULATIONS = {

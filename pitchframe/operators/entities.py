@@ -7,7 +7,7 @@ from pitchframe.functions.numbers import total
 from pitchframe.operators.constraints import repeated_keys
 from pitchframe.operators.sides import team_matches
 from pitchframe.operators.skew import salted_join
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.workspace import checkpoint
 
 # Sketches of 2^14 registers have a standard error of about 0.8%.
 _SKETCH_BITS = 14

@@ -8,8 +8,8 @@ from pitchframe.operators.freeze_frames import FRAME_FEATURES, with_frame_featur
 from pitchframe.operators.logistic import Training, fit_models, goal_probability
 from pitchframe.operators.shots import FEATURES, shot_features, shot_totals, split_by_date
 from pitchframe.schema import Tables
-from pitchframe.sources.workspace import checkpoint
 from pitchframe.vocabulary import LEAGUE_STAGE
+from pitchframe.workspace import checkpoint
 
 
 def _test_on_later_matches(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.sources.workspace import stage
+from pitchframe.workspace import stage
 
 # idx is unique within a match, so a task holds the links of at most this many events.
 BLOCK_SIZE = 16_384

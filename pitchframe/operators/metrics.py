@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from pitchframe.functions.frames import with_every_label
 from pitchframe.functions.numbers import squared_error, surprise, total
 from pitchframe.operators.shots import shot_totals
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.workspace import checkpoint
+
+# A win is a pair of a goal and a miss in the right order, and a tie is half a win. Their number outgrows 64 bits.
+_TIED_PAIRS = "double(goals) * (shots - goals) / 2"
+_AUC = "try_divide(sum(wins), double(sum(goals)) * sum(shots - goals)) AS auc"
 
 
 def stack_scores(shots: DataFrame, scores: dict[str, str]) -> DataFrame:
@@ -36,10 +40,6 @@ def _goals_over_lower_misses(by: Sequence[str], order: str) -> Column:
     return F.col("goals").cast("double") * lower_misses
 
 
-_TIED_PAIRS = "double(goals) * (shots - goals) / 2"
-_AUC = "try_divide(sum(wins), double(sum(goals)) * sum(shots - goals)) AS auc"
-
-
 def score_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of rows with `goal` and `score`: shots, goals, total_xg, log_loss, brier and the exact auc.
 
@@ -89,9 +89,9 @@ def approximate_auc(shots: DataFrame, scores: dict[str, str], max_error: float =
     # Adding zero turns -0.0 into 0.0, which the bins would otherwise tell apart.
     shots = checkpoint(shots.selectExpr("goal", *(f"{score} + 0D AS {name}" for name, score in scores.items())))
     steps = math.ceil(1 / max_error)
-    shares = [step / steps for step in range(steps + 1)]
-    quantiles = shots.where("NOT goal").approxQuantile(list(scores), shares, max_error / 4)
-    splits = [_splits_around(cuts or [0.0]) for cuts in quantiles]
+    shares = ", ".join(f"{step / steps}D" for step in range(steps + 1))
+    sketches = (f"percentile_approx({name}, array({shares}), {4 * steps})" for name in scores)
+    splits = [_splits_around(cuts or [0.0]) for cuts in shots.where("NOT goal").selectExpr(*sketches).first()]
     bins = {name: f"{name}_bin" for name in scores}
     binned = Bucketizer(splitsArray=splits, inputCols=list(bins), outputCols=list(bins.values())).transform(shots)
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.numbers import clip, total
 from pitchframe.functions.pitch import on_pitch
-from pitchframe.sources.workspace import checkpoint
 from pitchframe.vocabulary import PITCH_LENGTH, PITCH_WIDTH, SHOOTOUT_PERIOD
+from pitchframe.workspace import checkpoint
 
 CELL_SIZE = 10
 COLUMNS = PITCH_LENGTH // CELL_SIZE

@@ -14,8 +14,8 @@ from pitchframe.functions.payload import with_payload_fields
 from pitchframe.operators.sides import team_matches, with_team_totals
 from pitchframe.operators.skew import salted_join, with_neighbours
 from pitchframe.schema import SEASON
-from pitchframe.sources.workspace import checkpoint
 from pitchframe.vocabulary import DEFENSIVE_ACTIONS, SET_PIECES, SHOOTOUT_PERIOD
+from pitchframe.workspace import checkpoint
 
 PASS_ZONE_END = 72
 DEFENCE_ZONE_START = 48

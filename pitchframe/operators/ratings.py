@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.numbers import total
 from pitchframe.operators.pressing import side_pressing
-from pitchframe.sources.workspace import stage
+from pitchframe.workspace import stage
 
 # Up to this many distinct pairs of teams, about 40 MB, the sweeps run in one task. Beyond it they run as joins.
 MAX_PAIRS_IN_TASK = 1_000_000

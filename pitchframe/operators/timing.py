@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchframe.operators.timeline import PERIOD, TOLERANCE_MS, backward_jumps, event_gaps
 from pitchframe.schema import SEASON
-from pitchframe.sources.workspace import stage
 from pitchframe.vocabulary import PERIOD_START_MINUTES
+from pitchframe.workspace import stage
 
 # A time that fell back into the period's first second was reset rather than misplaced.
 IS_RESET = "ts_ms < 1000"

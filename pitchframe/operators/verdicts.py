@@ -11,7 +11,7 @@ from pitchframe.operators.constraints import AUDITED_EVENT_COLUMNS, Records, con
 from pitchframe.operators.documents import OPENS_FILE
 from pitchframe.operators.merge import updated_matches
 from pitchframe.schema import Landing, Tables
-from pitchframe.sources.workspace import stage
+from pitchframe.workspace import stage
 
 # A match gets the first status that applies to it. All but the first and the last reject it.
 STATUSES = ("skipped", "no_lineups", "unreadable", "missing_value", "malformed_value", "repeated_key", "loaded")

@@ -11,7 +11,7 @@ from pitchframe.functions.numbers import correlation
 from pitchframe.operators.folds import FOLDS, SEED, stratified_folds
 from pitchframe.operators.logistic import Scaling, Training, XgModel, fit_models, goal_probability
 from pitchframe.operators.shots import FEATURES
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.workspace import checkpoint
 
 
 def fit_xg(shots: DataFrame) -> XgModel | None:

@@ -11,7 +11,7 @@ from pitchframe.plans.xg import xg_reports
 from pitchframe.schema import Landing, Tables
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.store import MatchStore
-from pitchframe.sources.workspace import concurrently, stage, temporary_stages
+from pitchframe.workspace import concurrently, stage, temporary_stages
 
 
 def raw_files_to_reports(landing: Landing, store: MatchStore, output: PublishedTables) -> DataFrame:

@@ -9,7 +9,7 @@ from pitchframe.operators.verdicts import IS_REJECTED, Batch, assess_batch
 from pitchframe.schema import PROMOTED_EVENTS, Landing
 from pitchframe.sources.published import Replace
 from pitchframe.sources.store import BY_MATCH, MatchStore, replacing_matches
-from pitchframe.sources.workspace import temporary_stages
+from pitchframe.workspace import temporary_stages
 
 
 class LoadStopped(Exception):

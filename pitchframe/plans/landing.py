@@ -10,7 +10,7 @@ from pitchframe.operators.documents import read_documents
 from pitchframe.schema import Landing
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.raw_folder import read_raw_folder, write_raw_folder
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.workspace import checkpoint
 
 
 def plan_downloads(

@@ -6,7 +6,7 @@ from pitchframe.operators.constraints import table_violations
 from pitchframe.operators.merge import delete_matches, keep_matches, load_report
 from pitchframe.schema import Tables
 from pitchframe.sources.store import MatchStore
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.workspace import checkpoint
 
 _FATAL_RULES = {"required", "primary_key"}
 _EXAMPLES_IN_MESSAGE = 5

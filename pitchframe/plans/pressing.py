@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pitchframe.operators.pressing import side_pressing, team_totals
 from pitchframe.sources.published import PublishedTables, Replace
 from pitchframe.sources.store import BY_MATCH
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.workspace import checkpoint
 
 
 def refresh_ppda(matches: DataFrame, events: DataFrame, saved: PublishedTables) -> DataFrame:

@@ -10,7 +10,7 @@ from pitchframe.operators.verdicts import assess_batch
 from pitchframe.schema import TYPED_EVENT_COLUMNS, Landing, Tables
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.store import MatchStore
-from pitchframe.sources.workspace import checkpoint, concurrently, stage, temporary_stages
+from pitchframe.workspace import checkpoint, concurrently, stage, temporary_stages
 
 
 def publish_validated(tables: Tables, validated: MatchStore) -> DataFrame:

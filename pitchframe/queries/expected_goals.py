@@ -10,7 +10,7 @@ from pitchframe.plans.xg import SCORES, publish_xg_reports
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.model_file import load_model, save_model
 from pitchframe.sources.published import PublishedTables
-from pitchframe.sources.workspace import checkpoint, new_folder, write_new_table
+from pitchframe.workspace import checkpoint, new_folder, write_new_table
 
 
 def _shots(data: DataFolder) -> DataFrame:

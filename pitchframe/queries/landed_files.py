@@ -11,7 +11,7 @@ from pitchframe.plans.landing import lay_out_raw_folder, plan_downloads
 from pitchframe.schema import PROMOTED_COLUMNS
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
-from pitchframe.sources.workspace import new_folder
+from pitchframe.workspace import new_folder
 
 
 def competition_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pitchframe.schema import EVENTS, PROMOTED_COLUMNS
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.store import MatchStore
-from pitchframe.sources.workspace import new_folder, write_new_table
+from pitchframe.workspace import new_folder, write_new_table
 
 _TEAMS = ("home_team", "away_team")
 _SCORES = ("home_score", "away_score")

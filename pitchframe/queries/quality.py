@@ -8,7 +8,7 @@ from pitchframe.plans.views import register_check_views
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.store import MatchStore
-from pitchframe.sources.workspace import new_folder, write_new_table
+from pitchframe.workspace import new_folder, write_new_table
 
 
 def goal_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pitchframe.operators.shots import shot_features
 from pitchframe.operators.xg import fit_xg
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
-from pitchframe.sources.workspace import new_folder
 from pitchframe.streaming import deliveries, feed, running_totals, time_alerts
+from pitchframe.workspace import new_folder
 
 
 def _catch_up(root: str | None, job: Callable[..., StreamingQuery], stream: DataFrame, *others) -> PublishedTables:

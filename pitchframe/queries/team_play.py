@@ -8,7 +8,7 @@ from pitchframe.plans.pressing import ppda_changes, refresh_ppda
 from pitchframe.plans.views import register_ppda_view
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
-from pitchframe.sources.workspace import concurrently, new_folder
+from pitchframe.workspace import concurrently, new_folder
 
 
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:

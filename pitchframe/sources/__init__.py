@@ -1 +1 @@
-"""Everything that touches storage: input tables, raw folders, the match store and scratch space."""
+"""Where data comes from and goes to: input tables, raw folders, published tables and the match store."""

@@ -5,8 +5,8 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
+from pitchframe import filesystem
 from pitchframe.operators.logistic import Scaling, XgModel
-from pitchframe.sources import filesystem
 
 
 def save_model(spark: SparkSession, model: XgModel | None, path: str) -> None:

@@ -9,16 +9,20 @@ import json
 import uuid
 from dataclasses import dataclass
 from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchframe import filesystem
 from pitchframe.functions.frames import union_all
-from pitchframe.sources import filesystem
-from pitchframe.sources.workspace import concurrently
+from pitchframe.workspace import concurrently
 
-# A table that has gathered this many parts is rewritten as one, which keeps its read plan short.
+# At this many parts a table's newest ones are merged, which keeps its read plan short.
 MAX_PARTS = 16
 
+# A part is spared the merge while it is this many times as large as all newer parts together.
+_SPARED_RATIO = 10
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -33,6 +37,19 @@ class Replace:
     keys_from: str | None = None
 
 
+class _Part(TypedDict):
+    """A folder of rows, their schema, and the folder whose keys they replace in all older parts."""
+
+    rows: str
+    schema: str
+    keys: str
+
+
+class _Table(TypedDict):
+    key: list[str]
+    parts: list[_Part]
+
+
 class PublishedTables:
     """The tables under `root` as of one version, by default the latest. Version 0 has no tables."""
 
@@ -41,29 +58,17 @@ class PublishedTables:
         self.root = root
         self.version = self._latest_version() if version is None else version
         listing = json.loads(filesystem.read_text(spark, self._version_file(self.version))) if self.version else {}
-        self._tables: dict = listing.get("tables", {})
+        self._tables: dict[str, _Table] = listing.get("tables", {})
         self.note: dict = listing.get("note", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    @property
-    def names(self) -> list[str]:
-        return sorted(self._tables)
-
     def read(self, name: str) -> DataFrame:
-        """The table's rows: each part without the keys that later parts replaced."""
+        """The table's rows. They stay the same whatever is published afterwards."""
         if name not in self:
-            raise LookupError(f"No table '{name}' is published in {self.root}. It has: {self.names}")
-        key, parts = self._tables[name]["key"], self._tables[name]["parts"]
-        current = []
-        for position, part in enumerate(parts, start=1):
-            rows = self._on_read(name, self._scan(part["schema"], [part["rows"]]))
-            if later := [newer["keys"] for newer in parts[position:]]:
-                replaced = self._scan(part["schema"], later).select(*key)
-                rows = rows.join(replaced, key, "left_anti").select(*rows.columns)
-            current.append(rows)
-        return union_all(current)
+            raise LookupError(f"No table '{name}' is published in {self.root}. It has: {sorted(self._tables)}")
+        return self._combine(name, **self._tables[name])
 
     def commit(self, changes: dict[str, DataFrame | Replace], note: dict | None = None, reset: bool = False) -> None:
         """Write the changes and publish them as one version, with a `note` on the writer's progress.
@@ -77,42 +82,67 @@ class PublishedTables:
             if isinstance(change, DataFrame):
                 change = Replace(change, key=())
             rows = self._on_write(name, change.rows)
-            part = {"rows": f"{folder}/{name}", "keys": f"{folder}/{change.keys_from or name}", "schema": _ddl(rows)}
+            part = _Part(rows=f"{folder}/{name}", schema=_ddl(rows), keys=f"{folder}/{change.keys_from or name}")
             earlier = tables[name]["parts"] if change.key and name in tables else []
-            tables[name] = {"key": list(change.key), "parts": [*earlier, part]}
+            tables[name] = _Table(key=list(change.key), parts=[*earlier, part])
             writes.append(partial(rows.write.parquet, self._location(part["rows"])))
         concurrently(self.spark, *writes)
-        self._publish(tables, note or {})
 
-        if scattered := [name for name in changes if len(tables[name]["parts"]) >= MAX_PARTS]:
-            self.commit({name: self.read(name) for name in scattered}, note)
+        for name in changes:
+            if len(tables[name]["parts"]) >= MAX_PARTS:
+                tables[name] = self._merge_newest(name, f"{folder}/{name}-merged", **tables[name])
+        self._publish(tables, note or {})
 
     def attach(self, sources: dict[str, tuple[str, str]]) -> None:
         """Start afresh from Parquet tables that lie elsewhere, each given as (path, schema), without copying them."""
-        parts = {
-            name: {"rows": filesystem.qualified(self.spark, path), "schema": schema}
-            for name, (path, schema) in sources.items()
-        }
-        self._publish({name: {"key": [], "parts": [part]} for name, part in parts.items()}, {})
+        tables = {}
+        for name, (path, schema) in sources.items():
+            location = filesystem.qualified(self.spark, path)
+            tables[name] = _Table(key=[], parts=[_Part(rows=location, schema=schema, keys=location)])
+        self._publish(tables, {})
 
     def _on_read(self, name: str, rows: DataFrame) -> DataFrame:
+        """For subclasses: adapt a part of a table as it is read."""
         return rows
 
     def _on_write(self, name: str, rows: DataFrame) -> DataFrame:
+        """For subclasses: shape rows before they are written."""
         return rows
 
-    def _publish(self, tables: dict, note: dict) -> None:
+    def _combine(self, name: str, key: list[str], parts: list[_Part]) -> DataFrame:
+        """The rows of each part without the keys that newer parts replaced."""
+        current = []
+        for position, part in enumerate(parts, start=1):
+            rows = self._on_read(name, self._scan([part], "rows"))
+            if newer := parts[position:]:
+                rows = rows.join(self._scan(newer, "keys").select(*key), key, "left_anti").select(*rows.columns)
+            current.append(rows)
+        return union_all(current)
+
+    def _merge_newest(self, name: str, folder: str, key: list[str], parts: list[_Part]) -> _Table:
+        """The table with its newest parts written as one. Small changes never cause a large part to be rewritten."""
+        sizes = [filesystem.size(self.spark, self._location(part["rows"])) for part in parts]
+        spared = 0
+        while spared < len(parts) - 2 and sizes[spared] > _SPARED_RATIO * sum(sizes[spared + 1 :]):
+            spared += 1
+        rows = self._on_write(name, self._combine(name, key, parts[spared:]))
+        merged = _Part(rows=f"{folder}/rows", schema=_ddl(rows), keys=f"{folder}/keys")
+        rows.write.parquet(self._location(merged["rows"]))
+        self._scan(parts[spared:], "keys").select(*key).distinct().write.parquet(self._location(merged["keys"]))
+        return _Table(key=key, parts=[*parts[:spared], merged])
+
+    def _publish(self, tables: dict[str, _Table], note: dict) -> None:
         listing = json.dumps({"tables": tables, "note": note}, indent=1)
         filesystem.publish_text(self.spark, self._version_file(self.version + 1), listing)
         self.version, self._tables, self.note = self.version + 1, tables, note
 
+    def _scan(self, parts: list[_Part], folders: str) -> DataFrame:
+        return self.spark.read.schema(parts[-1]["schema"]).parquet(*(self._location(part[folders]) for part in parts))
+
     def _location(self, folder: str) -> str:
         """Own folders are recorded relative to the root, so that the root can move."""
         return f"{self.root}/{folder}" if folder.startswith("data/") else folder
 
-    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._location, folders))
-
     def _version_file(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 

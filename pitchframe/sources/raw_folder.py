@@ -10,12 +10,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe import filesystem
 from pitchframe.functions import values
 from pitchframe.functions.frames import union_all
 from pitchframe.functions.paths import KINDS
 from pitchframe.operators.documents import current_files, read_documents
 from pitchframe.schema import DELIVERIES, Landing
-from pitchframe.sources import filesystem
 
 CATALOG_DOCUMENT = "struct<competition_id: string, season_id: string, competition_name: variant, season_name: variant>"
 

@@ -19,8 +19,8 @@ from pitchframe.operators.verdicts import record_faults
 from pitchframe.schema import MATCHES, PROMOTED_EVENTS, TYPED_EVENT_COLUMNS
 from pitchframe.sources.published import PublishedTables, Replace
 from pitchframe.sources.store import BY_MATCH
-from pitchframe.sources.workspace import stage
 from pitchframe.streaming.sink import Changes, merge_into, publish_stream
+from pitchframe.workspace import stage
 
 BY_DELIVERY = ("delivery_id",)
 

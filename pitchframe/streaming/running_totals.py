@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitchframe import filesystem
 from pitchframe.functions.numbers import rounded_count_ratio
 from pitchframe.operators.checks import IS_GOAL
 from pitchframe.operators.logistic import XgModel, goal_probability
 from pitchframe.operators.pressing import COUNTS, SIDE_COUNTS, pressing_counts, summed_counts, zone_events
 from pitchframe.operators.shots import shot_events, shot_features, shot_totals
 from pitchframe.operators.sides import team_matches, with_team_totals
-from pitchframe.sources import filesystem
 from pitchframe.sources.model_file import load_model, save_model
 from pitchframe.sources.published import PublishedTables, Replace
 from pitchframe.sources.store import BY_MATCH

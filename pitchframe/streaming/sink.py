@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.sources.published import PublishedTables, Replace
-from pitchframe.sources.workspace import checkpoint, temporary_stages
+from pitchframe.workspace import checkpoint, temporary_stages
 
 Changes = dict[str, DataFrame | Replace]
 

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.operators.timeline import BLOCK_SIZE, PERIOD, TOLERANCE_MS
 from pitchframe.sources.published import PublishedTables, Replace
-from pitchframe.sources.workspace import checkpoint
 from pitchframe.streaming.sink import Changes, publish_stream
+from pitchframe.workspace import checkpoint
 
 _BLOCK = (*PERIOD, "block")
 

@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchframe.sources import filesystem
+from pitchframe import filesystem
 
 _STAGE_PREFIX = ContextVar("stage_prefix", default="")
 

@@ -4,8 +4,12 @@ from collections import Counter
 
 import pytest
 
+from pitchframe.functions.frames import small_table
+from pitchframe.operators import constraints
 from pitchframe.operators.audit import PAYLOAD_COLUMNS
+from pitchframe.operators.records import XG_KEY_SETTING, event_records
 from pitchframe.operators.verdicts import STATUSES
+from pitchframe.queries import landed_files
 from tests.support.dataset import assert_same, runs
 from tests.support.plain_loader import FILE_TABLES, dig, grouped, parse, read_event, repeats
 
@@ -181,3 +185,20 @@ def test_raw_payload_audit(dataset, result):
 def test_raw_time_audit(dataset, result):
     times = [row | {"raw_ts_ms": derived["ts_ms"]} for row, derived in stored_and_derived(dataset)]
     assert_same(result, [row for row in times if row["ts_ms"] != row["raw_ts_ms"]])
+
+
+def test_a_batch_too_large_to_broadcast_gets_the_same_verdicts(spark, hostile, monkeypatch):
+    monkeypatch.setattr(constraints, "MAX_BROADCAST_IDS", 0)
+    verdicts = landed_files.load_verdicts(spark, hostile.path)
+    assert {row.match_id: row.status for row in verdicts.collect()} == hostile.reload.statuses
+
+
+def test_a_setting_names_the_key_of_the_providers_xg(spark):
+    text = '[{"shot": {"acme_xg": 0.25}}]'
+    files = small_table(spark, [("events/1.json", text)], "file_path string, file_text string")
+    spark.conf.set(XG_KEY_SETTING, "acme_xg")
+    try:
+        assert event_records(files).first().shot_xg == 0.25
+    finally:
+        spark.conf.unset(XG_KEY_SETTING)
+    assert event_records(files).first().shot_xg is None

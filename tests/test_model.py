@@ -13,7 +13,7 @@ from pitchframe.operators.metrics import approximate_auc, compare_models
 from pitchframe.operators.shots import FEATURES
 from pitchframe.operators.xg import fit_xg, out_of_fold_xg
 from pitchframe.sources.model_file import load_model, save_model
-from pitchframe.sources.workspace import checkpoint
+from pitchframe.workspace import checkpoint
 from tests.support.dataset import assert_same, rows_of
 from tests.support.plain_model import deciles, measures
 

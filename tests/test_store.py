@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitchframe import DataFolder, MatchStore
+from pitchframe import DataFolder, MatchStore, filesystem
 from pitchframe.functions.frames import small_table
 from pitchframe.operators.checks import CHECKS
 from pitchframe.operators.verdicts import assess_batch
@@ -11,7 +11,7 @@ from pitchframe.plans.maintenance import ConstraintViolation, reset_store
 from pitchframe.plans.pressing import refresh_ppda
 from pitchframe.plans.quality import publish_validated
 from pitchframe.schema import EVENTS, PROMOTED_COLUMNS
-from pitchframe.sources import filesystem, published
+from pitchframe.sources import published
 from pitchframe.sources.published import PublishedTables, Replace
 from pitchframe.sources.raw_folder import read_raw_folder, write_raw_folder
 from tests.support.dataset import Dataset, assert_same, rows_of, run_sql
@@ -63,15 +63,21 @@ def test_replacing_keys_leaves_other_rows_and_earlier_readers_alone(spark, tmp_p
     assert len(contents(reader, "rows")) == 4
 
 
-def test_a_table_of_many_parts_is_rewritten_as_one(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("base_rows", "base_is_spared"), [(6, False), (20_000, True)])
+def test_merging_parts_keeps_removals_and_spares_a_large_base(spark, tmp_path, monkeypatch, base_rows, base_is_spared):
     monkeypatch.setattr(published, "MAX_PARTS", 3)
-    for number in range(7):
-        change = Replace(pairs(spark, (number % 4, str(number))), ("key",))
-        PublishedTables(spark, str(tmp_path)).commit({"rows": change}, note={"number": number})
     tables = PublishedTables(spark, str(tmp_path))
-    assert contents(tables, "rows") == [(0, "4"), (1, "5"), (2, "6"), (3, "3")]
-    assert len({path.rsplit("/", 1)[0] for path in tables.read("rows").inputFiles()}) < 3
-    assert tables.note == {"number": 6}
+    tables.commit({"rows": spark.range(base_rows, numPartitions=1).selectExpr("int(id) AS key", "'old' AS value")})
+    base_files = set(tables.read("rows").inputFiles())
+    tables.commit({"rows": Replace(pairs(spark), ("key",), keys_from="gone"), "gone": pairs(spark, (4, None))})
+    for number in range(5):
+        tables.commit({"rows": Replace(pairs(spark, (number % 3, str(number))), ("key",))})
+
+    rows = contents(PublishedTables(spark, str(tmp_path)), "rows")
+    assert rows[:5] == [(0, "3"), (1, "4"), (2, "2"), (3, "old"), (5, "old")] and len(rows) == base_rows - 1
+    files = set(tables.read("rows").inputFiles())
+    assert (base_files <= files) == base_is_spared
+    assert len({path.rsplit("/", 1)[0] for path in files}) <= 3
 
 
 def test_a_writer_that_missed_a_version_is_refused(spark, tmp_path):
