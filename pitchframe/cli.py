@@ -31,6 +31,14 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
     return read_raw_folder(spark, args.raw) if args.raw else DataFolder(spark, args.tables).landing
 
 
+def _existing_store(spark: SparkSession, args: Namespace) -> MatchStore:
+    """A mistyped path must not read as an empty store, which would pass every check."""
+    store = MatchStore(spark, args.store)
+    if not store.version:
+        raise FileNotFoundError(f"There is no store at {args.store}")
+    return store
+
+
 def manifest(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the files that seasons need, and write those still to fetch."""
     catalog = read_catalog(spark, args.raw) if args.raw else DataFolder(spark, args.tables).read("competitions")
@@ -52,7 +60,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 def try_batch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check what loading landed files would break, and fail if any match would get worse."""
     output = PublishedTables(spark, args.out)
-    result = quality.check_batch(_landing(spark, args), MatchStore(spark, args.store).tables, output)
+    result = quality.check_batch(_landing(spark, args), _existing_store(spark, args).tables, output)
     if not result.passed:
         result.summary.show(truncate=False)
         raise BatchFailed(f"Some matches would get worse; see the table 'regressions' in {args.out}")
@@ -62,28 +70,35 @@ def try_batch(spark: SparkSession, args: Namespace) -> DataFrame:
 def withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
     """Remove withdrawn matches from a store."""
     withdrawals = DataFolder(spark, args.tables).read("withdrawn_matches")
-    return maintenance.withdraw_matches(withdrawals, MatchStore(spark, args.store)).where("deleted")
+    return maintenance.withdraw_matches(withdrawals, _existing_store(spark, args)).where("deleted")
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite a store that many loads have changed, to speed up reading it."""
+    store = _existing_store(spark, args)
+    store.compact()
+    return load_report(store.tables)
 
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the failures of each quality check in a store."""
-    return views.register_check_views(MatchStore(spark, args.store).tables)
+    return views.register_check_views(_existing_store(spark, args).tables)
 
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the matches that pass every check as a store of their own."""
-    return quality.publish_validated(MatchStore(spark, args.store).tables, MatchStore(spark, args.out))
+    return quality.publish_validated(_existing_store(spark, args).tables, MatchStore(spark, args.out))
 
 
 def ppda(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show each team's pressing intensity."""
-    tables = MatchStore(spark, args.store).tables
+    tables = _existing_store(spark, args).tables
     return views.register_ppda_view(tables.matches, tables.events)
 
 
 def xg(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and evaluate the expected-goals model, and write its reports."""
-    tables = MatchStore(spark, args.store).tables
+    tables = _existing_store(spark, args).tables
     return publish_xg_reports(tables.events, tables.lineups, PublishedTables(spark, args.out))
 
 
@@ -95,7 +110,7 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL statement over a store's store_*, qa_* and analytics_* views."""
-    views.register_views(MatchStore(spark, args.store).tables)
+    views.register_views(_existing_store(spark, args).tables)
     return spark.sql(args.statement)
 
 
@@ -105,7 +120,7 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a named query on a folder of input tables."""
+    """Run a named query on a folder of input tables or on a store."""
     result = queries.by_name()[args.name](spark, args.tables)
     return write_new_table(result, args.save) if args.save else result
 
@@ -145,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     add(load, "--store", landed=True).add_argument("--strict", action="store_true", help="stop at the first bad match")
     add(try_batch, "--store", "--out", landed=True)
     add(withdraw, "--tables", "--store")
+    add(compact, "--store")
     add(check, "--store")
     add(validate, "--store", "--out")
     add(ppda, "--store")
@@ -154,7 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     showing = add(show)
     showing.add_argument("root")
     showing.add_argument("table")
-    querying = add(query, "--tables")
+    querying = add(query)
+    querying.add_argument("--tables", "--store", required=True, help="folder of Parquet input tables, or of a store")
     querying.add_argument("name", choices=names, metavar="name", help=", ".join(names))
     querying.add_argument("--save", help="new folder for the whole result, as Parquet")
     streams = [name for name in names if name.startswith("stream_")]
@@ -167,7 +184,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         args.job(SparkSession.getActiveSession() or get_session(), args).show(args.rows, truncate=False)
-    except (UnknownSeason, LoadStopped, BatchFailed, maintenance.ConstraintViolation) as problem:
+    except (FileNotFoundError, UnknownSeason, LoadStopped, BatchFailed, maintenance.ConstraintViolation) as problem:
         print(problem, file=sys.stderr)
         return 1
     return 0

@@ -16,14 +16,22 @@ from pitchframe.operators.skew import salted_join
 from pitchframe.workspace import checkpoint
 
 REPLICATES = 2000
-SHARD_SIZE = 20_000
+SHARD_SIZE = 5000
 
 # xG has five decimals. In these units every sum is a whole number, and so the same in any order.
 _UNITS = 100_000
 
+_DRAWS_AT_A_TIME = 2**20
 
-def _replicate_sums(matches: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """Each shard's contribution to each replicate, from matches with competition_id, shard, match_id and units."""
+
+def _split_into_shards(matches: DataFrame, shard_size: int) -> DataFrame:
+    counts = matches.groupBy("competition_id").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+    counted = salted_join(matches, counts, ["competition_id"], ["match_id"])
+    return counted.selectExpr(*matches.columns, "pmod(xxhash64(match_id), shards) AS shard")
+
+
+def _resample_shards(matches: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """One row per shard: its `matches`, their `observed` sum, and its `resampled` share of every replicate."""
     sizes = matches.groupBy("competition_id", "shard").agg(F.count("*").alias("size"))
     layouts = (
         sizes.groupBy("competition_id")
@@ -37,24 +45,33 @@ def _replicate_sums(matches: DataFrame, replicates: int, seed: int) -> DataFrame
         shared, own = (np.random.default_rng([seed, stream, competition % 2**64]) for stream in (0, slot + 1))
         draws = shared.multinomial(sum(sizes), np.divide(sizes, sum(sizes)), replicates)[:, slot]
         sums = []
-        # A few replicates at a time keep the drawn values at about a million.
-        for counts in np.array_split(draws, min(replicates, 1 + draws.sum() // 2**20)):
+        for counts in np.array_split(draws, min(replicates, 1 + draws.sum() // _DRAWS_AT_A_TIME)):
             running = np.r_[0, own.choice(surpluses, counts.sum()).cumsum()]
             sums.append(np.diff(running[np.r_[0, counts.cumsum()]]))
-        return pa.table(
-            {
-                "competition_id": np.full(replicates, competition),
-                "replicate": np.arange(replicates),
-                "resampled": np.concatenate(sums),
-                "matches": np.full(replicates, len(surpluses)),
-                "observed": np.full(replicates, surpluses.sum()),
-            }
-        )
+        row = dict(competition_id=competition, matches=len(surpluses), observed=surpluses.sum())
+        return pa.Table.from_pylist([row | {"resampled": np.concatenate(sums)}])
 
     shards = matches.groupBy("competition_id", "shard").cogroup(layouts.groupBy("competition", "part"))
-    return shards.applyInArrow(
-        resample, "competition_id bigint, replicate bigint, resampled bigint, matches bigint, observed bigint"
-    )
+    schema = "competition_id bigint, matches bigint, observed bigint, resampled array<bigint>"
+    return shards.applyInArrow(resample, schema)
+
+
+def _summarise(shards: DataFrame) -> DataFrame:
+    def interval(own_shards: pa.Table) -> pa.Table:
+        observed = own_shards["observed"].to_numpy().sum()
+        replicates = np.stack(own_shards["resampled"].to_numpy()).sum(axis=0)
+        row = {
+            "competition_id": own_shards["competition_id"][0].as_py(),
+            "matches": own_shards["matches"].to_numpy().sum(),
+            "difference": observed / _UNITS,
+            "std_error": np.std(replicates - observed, ddof=1) / _UNITS,
+            "lower_bound": np.quantile(replicates, 0.025) / _UNITS,
+            "upper_bound": np.quantile(replicates, 0.975) / _UNITS,
+        }
+        return pa.Table.from_pylist([row])
+
+    figures = "difference double, std_error double, lower_bound double, upper_bound double"
+    return shards.groupBy("competition_id").applyInArrow(interval, f"competition_id bigint, matches bigint, {figures}")
 
 
 def goals_above_xg_interval(
@@ -66,19 +83,4 @@ def goals_above_xg_interval(
     """
     units = f"bigint(difference * {_UNITS}) AS units"
     surpluses = checkpoint(match_surpluses(shots, matches).selectExpr("competition_id", "match_id", units))
-    counts = surpluses.groupBy("competition_id").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    sharded = salted_join(surpluses, counts, ["competition_id"], ["match_id"]).selectExpr(
-        *surpluses.columns, "pmod(xxhash64(match_id), shards) AS shard"
-    )
-    totals = (
-        _replicate_sums(sharded, replicates, seed)
-        .groupBy("competition_id", "replicate")
-        .agg(*(F.sum(name).alias(name) for name in ("resampled", "matches", "observed")))
-    )
-    return totals.groupBy("competition_id").agg(
-        F.expr("max(matches) AS matches"),
-        F.expr(f"max(observed) / {_UNITS} AS difference"),
-        F.expr(f"stddev(resampled - observed) / {_UNITS} AS std_error"),
-        F.expr(f"percentile(resampled, 0.025) / {_UNITS} AS lower_bound"),
-        F.expr(f"percentile(resampled, 0.975) / {_UNITS} AS upper_bound"),
-    )
+    return _summarise(_resample_shards(_split_into_shards(surpluses, shard_size), replicates, seed))

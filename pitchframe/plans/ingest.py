@@ -34,7 +34,7 @@ def ingest(landing: Landing, store: MatchStore, strict: bool = False) -> DataFra
     batch_id = _identify(landing)
     if store.note.get("batch") != batch_id:
         with temporary_stages(store.spark):
-            batch = assess_batch(landing, store.tables.events, PROMOTED_EVENTS.columns)
+            batch = assess_batch(landing, store.table("events"), PROMOTED_EVENTS.columns)
             obstacle = _first_rejected(batch.verdicts) if strict else None
             due = ~listed_after(obstacle) if obstacle else F.lit(True)
             _commit(batch, due, store, batch_id, finished=obstacle is None)
@@ -50,7 +50,7 @@ def ingest(landing: Landing, store: MatchStore, strict: bool = False) -> DataFra
 
 def _commit(batch: Batch, due: Column, store: MatchStore, batch_id: str, finished: bool) -> None:
     """Write those loading matches whose verdicts satisfy `due`, and record how far the batch has come."""
-    incoming = Batch(batch.records, batch.verdicts.where(due)).incoming(store.tables.matches)
+    incoming = Batch(batch.records, batch.verdicts.where(due)).incoming(store.table("matches"))
     changes = replacing_matches(incoming) | {"verdicts": batch.verdicts}
     if finished:
         changes["quarantine"] = Replace(batch.verdicts.where(IS_REJECTED), BY_MATCH, keys_from="verdicts")

@@ -54,7 +54,7 @@ def ingest_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files on top of the stored tables and report whether each match is new, replaced or kept."""
     data = DataFolder(spark, data_dir)
     store = _existing_store(data)
-    known = store.tables.matches.selectExpr("match_id", "true AS was_stored")
+    known = store.table("matches").selectExpr("match_id", "true AS was_stored")
     verdicts = ingest(data.landing, store)
     report = merge.load_report(store.tables).join(known, "match_id", "left").join(verdicts, "match_id", "left")
     action = "CASE WHEN was_stored IS NULL THEN 'inserted' WHEN status = 'loaded' THEN 'replaced' ELSE 'kept' END"

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.schema import COMPETITIONS, DELIVERIES, EVENTS, LINEUPS, MATCHES, WITHDRAWALS, Landing, Tables
+from pitchframe.sources.store import MatchStore
 
 INPUT_TABLES = {
     "stored_matches": MATCHES,
@@ -20,7 +21,10 @@ INPUT_TABLES = {
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Reads input tables with their declared schemas. Only the tables that a job asks for need to exist."""
+    """Reads input tables with their declared schemas. Only the tables that a job asks for need to exist.
+
+    The root of a match store serves as well, for every job that reads only matches, lineups and events.
+    """
 
     spark: SparkSession
     root: str
@@ -41,15 +45,15 @@ class DataFolder:
 
     @property
     def matches(self) -> DataFrame:
-        return self.read("stored_matches")
+        return self._stored("matches")
 
     @property
     def lineups(self) -> DataFrame:
-        return self.read("stored_lineups")
+        return self._stored("lineups")
 
     @property
     def events(self) -> DataFrame:
-        return self.read("stored_events")
+        return self._stored("events")
 
     @property
     def tables(self) -> Tables:
@@ -58,3 +62,7 @@ class DataFolder:
     @property
     def landing(self) -> Landing:
         return Landing(self.read("match_files"), self.read("lineup_files"), self.read("event_files"))
+
+    def _stored(self, name: str) -> DataFrame:
+        store = MatchStore(self.spark, self.root)
+        return store.table(name) if store.version else self.read(f"stored_{name}")

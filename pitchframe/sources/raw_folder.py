@@ -80,6 +80,8 @@ def _empty_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 def read_raw_folder(spark: SparkSession, root: str) -> Landing:
     """A raw folder as deliveries, one per file, landed when the file was last modified."""
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"There is no raw folder at {root}")
 
     def deliveries(kind: str) -> DataFrame:
         if not filesystem.exists(spark, f"{root}/{kind}"):

@@ -21,9 +21,12 @@ BY_MATCH = ("match_id",)
 class MatchStore(PublishedTables):
     """A store at `root`. A root that nothing has been written to is an empty store."""
 
+    def table(self, name: str) -> DataFrame:
+        return self.read(name) if name in self else _SPECS[name].empty(self.spark)
+
     @property
     def tables(self) -> Tables:
-        return Tables(*(self.read(name) if name in self else spec.empty(self.spark) for name, spec in _SPECS.items()))
+        return Tables(*map(self.table, Tables._fields))
 
     def adopt(self, matches: str, lineups: str, events: str) -> None:
         """Make the store hold three existing Parquet tables. They are read in place and never changed."""
@@ -31,6 +34,10 @@ class MatchStore(PublishedTables):
             {"matches": (matches, MATCHES.ddl), "lineups": (lineups, LINEUPS.ddl), "events": (events, EVENTS.ddl)}
         )
 
+    def compact(self) -> None:
+        """Rewrite each table as one part, so that reads need no join and adopted events get promoted columns."""
+        self.commit(self.tables._asdict(), self.note)
+
     def _on_read(self, name: str, rows: DataFrame) -> DataFrame:
         return with_payload_fields(rows) if name == "events" else rows
 

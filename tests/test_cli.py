@@ -7,6 +7,7 @@ import pytest
 from pitchframe import MatchStore
 from pitchframe.cli import main
 from pitchframe.sources.published import PublishedTables
+from tests.support.dataset import assert_same, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -52,18 +53,31 @@ def test_load_check_and_analyse_step_by_step(spark, sample, raw, run, tmp_path):
     assert "7 time_goes_backwards" in run("check", "--store", store)
     assert "def_actions" in run("ppda", "--store", store)
     assert "prev_ts_ms" in run("sql", "--store", store, "SELECT * FROM qa_time_goes_backwards")
+    run("compact", "--store", store)
+    run("query", "ppda_ranking", "--store", store, "--save", tmp_path / "ranking")
+    assert_same(spark.read.parquet(str(tmp_path / "ranking")), run_sql("ppda_ranking", sample.first_load.after))
     assert "own_auc" in run("xg", "--store", store, "--out", reports)
     assert PublishedTables(spark, str(reports)).read("xg_coefficients").count() == 7
 
 
-def test_a_batch_that_makes_matches_worse_fails(spark, sample, run, tmp_path):
+def test_fill_a_store_try_a_bad_batch_on_it_and_withdraw_matches(spark, sample, run, tmp_path):
     store, output = tmp_path / "store", tmp_path / "output"
     run("fill", "--tables", sample.path, "--store", store)
     assert "would get worse" in run("try-batch", "--tables", sample.path, "--store", store, "--out", output, status=1)
     worse = {row.match_id for row in PublishedTables(spark, str(output)).read("regressions").collect()}
     assert worse and worse <= sample.reload.loaded
 
+    assert "passed" in run("validate", "--store", store, "--out", tmp_path / "validated")
+    run("withdraw", "--tables", sample.path, "--store", store)
+    kept = [row for row in sample.sql("delete_matches") if not row["deleted"]]
+    assert_same(MatchStore(spark, str(store)).table("matches").select("match_id"), kept)
+
 
 def test_a_named_query_can_be_saved(spark, sample, run, tmp_path):
     run("query", "team_games", "--tables", sample.path, "--save", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(sample.sql("team_games"))
+
+
+def test_mistyped_folders_are_errors_rather_than_empty_input(run, tmp_path):
+    assert "no store" in run("check", "--store", tmp_path / "stroe", status=1)
+    assert "no raw folder" in run("load", "--raw", tmp_path / "rwa", "--store", tmp_path / "store", status=1)
