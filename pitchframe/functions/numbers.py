@@ -41,4 +41,5 @@ def surprise(happened: Column, probability: Column) -> Column:
 
 
 def squared_error(happened: Column, probability: Column) -> Column:
+    """The squared distance of a probability from the outcome as 0 or 1. Its mean is the Brier score."""
     return F.pow(probability.cast("double") - happened.cast("double"), 2)

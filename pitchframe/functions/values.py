@@ -48,10 +48,12 @@ def integer(token: Column, sql_type: str = "bigint") -> Reading:
 
 
 def boolean(token: Column) -> Reading:
+    """Exactly true or false. Numbers and other words are malformed."""
     return Reading(F.when(token.isin("true", "false"), token == "true"), token.isNotNull())
 
 
 def text(variant: Column) -> Reading:
+    """A JSON string, kept exactly. Any other value is malformed."""
     return Reading(F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string")), _is_given(variant))
 
 

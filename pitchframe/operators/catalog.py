@@ -60,9 +60,7 @@ def season_manifest(seasons: DataFrame, landing: Landing) -> DataFrame:
         .withColumn("file_path", file_path(F.col("kind"), "match_id"))
     )
     needed = season_files.withColumn("kind", F.lit("matches")).unionByName(match_files, allowMissingColumns=True)
-    paths = (
-        files.selectExpr(f"'{kind}' AS kind", "file_path", "true AS landed") for kind, files in zip(KINDS, landing)
-    )
+    paths = (rows.selectExpr(f"'{kind}' AS kind", "file_path", "true AS landed") for kind, rows in zip(KINDS, landing))
     return needed.join(union_all(paths).distinct(), ["kind", "file_path"], "left").selectExpr(
         *SEASON, "file_path", "kind", "match_id", "landed IS NOT NULL AS present"
     )

@@ -1,4 +1,4 @@
-"""The store's constraints as audits: required values, types, keys and references to matches."""
+"""The store's constraints as audits: required values, types, keys and rows without a match."""
 
 from collections.abc import Sequence
 from functools import partial

@@ -8,6 +8,7 @@ from pitchframe.functions.numbers import clip, total
 from pitchframe.operators.shots import shot_totals
 from pitchframe.schema import SEASON
 
+# With fewer shots than this, a player's goals above xG are mostly luck.
 MIN_SHOTS = 5
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The number of folds, and the seed of everything pseudo-random.
 FOLDS = 5
 SEED = 42
 

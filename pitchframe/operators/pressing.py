@@ -17,6 +17,7 @@ from pitchframe.schema import SEASON
 from pitchframe.vocabulary import DEFENSIVE_ACTIONS, SET_PIECES, SHOOTOUT_PERIOD
 from pitchframe.workspace import checkpoint
 
+# The edge of the pressing zone, in the passer's and in the defender's coordinates.
 PASS_ZONE_END = 72
 DEFENCE_ZONE_START = 48
 
@@ -28,6 +29,7 @@ SIDE_COUNTS = {"opp_passes": ("passes", "opp_id"), "def_actions": ("actions", "t
 
 
 def summed_counts() -> list[Column]:
+    """Aggregates over sides: the totals of both counts."""
     return [F.sum(name).alias(name) for name in COUNTS]
 
 

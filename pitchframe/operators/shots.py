@@ -7,6 +7,7 @@ from pitchframe.functions.payload import with_payload_fields
 from pitchframe.functions.pitch import goal_angle, goal_distance
 from pitchframe.vocabulary import SHOOTOUT_PERIOD
 
+# The model's inputs: two measures of the shot's position and five flags.
 FEATURES = ("distance", "angle", "header", "free_kick", "first_time", "under_pressure", "counter")
 
 # Why a shot is not modelled, in the order in which the reasons are given.

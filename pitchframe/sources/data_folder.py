@@ -35,11 +35,9 @@ class DataFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name].ddl).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, those added later included."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[name].ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+        """The table as a stream of its files, those added later included. A backlog is read in bounded batches."""
+        reader = self.spark.readStream.schema(INPUT_TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a glob that matches it.
         return reader.parquet(f"{self.root}/{{{name}.parquet}}")
 

@@ -15,5 +15,6 @@ def save_model(spark: SparkSession, model: XgModel | None, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> XgModel | None:
+    """The model exactly as it was saved."""
     fields = json.loads(filesystem.read_text(spark, path))
     return fields and XgModel(**fields | {"scaling": Scaling(**fields["scaling"])})
