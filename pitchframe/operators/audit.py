@@ -7,7 +7,7 @@ from pitchframe.functions import values
 from pitchframe.functions.json_text import with_parsed_json
 from pitchframe.functions.paths import file_path
 from pitchframe.functions.payload import with_payload
-from pitchframe.operators.documents import OPENS_FILE, current_files, read_documents
+from pitchframe.operators.documents import OPENS_FILE, current_files, spread_documents
 from pitchframe.operators.records import event_records, typed_events
 from pitchframe.schema import EVENTS
 from pitchframe.workspace import stage
@@ -82,7 +82,7 @@ def raw_field_profile(events: DataFrame, deliveries: DataFrame) -> DataFrame:
     A field that is common on one side and absent on the other is schema drift.
     """
     stored = with_parsed_json(events, "doc", F.col("raw_json"), "variant").selectExpr("doc", "true AS is_stored")
-    landed = read_documents(current_files(deliveries, "events")).selectExpr("doc", "false AS is_stored")
+    landed = spread_documents(current_files(deliveries, "events")).selectExpr("doc", "false AS is_stored")
     # Empty structs stand in for all values, which leaves a payload's outline. Only distinct outlines are exploded.
     outline = F.to_json(F.col("doc").try_cast(_OUTLINE))
     event_type = F.coalesce(values.text(F.try_variant_get("doc", "$.type.name", "variant")).value, F.lit(""))

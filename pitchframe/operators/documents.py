@@ -9,6 +9,10 @@ from pitchframe.functions.paths import is_stray
 # Selects each file's first document, or the row that stands in for it: every file once, without a shuffle.
 OPENS_FILE = "coalesce(pos, 0) = 0"
 
+# Several times the size of a full match's events.
+LARGE_FILE_BYTES = 16 * 2**20
+_DOCUMENTS_PER_PIECE = 1000
+
 
 def _latest_per(deliveries: DataFrame, key: str) -> DataFrame:
     """Spark applies the limit before the shuffle too, so a key sends one text per task however often it came."""
@@ -38,3 +42,14 @@ def read_documents(files: DataFrame) -> DataFrame:
     """
     parsed = with_elements(files).withColumn("readable", F.col("elements").isNotNull())
     return parsed.select("*", F.posexplode_outer("elements").alias("pos", "doc")).drop("elements")
+
+
+def spread_documents(files: DataFrame) -> DataFrame:
+    """`read_documents`, with the documents of very large files dealt out over many tasks.
+
+    One task has to split a file, but that is a small part of the work on its documents. Those of ordinary files
+    stay where they are.
+    """
+    is_large = F.octet_length("file_text") > LARGE_FILE_BYTES
+    pieces = read_documents(files.where(is_large)).repartition("file_path", F.expr(f"pos DIV {_DOCUMENTS_PER_PIECE}"))
+    return read_documents(files.where(~is_large)).union(pieces)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions import values
 from pitchframe.functions.paths import path_ids
 from pitchframe.functions.values import Reading
-from pitchframe.operators.documents import current_files, read_documents
+from pitchframe.operators.documents import current_files, read_documents, spread_documents
 from pitchframe.schema import EVENTS, LINEUPS, MATCHES, PROMOTED_EVENTS, XG, TableSpec
 
 LISTING_DOCUMENT = """struct<
@@ -195,7 +195,7 @@ def typed_events(documents: DataFrame) -> DataFrame:
 
 def event_records(files: DataFrame) -> DataFrame:
     """The events in event files. The match comes from the file name."""
-    return typed_events(read_documents(files.withColumn("match_id", *path_ids("events"))))
+    return typed_events(spread_documents(files.withColumn("match_id", *path_ids("events"))))
 
 
 def flatten_matches(deliveries: DataFrame) -> DataFrame:

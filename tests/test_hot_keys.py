@@ -1,5 +1,6 @@
 """Operators that split a hot group must give the result of the unsplit one, however the group is cut."""
 
+import json
 import random
 
 import pytest
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from pitchframe import DataFolder
 from pitchframe.functions.frames import small_table
+from pitchframe.operators import documents
 from pitchframe.operators.bootstrap import goals_above_xg_interval
 from pitchframe.operators.graph import connected_components, trace_origins
 from pitchframe.operators.links import related_event_groups, shot_buildup_chains
+from pitchframe.operators.records import event_records
 from pitchframe.operators.skew import salted_join, with_neighbours
 from tests.support.dataset import assert_same, rows_of
 
@@ -69,3 +72,14 @@ def test_a_sharded_bootstrap_resamples_the_whole_competition_repeatably(spark):
     assert (first.matches, first.difference) == (60, 9)
     assert first.std_error == pytest.approx((60 * 0.25 * 0.75) ** 0.5, rel=0.07)
     assert (first.lower_bound, first.upper_bound) == pytest.approx((9 - 6, 22 - 6), abs=1)
+
+
+def test_the_events_of_a_very_large_file_are_typed_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(documents, "LARGE_FILE_BYTES", 1000)
+    chance = random.Random(0)
+    large = json.dumps([{"id": f"{chance.getrandbits(128):032x}", "index": idx} for idx in range(40_000)])
+    texts = {"events/1.json": large, "events/2.json": large[:-1], "events/3.json": '[{"index": 0}]'}
+    records = event_records(small_table(spark, texts.items(), "file_path string, file_text string"))
+    per_file = records.withColumn("task", F.spark_partition_id()).groupBy("match_id", "readable")
+    found = sorted(per_file.agg(F.expr("count_if(idx = pos)"), F.count_distinct("task") > 1).collect())
+    assert found == [(1, True, 40_000, True), (2, False, 0, False), (3, True, 1, False)]

@@ -25,6 +25,7 @@ LAZY_QUERIES = (
     "provider_xg_metrics",
     "goals_above_xg",
 )
+FORKING_QUERIES = ("time_goes_backwards", "ppda_rolling_form", "approx_event_coverage", "flatten_events")
 
 
 @pytest.fixture
@@ -66,13 +67,15 @@ def test_analyses_of_a_written_store_read_no_payload(spark, sample, plan_of, tmp
 
 def test_filters_on_landed_events_do_not_repeat_the_parse(spark, sample, plan_of):
     shots = scorable_shots(flatten_events(DataFolder(spark, sample.path).read("event_files")))
-    assert plan_of(shots).count("from_json(") == 1
+    plan = plan_of(shots)
+    # Each file takes one of two branches, by its size, and each branch parses once.
+    assert (plan.count("from_json("), plan.count("try_cast(doc")) == (2, 1)
 
 
-@pytest.mark.parametrize("name", ["time_goes_backwards", "ppda_rolling_form", "approx_event_coverage"])
+@pytest.mark.parametrize("name", FORKING_QUERIES)
 def test_branches_of_a_plan_share_one_scan_of_the_events(spark, sample, capsys, name):
     result = queries.by_name()[name](spark, sample.path)
     result.collect()
     result.explain()
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert final_plan.count("stored_events.parquet") == 1
+    assert final_plan.count("stored_events.parquet") + final_plan.count("event_files.parquet") == 1

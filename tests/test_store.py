@@ -1,13 +1,15 @@
 """Publishing, and what loads and maintenance jobs leave in the store."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchframe import DataFolder, MatchStore, filesystem
 from pitchframe.functions.frames import small_table
 from pitchframe.operators.checks import CHECKS
+from pitchframe.operators.merge import keep_matches
 from pitchframe.operators.verdicts import assess_batch
 from pitchframe.plans.ingest import LoadStopped, ingest
-from pitchframe.plans.maintenance import ConstraintViolation, reset_store
+from pitchframe.plans.maintenance import ConstraintViolation, reset_store, withdraw_matches
 from pitchframe.plans.pressing import refresh_ppda
 from pitchframe.plans.quality import publish_validated
 from pitchframe.schema import EVENTS, PROMOTED_COLUMNS
@@ -173,3 +175,17 @@ def test_refreshing_ppda_replaces_counts_even_by_zero_and_is_repeatable(spark, h
     expected = run_sql("shared/team_pressing", hostile.tables | {"stored_events": remaining})
     for _ in range(2):
         assert_same(refresh_ppda(data.matches.where("match_id = 3"), data.events.limit(0), saved), expected)
+
+
+def test_events_that_share_an_idx_are_stored_and_reported(data, store):
+    tables = keep_matches(data.tables, data.matches.where("match_id = 1"))
+    reset_store(tables._replace(events=tables.events.withColumn("idx", F.lit(7))), store)
+    assert store.table("events").count() == 70
+    assert contents(store, "violations") == [("events", "unique_key", '{"match_id":1,"idx":7}', 70)]
+
+
+def test_withdrawing_twice_leaves_all_other_rows_as_they_were(hostile, data, store):
+    withdrawn = {row["match_id"] for row in hostile.tables["withdrawn_matches"]}
+    for _ in range(2):
+        withdraw_matches(data.read("withdrawn_matches"), store)
+    assert_store_holds(store, only_matches(hostile.tables, set(range(20)) - withdrawn))

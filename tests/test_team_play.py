@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pitchframe import DataFolder
 from pitchframe.operators.ratings import pressing_ratings
-from tests.support.dataset import assert_same, runs
+from pitchframe.operators.seasons import ppda_versus_results
+from tests.support.dataset import assert_same, rows_of, runs
 from tests.support.plain_loader import grouped
 
 
@@ -124,3 +126,11 @@ def test_gap_quantiles_are_gaps_of_about_the_right_rank(dataset, result):
         for name, share in (("p01_ms", 0.01), ("p50_ms", 0.5), ("p99_ms", 0.99)):
             assert row[name] in gaps
             assert (gaps < row[name]).mean() <= share + 0.001 and (gaps <= row[name]).mean() >= share - 0.001
+
+
+def test_two_team_seasons_give_no_correlation(spark, hostile):
+    data = DataFolder(spark, hostile.path)
+    one_match_each = data.matches.withColumn("competition_id", F.col("match_id"))
+    rows = rows_of(ppda_versus_results(one_match_each, data.events))
+    assert any(row["team_seasons"] == 2 for row in rows)
+    assert all(row["correlation"] is None for row in rows)
