@@ -22,6 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder. Raises FileExistsError if anything is at `path` already."""
+    filesystem, location = locate(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(path)
+    filesystem.mkdirs(location)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in all files at or below `path`."""
     filesystem, location = locate(spark, path)

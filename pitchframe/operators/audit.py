@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions import values
 from pitchframe.functions.json_text import with_parsed_json
-from pitchframe.functions.paths import file_path
 from pitchframe.functions.payload import with_payload
-from pitchframe.operators.documents import OPENS_FILE, current_files, spread_documents
+from pitchframe.operators.documents import OPENS_FILE, current_files, files_of_matches, spread_documents
 from pitchframe.operators.records import event_records, typed_events
 from pitchframe.schema import EVENTS
 from pitchframe.workspace import stage
@@ -53,8 +52,7 @@ def reload_event_diff(deliveries: DataFrame, matches: DataFrame, events: DataFra
 
     Landed events without an id are ignored, and of a repeated id the first in the file counts.
     """
-    stored_paths = matches.select(file_path(F.lit("events"), "match_id").alias("file_path"))
-    corrections = current_files(deliveries, "events").join(stored_paths, "file_path", "left_semi")
+    corrections = current_files(files_of_matches(deliveries, "events", matches), "events")
     records = stage(event_records(corrections).select("match_id", "readable", "pos", *PAYLOAD_COLUMNS), "corrections")
     covered = records.where(f"readable AND {OPENS_FILE}").select("match_id")
 

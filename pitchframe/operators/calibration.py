@@ -8,7 +8,7 @@ from pitchframe.operators.shots import shot_totals
 from pitchframe.workspace import checkpoint
 
 # Approximate cuts are off by at most one rank in this many.
-_SKETCH_ACCURACY = 10_000
+_SKETCH_ACCURACY = 2000
 
 
 def quantile_edges(counts: DataFrame, bins: int) -> DataFrame:

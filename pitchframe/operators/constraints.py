@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
-from pitchframe.functions.paths import file_path
-from pitchframe.operators.documents import current_files
+from pitchframe.operators.documents import current_files, files_of_matches
 from pitchframe.operators.records import event_records, flatten_matches, listing_records, player_records
 from pitchframe.operators.skew import salted_join
 from pitchframe.schema import EVENTS, LINEUPS, MATCHES, Landing, Tables
@@ -26,8 +25,8 @@ MAX_BROADCAST_IDS = 10_000_000
 _READERS = {"matches": listing_records, "lineups": player_records, "events": event_records}
 
 
-def _current_records(landing: Landing, kind: str) -> DataFrame:
-    return _READERS[kind](current_files(getattr(landing, kind), kind))
+def _current_records(deliveries: DataFrame, kind: str) -> DataFrame:
+    return _READERS[kind](current_files(deliveries, kind))
 
 
 class Records(NamedTuple):
@@ -39,14 +38,14 @@ class Records(NamedTuple):
 
     @classmethod
     def of(cls, landing: Landing) -> "Records":
-        return cls(*(_current_records(landing, kind) for kind in _READERS))
+        return cls(*map(_current_records, landing, _READERS))
 
     @classmethod
     def staged(cls, landing: Landing, event_columns: Sequence[str]) -> "Records":
         """Parse the files once for repeated use, keeping of the events only `event_columns`."""
 
         def parse(kind: str) -> DataFrame:
-            records = _current_records(landing, kind)
+            records = _current_records(getattr(landing, kind), kind)
             return stage(records.select(*dict.fromkeys(event_columns)) if kind == "events" else records, kind)
 
         return cls(*concurrently(landing.events.sparkSession, *(partial(parse, kind) for kind in _READERS)))
@@ -127,10 +126,9 @@ def orphan_violations(landing: Landing, tables: Tables) -> DataFrame:
     stored = tables.matches.selectExpr("match_id", "true AS in_store")
 
     def unlisted(kind: str) -> DataFrame:
-        listed_paths = listed.select(file_path(F.lit(kind), "match_id").alias("file_path"))
-        files = current_files(getattr(landing, kind), kind).join(listed_paths, "file_path", "left_anti")
+        deliveries = files_of_matches(getattr(landing, kind), kind, listed, "left_anti")
         size = F.expr("IF(bool_and(readable), count_if(is_record), NULL) AS n_rows")
-        return _READERS[kind](files).groupBy("match_id").agg(size)
+        return _current_records(deliveries, kind).groupBy("match_id").agg(size)
 
     orphans = {
         "event_files": unlisted("events"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.json_text import with_parsed_json
-from pitchframe.functions.paths import is_stray
+from pitchframe.functions.paths import file_path, is_stray
 
 # Selects each file's first document, or the row that stands in for it: every file once, without a shuffle.
 OPENS_FILE = "coalesce(pos, 0) = 0"
@@ -30,6 +30,12 @@ def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     return _latest_per(deliveries, "delivery_id")
 
 
+def files_of_matches(files: DataFrame, kind: str, match_ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The event or lineup files of the given matches, or with 'left_anti' of all others, before any is parsed."""
+    paths = match_ids.select(file_path(F.lit(kind), "match_id").alias("file_path"))
+    return files.join(paths, "file_path", how)
+
+
 def with_elements(files: DataFrame) -> DataFrame:
     """Swap file_text for `elements`, the file's array as variants. Null marks a file that is not readable."""
     return with_parsed_json(files, "elements", F.col("file_text"), "array<variant>").drop("file_text")

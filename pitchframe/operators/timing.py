@@ -16,7 +16,7 @@ IS_RESET = "ts_ms < 1000"
 SWEPT_TOLERANCES_MS = (0, 100, 500, 1000, 5000, 60000)
 
 # Quantiles of gaps are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
 
 
 def clock_consistency(events: DataFrame) -> DataFrame:

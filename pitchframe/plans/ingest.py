@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
 from pitchframe.operators.constraints import Records
+from pitchframe.operators.documents import files_of_matches
 from pitchframe.operators.verdicts import IS_REJECTED, Batch, assess_batch
 from pitchframe.schema import PROMOTED_EVENTS, Landing
 from pitchframe.sources.published import Replace
@@ -33,27 +34,39 @@ def ingest(landing: Landing, store: MatchStore, strict: bool = False) -> DataFra
     """
     batch_id = _identify(landing)
     if store.note.get("batch") != batch_id:
-        with temporary_stages(store.spark):
-            batch = assess_batch(landing, store.table("events"), PROMOTED_EVENTS.columns)
-            obstacle = _first_rejected(batch.verdicts) if strict else None
-            due = ~listed_after(obstacle) if obstacle else F.lit(True)
-            _commit(batch, due, store, batch_id, finished=obstacle is None)
-
+        _start(landing, store, batch_id, strict)
     verdicts = store.read("verdicts")
     if not store.note["finished"]:
-        obstacle = _first_rejected(verdicts)
         if strict:
-            raise LoadStopped(obstacle)
-        _commit(Batch(Records.of(landing), verdicts), listed_after(obstacle), store, batch_id, finished=True)
+            raise LoadStopped(_first_rejected(verdicts))
+        _resume(landing, store, batch_id, verdicts)
     return verdicts
 
 
-def _commit(batch: Batch, due: Column, store: MatchStore, batch_id: str, finished: bool) -> None:
-    """Write those loading matches whose verdicts satisfy `due`, and record how far the batch has come."""
-    incoming = Batch(batch.records, batch.verdicts.where(due)).incoming(store.table("matches"))
-    changes = replacing_matches(incoming) | {"verdicts": batch.verdicts}
+def _start(landing: Landing, store: MatchStore, batch_id: str, strict: bool) -> None:
+    """Assess a new batch and load it, if `strict` only up to its first rejected match."""
+    with temporary_stages(store.spark):
+        records, verdicts = assess_batch(landing, store.table("events"), PROMOTED_EVENTS.columns)
+        obstacle = _first_rejected(verdicts) if strict else None
+        due = verdicts.where(~listed_after(obstacle)) if obstacle else verdicts
+        _commit(Batch(records, due), verdicts, store, batch_id, finished=obstacle is None)
+
+
+def _resume(landing: Landing, store: MatchStore, batch_id: str, verdicts: DataFrame) -> None:
+    """Load the matches after the one at which a strict run stopped. No other match's files are parsed again."""
+    due = verdicts.where("status = 'loaded'").where(listed_after(_first_rejected(verdicts)))
+    remaining = landing._replace(
+        lineups=files_of_matches(landing.lineups, "lineups", due),
+        events=files_of_matches(landing.events, "events", due),
+    )
+    _commit(Batch(Records.of(remaining), due), verdicts, store, batch_id, finished=True)
+
+
+def _commit(due: Batch, verdicts: DataFrame, store: MatchStore, batch_id: str, finished: bool) -> None:
+    """Write the matches that are `due`, with the verdicts of the whole batch and how far it has come."""
+    changes = replacing_matches(due.incoming(store.table("matches"))) | {"verdicts": verdicts}
     if finished:
-        changes["quarantine"] = Replace(batch.verdicts.where(IS_REJECTED), BY_MATCH, keys_from="verdicts")
+        changes["quarantine"] = Replace(verdicts.where(IS_REJECTED), BY_MATCH, keys_from="verdicts")
     store.commit(changes, note={"batch": batch_id, "finished": finished})
 
 

@@ -25,12 +25,14 @@ def _arrow_uri(spark: SparkSession, root: str) -> str:
 
 
 def write_raw_folder(landing: Landing, root: str) -> None:
-    """Write the current file of every proper path below `root`, as UTF-8, from the executors.
+    """Write the current file of every proper path as UTF-8 below `root`, which must not exist yet.
 
     Spark's writers choose their own file names, so tasks write through Arrow. A file gets its name only when it
     is complete, which makes a retried task harmless.
     """
-    uri = _arrow_uri(landing.events.sparkSession, root)
+    spark = landing.events.sparkSession
+    filesystem.create_folder(spark, root)
+    uri = _arrow_uri(spark, root)
 
     def write_files(batches):
         target, base = fs.FileSystem.from_uri(uri)
