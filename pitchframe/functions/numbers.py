@@ -12,6 +12,11 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def fixed_point(value: Column) -> Column:
+    """`value` to twenty places. Unlike doubles, such numbers add up to the same total in any order."""
+    return value.cast("decimal(38,20)")
+
+
 def count_ratio(numerator: str, denominator: str) -> Column:
     """The ratio of two counts, null if either is 0."""
     return F.expr(f"IF({numerator} > 0 AND {denominator} > 0, {numerator} / {denominator}, NULL)")

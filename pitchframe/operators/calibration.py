@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.functions.numbers import fixed_point
 from pitchframe.operators.metrics import score_counts, stack_scores
 from pitchframe.operators.shots import shot_totals
 from pitchframe.workspace import checkpoint
@@ -64,11 +65,12 @@ def calibration(shots: DataFrame, scores: dict[str, str], bins: int = 10) -> Dat
     counts = checkpoint(score_counts(stack_scores(shots, scores), ["model"]))
     return (
         quantile_bins(counts, bins)
+        .withColumn("xg", fixed_point(F.expr("score * shots")))
         .groupBy("model", "bin", "lower_edge", "upper_edge")
         .agg(
             F.expr("sum(shots) AS shots"),
             F.expr("sum(goals) AS goals"),
-            F.expr("sum(score * shots) / sum(shots) AS predicted"),
+            F.expr("double(sum(xg)) / sum(shots) AS predicted"),
             F.expr("sum(goals) / sum(shots) AS actual"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import with_every_label
-from pitchframe.functions.numbers import squared_error, surprise, total
+from pitchframe.functions.numbers import fixed_point, squared_error, surprise, total
 from pitchframe.operators.shots import shot_totals
 from pitchframe.workspace import checkpoint
 
@@ -51,9 +51,9 @@ def score_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     sums = {
         "shots": F.col("shots"),
         "goals": goals,
-        "xg": score * F.col("shots"),
-        "loss": goals * surprise(scored_goal, score) + misses * surprise(scored_miss, score),
-        "error": goals * squared_error(scored_goal, score) + misses * squared_error(scored_miss, score),
+        "xg": fixed_point(score * F.col("shots")),
+        "loss": fixed_point(goals * surprise(scored_goal, score) + misses * surprise(scored_miss, score)),
+        "error": fixed_point(goals * squared_error(scored_goal, score) + misses * squared_error(scored_miss, score)),
         "wins": _goals_over_lower_misses([*by, "score_range"], "score") + F.expr(_TIED_PAIRS),
     }
     per_score = score_counts(scored, by).withColumns(sums)
@@ -63,8 +63,8 @@ def score_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("sum(shots) AS shots"),
         F.expr("sum(goals) AS goals"),
         F.expr("double(sum(xg)) AS total_xg"),
-        F.expr("sum(loss) / sum(shots) AS log_loss"),
-        F.expr("sum(error) / sum(shots) AS brier"),
+        F.expr("double(sum(loss)) / sum(shots) AS log_loss"),
+        F.expr("double(sum(error)) / sum(shots) AS brier"),
         F.expr(_AUC),
     )
 

@@ -114,3 +114,9 @@ def test_approximate_auc_keeps_its_bound_where_bins_hold_many_scores(spark):
     scores = {"smooth": "exp(-distance)", "tied": "IF(distance > 5, 0, angle / 4)", "packed": "0.5 - distance / 1e9"}
     exact = rows_of(compare_models(many, scores))
     assert_same(approximate_auc(many, scores, max_error=0.01).select("model", "auc"), exact, tolerance=0.01)
+
+
+def test_measures_are_identical_however_the_scores_fall_into_ranges(spark):
+    many, scores = checkpoint(generated_shots(spark, 100_000)), {"smooth": "exp(-distance / 8)"}
+    for report in (compare_models, calibration):
+        assert sorted(report(many, scores).collect()) == sorted(report(many.repartition(5), scores).collect())
