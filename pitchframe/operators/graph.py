@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.workspace import stage
+from pitchframe.workspace import checkpoint
 
-# idx is unique within a match, so a task holds the links of at most this many events.
+# idx is unique within a match, so a task holds only links among at most this many events.
 BLOCK_SIZE = 16_384
 
 
@@ -22,21 +22,27 @@ def _block(column: str, block_size: int) -> str:
 
 def connected_components(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The `root`, the least idx of its component, of every node that an edge (match_id, earlier, later) touches."""
-    labels = stage(_label_blocks(edges, block_size), "block-components")
-    # An edge belongs to the block of its later end, so its earlier end may be a guest from another block.
-    is_guest = f"block <> {_block('idx', block_size)}"
-    guests = labels.where(is_guest)
-    if guests.isEmpty():
-        return labels.select("match_id", "idx", "root")
-
-    shared = labels.join(guests.select("match_id", "idx").distinct(), ["match_id", "idx"], "left_semi")
-    bridges = shared.where("root <> idx").selectExpr("match_id", "root AS earlier", "idx AS later")
-    merged = _contract_to_stars(bridges).selectExpr("match_id", "later AS root", "earlier AS merged_root")
-    relabelled = labels.join(merged, ["match_id", "root"], "left")
+    inner, crossing = split_edges(edges, block_size)
+    if crossing.isEmpty():
+        return _label_blocks(inner)
+
+    labels = checkpoint(_label_blocks(inner))
+    ends = crossing.selectExpr("match_id", "explode(array(earlier, later)) AS idx").distinct()
+    to_roots = labels.where("root <> idx").join(ends, ["match_id", "idx"], "left_semi")
+    bridges = crossing.unionByName(to_roots.selectExpr("match_id", "root AS earlier", "idx AS later"))
+    merged = contract_to_stars(bridges, "match_id").selectExpr("match_id", "later AS root", "earlier AS merged_root")
+    relabelled = labels.unionByName(ends.withColumn("root", F.col("idx"))).join(merged, ["match_id", "root"], "left")
     return relabelled.groupBy("match_id", "idx").agg(F.expr("min(coalesce(merged_root, root)) AS root"))
 
 
-def _label_blocks(edges: DataFrame, block_size: int) -> DataFrame:
+def split_edges(edges: DataFrame, block_size: int = BLOCK_SIZE) -> tuple[DataFrame, DataFrame]:
+    """The distinct edges inside a `block`, which one task solves, and those between blocks, which no task gathers."""
+    distinct = checkpoint(edges.select("match_id", "earlier", "later").distinct())
+    is_inner = F.expr(f"{_block('earlier', block_size)} = {_block('later', block_size)}")
+    return distinct.where(is_inner).withColumn("block", F.expr(_block("later", block_size))), distinct.where(~is_inner)
+
+
+def _label_blocks(edges: DataFrame) -> DataFrame:
     def label(key: tuple, block: pa.Table) -> pa.Table:
         nodes, ends = np.unique(np.concatenate([block["earlier"], block["later"]]), return_inverse=True)
         ends = ends.reshape(2, -1)
@@ -45,34 +51,33 @@ def _label_blocks(edges: DataFrame, block_size: int) -> DataFrame:
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
-        match_id, number = (pa.repeat(value, len(nodes)) for value in key)
-        return pa.table({"match_id": match_id, "block": number, "idx": nodes, "root": nodes[root]})
+        return pa.table({"match_id": pa.repeat(key[0], len(nodes)), "idx": nodes, "root": nodes[root]})
 
-    blocks = edges.selectExpr("match_id", f"{_block('later', block_size)} AS block", "earlier", "later")
-    return blocks.groupBy("match_id", "block").applyInArrow(label, "match_id bigint, block bigint, idx int, root int")
+    return edges.groupBy("match_id", "block").applyInArrow(label, "match_id bigint, idx int, root int")
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges until every component is a star around its least node.
+def contract_to_stars(edges: DataFrame, *keys: str) -> DataFrame:
+    """Rewire edges (*keys, earlier, later), where earlier < later, until each component is a star on its least node.
 
     These are the alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). They never add edges.
+    and Beyond" (2014). They never add edges. Both sides of each join are checkpointed, so Spark can split a hub.
     """
 
     def least_neighbours(current: DataFrame) -> DataFrame:
-        return stage(current.groupBy("match_id", "later").agg(F.min("earlier").alias("least")), "least-neighbours")
+        least = current.groupBy(*keys, "later").agg(F.min("earlier").alias("least"), F.count("*").alias("n"))
+        return checkpoint(least)
 
-    edges = stage(edges.distinct(), "star-edges")
+    edges = checkpoint(edges.distinct())
     while True:
         least = least_neighbours(edges)
-        onward = edges.join(least.withColumnRenamed("later", "earlier"), ["match_id", "earlier"], "left")
-        if least.count() == edges.count() and onward.where("least IS NOT NULL").isEmpty():
+        onward = edges.join(least.withColumnRenamed("later", "earlier"), [*keys, "earlier"], "left")
+        large = checkpoint(onward.selectExpr(*keys, "coalesce(least, earlier) AS earlier", "later", "n > 0 AS moved"))
+        if large.where("moved").select("later").union(least.where("n > 1").select("later")).count() == 0:
             return edges
-        large = stage(onward.selectExpr("match_id", "coalesce(least, earlier) AS earlier", "later"), "large-star")
-        small = large.join(least_neighbours(large), ["match_id", "later"]).selectExpr(
-            "match_id", "least AS earlier", "IF(earlier = least, later, earlier) AS later"
+        small = large.join(least_neighbours(large), [*keys, "later"]).selectExpr(
+            *keys, "least AS earlier", "IF(earlier = least, later, earlier) AS later"
         )
-        edges = stage(small.distinct(), "small-star")
+        edges = checkpoint(small.distinct())
 
 
 def trace_origins(parents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -80,7 +85,7 @@ def trace_origins(parents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
 
     Returns each idx that has a parent with its origin, the number of `hops` and the summed `weight` of those steps.
     """
-    paths = stage(_trace_blocks(parents, block_size), "block-paths")
+    paths = checkpoint(_trace_blocks(parents, block_size))
     leaves_block = f"{_block('idx', block_size)} <> {_block('origin', block_size)}"
     crossing = paths.where(leaves_block)
     if crossing.isEmpty():
@@ -88,9 +93,9 @@ def trace_origins(parents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
 
     # Only the events at which paths enter another block take part in the doubling. All others follow in one step.
     entries = crossing.selectExpr("match_id", "origin AS idx").distinct()
-    relays = stage(paths.join(entries, ["match_id", "idx"], "left_semi"), "relays")
+    relays = checkpoint(paths.join(entries, ["match_id", "idx"], "left_semi"))
     while _can_extend(relays):
-        relays = stage(_extend(relays, relays), "relays")
+        relays = checkpoint(_extend(relays, relays))
     return _extend(paths, relays)
 
 
