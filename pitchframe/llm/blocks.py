@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.llm.identity import text_digest
 from pitchframe.llm.texts import Texts, run_offsets
 from pitchframe.operators.skew import salted_join
 from pitchframe.workspace import checkpoint
@@ -118,10 +119,8 @@ class Corpus:
         Rows that share a doc_id are one document. If their texts differ, the one with the least SHA-256 counts.
         """
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").dropna()
-        digests = texts.selectExpr(
-            "doc_id", "struct(unhex(sha2(text, 256)) AS digest, bigint(octet_length(text)) AS n_bytes) AS content"
-        )
-        digests = digests.groupBy("doc_id").agg(F.min("content").alias("content"))
+        content = F.struct(text_digest(), F.octet_length("text").cast("bigint").alias("n_bytes")).alias("content")
+        digests = texts.select("doc_id", content).groupBy("doc_id").agg(F.min("content").alias("content"))
         digests = checkpoint(digests.select("doc_id", "content.*"))
         copied = digests.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
         members = salted_join(digests, copied, ["digest"], ["doc_id"], "left")

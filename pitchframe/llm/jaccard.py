@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.blocks import BLOCK_BYTES, Block, Corpus, Counts
+from pitchframe.llm.identity import one_row_per_id
 from pitchframe.llm.texts import NOT_WHITE_SPACE, Hashes, Texts, chunks, ngram_hashes, owners_of, word_hashes
 from pitchframe.operators.graph import contract_to_stars
 from pitchframe.workspace import checkpoint, stage
@@ -104,8 +105,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of `documents` for each component: that with the least doc_id. All columns are kept."""
     firsts = JaccardJoin(documents, threshold, shingle_words).components().where("doc_id = component_id")
-    kept = documents.join(firsts.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.to(documents.schema)
+    return one_row_per_id(documents).join(firsts.select("doc_id"), "doc_id", "left_semi").to(documents.schema)
 
 
 def _shingle_sets(texts: pa.ChunkedArray, shingle_words: int) -> Hashes:

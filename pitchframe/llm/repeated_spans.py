@@ -21,6 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from pitchframe.llm.blocks import BLOCK_BYTES, Block, Corpus, Counts, pack, packed_schema, senders, unpack
+from pitchframe.llm.identity import one_row_per_id
 from pitchframe.llm.prefix_hashes import WideHashes
 from pitchframe.llm.suffix_sort import sort_suffixes
 from pitchframe.llm.texts import Texts, batches, chunks, list_array, merged_spans, offsets_of, run_offsets, scrambled
@@ -62,15 +63,14 @@ def remove_repeated_spans(
 
 def _exact_copies(documents: DataFrame, members: DataFrame, min_bytes: int) -> DataFrame:
     """The result for later copies of a whole text, which blocks leave out: they go entirely, unless too short."""
-    short = documents.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
-    short = short.where(f"length(text) < {min_bytes}").selectExpr("doc_id", "struct(sha2(text, 256), text) AS version")
-    short = short.groupBy("doc_id").agg({"version": "min"}).toDF("doc_id", "version")
+    short = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    short = one_row_per_id(short.where(f"octet_length(text) < {min_bytes}"))
     copies = members.where("doc_id <> original_id").join(short, "doc_id", "left")
     return copies.selectExpr(
         "doc_id",
         "n_bytes",
         f"IF(n_bytes < {min_bytes}, array(), array(struct(0L AS start, n_bytes AS end))) AS removed",
-        f"IF(n_bytes < {min_bytes}, version.text, binary('')) AS kept",
+        f"binary(IF(n_bytes < {min_bytes}, text, '')) AS kept",
     )
 
 

@@ -6,6 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from pitchframe.llm.prefix_hashes import WideHashes
 
@@ -17,6 +19,11 @@ NOT_WHITE_SPACE = np.array([byte not in WHITE_SPACE for byte in range(256)])
 LETTER_OR_DIGIT = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 
 
+def well_formed(text: Column | str) -> Column:
+    """The text as valid UTF-8, with broken bytes replaced. Null becomes empty."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit values that makes all their bits look random: the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

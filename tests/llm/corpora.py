@@ -1,5 +1,7 @@
 """Small corpora for the tests. All words and texts are made up."""
 
+import contextlib
+import io
 import os
 import random
 
@@ -49,3 +51,9 @@ def by_id(rows, key: str = "doc_id") -> dict:
     found = {row[key]: row for row in collected}
     assert len(found) == len(collected)
     return found
+
+
+def physical_plan(rows) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
