@@ -4,21 +4,99 @@
 `pages.parquet` (page_id, url). A report needs only the tables that it reads.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pitchframe.llm import mixing
+from pitchframe.llm.decontamination import benchmark_copies
 from pitchframe.llm.jaccard import JaccardJoin
+from pitchframe.llm.language import identify_language, learn_languages
+from pitchframe.llm.licenses import scan_licenses
+from pitchframe.llm.patterns import PATTERN_KINDS
+from pitchframe.llm.personal_data import find_personal_data
 from pitchframe.llm.repeated_spans import remove_repeated_spans
+from pitchframe.llm.token_counts import Tokenizer, count_tokens
+from pitchframe.llm.url_filter import judge_urls, rule_table
+from pitchframe.workspace import new_folder
+
+# The notices whose places the licence report counts.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+# The result of `url_verdicts`, stated again as a plain join in DuckDB's SQL.
+URL_VERDICTS_SQL = f"""
+WITH parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parts
+LEFT JOIN (VALUES {", ".join(map(str, URL_RULES))}) AS rules(verdict, domain, prefix)
+    ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many benchmark items it holds, and the best copy among them."""
+    documents = read_table(spark, data_dir, "documents")
+    copies = benchmark_copies(documents, read_table(spark, data_dir, "benchmark"))
+    rows = copies.unionByName(documents.select("doc_id").dropna(), allowMissingColumns=True)
+    best = "min_by(struct(item_id, score, first_word, end_word), IF(score > 0, struct(-score, item_id), NULL)) AS best"
+    return rows.groupBy("doc_id").agg(F.count("score").alias("n_items"), F.expr(best)).selectExpr(
+        "doc_id",
+        "n_items > 0 AS contaminated",
+        "n_items",
+        "coalesce(best.score, 0) AS score",
+        "best.item_id",
+        "best.first_word",
+        "best.end_word",
+    )
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles and its group of near duplicates, at a similarity of 0.75."""
     return JaccardJoin(read_table(spark, data_dir, "documents")).components()
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's places of the base phrases, all its licence labels, and the terms that they come to."""
+    scanned = read_table(spark, data_dir, "documents").select("doc_id", scan_licenses("text").alias("found"))
+    base = F.filter("found.notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))
+    return scanned.withColumn("base", base).selectExpr(
+        "doc_id",
+        "found.n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.word) AS first_word",
+        "array_max(base.word) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(found.labels, ',') AS labels",
+        "found.score",
+        "found.terms",
+    )
+
+
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings of earlier documents, and the SHA-256 of what is left."""
     return remove_repeated_spans(read_table(spark, data_dir, "documents")).selectExpr(
@@ -28,3 +106,55 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's tokens, and whether it overflows a context window. The cache starts empty on every run.
+
+    `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = Tokenizer.from_file(path, drops_white_space=True)
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer, new_folder(spark, "token-cache"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest rule that fits them, and its verdict. Without a rule a page is allowed."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes from each document, and the shards that they go to."""
+    sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
+    targets = mixing.source_targets(sizes, mixing.cycling_weights(sizes, SOURCE_WEIGHTS))
+    shards = F.expr("array_join(array_sort(collect_list(shard)), ',') AS shards")
+    taken = mixing.mix(sizes, targets).groupBy("doc_id").agg(F.sum("size").alias("taken"), shards)
+    rows = sizes.join(taken, "doc_id", "left").join(targets.withColumnRenamed("source", "of"), F.expr("source <=> of"))
+    return rows.select("doc_id", "size", "source_size", "target", "taken", "shards").fillna({"taken": 0, "shards": ""})
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them. The third that is `held_out` measures it."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
+    found = identify_language("text", learn_languages(documents.where(~held_out)))
+    predicted = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return predicted.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.bits_per_byte")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches by kind, a digest of their places, and all its spans, the tagger's included."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return read_table(spark, data_dir, "documents").select("doc_id", find_personal_data("text").alias("found")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
