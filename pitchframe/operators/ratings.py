@@ -2,109 +2,135 @@
 
 A side's defensive actions are modelled as league rate x opponent passes x its own `press` x the opponent's
 `exposure`, and a prior pulls both ratings towards 1. Given the exposures, every press has a closed form, and vice
-versa, so sweeps alternate between the two until nothing moves.
+versa.
 
-Plain sweeps crawl once teams have many actions. Each update therefore overshoots its target by a share that the
-data's size suggests (successive over-relaxation; Young, 1954). The overshoot is bounded so that every update still
-lowers the model's convex objective, which guarantees convergence.
+Teams mostly meet within their competition, so the equations are solved by blocks of teams. In each pass, a join sums
+up what every team faced outside its block, and each block then settles its own ratings against those sums. The
+passes needed depend on how strongly blocks are tied to each other, not on how many there are.
+
+Plain updates crawl once teams have many actions. Within and between blocks, each update therefore overshoots by a
+bounded share that the strength of the ties suggests (successive over-relaxation; Young, 1954).
 """
 
 import math
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.frames import union_all
 from pitchframe.functions.numbers import total
 from pitchframe.operators.pressing import side_pressing
-from pitchframe.workspace import stage
+from pitchframe.workspace import checkpoint
 
-# Up to this many distinct pairs of teams, about 40 MB, the sweeps run in one task. Beyond it they run as joins.
-MAX_PAIRS_IN_TASK = 1_000_000
+# A competition with more teams than this is split by hash, so a task holds about a million pairs at the very most.
+BLOCK_TEAMS = 1000
 
-_MAX_SWEEPS = 100_000
+_MAX_UPDATES = 100_000
 
+# Per rating: its opposite, and the columns of the actions and the passes behind it.
+_RATINGS = {"press": ("exposure", "actions", "passes"), "exposure": ("press", "actions_faced", "passes_made")}
+_COUNTS = ("sides", "actions", "passes", "actions_faced", "passes_made")
 
-class _Settings(NamedTuple):
-    prior: float
-    overshoot: float
-    tolerance: float
+_FIXED = ("team_id", "block", "sides", "actions", "actions_faced")
+_MOVING = ("press", "exposure", "earlier_press", "earlier_exposure", "gap")
+_STATE = ", ".join([*(f"{name} bigint" for name in _FIXED), *(f"{name} double" for name in _MOVING)])
 
 
 def pressing_ratings(
-    matches: DataFrame,
-    events: DataFrame,
-    prior: float = 10.0,
-    tolerance: float = 1e-11,
-    max_pairs_in_task: int = MAX_PAIRS_IN_TASK,
+    matches: DataFrame, events: DataFrame, prior: float = 10.0, tolerance: float = 1e-11, block_teams: int = BLOCK_TEAMS
 ) -> DataFrame:
     """Each team's `press` and `exposure`, where 1 is average, and the number of `sides` behind its press.
 
     Sides that faced no pass say nothing about pressing and are left out. `prior` is in defensive actions.
     """
-    per_pair = (
-        side_pressing(matches, events)
-        .groupBy("team_id", "opp_id")
-        .agg(
-            F.expr("count_if(opp_passes > 0) AS sides"),
-            F.expr("sum(opp_passes) AS passes"),
-            F.expr("sum(IF(opp_passes > 0, def_actions, 0)) AS actions"),
-        )
-    )
-    pairs = stage(per_pair, "team-pairs")
-    size, teams, passes, actions = pairs.agg(
-        F.count("*"), F.count_distinct("team_id"), total("passes"), total("actions")
+    meetings = checkpoint(_meetings(matches, events))
+    teams = checkpoint(_teams_in_blocks(meetings, block_teams))
+    pairs = meetings.groupBy("team_id", "opp_id").agg(*(F.sum(name).alias(name) for name in _COUNTS[1:]))
+    pairs = pairs.join(teams.select("team_id", "block"), "team_id")
+    pairs = checkpoint(pairs.join(teams.selectExpr("team_id AS opp_id", "block AS opp_block"), "opp_id"))
+    inside = pairs.where("block = opp_block").select("block", "team_id", "opp_id", "passes", "passes_made")
+    across = pairs.where("block <> opp_block")
+
+    n_teams, passes, actions, tying = pairs.agg(
+        F.count_distinct("team_id"),
+        total("passes"),
+        total("actions"),
+        total(F.expr("IF(block = opp_block, 0, actions)")),
     ).first()
-    pairs = pairs.withColumn("expected", F.col("passes") * (actions / max(passes, 1)))
-
-    coupling = actions / (actions + prior * max(teams, 1))
-    settings = _Settings(prior, 2 / (1 + math.sqrt(1 - coupling**2)) - 1, tolerance)
-    return (_sweep_in_task if size <= max_pairs_in_task else _sweep_with_joins)(pairs, settings)
-
-
-def _sweep_with_joins(pairs: DataFrame, settings: _Settings) -> DataFrame:
-    prior, overshoot, tolerance = settings
-
-    def update(ratings: DataFrame, rating: str, owner: str, partner_rating: str, partner: str) -> DataFrame:
-        partners = ratings.selectExpr(f"team_id AS {partner}", f"{partner_rating} AS partner_rating")
-        target = (prior + F.sum("actions")) / (prior + F.expr("sum(expected * partner_rating)"))
-        targets = pairs.join(partners, partner).groupBy(F.col(owner).alias("team_id")).agg(target.alias("target"))
-        gap = F.expr(f"(target - {rating}) / greatest(target, {rating})")
-        moved = {rating: F.col("target") * (1 + overshoot * gap), f"{rating}_gap": F.abs(gap)}
-        return stage(ratings.join(targets, "team_id").withColumns(moved).drop("target"), "ratings")
-
-    teams = pairs.groupBy("team_id").agg(F.sum("sides").alias("sides"))
-    ratings = teams.selectExpr("*", "1D AS press", "1D AS exposure")
-    for _ in range(_MAX_SWEEPS):
-        ratings = update(ratings, "press", "team_id", "exposure", "opp_id")
-        ratings = update(ratings, "exposure", "opp_id", "press", "team_id")
-        if ratings.where(F.greatest("press_gap", "exposure_gap") > tolerance).isEmpty():
-            return ratings.select("team_id", "sides", "press", "exposure")
+    settle = partial(_settled, actions / max(passes, 1), prior, tolerance, _overshoot(tying, prior * max(n_teams, 1)))
+
+    state = teams.select(*_FIXED).withColumns(dict.fromkeys(_MOVING, F.lit(1.0)))
+    for _ in range(_MAX_UPDATES):
+        opponents = across.join(state.selectExpr("team_id AS opp_id", *_RATINGS), "opp_id")
+        outside = opponents.groupBy("block", "team_id").agg(
+            *(F.expr(f"sum({n} * {opposite}) AS outside_{name}") for name, (opposite, _, n) in _RATINGS.items())
+        )
+        blocks = union_all([state, inside, outside]).groupBy("block")
+        state = checkpoint(blocks.applyInArrow(lambda rows: settle(rows), _STATE))
+        if state.where(F.col("gap") > tolerance).isEmpty():
+            return state.select("team_id", "sides", *_RATINGS)
     raise ArithmeticError("The pressing ratings did not converge.")
 
 
-def _sweep_in_task(pairs: DataFrame, settings: _Settings) -> DataFrame:
-    prior, overshoot, tolerance = settings
+def _meetings(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """What each team did to each opponent in each competition, and what it had done to it."""
+    sides = side_pressing(matches, events, "competition_id").withColumn("counts", F.expr("bigint(opp_passes > 0)"))
+    both_ways = f"""stack(2,
+        team_id, opp_id, counts, counts * def_actions, opp_passes, 0L, 0L,
+        opp_id, team_id, 0L, 0L, 0L, counts * def_actions, opp_passes
+    ) AS (team_id, opp_id, {", ".join(_COUNTS)})"""
+    per_pair = sides.selectExpr("competition_id", both_ways).groupBy("competition_id", "team_id", "opp_id")
+    return per_pair.agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-    def solve(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("team_id", "ascending"), ("opp_id", "ascending")])
-        ids, team = np.unique(table["team_id"], return_inverse=True)
-        opponent = np.searchsorted(ids, table["opp_id"])
-        actions, expected = table["actions"].to_numpy(), table["expected"].to_numpy()
-        press, exposure = np.ones(len(ids)), np.ones(len(ids))
 
-        def update(rating, owner, partner_ratings) -> float:
-            target = (prior + np.bincount(owner, actions)) / (prior + np.bincount(owner, expected * partner_ratings))
-            gap = (target - rating) / np.maximum(target, rating)
-            rating[:] = target * (1 + overshoot * gap)
-            return np.abs(gap).max()
+def _teams_in_blocks(meetings: DataFrame, block_teams: int) -> DataFrame:
+    """Each team's totals, and its `block`: the competition in which it met most opponents, or a part of that."""
+    teams = meetings.groupBy("team_id").agg(
+        F.mode("competition_id", deterministic=True).alias("home"), *(F.sum(name).alias(name) for name in _FIXED[2:])
+    )
+    parts = teams.groupBy("home").agg(F.ceil(F.count("*") / block_teams).alias("parts"))
+    block = F.expr("xxhash64(home, pmod(hash(team_id), parts))")
+    return teams.join(checkpoint(parts), "home").withColumn("block", block)
 
-        for _ in range(_MAX_SWEEPS):
-            if max(update(press, team, exposure[opponent]), update(exposure, opponent, press[team])) <= tolerance:
-                sides = np.bincount(team, table["sides"]).astype(np.int64)
-                return pa.table({"team_id": ids, "sides": sides, "press": press, "exposure": exposure})
-        raise ArithmeticError("The pressing ratings did not converge.")
 
-    return pairs.groupBy().applyInArrow(solve, "team_id bigint, sides bigint, press double, exposure double")
+def _overshoot(actions: float, pull: float) -> float:
+    """The best share for ratings that are tied to each other by `actions` and to the prior by `pull`."""
+    return 2 / (1 + math.sqrt(1 - (actions / (actions + pull)) ** 2)) - 1
+
+
+def _gap(target: np.ndarray, rating: np.ndarray) -> np.ndarray:
+    return (target - rating) / np.maximum(target, rating)
+
+
+def _settled(rate: float, prior: float, tolerance: float, momentum: float, rows: pa.Table) -> pa.Table:
+    """A block's next state, from its state, its inside pairs and its teams' outside sums."""
+    rows = rows.sort_by([("team_id", "ascending"), ("opp_id", "ascending")])
+    teams, pairs, sums = (rows.filter(rows[name].is_valid()) for name in ("press", "opp_id", "outside_press"))
+    team, opponent, tied = (
+        np.searchsorted(teams["team_id"], ids) for ids in (pairs["team_id"], pairs["opp_id"], sums["team_id"])
+    )
+    ratings, terms = {name: teams[name].to_numpy() for name in _RATINGS}, {}
+    for name, (opposite, actions, passes) in _RATINGS.items():
+        outside = np.bincount(tied, sums[f"outside_{name}"], len(teams))
+        observed, weights = prior + teams[actions].to_numpy(), rate * pairs[passes].to_numpy()
+        terms[name] = opposite, observed, prior + rate * outside, weights
+
+    overshoot, targets = _overshoot(teams["actions"].to_numpy().sum(), prior * len(teams)), {}
+    for _ in range(_MAX_UPDATES):
+        worst = 0.0
+        for name, (opposite, observed, fixed, weights) in terms.items():
+            targets[name] = observed / (fixed + np.bincount(team, weights * ratings[opposite][opponent], len(teams)))
+            gap = _gap(targets[name], ratings[name])
+            ratings[name], worst = targets[name] * (1 + overshoot * gap), max(worst, np.abs(gap).max())
+        if worst <= tolerance / 100:
+            break
+
+    moved = {"gap": np.maximum(*(np.abs(_gap(targets[name], teams[name].to_numpy())) for name in _RATINGS))}
+    for name, target in targets.items():
+        # All blocks move at once, so the overshoot is measured from two passes ago. A block on its own needs none.
+        moved[name] = target * (1 + momentum * bool(len(sums)) * _gap(target, teams[f"earlier_{name}"].to_numpy()))
+        moved[f"earlier_{name}"] = teams[name]
+    return pa.table({name: teams[name] for name in _FIXED} | {name: moved[name] for name in _MOVING})

@@ -35,10 +35,17 @@ def test_pressing_ratings(dataset, result):
     assert_same(result, plain_ratings(dataset.sql("shared/side_pressing")))
 
 
-def test_ratings_too_large_for_one_task_reach_the_same_solution_by_joins(spark, hostile):
+def test_both_rating_equations_hold_when_competitions_are_split_into_blocks(spark, hostile):
     data = DataFolder(spark, hostile.path)
-    ratings = pressing_ratings(data.matches, data.events, max_pairs_in_task=0)
-    assert_same(ratings, plain_ratings(hostile.sql("shared/side_pressing")))
+    rated = {row.team_id: row for row in pressing_ratings(data.matches, data.events, block_teams=2).collect()}
+    sides = [side for side in hostile.sql("shared/side_pressing") if side["opp_passes"]]
+    rate = sum(side["def_actions"] for side in sides) / sum(side["opp_passes"] for side in sides)
+    roles = [("press", "team_id"), ("exposure", "opp_id")]
+    for (name, owner), (opposite, other) in roles, roles[::-1]:
+        for team, own in grouped(sides, owner).items():
+            expected = sum(rate * side["opp_passes"] * rated[side[other]][opposite] for side in own)
+            observed = sum(side["def_actions"] for side in own)
+            assert rated[team][name] == pytest.approx((10 + observed) / (10 + expected), rel=1e-9)
 
 
 def cell(x, y) -> tuple | None:
