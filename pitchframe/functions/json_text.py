@@ -1,21 +1,46 @@
-"""Strict parsing of JSON text against a declared type."""
+"""Strict and exact parsing of JSON text.
+
+Of a key repeated in an object the last counts, in a session that `session.prepare` has seen.
+"""
+
+import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# No input can know this mark, so none can imitate what is marked with it. It never appears in a result.
+MARK = secrets.token_hex(8)
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DECIMAL = r"-?[0-9.]{1,38}+(?![0-9.eE])"
+_ANY_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+(?:[,\]}]|\z))"
+_UP_TO_INEXACT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_DECIMAL})*+)({_ANY_NUMBER})'
+
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column, sql_type: str) -> DataFrame:
     """Add `text` parsed as `sql_type`: null unless the whole text is exactly one valid JSON value of that shape.
 
-    Spark stops reading after the first value and keeps what it could parse of a broken one. The text is therefore
-    put inside an envelope whose last field is reached only if the text ends where its value does.
+    Spark stops reading after the first value and keeps what it could parse of a broken one. The text is therefore put
+    between two marked keys of an envelope. Only a text that ends where its value does leaves just these two in it.
+    """
+    envelope = F.concat(F.lit(f'{{"envelope":{{"{MARK}":['), text, F.lit(f'],"{MARK}.":[]}}}}'))
+    parsed = F.from_json(envelope, f"envelope map<string, array<{sql_type}>>, error string", _STRICT)
+    found = f"{name}.envelope['{MARK}']"
+    is_whole = f"{name}.error IS NULL AND map_keys({name}.envelope) = array('{MARK}', '{MARK}.') AND size({found}) = 1"
+    return rows.withColumn(name, parsed).withColumn(name, F.expr(f"IF({is_whole}, {found}[0], NULL)"))
 
-    Of a key repeated in an object the last counts, for which this sets `spark.sql.variant.allowDuplicateKeys`.
+
+def guard_numbers(text: Column) -> Column:
+    """JSON text in which the numbers that Spark would round to doubles are marked strings instead.
+
+    Those are the ones with an exponent or over 38 digits. The rules in `values` read them as numbers, and
+    `to_json_text` writes them as they came.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    envelope = F.concat(F.lit('{"found":['), text, F.lit('],"envelope_closed":true}'))
-    parsed = F.from_json(envelope, f"found array<{sql_type}>, envelope_closed boolean, error string", _STRICT)
-    is_whole = f"{name}.envelope_closed AND {name}.error IS NULL AND size({name}.found) = 1"
-    return rows.withColumn(name, parsed).withColumn(name, F.expr(f"IF({is_whole}, {name}.found[0], NULL)"))
+    return F.regexp_replace(text, _UP_TO_INEXACT_NUMBER, f'$1"{MARK}$2"')
+
+
+def to_json_text(variant: Column) -> Column:
+    """A document that was parsed from guarded text, as JSON with every number exact."""
+    return F.regexp_replace(F.to_json(variant), f'"{MARK}([^"]*)"', "$1")

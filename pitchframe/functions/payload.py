@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions import values
-from pitchframe.functions.json_text import with_parsed_json
+from pitchframe.functions.json_text import guard_numbers, with_parsed_json
 
 # For each column: the payload's top-level key, the path below it, the form its rule takes, and the rule.
 _FIELDS = {
@@ -21,6 +21,9 @@ def with_payload(events: DataFrame, *keys: str, only: Column | None = None) -> D
     It is null where raw_json is no valid JSON object, and where `only` is given and does not hold.
     """
     text = F.col("raw_json") if only is None else F.when(only, F.col("raw_json"))
+    if "substitution" in keys:
+        # Of all payload fields, only the substitute's id needs more digits than a double has.
+        text = F.when(F.col("raw_json").contains("replacement"), guard_numbers(text)).otherwise(text)
     return with_parsed_json(events, "payload", text, f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
 
 

@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchframe.functions.json_text import MARK
 from pitchframe.schema import COORDINATE
 
-_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"
+_NUMBER = rf"^(?:{MARK})?+(-?\d+(\.\d+)?([eE][+-]?\d{{1,3}})?)\z"
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _CLOCK = r"^\d\d:[0-5]\d:[0-5]\d(\.\d{1,3})?\z"
 _UUID_DECORATION = r"^urn:uuid:|[{}-]"
@@ -36,7 +37,7 @@ def _is_given(variant: Column) -> Column:
 
 def decimal(token: Column, sql_type: str) -> Reading:
     """A number, its written digits rounded half away from zero to fit `sql_type`."""
-    return Reading(F.when(token.rlike(_NUMBER), token.try_cast(sql_type)), token.isNotNull())
+    return Reading(F.regexp_extract(token, _NUMBER, 1).try_cast(sql_type), token.isNotNull())
 
 
 def integer(token: Column, sql_type: str = "bigint") -> Reading:
@@ -54,7 +55,9 @@ def boolean(token: Column) -> Reading:
 
 def text(variant: Column) -> Reading:
     """A JSON string, kept exactly. Any other value is malformed."""
-    return Reading(F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string")), _is_given(variant))
+    token = variant.cast("string")
+    is_string = (F.schema_of_variant(variant) == "STRING") & ~token.startswith(MARK)
+    return Reading(F.when(is_string, token), _is_given(variant))
 
 
 def date(variant: Column) -> Reading:

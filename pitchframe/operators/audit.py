@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions import values
-from pitchframe.functions.json_text import with_parsed_json
+from pitchframe.functions.json_text import guard_numbers, with_parsed_json
 from pitchframe.functions.payload import with_payload
 from pitchframe.operators.documents import OPENS_FILE, current_files, files_of_matches, spread_documents
 from pitchframe.operators.records import event_records, typed_events
-from pitchframe.schema import EVENTS
+from pitchframe.schema import EVENTS, TYPED_EVENT_COLUMNS
 from pitchframe.workspace import stage
 
 # The columns that are read from the payload, in code point order.
@@ -17,6 +17,15 @@ PAYLOAD_COLUMNS = tuple(sorted(name for name in EVENTS.columns if name not in ("
 _OUTLINE = "map<string, map<string, struct<>>>"
 
 
+def _typed_again(rows: DataFrame) -> DataFrame:
+    return typed_events(with_parsed_json(rows, "doc", guard_numbers(F.col("raw_json")), "variant"))
+
+
+def events_as_sent(events: DataFrame) -> DataFrame:
+    """The typed columns of the events as their payloads give them, whatever has become of the stored values."""
+    return _typed_again(events.selectExpr("match_id", "idx AS pos", "raw_json")).select(*TYPED_EVENT_COLUMNS)
+
+
 def raw_payload_audit(events: DataFrame) -> DataFrame:
     """One row per stored value that differs from what its own payload gives when it is typed again.
 
@@ -25,7 +34,7 @@ def raw_payload_audit(events: DataFrame) -> DataFrame:
     stored = events.select(
         F.struct("match_id", *PAYLOAD_COLUMNS).alias("stored"), F.col("idx").alias("pos"), "raw_json"
     )
-    derived = typed_events(with_parsed_json(stored, "doc", F.col("raw_json"), "variant"))
+    derived = _typed_again(stored)
     differences = ", ".join(
         f"IF(stored.{name} <=> {name}, NULL, struct('{name}', string(stored.{name}), string({name})))"
         for name in PAYLOAD_COLUMNS

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
-from pitchframe.operators.documents import current_files, files_of_matches
+from pitchframe.functions.paths import KINDS
+from pitchframe.operators.documents import current_files, current_files_now, files_of_matches
 from pitchframe.operators.records import event_records, flatten_matches, listing_records, player_records
 from pitchframe.operators.skew import salted_join
 from pitchframe.schema import EVENTS, LINEUPS, MATCHES, Landing, Tables
@@ -18,15 +19,10 @@ from pitchframe.workspace import checkpoint, concurrently, stage
 EVENT_KEY_COLUMNS = ("match_id", "pos", "event_id", "idx")
 AUDITED_EVENT_COLUMNS = (*EVENT_KEY_COLUMNS, "file_path", "readable", "is_record", "missing", "malformed")
 
-# The hashes of up to this many landed event ids, 80 MB of them, are broadcast to sift the store's ids where they lie.
-# Only a larger batch has to shuffle the ids of the whole store.
-MAX_BROADCAST_IDS = 10_000_000
 
-_READERS = {"matches": listing_records, "lineups": player_records, "events": event_records}
-
-
-def _current_records(deliveries: DataFrame, kind: str) -> DataFrame:
-    return _READERS[kind](current_files(deliveries, kind))
+def _records(files: DataFrame, kind: str, xg_key: str | None = None) -> DataFrame:
+    readers = {"matches": listing_records, "lineups": player_records, "events": partial(event_records, xg_key=xg_key)}
+    return readers[kind](files)
 
 
 class Records(NamedTuple):
@@ -37,18 +33,18 @@ class Records(NamedTuple):
     events: DataFrame
 
     @classmethod
-    def of(cls, landing: Landing) -> "Records":
-        return cls(*map(_current_records, landing, _READERS))
+    def of(cls, landing: Landing, xg_key: str | None = None) -> "Records":
+        return cls(*(_records(current_files(files, kind), kind, xg_key) for kind, files in zip(KINDS, landing)))
 
     @classmethod
-    def staged(cls, landing: Landing, event_columns: Sequence[str]) -> "Records":
+    def staged(cls, landing: Landing, event_columns: Sequence[str], xg_key: str | None = None) -> "Records":
         """Parse the files once for repeated use, keeping of the events only `event_columns`."""
 
         def parse(kind: str) -> DataFrame:
-            records = _current_records(getattr(landing, kind), kind)
+            records = _records(current_files_now(getattr(landing, kind), kind), kind, xg_key)
             return stage(records.select(*dict.fromkeys(event_columns)) if kind == "events" else records, kind)
 
-        return cls(*concurrently(landing.events.sparkSession, *(partial(parse, kind) for kind in _READERS)))
+        return cls(*concurrently(landing.events.sparkSession, *(partial(parse, kind) for kind in KINDS)))
 
     @property
     def listed_ids(self) -> DataFrame:
@@ -87,9 +83,6 @@ def contested_event_ids(events: DataFrame, stored_events: DataFrame) -> DataFram
     landed = events.select("match_id", "event_id", "pos").dropna()
     among_landed = salted_join(landed, repeated_keys(landed, "event_id"), ["event_id"], ["match_id", "pos"])
     owners = stored_events.selectExpr("event_id", "match_id AS owner")
-    if events.count() <= MAX_BROADCAST_IDS:
-        hashes = F.broadcast(landed.select(F.xxhash64("event_id").alias("id_hash")))
-        owners = owners.join(hashes, F.xxhash64("event_id") == F.col("id_hash"), "left_semi")
     against_store = landed.join(owners, "event_id").where("owner <> match_id")
     return among_landed.selectExpr("match_id", "event_id", "n AS landed", "0 AS stored").union(
         against_store.selectExpr("match_id", "event_id", "1 AS landed", "1 AS stored")
@@ -128,7 +121,7 @@ def orphan_violations(landing: Landing, tables: Tables) -> DataFrame:
     def unlisted(kind: str) -> DataFrame:
         deliveries = files_of_matches(getattr(landing, kind), kind, listed, "left_anti")
         size = F.expr("IF(bool_and(readable), count_if(is_record), NULL) AS n_rows")
-        return _current_records(deliveries, kind).groupBy("match_id").agg(size)
+        return _records(current_files(deliveries, kind), kind).groupBy("match_id").agg(size)
 
     orphans = {
         "event_files": unlisted("events"),

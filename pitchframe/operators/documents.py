@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchframe.functions.json_text import with_parsed_json
+from pitchframe.functions.json_text import guard_numbers, with_parsed_json
 from pitchframe.functions.paths import file_path, is_stray
 
 # Selects each file's first document, or the row that stands in for it: every file once, without a shuffle.
@@ -25,6 +25,13 @@ def current_files(deliveries: DataFrame, kind: str) -> DataFrame:
     return _latest_per(deliveries.where(~is_stray(kind)), "file_path")
 
 
+def current_files_now(deliveries: DataFrame, kind: str) -> DataFrame:
+    """`current_files` after a look at the paths alone. If none came twice, as in a folder, no text is shuffled."""
+    proper = deliveries.where(~is_stray(kind))
+    each_once = proper.groupBy("file_path").count().where("count > 1").isEmpty()
+    return proper if each_once else _latest_per(proper, "file_path")
+
+
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per delivery, however many copies of it arrived."""
     return _latest_per(deliveries, "delivery_id")
@@ -38,7 +45,7 @@ def files_of_matches(files: DataFrame, kind: str, match_ids: DataFrame, how: str
 
 def with_elements(files: DataFrame) -> DataFrame:
     """Swap file_text for `elements`, the file's array as variants. Null marks a file that is not readable."""
-    return with_parsed_json(files, "elements", F.col("file_text"), "array<variant>").drop("file_text")
+    return with_parsed_json(files, "elements", guard_numbers(F.col("file_text")), "array<variant>").drop("file_text")
 
 
 def read_documents(files: DataFrame) -> DataFrame:

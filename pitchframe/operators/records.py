@@ -7,10 +7,11 @@ serves loading and auditing alike. Files without records keep one row whose `is_
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions import values
+from pitchframe.functions.json_text import to_json_text
 from pitchframe.functions.paths import path_ids
 from pitchframe.functions.values import Reading
 from pitchframe.operators.documents import current_files, read_documents, spread_documents
@@ -31,7 +32,7 @@ TEAM_SHEET_DOCUMENT = """struct<
     team_id: string,
     lineup: array<struct<player_id: string, player_name: variant, jersey_number: string>>>"""
 
-# Providers give their xG value a key of their own, which this session setting names.
+# Providers give their xG value a key of their own, which this session setting names unless a load does.
 XG_KEY_SETTING = "spark.pitchframe.xgKey"
 DEFAULT_XG_KEY = "provider_xg"
 
@@ -59,7 +60,6 @@ EVENT_DOCUMENT = """struct<
         end_location: variant>,
     carry: struct<end_location: variant>,
     shot: struct<
-        `{xg_key}`: string,
         outcome: struct<name: variant>,
         body_part: struct<name: variant>,
         type: struct<name: variant>,
@@ -107,6 +107,7 @@ def _event_readings(xg_key: str) -> dict[str, Reading]:
     x, y = values.location(_at("location"))
     # A JSON null is a variant like any other, so the first action that has the key wins even with a null value.
     end_x, end_y = values.location(F.coalesce(*(_at(f"{action}.end_location") for action in ("pass", "carry", "shot"))))
+    xg = F.try_variant_get("doc", "$.shot", f"struct<`{xg_key.replace('`', '``')}`: string>")[xg_key]
     foul_card = _at("foul_committed.card")
     card = F.when(F.size(foul_card) > 0, foul_card["name"]).otherwise(_at("bad_behaviour.card.name"))
     return {
@@ -132,7 +133,7 @@ def _event_readings(xg_key: str) -> dict[str, Reading]:
         "pass_recipient_id": values.integer(_at("pass.recipient.id")),
         "pass_outcome": values.text(_at("pass.outcome.name")),
         "shot_outcome": values.text(_at("shot.outcome.name")),
-        "shot_xg": values.decimal(_at("shot")[xg_key], XG),
+        "shot_xg": values.decimal(xg, XG),
         "shot_body_part": values.text(_at("shot.body_part.name")),
         "shot_type": values.text(_at("shot.type.name")),
         "card": values.text(card),
@@ -186,16 +187,20 @@ def player_records(files: DataFrame) -> DataFrame:
     return _typed(players, _player_readings(), LINEUPS, "player_pos").drop("sheet_team_id")
 
 
-def typed_events(documents: DataFrame) -> DataFrame:
+def session_xg_key(spark: SparkSession) -> str:
+    return spark.conf.get(XG_KEY_SETTING, DEFAULT_XG_KEY)
+
+
+def typed_events(documents: DataFrame, xg_key: str | None = None) -> DataFrame:
     """Swap each row's `doc` for the columns of an event, promoted ones included."""
-    xg_key = documents.sparkSession.conf.get(XG_KEY_SETTING, DEFAULT_XG_KEY)
-    sources = _with_source(documents, EVENT_DOCUMENT.format(xg_key=xg_key)).withColumn("raw_json", F.to_json("doc"))
+    xg_key = session_xg_key(documents.sparkSession) if xg_key is None else xg_key
+    sources = _with_source(documents, EVENT_DOCUMENT).withColumn("raw_json", to_json_text(F.col("doc")))
     return _typed(sources, _event_readings(xg_key), EVENTS)
 
 
-def event_records(files: DataFrame) -> DataFrame:
+def event_records(files: DataFrame, xg_key: str | None = None) -> DataFrame:
     """The events in event files. The match comes from the file name."""
-    return typed_events(spread_documents(files.withColumn("match_id", *path_ids("events"))))
+    return typed_events(spread_documents(files.withColumn("match_id", *path_ids("events"))), xg_key)
 
 
 def flatten_matches(deliveries: DataFrame) -> DataFrame:

@@ -91,10 +91,12 @@ class Batch(NamedTuple):
         return Tables(updated_matches(stored_matches, listings), players, events)
 
 
-def assess_batch(landing: Landing, stored_events: DataFrame, event_columns: Sequence[str] = ()) -> Batch:
+def assess_batch(
+    landing: Landing, stored_events: DataFrame, event_columns: Sequence[str] = (), xg_key: str | None = None
+) -> Batch:
     """Parse the current landed files once and decide on every listed match.
 
     Every value is validated, but beyond their keys the batch's events keep only `event_columns`.
     """
-    records = Records.staged(landing, [*AUDITED_EVENT_COLUMNS, *event_columns])
+    records = Records.staged(landing, [*AUDITED_EVENT_COLUMNS, *event_columns], xg_key)
     return Batch(records, stage(load_verdicts(records, stored_events), "verdicts"))

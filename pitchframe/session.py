@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, each stream's private session would compile all code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A table has a folder per season. Listing a few hundred is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,4 +26,13 @@ _SETTINGS = {
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("pitchframe").config(map=_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make the one setting that results depend on: of a key repeated in a JSON object, the last counts.
+
+    Without it such a text is unreadable. Every source of this library prepares the session that it is given.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchframe import session
 from pitchframe.schema import COMPETITIONS, DELIVERIES, EVENTS, LINEUPS, MATCHES, WITHDRAWALS, Landing, Tables
 from pitchframe.sources.store import MatchStore
 
@@ -29,6 +30,9 @@ class DataFolder:
     spark: SparkSession
     root: str
 
+    def __post_init__(self):
+        session.prepare(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 

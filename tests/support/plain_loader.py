@@ -133,7 +133,6 @@ _EVENT = {
     "pass_recipient_id": ("pass.recipient.id", _BIG),
     "pass_outcome": ("pass.outcome.name", _text),
     "shot_outcome": ("shot.outcome.name", _text),
-    "shot_xg": ("shot.provider_xg", _fixed(6, 5)),
     "shot_body_part": ("shot.body_part.name", _text),
     "shot_type": ("shot.type.name", _text),
 }
@@ -149,12 +148,13 @@ def _record(document, paths: dict, spec, **found) -> dict:
     }
 
 
-def read_event(document) -> dict:
+def read_event(document, xg_key: str = "provider_xg") -> dict:
     document = None if document is BAD else document
     actions = (dig(document, name) for name in ("pass", "carry", "shot"))
     ends = [action["end_location"] for action in actions if isinstance(action, dict) and "end_location" in action]
     places = _coordinates(dig(document, "location")) + _coordinates(ends[0] if ends else None)
     found = {name: (place, _PLACE) for name, place in zip(("x", "y", "end_x", "end_y"), places)}
+    found["shot_xg"] = (dig(document, f"shot.{xg_key}"), _fixed(6, 5))
     foul_card = dig(document, "foul_committed.card")
     holder = "foul_committed" if isinstance(foul_card, dict) and foul_card else "bad_behaviour"
     record = _record(document, _EVENT, EVENTS, card=(dig(document, f"{holder}.card.name"), _text), **found)
@@ -167,7 +167,7 @@ def path_ids(kind: str, path: str) -> list[int] | None:
     return ids if proper and max(ids) < 2**63 else None
 
 
-def read_delivery(kind: str, delivery: dict) -> dict:
+def read_delivery(kind: str, delivery: dict, xg_key: str = "provider_xg") -> dict:
     """A delivery with its match_id, whether it is stray, its elements (None if unreadable) and its records."""
     ids, elements = path_ids(kind, delivery["file_path"]), parse(delivery["file_text"])
     elements = elements if isinstance(elements, list) else None
@@ -182,7 +182,7 @@ def read_delivery(kind: str, delivery: dict) -> dict:
                 for place, player in enumerate(squad if isinstance(squad, list) else [])
             ]
         else:
-            found = [read_event(element) if kind == "events" else _record(element, _LISTING, MATCHES)]
+            found = [read_event(element, xg_key) if kind == "events" else _record(element, _LISTING, MATCHES)]
         records += [origin | {"pos": pos} | record for record in found]
     return origin | {"stray": ids is None, "elements": elements, "records": records}
 
@@ -201,13 +201,13 @@ def merged_match(versions: list[dict]) -> dict:
 
 
 class PlainLoad:
-    def __init__(self, tables: dict[str, list[dict]]):
+    def __init__(self, tables: dict[str, list[dict]], xg_key: str = "provider_xg"):
         self.before = tables
         self.deliveries = {}
         for kind, table in FILE_TABLES.items():
             distinct = {row["delivery_id"]: row for row in tables[table]}.values()
             in_landing_order = sorted(distinct, key=lambda row: (row["landed_at"], row["delivery_id"]))
-            self.deliveries[kind] = [read_delivery(kind, row) for row in in_landing_order]
+            self.deliveries[kind] = [read_delivery(kind, row, xg_key) for row in in_landing_order]
         self.current = {
             kind: dict(sorted({file["file_path"]: file for file in files if not file["stray"]}.items()))
             for kind, files in self.deliveries.items()

@@ -1,15 +1,17 @@
 """Queries on landed files against the row-at-a-time loader."""
 
+import json
 from collections import Counter
 
 import pytest
 
 from pitchframe.functions.frames import small_table
-from pitchframe.operators import constraints
-from pitchframe.operators.audit import PAYLOAD_COLUMNS
+from pitchframe.functions.payload import with_payload_fields
+from pitchframe.operators.audit import PAYLOAD_COLUMNS, raw_payload_audit
 from pitchframe.operators.records import XG_KEY_SETTING, event_records
 from pitchframe.operators.verdicts import STATUSES
-from pitchframe.queries import landed_files
+from pitchframe.schema import EVENTS
+from pitchframe.workspace import checkpoint
 from tests.support.dataset import assert_same, runs
 from tests.support.plain_loader import FILE_TABLES, dig, grouped, parse, read_event, repeats
 
@@ -187,10 +189,28 @@ def test_raw_time_audit(dataset, result):
     assert_same(result, [row for row in times if row["ts_ms"] != row["raw_ts_ms"]])
 
 
-def test_a_batch_too_large_to_broadcast_gets_the_same_verdicts(spark, hostile, monkeypatch):
-    monkeypatch.setattr(constraints, "MAX_BROADCAST_IDS", 0)
-    verdicts = landed_files.load_verdicts(spark, hostile.path)
-    assert {row.match_id: row.status for row in verdicts.collect()} == hostile.reload.statuses
+def test_numbers_that_no_double_holds_stay_exact(spark):
+    long = "0." + "123456789" * 6
+    event = (
+        f'{{"player": {{"id": 9007199254740993e0}}, "huge": [1e400, -2E-7, {long}], "note": "1e5, \\" [2e5]", '
+        '"type": {"name": 1e0}, "substitution": {"replacement": {"id": 90071992547409950E-1}}}'
+    )
+    files = small_table(spark, [("events/1.json", f"[{event}]")], "file_path string, file_text string")
+    (record,) = event_records(files).collect()
+    assert parse(record.raw_json) == parse(event) and "9007199254740993e0" in record.raw_json
+    assert (record.player_id, record.replacement_id) == (2**53 + 1, 2**53 + 3)
+    assert record.malformed == ["event_type"]
+
+    stored = checkpoint(EVENTS.conform(event_records(files)))
+    assert raw_payload_audit(stored).collect() == []
+    assert with_payload_fields(stored).first().replacement_id == 2**53 + 3
+
+
+@pytest.mark.parametrize("key", ["Outcome", "a.b `c`", "xg"])
+def test_any_xg_key_is_matched_exactly(spark, key):
+    text = json.dumps([{"shot": {key: 0.25, key.upper(): 0.5, "outcome": {"name": "Goal"}}}])
+    files = small_table(spark, [("events/1.json", text)], "file_path string, file_text string")
+    assert event_records(files, key).select("shot_xg", "shot_outcome").collect() == [(0.25, "Goal")]
 
 
 def test_a_setting_names_the_key_of_the_providers_xg(spark):
