@@ -8,17 +8,13 @@ from pitchframe.functions.paths import KINDS, file_path, path_ids
 from pitchframe.operators.records import flatten_matches
 from pitchframe.schema import SEASON, Landing
 
-_LABELS_IN_MESSAGE = 1000
-
 
 class UnknownSeason(LookupError):
-    """No catalog entry has the requested names. `available` holds all labels, the message as many as fit."""
+    """No catalog entry has the requested names. `available` holds all labels, however many there are."""
 
-    def __init__(self, label: str, available: DataFrame):
-        shown = [row.label for row in available.take(_LABELS_IN_MESSAGE)]
-        heading = f"No season '{label}' in the catalog. Available ({len(shown)} of {available.count()}):"
-        super().__init__("\n  ".join([heading, *shown]))
-        self.available = available
+    def __init__(self, label: str, available: DataFrame, place: str = "this error's attribute 'available'"):
+        super().__init__(f"No season '{label}' in the catalog. All labels to choose from are in {place}")
+        self.label, self.available = label, available
 
 
 def competition_lookup(competitions: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
 from pitchframe.functions.paths import is_stray
-from pitchframe.operators.catalog import resolve_seasons, season_manifest
+from pitchframe.operators.catalog import UnknownSeason, resolve_seasons, season_manifest
 from pitchframe.operators.documents import read_documents
 from pitchframe.schema import Landing
 from pitchframe.sources.published import PublishedTables
-from pitchframe.sources.raw_folder import read_raw_folder, write_raw_folder
+from pitchframe.sources.raw_folder import scan_raw_files, write_raw_folder
 from pitchframe.workspace import checkpoint
 
 
@@ -19,9 +19,15 @@ def plan_downloads(
     """Publish the `manifest` of needed files and the paths still `to_fetch`, and return the manifest.
 
     It covers the whole catalog, or the season with the given competition and season names. Unknown names raise
-    UnknownSeason. Fetching is left to whatever lands the files.
+    UnknownSeason, after publishing all `available_labels`. Fetching is left to whatever lands the files.
     """
-    manifest = checkpoint(season_manifest(resolve_seasons(competitions, names), landing))
+    try:
+        seasons = resolve_seasons(competitions, names)
+    except UnknownSeason as unknown:
+        output.commit({"available_labels": unknown.available})
+        place = f"the table 'available_labels' in {output.root}"
+        raise UnknownSeason(unknown.label, output.read("available_labels").orderBy("label"), place) from None
+    manifest = checkpoint(season_manifest(seasons, landing))
     to_fetch = manifest.where("NOT present").select("kind", "file_path").distinct()
     output.commit({"manifest": manifest, "to_fetch": to_fetch})
     return output.read("manifest")
@@ -37,7 +43,7 @@ def _all_kinds(landing: Landing) -> DataFrame:
 def lay_out_raw_folder(landing: Landing, root: str) -> DataFrame:
     """Write the current files as a raw folder, read it back, and report the state of every delivered path."""
     write_raw_folder(landing, root)
-    documents = read_documents(_all_kinds(read_raw_folder(landing.events.sparkSession, root)))
+    documents = read_documents(_all_kinds(scan_raw_files(landing.events.sparkSession, root)))
     read_back = documents.groupBy("kind", "file_path").agg(
         F.expr("IF(bool_and(readable), count(pos), NULL) AS n_elements")
     )

@@ -10,12 +10,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe import filesystem
+from pitchframe import filesystem, session
 from pitchframe.functions import values
 from pitchframe.functions.frames import union_all
-from pitchframe.functions.paths import KINDS
+from pitchframe.functions.paths import KINDS, file_path
 from pitchframe.operators.documents import current_files, read_documents
+from pitchframe.operators.records import flatten_matches
 from pitchframe.schema import DELIVERIES, Landing
+from pitchframe.workspace import checkpoint
 
 CATALOG_DOCUMENT = "struct<competition_id: string, season_id: string, competition_name: variant, season_name: variant>"
 
@@ -52,7 +54,7 @@ def write_raw_folder(landing: Landing, root: str) -> None:
 
 def _read_files(spark: SparkSession, root: str, path: str) -> DataFrame:
     """The non-empty files at or below `root/path`. Bytes that are no UTF-8 give an empty, so unreadable, text."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/{path}")
+    files = session.prepare(spark).read.load(f"{root}/{path}", "binaryFile", recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(path, modificationTime, length) AS delivery_id",
         f"substring(path, {len(filesystem.qualified(spark, root).rstrip('/')) + 2}) AS file_path",
@@ -61,18 +63,24 @@ def _read_files(spark: SparkSession, root: str, path: str) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    """Files of no bytes, which Spark's readers pass over although they mean a failed delivery."""
-    uri = _arrow_uri(spark, root)
+def _empty_files(found: Landing, root: str) -> DataFrame:
+    """The files of listed matches that exist with no bytes. Spark's readers pass over them, yet they are deliveries.
 
-    def list_empty(_):
-        source, base = fs.FileSystem.from_uri(uri)
-        for entry in source.get_file_info(fs.FileSelector(f"{base}/{kind}", recursive=True)):
-            if entry.is_file and entry.size == 0 and not entry.base_name.startswith((".", "_")):
-                yield pa.record_batch({"file_path": [posixpath.relpath(entry.path, base)], "nanos": [entry.mtime_ns]})
+    Only the paths that the listings need and the scan lacks are looked up, each by the task that holds it.
+    """
+    uri = _arrow_uri(found.matches.sparkSession, root)
 
-    listed = spark.range(1, numPartitions=1).mapInArrow(list_empty, "file_path string, nanos bigint")
-    return listed.selectExpr(
+    def look_up(batches):
+        source, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            entries = source.get_file_info([f"{base}/{path}" for path in batch["file_path"].to_pylist()])
+            nanos = [entry.mtime_ns if entry.is_file and entry.size == 0 else None for entry in entries]
+            yield batch.append_column("nanos", pa.array(nanos, pa.int64())).drop_null()
+
+    listed = flatten_matches(found.matches).select("match_id").dropna().distinct()
+    needed = listed.select(F.explode(F.array(*(file_path(F.lit(kind), "match_id") for kind in KINDS[1:]))))
+    lacking = needed.toDF("file_path").join(found.lineups.union(found.events), "file_path", "left_anti")
+    return lacking.mapInArrow(look_up, "file_path string, nanos bigint").selectExpr(
         "xxhash64(file_path, nanos) AS delivery_id",
         "file_path",
         "CAST(timestamp_micros(nanos DIV 1000) AS TIMESTAMP_NTZ) AS landed_at",
@@ -80,19 +88,25 @@ def _empty_files(spark: SparkSession, root: str, kind: str) -> DataFrame:
     )
 
 
-def read_raw_folder(spark: SparkSession, root: str) -> Landing:
-    """A raw folder as deliveries, one per file, landed when the file was last modified."""
+def scan_raw_files(spark: SparkSession, root: str) -> Landing:
+    """The non-empty files of a raw folder as deliveries, each landed when it was last modified."""
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"There is no raw folder at {root}")
 
     def deliveries(kind: str) -> DataFrame:
-        if not filesystem.exists(spark, f"{root}/{kind}"):
-            return DELIVERIES.empty(spark)
-        return _read_files(spark, root, kind).union(_empty_files(spark, root, kind))
+        return _read_files(spark, root, kind) if filesystem.exists(spark, f"{root}/{kind}") else DELIVERIES.empty(spark)
 
     return Landing(*map(deliveries, KINDS))
 
 
+def read_raw_folder(spark: SparkSession, root: str) -> Landing:
+    """A raw folder as a load must see it: `scan_raw_files`, and the empty files of listed matches."""
+    found = scan_raw_files(spark, root)
+    empty = checkpoint(_empty_files(found, root))
+    others = (getattr(found, kind).union(empty.where(F.col("file_path").startswith(kind))) for kind in KINDS[1:])
+    return Landing(found.matches, *others)
+
+
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The competitions table from a raw folder's `competitions.json`, numbered in file order."""
     documents = read_documents(_read_files(spark, root, "competitions.json")).where("pos IS NOT NULL")

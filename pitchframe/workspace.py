@@ -1,5 +1,7 @@
 """Scratch space in the cluster's shared checkpoint folder, where intermediate results outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,10 +24,17 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pitchframe-"))
+        context.setCheckpointDir(configured or _own_local_folder())
     return context.getCheckpointDir()
 
 
+def _own_local_folder() -> str:
+    """A new folder that is removed when this process ends."""
+    folder = tempfile.mkdtemp(prefix="pitchframe-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
