@@ -7,7 +7,7 @@ matches are in the tables, which lets batches and single deliveries be checked o
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import as_doubles
@@ -30,6 +30,8 @@ IS_GOAL = (
     f"period_no < {SHOOTOUT_PERIOD} AND (event_type = 'Shot' AND shot_outcome = 'Goal' OR event_type = 'Own Goal For')"
 )
 
+IS_INCOMPLETE_SHOT = "event_type = 'Shot' AND (shot_xg IS NULL OR x IS NULL OR shot_outcome IS NULL)"
+
 
 def goal_mismatch(matches: DataFrame, events: DataFrame) -> DataFrame:
     """Matches whose official score is not the number of goals in their events."""
@@ -59,16 +61,20 @@ def events_after_red_card(events: DataFrame) -> DataFrame:
     return paired.where("idx > card_idx").drop("card_idx")
 
 
-def appearances_from_bench(events: DataFrame) -> DataFrame:
-    """Each substitution paired with the events that either of its players has on the wrong side of it."""
+def touchline_crossings(events: DataFrame) -> DataFrame:
+    """Each substitution twice: for the player who `comes_on` and for the one who goes off."""
     substitutions = with_payload_fields(events.where("event_type = 'Substitution'"), "replacement_id")
-    crossings = substitutions.selectExpr(
+    return substitutions.selectExpr(
         "match_id",
         "idx AS sub_idx",
         "clock_minute AS sub_minute",
         "stack(2, true, replacement_id, false, player_id) AS (comes_on, player_id)",
     )
-    paired = crossings.join(_appearances(events, ALLOWED_FROM_BENCH), ["match_id", "player_id"])
+
+
+def appearances_from_bench(events: DataFrame) -> DataFrame:
+    """Each substitution paired with the events that either of its players has on the wrong side of it."""
+    paired = touchline_crossings(events).join(_appearances(events, ALLOWED_FROM_BENCH), ["match_id", "player_id"])
     offending = paired.where("IF(comes_on, idx < sub_idx, idx > sub_idx)")
     return offending.withColumn("issue", F.expr("IF(comes_on, 'before coming on', 'after going off')"))
 
@@ -89,11 +95,17 @@ def bad_pass_recipient(events: DataFrame, lineups: DataFrame) -> DataFrame:
     )
 
 
-def location_out_of_bounds(events: DataFrame, length: int = PITCH_LENGTH, width: int = PITCH_WIDTH) -> DataFrame:
-    """Events that start or end off the pitch. A null coordinate neither fails nor hides another that does."""
+def is_off_pitch(length: int = PITCH_LENGTH, width: int = PITCH_WIDTH) -> Column:
+    """Whether an event starts or ends off the pitch. A null coordinate neither fails nor hides another that does."""
     start, end = (on_pitch(F.col(x), F.col(y), length, width) for x, y in (("x", "y"), ("end_x", "end_y")))
+    return ~(start & end)
+
+
+def location_out_of_bounds(events: DataFrame, length: int = PITCH_LENGTH, width: int = PITCH_WIDTH) -> DataFrame:
+    """Events that start or end off the pitch."""
     coordinates = ("x", "y", "end_x", "end_y")
-    outside = events.where(~(start & end)).select("match_id", "idx", "clock_minute", "event_type", *coordinates)
+    shown = ("match_id", "idx", "clock_minute", "event_type", *coordinates)
+    outside = events.where(is_off_pitch(length, width)).select(*shown)
     return as_doubles(outside, *coordinates)
 
 
@@ -113,7 +125,7 @@ def time_goes_backwards(events: DataFrame, tolerance_ms: int = TOLERANCE_MS) ->
 
 def incomplete_shots(events: DataFrame) -> DataFrame:
     """Shots without an xG value, an x coordinate or an outcome, penalties included."""
-    incomplete = events.where("event_type = 'Shot' AND (shot_xg IS NULL OR x IS NULL OR shot_outcome IS NULL)")
+    incomplete = events.where(IS_INCOMPLETE_SHOT)
     shown = incomplete.select("match_id", "idx", "clock_minute", "player_id", "shot_xg", "x", "y", "shot_outcome")
     return as_doubles(shown, "shot_xg", "x", "y")
 

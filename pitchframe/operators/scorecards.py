@@ -1,4 +1,4 @@
-"""The checks' failing rows in one table, and counts of them per check, match and season."""
+"""The checks' failing rows in one table, and their tallies summed per check, match and season."""
 
 from collections.abc import Sequence
 
@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from pitchframe.functions.frames import union_all, with_every_label
 from pitchframe.functions.numbers import total
 from pitchframe.operators.checks import CHECKS, Check
+from pitchframe.operators.tallies import failure_tallies
 from pitchframe.schema import SEASON, Tables
 
 
 def label_failures(results: dict[Check, DataFrame]) -> DataFrame:
-    """The results of several checks as one table of check_name, match_id and the rest of the `failing_row` as JSON.
-
-    Counting them never builds the JSON: Catalyst prunes each check down to its match_id.
-    """
+    """Several checks' results as one table of check_name, match_id and the rest of the `failing_row` as JSON."""
     details = "to_json(struct(* EXCEPT (match_id))) AS failing_row"
     return union_all(
         rows.selectExpr(f"'{check.label}' AS check_name", "match_id", details) for check, rows in results.items()
@@ -28,8 +26,8 @@ def failing_rows(tables: Tables) -> DataFrame:
 
 
 def failure_counts(checks: Sequence[Check] = CHECKS) -> list[Column]:
-    """Aggregates over failing rows: one count per check, named after it."""
-    return [F.expr(f"count_if(check_name = '{check.label}') AS {check.name}") for check in checks]
+    """Aggregates over tallies: one count per check, named after it."""
+    return [total(F.expr(f"IF(check_name = '{check.label}', failures, 0)")).alias(check.name) for check in checks]
 
 
 def _row_per_check(counts: DataFrame, *keep: str) -> DataFrame:
@@ -37,15 +35,15 @@ def _row_per_check(counts: DataFrame, *keep: str) -> DataFrame:
     return counts.selectExpr(*keep, f"stack({len(CHECKS)}, {pairs}) AS (check_name, failures)")
 
 
-def qa_summary(failures: DataFrame) -> DataFrame:
+def qa_summary(tallies: DataFrame) -> DataFrame:
     """The number of failing rows of every check, zeros included, in the order of the checks."""
-    return _row_per_check(failures.agg(*failure_counts())).orderBy("check_name")
+    return _row_per_check(tallies.agg(*failure_counts())).orderBy("check_name")
 
 
-def match_scorecard(matches: DataFrame, failures: DataFrame) -> DataFrame:
+def match_scorecard(matches: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each match with its failures per check, and whether it `passed` them all."""
     names = [check.name for check in CHECKS]
-    per_match = failures.groupBy("match_id").agg(*failure_counts())
+    per_match = tallies.groupBy("match_id").agg(*failure_counts())
     scorecard = matches.select("match_id", *SEASON).join(per_match, "match_id", "left").fillna(0, names)
     return scorecard.withColumn("passed", F.expr(f"{' + '.join(names)} = 0"))
 
@@ -53,7 +51,7 @@ def match_scorecard(matches: DataFrame, failures: DataFrame) -> DataFrame:
 def season_rates(tables: Tables) -> DataFrame:
     """Failures, failing matches and failures per thousand events for each season and check."""
     sizes = tables.events.groupBy("match_id").agg(F.count("*").alias("n_events"))
-    scorecard = match_scorecard(tables.matches, failing_rows(tables)).join(sizes, "match_id", "left")
+    scorecard = match_scorecard(tables.matches, failure_tallies(tables)).join(sizes, "match_id", "left")
     totals = (
         _row_per_check(scorecard, *SEASON, "n_events")
         .groupBy(*SEASON, "check_name")
@@ -67,14 +65,11 @@ def season_rates(tables: Tables) -> DataFrame:
     return totals.withColumn("per_1000_events", F.expr("try_divide(1000 * failures, n_events)"))
 
 
-def failure_changes(stored_failures: DataFrame, incoming_failures: DataFrame, loaded_ids: DataFrame) -> DataFrame:
+def failure_changes(stored_tallies: DataFrame, incoming_tallies: DataFrame, loaded_ids: DataFrame) -> DataFrame:
     """Failures per match and check `before` and `after` a load. Matches that do not load need no second check."""
-    both = stored_failures.selectExpr("match_id", "check_name", "true AS is_stored").union(
-        incoming_failures.selectExpr("match_id", "check_name", "false AS is_stored")
-    )
-    counts = both.groupBy("match_id", "check_name").agg(
-        F.expr("count_if(is_stored) AS before"), F.expr("count_if(NOT is_stored) AS incoming")
-    )
+    sides = {"before": stored_tallies, "incoming": incoming_tallies}
+    both = union_all(tallies.withColumnRenamed("failures", name) for name, tallies in sides.items())
+    counts = both.groupBy("match_id", "check_name").agg(*(total(name).alias(name) for name in sides))
     return counts.join(loaded_ids.selectExpr("match_id", "true AS loads"), "match_id", "left").selectExpr(
         "match_id", "check_name", "before", "IF(loads, incoming, before) AS after"
     )
@@ -89,3 +84,14 @@ def regression_summary(changes: DataFrame) -> DataFrame:
         F.expr("count_if(after > before) AS matches_worse"),
         F.expr("count_if(after < before) AS matches_better"),
     )
+
+
+def release_decisions(changes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per candidate match, its failures as stored and as landed. It is `released` if no check's count rises."""
+    every_match = union_all([changes, candidates.select("match_id")])
+    return every_match.groupBy("match_id").agg(
+        total("before").alias("failures_stored"),
+        total("after").alias("failures_landed"),
+        F.expr("count_if(after > before) AS worse_checks"),
+        F.expr("count_if(after > before) = 0 AS released"),
+    )

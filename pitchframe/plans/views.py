@@ -1,19 +1,21 @@
 """SQL access to the tables, the checks and the PPDA table through temporary views. A rerun replaces them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchframe.operators.checks import CHECKS
 from pitchframe.operators.pressing import team_ppda
-from pitchframe.operators.scorecards import label_failures, qa_summary
+from pitchframe.operators.scorecards import qa_summary
+from pitchframe.operators.tallies import failure_tallies
 from pitchframe.schema import Tables
+from pitchframe.sources.published import PublishedTables
 
 
 def register_check_views(tables: Tables) -> DataFrame:
     """Expose each check's failing rows as `qa_<check>` and their counts as `qa_summary`, which is returned."""
-    results = {check: check.run(tables) for check in CHECKS}
-    for check, rows in results.items():
-        rows.createOrReplaceTempView(f"qa_{check.name}")
-    summary = qa_summary(label_failures(results))
+    for check in CHECKS:
+        check.run(tables).createOrReplaceTempView(f"qa_{check.name}")
+    summary = qa_summary(failure_tallies(tables))
     summary.createOrReplaceTempView("qa_summary")
     return summary
 
@@ -31,3 +33,26 @@ def register_views(tables: Tables) -> None:
         rows.createOrReplaceTempView(f"store_{name}")
     register_check_views(tables)
     register_ppda_view(tables.matches, tables.events)
+
+
+def run_query(tables: Tables, statement: str) -> DataFrame:
+    """The result of a SQL query over the views. In brackets, a statement that would change anything does not parse."""
+    register_views(tables)
+    return tables.events.sparkSession.sql(f"({statement.strip().rstrip(';')}\n)")
+
+
+def export_query(tables: Tables, statement: str, output: PublishedTables) -> DataFrame:
+    """Publish the whole result of a SQL query as the table `result`, in place of any earlier one, and read it back.
+
+    Parquet needs distinct names and real types. So a repeated column name gets underscores appended, and a column of
+    bare NULLs is saved as text.
+    """
+    result, names = run_query(tables, statement), {}
+    for name in result.columns:
+        while name.lower() in names:
+            name += "_"
+        names[name.lower()] = name
+    result = result.toDF(*names.values())
+    untyped = {name: F.lit(None).cast("string") for name, sql_type in result.dtypes if sql_type == "void"}
+    output.commit({"result": result.withColumns(untyped)})
+    return output.read("result")

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -13,10 +14,13 @@ from pitchframe import DataFolder
 from pitchframe.functions.frames import small_table
 from pitchframe.operators import documents
 from pitchframe.operators.bootstrap import goals_above_xg_interval
-from pitchframe.operators.graph import connected_components, trace_origins
+from pitchframe.operators.graph import BLOCK_SIZE, connected_components, split_edges, trace_origins
 from pitchframe.operators.links import related_event_groups, shot_buildup_chains
 from pitchframe.operators.records import event_records
+from pitchframe.operators.scorecards import qa_summary
 from pitchframe.operators.skew import salted_join, with_neighbours
+from pitchframe.operators.tallies import failure_tallies
+from pitchframe.schema import EVENTS, LINEUPS, MATCHES, Tables
 from tests.support.dataset import assert_same, rows_of
 
 
@@ -55,6 +59,30 @@ def test_a_long_path_in_random_order_is_one_component(spark):
     assert_same(components, [dict(match_id=1, idx=node, root=-50) for node in nodes])
 
 
+def test_links_of_very_many_events_to_one_do_not_meet_in_a_task(spark):
+    edges = spark.range(200_000).selectExpr("1L AS match_id", "int(id % 100000) AS earlier", "100000 AS later")
+    inner, _ = split_edges(edges)
+    assert max(row["count"] for row in inner.groupBy("match_id", "block").count().collect()) < BLOCK_SIZE
+    assert connected_components(edges).groupBy("root").count().collect() == [(0, 100_001)]
+
+
+@pytest.mark.parametrize("block_size", [1, 7])
+def test_tallies_across_blocks_equal_the_checks_rows(spark, hostile, block_size):
+    tallies = failure_tallies(DataFolder(spark, hostile.path).tables, block_size)
+    summed = tallies.groupBy("check_name", "match_id").sum("failures").collect()
+    found = {(name, match_id): count for name, match_id, count in summed if count}
+    assert found == Counter(tuple(row.values()) for row in hostile.sql("shared/failures"))
+
+
+def test_billions_of_failing_pairs_are_counted_without_being_built(spark):
+    given = spark.range(200_000).selectExpr(
+        "1L AS match_id", "7L AS player_id", "int(id) AS idx", "'Foul Committed' AS event_type", "'Red Card' AS card"
+    )
+    events = given.unionByName(EVENTS.empty(spark), allowMissingColumns=True)
+    summary = qa_summary(failure_tallies(Tables(MATCHES.empty(spark), LINEUPS.empty(spark), events)))
+    assert dict(summary.where("failures > 0").collect()) == {"2 events_after_red_card": 200_000 * 199_999 // 2}
+
+
 def test_a_chain_has_no_length_limit(spark):
     steps = spark.range(1, 100_001).selectExpr("1L AS match_id", "int(id) AS idx", "idx - 1 AS parent", "2 AS weight")
     paths = trace_origins(steps)

@@ -79,3 +79,9 @@ def test_branches_of_a_plan_share_one_scan_of_the_events(spark, sample, capsys,
     result.explain()
     final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert final_plan.count("stored_events.parquet") + final_plan.count("event_files.parquet") == 1
+
+
+def test_the_summary_scans_the_events_at_most_seven_times_and_joins_twice(plan_of):
+    plan = plan_of("qa_summary")
+    assert plan.count("stored_events.parquet") <= 7
+    assert len(re.findall(r"\(\d+\) \w+Join", plan)) == 2
