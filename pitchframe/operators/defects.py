@@ -1,7 +1,7 @@
 """Triage of check failures: which are the provider's, and which of those are defects rather than slips.
 
 In enough data every kind of slip recurs, so recurrence alone proves nothing. But slips fall on events at random,
-in proportion to how common those events are, whereas a defect keeps hitting the same event type or the same season.
+in proportion to how common those events are, whereas a defect keeps hitting the same event type, player or season.
 """
 
 from typing import NamedTuple
@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
+from pitchframe.functions.numbers import total
 from pitchframe.operators import checks
-from pitchframe.operators.audit import raw_payload_audit
+from pitchframe.operators.audit import events_as_sent
+from pitchframe.operators.merge import keep_matches
 from pitchframe.operators.timeline import backward_jumps
 from pitchframe.operators.timing import IS_RESET
 from pitchframe.schema import SEASON, Tables
 from pitchframe.vocabulary import PITCH_LENGTH, PITCH_WIDTH
-from pitchframe.workspace import checkpoint, stage
+from pitchframe.workspace import checkpoint, stage, temporary_stages
 
 # The events that a kind of failure can befall.
 _POPULATIONS = {
@@ -30,7 +32,7 @@ _POPULATIONS = {
 }
 
 # What failures may concentrate on.
-_TRAITS = "concat('event type ', event_type), concat('season ', competition_id, '/', season_id)"
+_TRAITS = ("'event type ' || event_type", "'player ' || player_id", "'season ' || competition_id || '/' || season_id")
 
 _PATTERN = ("check_name", "pattern")
 
@@ -43,121 +45,106 @@ class _Pattern(NamedTuple):
     population: str
 
 
-class _Symptoms(NamedTuple):
-    """The event columns that a check relies on, and its patterns, of which the first that holds applies."""
-
-    relies_on: tuple[str, ...]
-    patterns: tuple[_Pattern, ...]
-
-
 _EXTRA_GOALS = "home_from_events + away_from_events - home_score - away_score"
 _STARTS_OFF = f"x NOT BETWEEN 0 AND {PITCH_LENGTH} OR y NOT BETWEEN 0 AND {PITCH_WIDTH}"
 
-_SYMPTOMS = {
-    "goal_mismatch": _Symptoms(
-        (),
-        (
-            _Pattern("goals missing from the events", f"{_EXTRA_GOALS} < 0", "anything"),
-            _Pattern("more goals than the official score", f"{_EXTRA_GOALS} > 0", "anything"),
-            _Pattern("goal credited to the wrong side", "true", "anything"),
-        ),
+# The patterns of each check. The first that holds applies.
+_PATTERNS = {
+    "goal_mismatch": (
+        _Pattern("goals missing from the events", f"{_EXTRA_GOALS} < 0", "anything"),
+        _Pattern("more goals than the official score", f"{_EXTRA_GOALS} > 0", "anything"),
+        _Pattern("goal credited to the wrong side", "true", "anything"),
     ),
-    "events_after_red_card": _Symptoms(
-        ("idx", "player_id", "event_type"), (_Pattern("acts after a dismissal", "true", "by_players"),)
+    "events_after_red_card": (_Pattern("acts after a dismissal", "true", "by_players"),),
+    "events_outside_sub_window": (
+        _Pattern("acts before coming on", "comes_on", "by_players"),
+        _Pattern("acts after going off", "true", "by_players"),
     ),
-    "events_outside_sub_window": _Symptoms(
-        ("idx", "player_id", "event_type"),
-        (
-            _Pattern("acts before coming on", "comes_on", "by_players"),
-            _Pattern("acts after going off", "true", "by_players"),
-        ),
+    "bad_pass_recipient": (
+        _Pattern("passer has no team", "team_id IS NULL", "passes"),
+        _Pattern("recipient in no lineup", "recipient_team_id IS NULL", "passes"),
+        _Pattern("recipient is an opponent", "true", "passes"),
     ),
-    "bad_pass_recipient": _Symptoms(
-        ("team_id", "pass_recipient_id"),
-        (
-            _Pattern("passer has no team", "team_id IS NULL", "passes"),
-            _Pattern("recipient in no lineup", "recipient_team_id IS NULL", "passes"),
-            _Pattern("recipient is an opponent", "true", "passes"),
-        ),
+    "location_out_of_bounds": (
+        _Pattern("starts off the pitch", _STARTS_OFF, "with_start"),
+        _Pattern("ends off the pitch", "true", "with_end"),
     ),
-    "location_out_of_bounds": _Symptoms(
-        ("x", "y", "end_x", "end_y"),
-        (
-            _Pattern("starts off the pitch", _STARTS_OFF, "with_start"),
-            _Pattern("ends off the pitch", "true", "with_end"),
-        ),
+    "broken_related_events": (
+        _Pattern("empty link", "related_id IS NULL", "with_links"),
+        _Pattern("link to no event of the match", "true", "with_links"),
     ),
-    "broken_related_events": _Symptoms(
-        ("related_events",),
-        (
-            _Pattern("empty link", "related_id IS NULL", "with_links"),
-            _Pattern("link to no event of the match", "true", "with_links"),
-        ),
+    "time_goes_backwards": (
+        _Pattern("reset at the whistle", f"{IS_RESET} AND next_type = 'Half End'", "anything"),
+        _Pattern("reset during play", IS_RESET, "anything"),
+        _Pattern("jump back", "true", "anything"),
     ),
-    "time_goes_backwards": _Symptoms(
-        ("idx", "period_no", "ts_ms"),
-        (
-            _Pattern("reset at the whistle", f"{IS_RESET} AND next_type = 'Half End'", "anything"),
-            _Pattern("reset during play", IS_RESET, "anything"),
-            _Pattern("jump back", "true", "anything"),
-        ),
-    ),
-    "incomplete_shots": _Symptoms(
-        ("shot_xg", "x", "shot_outcome"),
-        (
-            _Pattern("no xG", "shot_xg IS NULL", "shots"),
-            _Pattern("no location", "x IS NULL", "shots"),
-            _Pattern("no outcome", "true", "shots"),
-        ),
+    "incomplete_shots": (
+        _Pattern("no xG", "shot_xg IS NULL", "shots"),
+        _Pattern("no location", "x IS NULL", "shots"),
+        _Pattern("no outcome", "true", "shots"),
     ),
 }
 
 
-def _detailed_failures(tables: Tables) -> dict[checks.Check, DataFrame]:
-    """Each check's failing rows, with the event's idx and type and all else that its patterns look at."""
-    matches, lineups, events = tables
-    widened = {
-        "goal_mismatch": checks.goal_mismatch(matches, events).selectExpr("*", "NULL AS idx", "NULL AS event_type"),
+def _failures_by_pattern(tables: Tables) -> DataFrame:
+    """The number of failing rows per pattern and event. The score check fails a whole match, so it has no idx."""
+    matches, _, events = tables
+    detailed = {
+        "goal_mismatch": checks.goal_mismatch(matches, events).selectExpr("*", "int(NULL) AS idx"),
         "events_outside_sub_window": checks.appearances_from_bench(events),
-        "bad_pass_recipient": checks.bad_pass_recipient(events, lineups).withColumn("event_type", F.lit("Pass")),
         "time_goes_backwards": backward_jumps(events, following={"next_type": "event_type"}),
-        "incomplete_shots": checks.incomplete_shots(events).withColumn("event_type", F.lit("Shot")),
     }
-    triaged = (check for check in checks.CHECKS if check.name in _SYMPTOMS)
-    return {check: widened[check.name] if check.name in widened else check.run(tables) for check in triaged}
+
+    def classify(check: checks.Check) -> DataFrame:
+        cases = " ".join(
+            f"WHEN {condition} THEN struct('{name}' AS pattern, '{population}' AS population)"
+            for name, condition, population in _PATTERNS[check.name]
+        )
+        rows = detailed[check.name] if check.name in detailed else check.run(tables)
+        return rows.selectExpr(f"'{check.label}' AS check_name", f"CASE {cases} END AS kind", "match_id", "idx")
+
+    failures = union_all(classify(check) for check in checks.CHECKS if check.name in _PATTERNS)
+    failures = failures.select("check_name", "kind.*", "match_id", "idx")
+    return failures.groupBy(*failures.columns).agg(F.count("*").alias("failures"))
 
 
 def classified_failures(tables: Tables) -> DataFrame:
-    """Every failing row with its `pattern`, and whether the event was `altered` since the provider sent it.
+    """The `failures` per pattern and event, and `n_altered`: how many of them the provider's own values do not have.
 
-    An event is altered if a column that the check relies on differs from its payload. Only the payloads of
-    failing events are parsed.
+    The failing matches are typed again from their payloads and checked a second time. That also clears the provider
+    where the altered value is in another event, such as the previous one, a card, a link's target or a goal.
     """
+    stored = checkpoint(_failures_by_pattern(tables))
+    suspects = keep_matches(tables, stage(stored.select("match_id").distinct(), "failing-matches"))
+    sent = _failures_by_pattern(suspects._replace(events=stage(events_as_sent(suspects.events), "events-as-sent")))
+    both = union_all([stored, sent.withColumnRenamed("failures", "sent")])
+    counts = both.groupBy(*_PATTERN, "population", "match_id", "idx").agg(
+        F.sum("failures").alias("failures"), F.greatest(total("failures") - total("sent"), F.lit(0)).alias("n_altered")
+    )
+    return counts.where("failures > 0")
 
-    def classify(check: checks.Check, rows: DataFrame) -> DataFrame:
-        relies_on, patterns = _SYMPTOMS[check.name]
-        cases = " ".join(
-            f"WHEN {condition} THEN struct('{name}' AS pattern, '{population}' AS population)"
-            for name, condition, population in patterns
-        )
-        labelled = rows.selectExpr(f"'{check.label}' AS check_name", f"CASE {cases} END AS kind", *key, "event_type")
-        return labelled.withColumn("relies_on", F.lit(list(relies_on)))
-
-    key = ["match_id", "idx"]
-    failures = stage(union_all(classify(*found) for found in _detailed_failures(tables).items()), "failures")
-    differences = raw_payload_audit(tables.events.join(failures, key, "left_semi"))
-    differing = differences.groupBy(*key).agg(F.collect_set("column_name").alias("differing"))
-    return failures.join(differing, key, "left").selectExpr(
-        "check_name", "kind.*", *key, "event_type", "arrays_overlap(relies_on, differing) IS TRUE AS altered"
+
+def _incidents(tables: Tables) -> DataFrame:
+    """Per pattern and known match, its failures and the event of the first that is the provider's."""
+    per_match = classified_failures(tables).groupBy(*_PATTERN, "population", "match_id").agg(
+        F.expr("sum(failures) AS failures"),
+        F.expr("sum(n_altered) AS n_altered"),
+        F.expr("min(idx) FILTER (WHERE n_altered < failures) AS idx"),
     )
+    dated = per_match.join(tables.matches.select("match_id", *SEASON, "match_date"), "match_id")
+    dated = stage(dated.withColumn("altered", F.expr("n_altered = failures")), "incidents")
+    first_failures = tables.events.select("match_id", "idx", "event_type", "player_id").join(dated, ["match_id", "idx"])
+    described = union_all([dated, first_failures]).groupBy(*dated.columns)
+    return checkpoint(described.agg(*(F.min(name).alias(name) for name in ("event_type", "player_id"))))
 
 
 def _trait_shares(tables: Tables) -> DataFrame:
     """The `expected_share` of each trait among the events of each population."""
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _POPULATIONS.items())
-    per_match = tables.events.groupBy("match_id", "event_type").agg(*counts).join(tables.matches, "match_id")
+    per_match = tables.events.groupBy("match_id", "event_type", "player_id").agg(*counts)
     sizes = checkpoint(
-        per_match.selectExpr(f"explode(array({_TRAITS}, 'any')) AS trait", *_POPULATIONS)
+        per_match.join(tables.matches, "match_id")
+        .selectExpr(f"explode(array({', '.join(_TRAITS)}, 'any')) AS trait", *_POPULATIONS)
         .groupBy("trait")
         .agg(*(F.sum(name).alias(name) for name in _POPULATIONS))
     )
@@ -169,17 +156,17 @@ def _trait_shares(tables: Tables) -> DataFrame:
 def _strongest_focus(incidents: DataFrame, shares: DataFrame) -> DataFrame:
     """Per pattern, the trait whose share of its incidents chance explains least, with a `p_value` for that.
 
-    The p-value is Chernoff's bound on the binomial tail. Multiplying it by 2 / expected_share allows for having
-    tried every event type and every season.
+    The p-value is Chernoff's bound on the binomial tail. Multiplying it by 3 / expected_share allows for having
+    tried every event type, player and season.
     """
     sizes = incidents.groupBy(*_PATTERN).agg(F.count("*").alias("n"))
-    traits = incidents.withColumn("trait", F.expr(f"explode(array({_TRAITS}))"))
+    traits = incidents.withColumn("trait", F.expr(f"explode(array({', '.join(_TRAITS)}))"))
     hits = traits.groupBy(*_PATTERN, "population", "trait").agg(F.count("*").alias("hits"))
     # There is one size per pattern, and the patterns are a fixed list.
     compared = hits.join(shares, ["population", "trait"]).join(F.broadcast(sizes), list(_PATTERN))
     excessive = compared.selectExpr("*", "hits / n AS share").where("share > expected_share AND expected_share > 0")
     others = "IF(hits = n, 0, (n - hits) * ln((1 - share) / (1 - expected_share)))"
-    p_value = f"least(1D, exp(-hits * ln(share / expected_share) - {others}) * 2 / expected_share)"
+    p_value = f"least(1D, exp(-hits * ln(share / expected_share) - {others}) * {len(_TRAITS)} / expected_share)"
     focus = f"min(struct({p_value} AS p_value, trait AS focus, share AS focus_share, expected_share))"
     return excessive.groupBy(*_PATTERN).agg(F.expr(focus).alias("strongest")).select(*_PATTERN, "strongest.*")
 
@@ -187,7 +174,7 @@ def _strongest_focus(incidents: DataFrame, shares: DataFrame) -> DataFrame:
 def provider_defect_report(tables: Tables, min_matches: int = 3, significance: float = 0.01) -> DataFrame:
     """One row per check and failure pattern, with the evidence and a verdict, the most certain defects first.
 
-    'load_error': every failure sits in a value that differs from its payload, so the provider is not at fault.
+    'load_error': none of the failures is in the events as their payloads give them, so the provider is not at fault.
     'systematic': the provider's own values fail in at least `min_matches` matches, significantly often on one `focus`.
     'noise': they fail more rarely, or as evenly as random slips would.
 
@@ -195,18 +182,8 @@ def provider_defect_report(tables: Tables, min_matches: int = 3, significance: f
     describe the provider's failures alone, and the example is the most recent one.
     """
     theirs = "FILTER (WHERE NOT altered)"
-    per_match = (
-        classified_failures(tables)
-        .groupBy(*_PATTERN, "population", "match_id")
-        .agg(
-            F.expr("count(*) AS failures"),
-            F.expr("count_if(altered) AS n_altered"),
-            F.expr(f"min(idx) {theirs} AS idx"),
-            F.expr(f"min_by(event_type, idx) {theirs} AS event_type"),
-        )
-    )
-    dated = per_match.join(tables.matches.select("match_id", *SEASON, "match_date"), "match_id")
-    incidents = checkpoint(dated.withColumn("altered", F.expr("n_altered = failures")))
+    with temporary_stages(tables.events.sparkSession):
+        incidents = _incidents(tables)
     evidence = incidents.groupBy(*_PATTERN).agg(
         F.expr("sum(failures) AS failures"),
         F.expr("sum(n_altered) AS altered"),

@@ -14,39 +14,77 @@ KINDS = ("Pressure", "Ball Receipt", "Clearance", "Dribble")
 MATCHES = 24
 
 
-def match_events(match_id: int, chance: random.Random) -> list[dict]:
-    """Twenty actions, a receipt and the whistle. One random action lies off the pitch."""
-    kinds = [*(KINDS * 5), "Ball Receipt", "Half End"]
-    documents = [
+def clean_documents(match_id: int) -> list[dict]:
+    """Twenty actions by five players, a receipt and the whistle."""
+    return [
         {
             "id": str(uuid.UUID(int=match_id * 100 + idx)),
             "index": idx,
             "period": 1,
             "timestamp": f"00:{idx + 1:02d}:00",
             "type": {"name": kind},
+            "team": {"id": 1},
+            "player": {"id": (idx + match_id) % 5},
             "location": [60, 40],
         }
-        for idx, kind in enumerate(kinds)
+        for idx, kind in enumerate([*(KINDS * 5), "Ball Receipt", "Half End"])
     ]
-    chance.choice(documents)["location"] = [121, 40]
-    if match_id % 2 == 0:
-        documents[-2]["timestamp"] = "00:00:00.275"
-    events = [read_event(parse(json.dumps(document))) | {"match_id": match_id} for document in documents]
-    if match_id % 3 == 0:
-        events[10]["ts_ms"] = 5000
-    return events
 
 
-def test_a_planted_defect_stands_out_from_more_frequent_slips_and_from_load_errors(spark, tmp_path):
-    chance = random.Random(3)
-    result = dict(home_team_id=1, away_team_id=2, home_score=0, away_score=0)
+def typed(match_id: int, documents: list[dict]) -> list[dict]:
+    return [read_event(parse(json.dumps(document))) | {"match_id": match_id} for document in documents]
+
+
+def store_of(folder, events_of, home_score: int = 0) -> Dataset:
+    result = dict(home_team_id=1, away_team_id=2, home_score=home_score, away_score=0)
     matches = [
         dict(match_id=m, competition_id=m % 5, season_id=1, match_date=datetime.date(2024, 1, m + 1)) | result
         for m in range(MATCHES)
     ]
-    events = [event for m in range(MATCHES) for event in match_events(m, chance)]
-    data = Dataset.write(tmp_path, stored_matches=matches, stored_events=events)
+    return Dataset.write(folder, stored_matches=matches, stored_events=sum(map(events_of, range(MATCHES)), []))
+
+
+def test_an_edit_to_the_other_event_behind_a_failure_is_a_load_error(spark, tmp_path):
+    def edited_events(match_id: int) -> list[dict]:
+        documents = clean_documents(match_id)
+        documents[3] |= {"type": {"name": "Shot"}, "shot": {"outcome": {"name": "Goal"}, "provider_xg": 0.1}}
+        documents[8]["related_events"] = [documents[7]["id"]]
+        events = typed(match_id, documents)
+        events[3]["event_type"] = "shot"
+        events[5]["card"] = "Red Card"
+        events[7]["event_id"] = str(uuid.UUID(int=match_id * 100 + 99))
+        events[12]["ts_ms"] = 9_000_000
+        events[14]["event_type"] = "Substitution"
+        return events
+
+    report = quality.provider_defect_report(spark, store_of(tmp_path, edited_events, home_score=1).path).collect()
+    assert sorted((row.check_name[0], row.verdict) for row in report) == [(check, "load_error") for check in "12367"]
+
+
+def test_a_defect_tied_to_one_player_is_found(spark, tmp_path):
+    def events_of(match_id: int) -> list[dict]:
+        documents = clean_documents(match_id)
+        documents[(3 - match_id) % 5 + 5 * (match_id % 4)]["location"] = [121, 40]
+        return typed(match_id, documents)
+
+    (defect,) = quality.provider_defect_report(spark, store_of(tmp_path, events_of).path).collect()
+    assert (defect.verdict, defect.focus, defect.matches) == ("systematic", "player 3", MATCHES)
+
+
+def test_a_planted_defect_stands_out_from_more_frequent_slips_and_from_load_errors(spark, tmp_path):
+    chance = random.Random(3)
+
+    def events_of(match_id: int) -> list[dict]:
+        documents = clean_documents(match_id)
+        chance.choice(documents)["location"] = [121, 40]
+        if match_id % 2 == 0:
+            documents[-2]["timestamp"] = "00:00:00.275"
+        events = typed(match_id, documents)
+        if match_id % 3 == 0:
+            events[10]["ts_ms"] = 5000
+        return events
 
+    data = store_of(tmp_path, events_of)
     defect, *others = rows_of(quality.provider_defect_report(spark, data.path))
     assert (defect["pattern"], defect["verdict"], defect["matches"]) == ("reset at the whistle", "systematic", 12)
     assert (defect["focus"], defect["example_match_id"], defect["example_idx"]) == ("event type Ball Receipt", 22, 20)
