@@ -30,10 +30,11 @@ def create_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in all files at or below `path`."""
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in `path`, without the hidden ones that Spark's readers pass over."""
     filesystem, location = locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    names = (entry.getPath().getName() for entry in filesystem.listStatus(location) if entry.isDirectory())
+    return [name for name in names if not name.startswith((".", "_"))]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -67,3 +67,13 @@ def load_report(tables: Tables) -> DataFrame:
     players = tables.lineups.groupBy("match_id").agg(F.count("*").alias("n_players"))
     report = tables.matches.join(events, "match_id", "left").join(players, "match_id", "left")
     return report.fillna(0, ["n_events", "n_players", "n_links", "total_xg"])
+
+
+def xg_coverage(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Each match's shots, those without xG and the total of the others. A load with the wrong xG key shows here."""
+    shots = events.where("event_type = 'Shot'").groupBy("match_id").agg(
+        F.expr("count(*) AS shots"),
+        F.expr("count_if(shot_xg IS NULL) AS shots_without_xg"),
+        F.expr("double(sum(shot_xg)) AS total_xg"),
+    )
+    return matches.select("match_id").join(shots, "match_id", "left").fillna(0, shots.columns[1:])

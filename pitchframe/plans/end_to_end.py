@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from pitchframe.operators.pressing import team_ppda
 from pitchframe.operators.scorecards import failing_rows, qa_summary
+from pitchframe.operators.tallies import tallies_of
 from pitchframe.plans.ingest import ingest
 from pitchframe.plans.xg import xg_reports
 from pitchframe.schema import Landing, Tables
@@ -17,10 +18,10 @@ from pitchframe.workspace import concurrently, stage, temporary_stages
 def raw_files_to_reports(landing: Landing, store: MatchStore, output: PublishedTables) -> DataFrame:
     """Reset `store`, load the landed files, publish every report on the written tables, and return an overview.
 
-    Failed checks are reported and hold nothing back. Each run starts from an empty store and publishes its reports
-    at once, so a run that was stopped is finished by starting it again.
+    Failed checks are reported and hold nothing back. The reset and the load are one commit, and the reports
+    another, so readers never see an empty store, and a run that was stopped is finished by starting it again.
     """
-    store.commit({}, reset=True)
+    store.clear()
     ingest(landing, store)
     tables = store.tables
     with temporary_stages(store.spark):
@@ -31,7 +32,7 @@ def raw_files_to_reports(landing: Landing, store: MatchStore, output: PublishedT
         )
         reports = {
             "qa_failures": failures,
-            "qa_summary": qa_summary(failures),
+            "qa_summary": qa_summary(tallies_of(failures)),
             "team_ppda": team_ppda(tables.matches, tables.events),
         }
         output.commit(reports | model_reports)

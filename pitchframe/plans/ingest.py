@@ -1,4 +1,8 @@
-"""The load: landed files into the match store, in one commit that writes only the matches it loads."""
+"""The load: landed files into the match store, in one commit that writes only the seasons of changed matches."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -6,11 +10,17 @@ from pyspark.sql import functions as F
 from pitchframe.functions.frames import union_all
 from pitchframe.operators.constraints import Records
 from pitchframe.operators.documents import files_of_matches
+from pitchframe.operators.merge import keep_matches
+from pitchframe.operators.provenance import match_sources
+from pitchframe.operators.records import session_xg_key
 from pitchframe.operators.verdicts import IS_REJECTED, Batch, assess_batch
-from pitchframe.schema import PROMOTED_EVENTS, Landing
-from pitchframe.sources.published import Replace
-from pitchframe.sources.store import BY_MATCH, MatchStore, replacing_matches
-from pitchframe.workspace import temporary_stages
+from pitchframe.schema import PROMOTED_EVENTS, Landing, Tables
+from pitchframe.sources.published import Changes, Replace
+from pitchframe.sources.store import BY_MATCH, MatchStore
+from pitchframe.workspace import stage, temporary_stages
+
+# The verdicts of the matches that a finished load has written, unless a gate held them back.
+WAS_WRITTEN = "status = 'loaded' AND NOT unchanged"
 
 
 class LoadStopped(Exception):
@@ -22,52 +32,103 @@ class LoadStopped(Exception):
         self.verdict = verdict
 
 
-def ingest(landing: Landing, store: MatchStore, strict: bool = False) -> DataFrame:
+class Release(NamedTuple):
+    """A gate's decision: the ids of the matches that may load, and tables of evidence for the same commit."""
+
+    match_ids: DataFrame
+    evidence: Changes
+
+
+Gate = Callable[[Tables, MatchStore], Release]
+
+
+def ingest(
+    landing: Landing, store: MatchStore, strict: bool = False, xg_key: str | None = None, gate: Gate | None = None
+) -> DataFrame:
     """Load the current landed files into `store` and return the verdict on every listed match.
 
-    A match that loads gets exactly its files' lineups and events. A rejected match keeps its stored rows and is
-    listed with its reasons in the store's `quarantine` table until a later batch mends it.
+    A match that loads gets exactly its files' lineups and events. If the store got it from the same files and
+    listings already, it is `unchanged`, and neither parsed nor written again. A rejected match keeps its stored rows
+    and is listed with its reasons in the store's `quarantine` table. Each later batch tries it again.
+
+    `xg_key` is the key of the provider's xG in a shot, by default the session's. Another key makes every match a
+    changed one. A `gate` sees the matches that would load and decides which of them do.
 
-    A `strict` load instead commits the matches listed before the first bad one and raises LoadStopped. Running the
-    same batch again carries on from there with the verdicts of the first run, so the store ends as if nothing had
-    stopped. Running a finished batch again changes nothing.
+    A `strict` load commits the matches listed before the first bad one and raises LoadStopped, also if a lenient load
+    has set that match aside before. A lenient run of the same batch carries on with the verdicts of the first run, so
+    the store ends as if nothing had stopped. Running a finished batch again changes nothing.
     """
-    batch_id = _identify(landing)
-    if store.note.get("batch") != batch_id:
-        _start(landing, store, batch_id, strict)
-    verdicts = store.read("verdicts")
+    xg_key = session_xg_key(store.spark) if xg_key is None else xg_key
+    load = _Load(landing, store, xg_key, gate, [_identify(landing), xg_key, gate and gate.__qualname__])
+    if store.note.get("batch") != load.identity:
+        load.start(strict)
+    if strict and (obstacle := _first_rejected(store.read("verdicts"))):
+        raise LoadStopped(obstacle)
     if not store.note["finished"]:
-        if strict:
-            raise LoadStopped(_first_rejected(verdicts))
-        _resume(landing, store, batch_id, verdicts)
-    return verdicts
-
-
-def _start(landing: Landing, store: MatchStore, batch_id: str, strict: bool) -> None:
-    """Assess a new batch and load it, if `strict` only up to its first rejected match."""
-    with temporary_stages(store.spark):
-        records, verdicts = assess_batch(landing, store.table("events"), PROMOTED_EVENTS.columns)
-        obstacle = _first_rejected(verdicts) if strict else None
-        due = verdicts.where(~listed_after(obstacle)) if obstacle else verdicts
-        _commit(Batch(records, due), verdicts, store, batch_id, finished=obstacle is None)
-
-
-def _resume(landing: Landing, store: MatchStore, batch_id: str, verdicts: DataFrame) -> None:
-    """Load the matches after the one at which a strict run stopped. No other match's files are parsed again."""
-    due = verdicts.where("status = 'loaded'").where(listed_after(_first_rejected(verdicts)))
-    remaining = landing._replace(
-        lineups=files_of_matches(landing.lineups, "lineups", due),
-        events=files_of_matches(landing.events, "events", due),
-    )
-    _commit(Batch(Records.of(remaining), due), verdicts, store, batch_id, finished=True)
-
-
-def _commit(due: Batch, verdicts: DataFrame, store: MatchStore, batch_id: str, finished: bool) -> None:
-    """Write the matches that are `due`, with the verdicts of the whole batch and how far it has come."""
-    changes = replacing_matches(due.incoming(store.table("matches"))) | {"verdicts": verdicts}
-    if finished:
-        changes["quarantine"] = Replace(verdicts.where(IS_REJECTED), BY_MATCH, keys_from="verdicts")
-    store.commit(changes, note={"batch": batch_id, "finished": finished})
+        load.resume()
+    return store.read("verdicts")
+
+
+@dataclass(frozen=True)
+class _Load:
+    """One batch on its way into a store. `identity` is all that its outcome depends on besides the store."""
+
+    landing: Landing
+    store: MatchStore
+    xg_key: str
+    gate: Gate | None
+    identity: list
+
+    def start(self, strict: bool) -> None:
+        """Assess the batch and load it, if `strict` only up to its first rejected match."""
+        with temporary_stages(self.store.spark):
+            records, verdicts = self._assess()
+            obstacle = _first_rejected(verdicts) if strict else None
+            self._commit(records, verdicts, ~listed_after(obstacle) if obstacle else F.lit(True), obstacle is None)
+
+    def resume(self) -> None:
+        """Load the matches after the one at which a strict run stopped. No other match's files are parsed again."""
+        verdicts = self.store.read("verdicts")
+        is_due = listed_after(_first_rejected(verdicts))
+        files = _files_of(self.landing, verdicts.where(WAS_WRITTEN).where(is_due))
+        self._commit(Records.of(files, self.xg_key), verdicts, is_due, finished=True)
+
+    def _assess(self) -> Batch:
+        def assess(landing: Landing) -> Batch:
+            return assess_batch(landing, self.store.table("events"), PROMOTED_EVENTS.columns, self.xg_key)
+
+        if "sources" not in self.store:
+            records, verdicts = assess(self.landing)
+            return Batch(records, verdicts.withColumn("unchanged", F.lit(False)))
+
+        held = self.store.read("sources").join(self.store.table("matches"), "match_id", "left_semi")
+        offered = match_sources(Records.of(self.landing).listings, self.landing, self.xg_key)
+        same = offered.join(held, ["match_id", "source"], "left_semi").selectExpr("match_id", "true AS unchanged")
+        same = stage(same, "unchanged-matches")
+        # The event ids of the files that are left out are in the store, so they still contest those of other matches.
+        records, verdicts = assess(_files_of(self.landing, same, "left_anti"))
+        verdicts = verdicts.join(same, "match_id", "left").fillna(False, ["unchanged"])
+        return Batch(records, verdicts.withColumn("status", F.expr("IF(unchanged, 'loaded', status)")))
+
+    def _commit(self, records: Records, verdicts: DataFrame, is_due: Column, finished: bool) -> None:
+        """Write the changed matches that are due, with the verdicts of the whole batch and how far it has come."""
+        due = Batch(records, verdicts.where(is_due).where("NOT unchanged"))
+        incoming, loading, changes = due.incoming(self.store.table("matches")), due.loaded_ids, {}
+        if self.gate:
+            loading, changes = self.gate(incoming, self.store)
+            incoming = keep_matches(incoming, loading)
+        sources = match_sources(records.listings, self.landing, self.xg_key).join(loading, "match_id", "left_semi")
+        bookkeeping = {"verdicts": verdicts, "sources": Replace(sources, BY_MATCH)}
+        changes = changes | bookkeeping | self.store.replacing(incoming)
+        if finished:
+            changes["quarantine"] = Replace(verdicts.where(IS_REJECTED), BY_MATCH, keys_from="verdicts")
+        self.store.commit(changes, note={"batch": self.identity, "finished": finished})
+
+
+def _files_of(landing: Landing, match_ids: DataFrame, how: str = "left_semi") -> Landing:
+    """The season files, and the other files of the given matches or, with 'left_anti', of all others."""
+    lineups, events = (files_of_matches(getattr(landing, kind), kind, match_ids, how) for kind in ("lineups", "events"))
+    return Landing(landing.matches, lineups, events)
 
 
 def _first_rejected(verdicts: DataFrame) -> Row | None:

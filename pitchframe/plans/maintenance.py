@@ -1,4 +1,6 @@
-"""Jobs that rewrite the store as a whole: filling it from typed tables, and removing withdrawn matches."""
+"""Jobs that change the store without a load: filling it from typed tables, and removing withdrawn matches."""
+
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -6,46 +8,47 @@ from pitchframe.operators.constraints import table_violations
 from pitchframe.operators.merge import delete_matches, keep_matches, load_report
 from pitchframe.schema import Tables
 from pitchframe.sources.store import MatchStore
-from pitchframe.workspace import checkpoint
+from pitchframe.workspace import checkpoint, write_new_table
 
 _FATAL_RULES = {"required", "primary_key"}
-_EXAMPLES_IN_MESSAGE = 5
 
 
 class ConstraintViolation(ValueError):
-    """Typed rows lack a required value or repeat a primary key. `violations` holds all of them."""
+    """Typed rows lack a required value or repeat a primary key. All `violations` are saved as Parquet at `path`."""
 
-    def __init__(self, violations: DataFrame):
-        examples = (f"{row.table_name} {row.rule} {row.key_value}" for row in violations.take(_EXAMPLES_IN_MESSAGE))
-        super().__init__(f"Nothing was written. Violations include: {'; '.join(examples)}")
-        self.violations = violations
+    def __init__(self, violations: DataFrame, path: str):
+        counts = sorted(violations.groupBy("table_name", "rule").count().collect())
+        summary = ", ".join(f"{table} {rule}: {count}" for table, rule, count in counts)
+        super().__init__(f"The store is unchanged. All violations ({summary}) are in {path}")
+        self.violations, self.path = violations, path
 
 
 def reset_store(tables: Tables, store: MatchStore) -> None:
     """Make `store` hold `tables` and nothing of what it held before.
 
-    A missing required value or a repeated primary key raises ConstraintViolation before anything is written.
+    A missing required value or a repeated primary key raises ConstraintViolation before any table is written.
     Lineups and events of unknown matches are set aside in `orphan_lineups` and `orphan_events`. Events that share
     their match and idx can still be told apart, so they are stored, and listed in `violations`.
     """
     violations = checkpoint(table_violations(tables))
     broken_rules = {row.rule for row in violations.select("rule").distinct().collect()}
     if broken_rules & _FATAL_RULES:
-        raise ConstraintViolation(violations.where(violations.rule.isin(_FATAL_RULES)))
+        path = f"{store.root}/refused/{uuid.uuid4().hex}"
+        raise ConstraintViolation(write_new_table(violations.where(violations.rule.isin(_FATAL_RULES)), path), path)
 
     extras = {"violations": violations}
-    # Without orphans, the wide events go straight to the store and meet no join.
     if "orphan" in broken_rules:
         orphans = delete_matches(tables, tables.matches)
         extras |= {"orphan_lineups": orphans.lineups, "orphan_events": orphans.events}
         tables = keep_matches(tables, tables.matches)
-    store.commit(tables._asdict() | extras, reset=True)
+    store.clear()
+    store.commit(tables._asdict() | extras)
 
 
 def withdraw_matches(withdrawals: DataFrame, store: MatchStore) -> DataFrame:
-    """Rewrite the store without the withdrawn matches, and report for each earlier match what is left of it."""
+    """Rewrite the seasons of the withdrawn matches without them, and report what is left of each earlier match."""
     before = store.tables
-    store.commit(delete_matches(before, checkpoint(withdrawals.select("match_id").distinct()))._asdict())
+    store.commit(store.deleting(checkpoint(withdrawals.select("match_id").distinct())))
     after = load_report(store.tables).selectExpr("match_id", "n_events AS events_left", "n_players AS players_left")
     report = load_report(before).join(after, "match_id", "left").selectExpr("*", "events_left IS NULL AS deleted")
     return report.fillna(0, ["events_left", "players_left"]).selectExpr(

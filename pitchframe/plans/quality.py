@@ -1,15 +1,23 @@
-"""Jobs that act on the checks: publishing the clean matches, and testing a landed batch before it is loaded."""
+"""Jobs that act on the checks: publishing clean matches, keeping a scorecard, and testing or gating a batch."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from pitchframe.operators.merge import keep_matches
-from pitchframe.operators.scorecards import failing_rows, failure_changes, match_scorecard, regression_summary
+from pitchframe.operators.scorecards import (
+    failing_rows,
+    failure_changes,
+    match_scorecard,
+    regression_summary,
+    release_decisions,
+)
+from pitchframe.operators.tallies import failure_tallies, tallies_of
 from pitchframe.operators.verdicts import assess_batch
+from pitchframe.plans.ingest import WAS_WRITTEN, Release, ingest
 from pitchframe.schema import TYPED_EVENT_COLUMNS, Landing, Tables
-from pitchframe.sources.published import PublishedTables
-from pitchframe.sources.store import MatchStore
+from pitchframe.sources.published import PublishedTables, Replace
+from pitchframe.sources.store import BY_MATCH, MatchStore
 from pitchframe.workspace import checkpoint, concurrently, stage, temporary_stages
 
 
@@ -20,17 +28,59 @@ def publish_validated(tables: Tables, validated: MatchStore) -> DataFrame:
     """
     with temporary_stages(validated.spark):
         failures = stage(failing_rows(tables), "failures")
-        scorecard = stage(match_scorecard(tables.matches, failures), "scorecard")
+        scorecard = stage(match_scorecard(tables.matches, tallies_of(failures)), "scorecard")
         held_back = scorecard.where("NOT passed")
         evidence = {
             "scorecard": scorecard,
             "held_back_matches": tables.matches.join(held_back, "match_id", "left_semi"),
             "held_back_failures": failures.join(held_back, "match_id", "left_semi"),
         }
-        validated.commit(keep_matches(tables, scorecard.where("passed"))._asdict() | evidence, reset=True)
+        validated.clear()
+        validated.commit(keep_matches(tables, scorecard.where("passed"))._asdict() | evidence)
     return validated.read("scorecard")
 
 
+def refresh_scorecard(tables: Tables, saved: PublishedTables) -> DataFrame:
+    """Check the matches in `tables`, let their rows replace or join those of the saved `scorecard`, and return it.
+
+    Pass the whole store the first time and only the loaded matches afterwards. Passing the same matches twice
+    changes nothing.
+    """
+    rechecked = checkpoint(match_scorecard(tables.matches, failure_tallies(tables)))
+    saved.commit({"scorecard": Replace(rechecked, BY_MATCH)})
+    return saved.read("scorecard")
+
+
+def refresh_scorecard_after_load(store: MatchStore, saved: PublishedTables) -> DataFrame:
+    """Recheck what the store's latest load wrote, reading only those seasons. Without a scorecard, check everything."""
+    if "scorecard" not in saved:
+        return refresh_scorecard(store.tables, saved)
+    written = store.read("verdicts").where(WAS_WRITTEN)
+    return refresh_scorecard(keep_matches(store.seasons_of(written), written), saved)
+
+
+def release_batch(landing: Landing, store: MatchStore, xg_key: str | None = None) -> DataFrame:
+    """Load only the matches on which no check's count rises, so a new match must be clean. Returns the decisions.
+
+    The others stay as they are stored, or absent. They are listed in the store's `held_back_matches`, with their
+    failing rows in `held_back_failures`, until a later batch releases them. All of it is one commit.
+    """
+    ingest(landing, store, xg_key=xg_key, gate=_no_check_gets_worse)
+    return store.read("release_decisions")
+
+
+def _no_check_gets_worse(incoming: Tables, store: MatchStore) -> Release:
+    candidates = stage(incoming.matches, "candidates")
+    incoming, seasons = incoming._replace(matches=candidates), store.seasons_of(candidates)
+    stored = keep_matches(seasons, stage(seasons.matches.join(candidates, "match_id", "left_semi"), "known-candidates"))
+    changes = failure_changes(failure_tallies(stored), failure_tallies(incoming), candidates)
+    decisions = stage(release_decisions(changes, candidates), "decisions")
+    held_back = keep_matches(incoming, decisions.where("NOT released"))
+    evidence = {"held_back_matches": held_back.matches, "held_back_failures": failing_rows(held_back)}
+    replaced = {name: Replace(rows, BY_MATCH, keys_from="release_decisions") for name, rows in evidence.items()}
+    return Release(decisions.where("released"), replaced | {"release_decisions": decisions})
+
+
 class Regression(NamedTuple):
     """Whether a batch leaves every match at most as faulty as it was, and what it changes per check."""
 
@@ -43,22 +93,19 @@ def check_batch(landing: Landing, tables: Tables, output: PublishedTables) -> Re
 
     Publishes the `summary`, the `verdict`, and as `regressions` the failing rows of the matches that would get worse.
     """
-
-    def check_incoming() -> tuple[DataFrame, DataFrame]:
-        batch = assess_batch(landing, tables.events, TYPED_EVENT_COLUMNS)
-        return stage(failing_rows(batch.incoming(tables.matches)), "incoming-failures"), batch.loaded_ids
-
-    def check_stored() -> DataFrame:
-        return stage(failing_rows(tables).drop("failing_row"), "stored-failures")
-
     with temporary_stages(output.spark):
-        (incoming, loaded_ids), stored = concurrently(output.spark, check_incoming, check_stored)
-        changes = checkpoint(failure_changes(stored, incoming, loaded_ids))
+        batch, stored = concurrently(
+            output.spark,
+            lambda: assess_batch(landing, tables.events, TYPED_EVENT_COLUMNS),
+            lambda: checkpoint(failure_tallies(tables).where("failures > 0")),
+        )
+        incoming = batch.incoming(tables.matches)
+        changes = stage(failure_changes(stored, failure_tallies(incoming), batch.loaded_ids), "changes")
         worse = changes.where("after > before")
         output.commit(
             {
                 "summary": regression_summary(changes),
-                "regressions": incoming.join(worse, "match_id", "left_semi"),
+                "regressions": failing_rows(keep_matches(incoming, worse)),
                 "verdict": worse.selectExpr("count(*) = 0 AS passed", "count(DISTINCT match_id) AS matches_worse"),
             }
         )

@@ -2,59 +2,64 @@
 
 A job writes its rows to fresh folders under `data/` and then adds one numbered file under `versions/` that
 lists the folders of every table. Until that file exists nothing has changed, so a job that dies can simply be
-run again. Published files are never rewritten or deleted. One job at a time may write to a root.
+run again. A large table has a folder per slice, and a change writes only the slices that it touches. Reading is
+always one plain scan. Published files are never changed or deleted. One job at a time may write to a root.
 """
 
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pitchframe import filesystem
-from pitchframe.functions.frames import union_all
+from pitchframe import filesystem, session
 from pitchframe.workspace import concurrently
 
-# At this many parts a table's newest ones are merged, which keeps its read plan short.
-MAX_PARTS = 16
+# The column that names a row's slice while it is written, and the one slice of a table that is not cut up.
+SLICE = "slice"
+WHOLE = ""
 
-# A part is spared the merge while it is this many times as large as all newer parts together.
-_SPARED_RATIO = 10
+
+@dataclass(frozen=True)
+class Rewrite:
+    """The new contents of some `slices`, by default of all. Each row names its slice in the column `slice`."""
+
+    rows: DataFrame
+    slices: Collection[str] | None = None
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Rows that take the place of a table's earlier rows with the same `key`, leaving all others where they lie.
+    """Rows that take the place of a table's earlier rows with the same `key`.
 
     With `keys_from`, the keys to clear are those of another table's rows in the same commit. That is how a key
-    ends up with no rows at all.
+    ends up with no rows at all. A table too large to write anew each time is cut into `buckets` by its key.
     """
 
     rows: DataFrame
     key: tuple[str, ...]
     keys_from: str | None = None
+    buckets: int = 1
 
 
-class _Part(TypedDict):
-    """A folder of rows, their schema, and the folder whose keys they replace in all older parts."""
-
-    rows: str
-    schema: str
-    keys: str
+Changes = dict[str, DataFrame | Replace | Rewrite]
 
 
 class _Table(TypedDict):
-    key: list[str]
-    parts: list[_Part]
+    schema: dict
+    folders: dict[str, str]
 
 
 class PublishedTables:
     """The tables under `root` as of one version, by default the latest. Version 0 has no tables."""
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
-        self.spark = spark
+        self.spark = session.prepare(spark)
         self.root = root
         self.version = self._latest_version() if version is None else version
         listing = json.loads(filesystem.read_text(spark, self._version_file(self.version))) if self.version else {}
@@ -64,85 +69,79 @@ class PublishedTables:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows. They stay the same whatever is published afterwards."""
+    def folders(self, name: str) -> dict[str, str]:
+        """Where each slice of a table lies. Own folders are recorded relative to the root, so the root can move."""
         if name not in self:
             raise LookupError(f"No table '{name}' is published in {self.root}. It has: {sorted(self._tables)}")
-        return self._combine(name, **self._tables[name])
+        recorded = self._tables[name]["folders"].items()
+        return {part: f"{self.root}/{folder}" if folder.startswith("data/") else folder for part, folder in recorded}
+
+    def read(self, name: str, slices: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its slices. They stay the same whatever is published afterwards."""
+        folders = [folder for part, folder in self.folders(name).items() if slices is None or part in slices]
+        return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
 
-    def commit(self, changes: dict[str, DataFrame | Replace], note: dict | None = None, reset: bool = False) -> None:
+    def clear(self) -> None:
+        """Let the next commit start from no tables. Until then, other readers see no change."""
+        self._tables, self.note = {}, {}
+
+    def commit(self, changes: Changes, note: dict | None = None) -> None:
         """Write the changes and publish them as one version, with a `note` on the writer's progress.
 
-        A plain DataFrame becomes the whole table. Tables that are not named stay, unless `reset` is set.
+        A plain DataFrame becomes the whole table. Tables that are not named stay.
         """
         folder = f"data/{self.version + 1}-{uuid.uuid4().hex}"
-        tables = {} if reset else dict(self._tables)
-        writes = []
-        for name, change in changes.items():
-            if isinstance(change, DataFrame):
-                change = Replace(change, key=())
-            rows = self._on_write(name, change.rows)
-            part = _Part(rows=f"{folder}/{name}", schema=_ddl(rows), keys=f"{folder}/{change.keys_from or name}")
-            earlier = tables[name]["parts"] if change.key and name in tables else []
-            tables[name] = _Table(key=list(change.key), parts=[*earlier, part])
-            writes.append(partial(rows.write.parquet, self._location(part["rows"])))
-        concurrently(self.spark, *writes)
-
-        for name in changes:
-            if len(tables[name]["parts"]) >= MAX_PARTS:
-                tables[name] = self._merge_newest(name, f"{folder}/{name}-merged", **tables[name])
-        self._publish(tables, note or {})
+        writes = (partial(self._write, name, changes, f"{folder}/{name}") for name in changes)
+        written = concurrently(self.spark, *writes)
+        self._publish(self._tables | dict(zip(changes, written)), note or {})
 
     def attach(self, sources: dict[str, tuple[str, str]]) -> None:
         """Start afresh from Parquet tables that lie elsewhere, each given as (path, schema), without copying them."""
         tables = {}
-        for name, (path, schema) in sources.items():
-            location = filesystem.qualified(self.spark, path)
-            tables[name] = _Table(key=[], parts=[_Part(rows=location, schema=schema, keys=location)])
+        for name, (path, ddl) in sources.items():
+            folders = {WHOLE: filesystem.qualified(self.spark, path)}
+            tables[name] = _Table(schema=StructType.fromDDL(ddl).jsonValue(), folders=folders)
         self._publish(tables, {})
 
-    def _on_read(self, name: str, rows: DataFrame) -> DataFrame:
-        """For subclasses: adapt a part of a table as it is read."""
-        return rows
-
-    def _on_write(self, name: str, rows: DataFrame) -> DataFrame:
-        """For subclasses: shape rows before they are written."""
-        return rows
-
-    def _combine(self, name: str, key: list[str], parts: list[_Part]) -> DataFrame:
-        """The rows of each part without the keys that newer parts replaced."""
-        current = []
-        for position, part in enumerate(parts, start=1):
-            rows = self._on_read(name, self._scan([part], "rows"))
-            if newer := parts[position:]:
-                rows = rows.join(self._scan(newer, "keys").select(*key), key, "left_anti").select(*rows.columns)
-            current.append(rows)
-        return union_all(current)
-
-    def _merge_newest(self, name: str, folder: str, key: list[str], parts: list[_Part]) -> _Table:
-        """The table with its newest parts written as one. Small changes never cause a large part to be rewritten."""
-        sizes = [filesystem.size(self.spark, self._location(part["rows"])) for part in parts]
-        spared = 0
-        while spared < len(parts) - 2 and sizes[spared] > _SPARED_RATIO * sum(sizes[spared + 1 :]):
-            spared += 1
-        rows = self._on_write(name, self._combine(name, key, parts[spared:]))
-        merged = _Part(rows=f"{folder}/rows", schema=_ddl(rows), keys=f"{folder}/keys")
-        rows.write.parquet(self._location(merged["rows"]))
-        self._scan(parts[spared:], "keys").select(*key).distinct().write.parquet(self._location(merged["keys"]))
-        return _Table(key=key, parts=[*parts[:spared], merged])
+    def _write(self, name: str, changes: Changes, folder: str) -> _Table:
+        change = changes[name]
+        if isinstance(change, Replace):
+            keys = changes[change.keys_from or name]
+            keys = keys if isinstance(keys, DataFrame) else keys.rows
+            change = self._merged(name, change, keys.select(*change.key))
+        if isinstance(change, DataFrame):
+            change.write.parquet(f"{self.root}/{folder}")
+            return _Table(schema=change.schema.jsonValue(), folders={WHOLE: folder})
+
+        change.rows.write.partitionBy(SLICE).parquet(f"{self.root}/{folder}")
+        earlier = self._tables[name]["folders"] if name in self and change.slices is not None else {}
+        folders = {part: kept for part, kept in earlier.items() if part not in change.slices}
+        for child in filesystem.subfolders(self.spark, f"{self.root}/{folder}"):
+            folders[child.removeprefix(f"{SLICE}=")] = f"{folder}/{child}"
+        return _Table(schema=change.rows.drop(SLICE).schema.jsonValue(), folders=folders)
+
+    def _merged(self, name: str, change: Replace, keys: DataFrame) -> DataFrame | Rewrite:
+        """The new rows together with the earlier ones that stay in the touched buckets."""
+
+        def with_kept(slices: set[str] | None) -> DataFrame:
+            if name not in self:
+                return change.rows
+            return change.rows.unionByName(self.read(name, slices).join(keys, list(change.key), "left_anti"))
+
+        if change.buckets == 1:
+            return with_kept(None)
+        suffix = f"-of-{change.buckets}"
+        bucket = F.concat(F.pmod(F.xxhash64(*change.key), F.lit(change.buckets)), F.lit(suffix))
+        touched = {row[0] for row in keys.select(bucket).distinct().collect()}
+        if name in self:
+            touched |= {part for part in self.folders(name) if not part.endswith(suffix)}
+        return Rewrite(with_kept(touched).withColumn(SLICE, bucket).hint("rebalance", SLICE), touched)
 
     def _publish(self, tables: dict[str, _Table], note: dict) -> None:
         listing = json.dumps({"tables": tables, "note": note}, indent=1)
         filesystem.publish_text(self.spark, self._version_file(self.version + 1), listing)
         self.version, self._tables, self.note = self.version + 1, tables, note
 
-    def _scan(self, parts: list[_Part], folders: str) -> DataFrame:
-        return self.spark.read.schema(parts[-1]["schema"]).parquet(*(self._location(part[folders]) for part in parts))
-
-    def _location(self, folder: str) -> str:
-        """Own folders are recorded relative to the root, so that the root can move."""
-        return f"{self.root}/{folder}" if folder.startswith("data/") else folder
-
     def _version_file(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
@@ -155,7 +154,3 @@ class PublishedTables:
             else:
                 stride //= 2
         return version
-
-
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)

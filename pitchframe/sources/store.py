@@ -1,52 +1,97 @@
-"""The match store: matches, lineups and events as Parquet tables that always change together."""
+"""The match store: matches, lineups and events as Parquet tables with a folder per season, which change together."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchframe.functions.payload import with_payload_fields
+from pitchframe.operators.merge import delete_matches
 from pitchframe.schema import EVENTS, LINEUPS, MATCHES, PROMOTED_EVENTS, Tables
-from pitchframe.sources.published import PublishedTables, Replace
+from pitchframe.sources.published import SLICE, WHOLE, Changes, PublishedTables, Rewrite
+from pitchframe.workspace import checkpoint
 
 _SPECS = {spec.name: spec for spec in (MATCHES, LINEUPS, PROMOTED_EVENTS)}
 
 # The order of rows within a file. Most jobs read a few event types only, which Parquet statistics then find.
 _FILE_ORDER = {
-    "matches": ("competition_id", "season_id", "match_id"),
+    "matches": ("match_id",),
     "lineups": ("match_id", "player_id"),
     "events": ("event_type", "match_id", "idx"),
 }
 
+# A match never changes its season. Lineups and events whose match the store lacks have a folder of their own.
+_SEASON = f"concat(competition_id, '_', season_id) AS {SLICE}"
+_NO_SEASON = "none"
+
 BY_MATCH = ("match_id",)
 
 
 class MatchStore(PublishedTables):
     """A store at `root`. A root that nothing has been written to is an empty store."""
 
-    def table(self, name: str) -> DataFrame:
-        return self.read(name) if name in self else _SPECS[name].empty(self.spark)
+    def table(self, name: str, slices: Collection[str] | None = None) -> DataFrame:
+        return _conformed(name, self.read(name, slices)) if name in self else _SPECS[name].empty(self.spark)
 
     @property
     def tables(self) -> Tables:
         return Tables(*map(self.table, Tables._fields))
 
     def adopt(self, matches: str, lineups: str, events: str) -> None:
-        """Make the store hold three existing Parquet tables. They are read in place and never changed."""
+        """Make the store hold three existing Parquet tables. They are read in place and never changed.
+
+        The first load or withdrawal copies them into season folders. Later ones write only the seasons they touch.
+        """
         self.attach(
             {"matches": (matches, MATCHES.ddl), "lineups": (lineups, LINEUPS.ddl), "events": (events, EVENTS.ddl)}
         )
 
-    def compact(self) -> None:
-        """Rewrite each table as one part, so that reads need no join and adopted events get promoted columns."""
-        self.commit(self.tables._asdict(), self.note)
+    def commit(self, changes: Changes, note: dict | None = None) -> None:
+        """As for any published tables. Three whole tables are cut into season folders on the way."""
+        whole = Tables(*map(changes.get, Tables._fields))
+        laid_out = _by_season(whole) if all(isinstance(rows, DataFrame) for rows in whole) else {}
+        super().commit(changes | laid_out, note)
+
+    def seasons_of(self, match_ids: DataFrame) -> Tables:
+        """The tables as far as they lie in the folders that can hold the given stored matches."""
+        return self._in_folders(_folders_of(self.table("matches").join(match_ids, "match_id", "left_semi")))
+
+    def replacing(self, incoming: Tables) -> Changes:
+        """The changes that give each incoming match exactly its incoming rows."""
+        incoming = incoming._replace(matches=checkpoint(incoming.matches))
+        if "matches" not in self:
+            return _by_season(incoming)
+        touched = _folders_of(incoming.matches)
+        kept = delete_matches(self._in_folders(touched), incoming.matches)
+        merged = (old.union(_conformed(name, new)) for name, old, new in zip(Tables._fields, kept, incoming))
+        return _by_season(Tables(*merged), touched)
+
+    def deleting(self, match_ids: DataFrame) -> Changes:
+        """The changes that remove the given matches with their lineups and events."""
+        touched = _folders_of(self.table("matches").join(match_ids, "match_id", "left_semi"))
+        return _by_season(delete_matches(self._in_folders(touched), match_ids), touched)
+
+    def _in_folders(self, slices: set[str]) -> Tables:
+        return Tables(*(self.table(name, slices) for name in Tables._fields))
+
+
+def _by_season(tables: Tables, slices: Collection[str] | None = None) -> Changes:
+    """The changes that write `tables` in place of the given season folders, by default of all."""
+    seasons = tables.matches.selectExpr("match_id", _SEASON).dropDuplicates(["match_id"])
+
+    def laid_out(name: str, rows: DataFrame) -> DataFrame:
+        placed = _conformed(name, rows).join(seasons, "match_id", "left")
+        placed = placed.select(*_SPECS[name].columns, F.coalesce(SLICE, F.lit(_NO_SEASON)).alias(SLICE))
+        # Rebalancing gives a small season one file and splits a large one over many tasks.
+        return placed.hint("rebalance", SLICE).sortWithinPartitions(SLICE, *_FILE_ORDER[name])
+
+    return {name: Rewrite(laid_out(name, rows), slices) for name, rows in tables._asdict().items()}
 
-    def _on_read(self, name: str, rows: DataFrame) -> DataFrame:
-        return with_payload_fields(rows) if name == "events" else rows
 
-    def _on_write(self, name: str, rows: DataFrame) -> DataFrame:
-        if name not in _SPECS:
-            return rows
-        return _SPECS[name].conform(self._on_read(name, rows)).sortWithinPartitions(*_FILE_ORDER[name])
+def _conformed(name: str, rows: DataFrame) -> DataFrame:
+    return _SPECS[name].conform(with_payload_fields(rows) if name == "events" else rows)
 
 
-def replacing_matches(incoming: Tables) -> dict[str, Replace]:
-    """The changes that give each incoming match exactly its incoming rows, and write nothing of any other match."""
-    return {name: Replace(rows, BY_MATCH, keys_from="matches") for name, rows in incoming._asdict().items()}
+def _folders_of(matches: DataFrame) -> set[str]:
+    """The names of the folders that may hold rows of `matches`: no more than the version file lists anyway."""
+    return {WHOLE, _NO_SEASON, *(row[0] for row in matches.selectExpr(_SEASON).distinct().collect())}

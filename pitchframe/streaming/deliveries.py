@@ -15,11 +15,12 @@ from pitchframe.operators.documents import OPENS_FILE, distinct_deliveries
 from pitchframe.operators.merge import CORRECTABLE, SETTLED
 from pitchframe.operators.records import event_records, listing_records
 from pitchframe.operators.scorecards import failure_counts, label_failures
+from pitchframe.operators.tallies import tallies_of
 from pitchframe.operators.verdicts import record_faults
 from pitchframe.schema import MATCHES, PROMOTED_EVENTS, TYPED_EVENT_COLUMNS
-from pitchframe.sources.published import PublishedTables, Replace
+from pitchframe.sources.published import Changes, PublishedTables, Replace
 from pitchframe.sources.store import BY_MATCH
-from pitchframe.streaming.sink import Changes, merge_into, publish_stream
+from pitchframe.streaming.sink import merge_into, publish_stream
 from pitchframe.workspace import stage
 
 BY_DELIVERY = ("delivery_id",)
@@ -61,11 +62,16 @@ def _assess_event_files(batch: DataFrame, event_columns: Sequence[str]) -> _Even
     return _EventDeliveries(records, faults, verdicts)
 
 
-def ingest_events(event_files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def ingest_events(
+    event_files: DataFrame, root: str, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Keep `events` current with each match's newest acceptable delivery, which `sources` names.
 
     A bad correction goes to `quarantine` and leaves the last good version; a late older delivery changes nothing.
+    A micro-batch rewrites the `buckets` of its matches, so there should be many more of them than it has files. The
+    default is the session's number of shuffle partitions.
     """
+    buckets = buckets or int(event_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def changes(batch: DataFrame, tables: PublishedTables) -> Changes:
         deliveries = _assess_event_files(batch, PROMOTED_EVENTS.columns)
@@ -77,7 +83,7 @@ def ingest_events(event_files: DataFrame, root: str, every: str | None = None) -
         winners = stage(newest.select("match_id", "offered.*"), "newest-deliveries")
         return {
             "sources": Replace(winners, BY_MATCH),
-            "events": Replace(PROMOTED_EVENTS.conform(deliveries.events_of(winners)), BY_MATCH, keys_from="sources"),
+            "events": Replace(PROMOTED_EVENTS.conform(deliveries.events_of(winners)), BY_MATCH, "sources", buckets),
             "quarantine": Replace(deliveries.faults, BY_DELIVERY),
         }
 
@@ -115,7 +121,7 @@ def delivery_checks(event_files: DataFrame, root: str, every: str | None = None)
         events = deliveries.events_of(verdicts.where("acceptable")).withColumn("match_id", F.col("delivery_id"))
         failures = label_failures({check: check.function(events) for check in EVENT_CHECKS})
         failures = stage(failures.withColumnRenamed("match_id", "delivery_id"), "delivery-failures")
-        counts = failures.groupBy("delivery_id").agg(*failure_counts(EVENT_CHECKS))
+        counts = tallies_of(failures).groupBy("delivery_id").agg(*failure_counts(EVENT_CHECKS))
         results = verdicts.join(counts, "delivery_id", "left").selectExpr(
             "delivery_id", "match_id", "acceptable", *(f"IF(acceptable, coalesce({n}, 0), NULL) AS {n}" for n in names)
         )

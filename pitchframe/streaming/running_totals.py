@@ -21,9 +21,9 @@ from pitchframe.operators.pressing import COUNTS, SIDE_COUNTS, pressing_counts,
 from pitchframe.operators.shots import shot_events, shot_features, shot_totals
 from pitchframe.operators.sides import team_matches, with_team_totals
 from pitchframe.sources.model_file import load_model, save_model
-from pitchframe.sources.published import PublishedTables, Replace
+from pitchframe.sources.published import Changes, PublishedTables, Replace
 from pitchframe.sources.store import BY_MATCH
-from pitchframe.streaming.sink import Changes, add_to_totals, publish_stream
+from pitchframe.streaming.sink import add_to_totals, publish_stream
 
 
 def goal_reconciliation(events: DataFrame, matches: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchframe.sources.published import PublishedTables, Replace
+from pitchframe.sources.published import Changes, PublishedTables
 from pitchframe.workspace import checkpoint, temporary_stages
 
-Changes = dict[str, DataFrame | Replace]
-
 # State is never evicted, so it is kept off the heap, and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

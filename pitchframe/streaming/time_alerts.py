@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchframe.operators.timeline import BLOCK_SIZE, PERIOD, TOLERANCE_MS
-from pitchframe.sources.published import PublishedTables, Replace
-from pitchframe.streaming.sink import Changes, publish_stream
+from pitchframe.sources.published import Changes, PublishedTables, Replace
+from pitchframe.streaming.sink import publish_stream
 from pitchframe.workspace import checkpoint
 
 _BLOCK = (*PERIOD, "block")

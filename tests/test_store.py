@@ -1,19 +1,21 @@
 """Publishing, and what loads and maintenance jobs leave in the store."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from pitchframe import DataFolder, MatchStore, filesystem
 from pitchframe.functions.frames import small_table
 from pitchframe.operators.checks import CHECKS
-from pitchframe.operators.merge import keep_matches
+from pitchframe.operators.merge import keep_matches, replace_match_rows, upsert_matches
 from pitchframe.operators.verdicts import assess_batch
+from pitchframe.plans.end_to_end import raw_files_to_reports
 from pitchframe.plans.ingest import LoadStopped, ingest
 from pitchframe.plans.maintenance import ConstraintViolation, reset_store, withdraw_matches
 from pitchframe.plans.pressing import refresh_ppda
-from pitchframe.plans.quality import publish_validated
-from pitchframe.schema import EVENTS, PROMOTED_COLUMNS
-from pitchframe.sources import published
+from pitchframe.plans.quality import check_batch, publish_validated, release_batch
+from pitchframe.schema import EVENTS, PROMOTED_COLUMNS, PROMOTED_EVENTS, Tables
 from pitchframe.sources.published import PublishedTables, Replace
 from pitchframe.sources.raw_folder import read_raw_folder, write_raw_folder
 from tests.support.dataset import Dataset, assert_same, rows_of, run_sql
@@ -43,6 +45,13 @@ def only_matches(tables: dict, match_ids: set) -> dict:
     return {name: [row for row in tables[name] if row["match_id"] in match_ids] for name in stored}
 
 
+def worse_matches(dataset: Dataset, known_only: bool = False) -> set[int]:
+    known = {row["match_id"] for row in dataset.tables["stored_matches"]}
+    states = only_matches(dataset.tables, known) if known_only else dataset.tables, dataset.reload.after
+    before, after = (Counter(tuple(row.values()) for row in run_sql("shared/failures", state)) for state in states)
+    return {match_id for _, match_id in after - before} & dataset.reload.loaded
+
+
 @pytest.fixture
 def data(spark, hostile):
     return DataFolder(spark, hostile.path)
@@ -65,21 +74,15 @@ def test_replacing_keys_leaves_other_rows_and_earlier_readers_alone(spark, tmp_p
     assert len(contents(reader, "rows")) == 4
 
 
-@pytest.mark.parametrize(("base_rows", "base_is_spared"), [(6, False), (20_000, True)])
-def test_merging_parts_keeps_removals_and_spares_a_large_base(spark, tmp_path, monkeypatch, base_rows, base_is_spared):
-    monkeypatch.setattr(published, "MAX_PARTS", 3)
-    tables = PublishedTables(spark, str(tmp_path))
-    tables.commit({"rows": spark.range(base_rows, numPartitions=1).selectExpr("int(id) AS key", "'old' AS value")})
-    base_files = set(tables.read("rows").inputFiles())
-    tables.commit({"rows": Replace(pairs(spark), ("key",), keys_from="gone"), "gone": pairs(spark, (4, None))})
-    for number in range(5):
-        tables.commit({"rows": Replace(pairs(spark, (number % 3, str(number))), ("key",))})
-
-    rows = contents(PublishedTables(spark, str(tmp_path)), "rows")
-    assert rows[:5] == [(0, "3"), (1, "4"), (2, "2"), (3, "old"), (5, "old")] and len(rows) == base_rows - 1
-    files = set(tables.read("rows").inputFiles())
-    assert (base_files <= files) == base_is_spared
-    assert len({path.rsplit("/", 1)[0] for path in files}) <= 3
+def test_a_bucketed_table_rewrites_only_touched_buckets_and_survives_a_new_count(spark, tmp_path):
+    tables, expected = PublishedTables(spark, str(tmp_path)), dict.fromkeys(range(40), "old")
+    tables.commit({"rows": pairs(spark, *expected.items())})
+    for key, buckets, untouched in (1, 4, 0), (2, 4, 3), (50, 4, 3), (3, 5, 0):
+        before = set(tables.folders("rows").values())
+        tables.commit({"rows": Replace(pairs(spark, (key, "new")), ("key",), buckets=buckets)})
+        expected[key] = "new"
+        assert contents(PublishedTables(spark, str(tmp_path)), "rows") == sorted(expected.items())
+        assert len(before & set(tables.folders("rows").values())) == untouched
 
 
 def test_a_writer_that_missed_a_version_is_refused(spark, tmp_path):
@@ -104,12 +107,57 @@ def test_a_load_appears_whole_and_changes_nothing_when_repeated(spark, hostile,
         assert_store_holds(MatchStore(spark, store.root), hostile.reload.after)
 
 
+def test_merging_a_batch_a_second_time_changes_nothing(hostile, data, store):
+    batch, tables = assess_batch(data.landing, data.events, PROMOTED_EVENTS.columns), data.tables
+    listings, players, events = (batch.accepted(rows.where("is_record")) for rows in batch.records)
+    for _ in range(2):
+        store.commit(store.replacing(batch.incoming(store.table("matches"))))
+        assert_store_holds(store, hostile.reload.after)
+
+        tables = Tables(
+            upsert_matches(tables.matches, listings),
+            replace_match_rows(tables.lineups, players, batch.loaded_ids).drop("origin"),
+            replace_match_rows(tables.events, events, batch.loaded_ids).drop("origin"),
+        )
+        for name, rows in tables._asdict().items():
+            assert_same(rows.drop("raw_json"), hostile.reload.after[f"stored_{name}"])
+
+
+def test_a_run_that_dies_while_resetting_leaves_the_earlier_store(spark, hostile, data, store, tmp_path):
+    broken = data.landing._replace(events=data.landing.events.withColumn("file_text", F.expr("string(1 DIV 0)")))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        raw_files_to_reports(broken, store, PublishedTables(spark, str(tmp_path / "reports")))
+    assert_store_holds(MatchStore(spark, store.root), hostile.tables)
+
+
+def test_a_gated_load_holds_worse_matches_back_with_their_failing_rows(spark, hostile, data, store):
+    held_back = worse_matches(hostile, known_only=True)
+    failing = [row for row in run_sql("shared/failures", hostile.reload.after) if row["match_id"] in held_back]
+    assert held_back and hostile.reload.loaded - held_back
+    for _ in range(2):
+        release_batch(data.landing, store)
+        assert store.version == 2
+    assert_store_holds(store, hostile.reload.store_with(hostile.reload.loaded - held_back))
+    assert_same(store.read("held_back_matches"), only_matches(hostile.reload.after, held_back)["stored_matches"])
+    assert_same(store.read("held_back_failures").drop("failing_row"), failing)
+
+
+def test_a_tried_batch_publishes_exactly_the_failing_rows_of_worse_matches(spark, hostile, data, tmp_path):
+    output, worse = PublishedTables(spark, str(tmp_path)), worse_matches(hostile)
+    assert not check_batch(data.landing, data.tables, output).passed
+    failing = [row for row in run_sql("shared/failures", hostile.reload.after) if row["match_id"] in worse]
+    assert_same(output.read("regressions").drop("failing_row"), failing)
+    assert contents(output, "verdict") == [(False, len(worse))]
+
+
 def test_a_strict_load_names_the_bad_match_and_a_restart_quarantines_it(spark, hostile, data, store):
     rejected = {m: status for m, status in hostile.reload.statuses.items() if status not in ("loaded", "skipped")}
     for _ in range(2):
         with pytest.raises(LoadStopped, match=f"Match {next(iter(rejected))} "):
             ingest(data.landing, store, strict=True)
     ingest(data.landing, store)
+    with pytest.raises(LoadStopped, match=f"Match {next(iter(rejected))} "):
+        ingest(data.landing, store, strict=True)
 
     assert_store_holds(store, hostile.reload.after)
     quarantine = rows_of(store.read("quarantine"))
@@ -159,6 +207,13 @@ def test_reset_refuses_rows_that_break_a_constraint(data, store, spoil, rule):
     assert store.version == version
 
 
+def test_every_refused_row_is_saved(spark, data, store):
+    with pytest.raises(ConstraintViolation) as refusal:
+        reset_store(data.tables._replace(events=data.events.union(data.events)), store)
+    assert refusal.value.path in str(refusal.value)
+    assert spark.read.parquet(refusal.value.path).count() == data.events.count()
+
+
 def test_exactly_the_clean_matches_are_published_as_validated(spark, sample, tmp_path):
     validated = MatchStore(spark, str(tmp_path))
     publish_validated(DataFolder(spark, sample.path).tables, validated)
