@@ -6,12 +6,14 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchframe import queries
 from pitchframe.operators.catalog import UnknownSeason
-from pitchframe.operators.merge import load_report
+from pitchframe.operators.merge import load_report, xg_coverage
+from pitchframe.operators.records import XG_KEY_SETTING, session_xg_key
 from pitchframe.plans import end_to_end, maintenance, quality, views
-from pitchframe.plans.ingest import LoadStopped, ingest
+from pitchframe.plans.ingest import WAS_WRITTEN, LoadStopped, ingest
 from pitchframe.plans.landing import plan_downloads
 from pitchframe.plans.xg import publish_xg_reports
 from pitchframe.schema import Landing
@@ -53,8 +55,20 @@ def fill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load landed files into a new or existing store, and count the matches per outcome."""
-    return ingest(_landing(spark, args), MatchStore(spark, args.store), args.strict).groupBy("status").count()
+    """Load landed files into a new or existing store, and count the matches and the shots without xG per outcome."""
+    store = MatchStore(spark, args.store)
+    verdicts = ingest(_landing(spark, args), store, args.strict)
+    if args.scorecard:
+        quality.refresh_scorecard_after_load(store, PublishedTables(spark, args.scorecard))
+    written = verdicts.where(WAS_WRITTEN)
+    outcomes = verdicts.join(xg_coverage(written, store.seasons_of(written).events), "match_id", "left")
+    shots = (F.sum(name).alias(name) for name in ("shots", "shots_without_xg"))
+    return outcomes.groupBy("status", "unchanged").agg(F.count("*").alias("matches"), *shots).orderBy("status")
+
+
+def release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load only the landed matches that get no worse in any check, and hold the others back."""
+    return quality.release_batch(_landing(spark, args), MatchStore(spark, args.store)).orderBy("released", "match_id")
 
 
 def try_batch(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,13 +87,6 @@ def withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.withdraw_matches(withdrawals, _existing_store(spark, args)).where("deleted")
 
 
-def compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite a store that many loads have changed, to speed up reading it."""
-    store = _existing_store(spark, args)
-    store.compact()
-    return load_report(store.tables)
-
-
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the failures of each quality check in a store."""
     return views.register_check_views(_existing_store(spark, args).tables)
@@ -109,14 +116,17 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a SQL statement over a store's store_*, qa_* and analytics_* views."""
-    views.register_views(_existing_store(spark, args).tables)
-    return spark.sql(args.statement)
+    """Run a SQL query over a store's store_*, qa_* and analytics_* views."""
+    tables = _existing_store(spark, args).tables
+    if args.save:
+        return views.export_query(tables, args.statement, PublishedTables(spark, args.save))
+    return views.run_query(tables, args.statement)
 
 
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a published table, such as a report or a store's quarantine."""
-    return PublishedTables(spark, args.root).read(args.table)
+    result = PublishedTables(spark, args.root).read(args.table)
+    return write_new_table(result, args.save) if args.save else result
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -152,28 +162,34 @@ def _parser() -> argparse.ArgumentParser:
         for option in locations:
             command.add_argument(option, required=True, help=_LOCATIONS[option])
         command.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
+        command.add_argument("--xg-key", help="the key of the provider's xG in a shot, wherever payloads are read")
         return command
 
     names = sorted(queries.by_name())
     add(manifest, "--out", landed=True).add_argument("--season", nargs=2, metavar=("COMPETITION", "SEASON"))
     add(fill, "--tables", "--store")
-    add(load, "--store", landed=True).add_argument("--strict", action="store_true", help="stop at the first bad match")
+    loading = add(load, "--store", landed=True)
+    loading.add_argument("--strict", action="store_true", help="stop at the first bad match")
+    loading.add_argument("--scorecard", help="folder of a scorecard to keep current")
+    add(release, "--store", landed=True)
     add(try_batch, "--store", "--out", landed=True)
     add(withdraw, "--tables", "--store")
-    add(compact, "--store")
     add(check, "--store")
     add(validate, "--store", "--out")
     add(ppda, "--store")
     add(xg, "--store", "--out")
     add(run_all, "--store", "--out", landed=True)
-    add(sql, "--store").add_argument("statement")
+    asking = add(sql, "--store")
+    asking.add_argument("statement")
+    asking.add_argument("--save", help="folder in which to publish the whole result, as the table 'result'")
     showing = add(show)
     showing.add_argument("root")
     showing.add_argument("table")
     querying = add(query)
     querying.add_argument("--tables", "--store", required=True, help="folder of Parquet input tables, or of a store")
     querying.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    querying.add_argument("--save", help="new folder for the whole result, as Parquet")
+    for command in (showing, querying):
+        command.add_argument("--save", help="new folder for the whole result, as Parquet")
     streams = [name for name in names if name.startswith("stream_")]
     add(stream, "--tables", "--out").add_argument("name", choices=streams)
     return parser
@@ -182,9 +198,17 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its result. Returns 1 if the data stopped the job."""
     args = _parser().parse_args(arguments)
+    spark = SparkSession.getActiveSession() or get_session()
+    usual_key = session_xg_key(spark)
+    spark.conf.set(XG_KEY_SETTING, args.xg_key or usual_key)
     try:
-        args.job(SparkSession.getActiveSession() or get_session(), args).show(args.rows, truncate=False)
+        args.job(spark, args).show(args.rows, truncate=False)
     except (FileNotFoundError, UnknownSeason, LoadStopped, BatchFailed, maintenance.ConstraintViolation) as problem:
         print(problem, file=sys.stderr)
+        if isinstance(problem, UnknownSeason):
+            for row in problem.available.toLocalIterator():
+                print(f"  {row.label}", file=sys.stderr)
         return 1
+    finally:
+        spark.conf.set(XG_KEY_SETTING, usual_key)
     return 0

@@ -143,3 +143,15 @@ def ppda_rolling_form(matches: DataFrame, events: DataFrame, span: int = 5) -> D
         "match_id", "side", "team_id", "match_date", "matches", *(f"recent_{name} AS {name}" for name in COUNTS)
     )
     return summed.withColumn("ppda", rounded_count_ratio(*COUNTS))
+
+
+def ppda_with_and_without_faults(matches: DataFrame, events: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Each team's totals and PPDA over all its matches, and over the `validated` ones that passed every check."""
+    sides = side_pressing(matches, events, "team").join(scorecard.select("match_id", "passed"), "match_id")
+    measures, columns = {"matches": "1", "opp_passes": "opp_passes", "def_actions": "def_actions"}, []
+    for scope, applies in (("all", "true"), ("validated", "passed")):
+        sums = {name: f"sum(IF({applies}, {measure}, 0))" for name, measure in measures.items()}
+        columns += [F.expr(summed).alias(f"{name}_{scope}") for name, summed in sums.items()]
+        columns.append(rounded_count_ratio(*(sums[name] for name in COUNTS)).alias(f"ppda_{scope}"))
+    totals = sides.groupBy("team").agg(*columns).where("ppda_all IS NOT NULL")
+    return totals.withColumn("ppda_shift", F.expr("round(ppda_validated - ppda_all, 2)"))

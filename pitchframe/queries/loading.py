@@ -1,15 +1,18 @@
 """Queries that write a store or one of its tables and report from what they read back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe.functions.frames import as_doubles
+from pitchframe.functions.frames import as_doubles, union_all
 from pitchframe.functions.payload import with_payload_fields
 from pitchframe.operators import merge
 from pitchframe.operators.verdicts import assess_batch
 from pitchframe.plans import end_to_end
 from pitchframe.plans.ingest import LoadStopped, ingest, listed_after
 from pitchframe.plans.maintenance import reset_store, withdraw_matches
+from pitchframe.plans.quality import release_batch
 from pitchframe.schema import EVENTS, PROMOTED_COLUMNS
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
@@ -81,6 +84,24 @@ def ingest_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def ingest_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the matches that get no worse in any check, and report each decision and what the store then holds."""
+    data = DataFolder(spark, data_dir)
+    store = _existing_store(data)
+    decisions = release_batch(data.landing, store)
+    return decisions.join(merge.load_report(store.tables).select("match_id", *_SCORES, *_SIZES), "match_id", "left")
+
+
+def load_xg_coverage(spark: SparkSession, data_dir: str, xg_keys: Sequence[str] = ("xg", "provider_xg")) -> DataFrame:
+    """Load the same files with one xG key after another, and report each match's shots without xG after each run."""
+    landing, store, reports = DataFolder(spark, data_dir).landing, _empty_store(spark), []
+    for run_no, xg_key in enumerate(xg_keys, start=1):
+        ingest(landing, store, xg_key=xg_key)
+        coverage = merge.xg_coverage(store.table("matches"), store.table("events"))
+        reports.append(coverage.select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(reports)
+
+
 def upsert_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches table with the landed batch merged in."""
     data = DataFolder(spark, data_dir)

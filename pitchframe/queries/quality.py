@@ -3,12 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.operators import audit, checks, defects, entities, scorecards, timing
-from pitchframe.plans.quality import check_batch, publish_validated
-from pitchframe.plans.views import register_check_views
+from pitchframe.operators.verdicts import assess_batch
+from pitchframe.plans.quality import check_batch, publish_validated, refresh_scorecard
+from pitchframe.plans.views import export_query, register_check_views
+from pitchframe.schema import TYPED_EVENT_COLUMNS
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.store import MatchStore
-from pitchframe.workspace import new_folder, write_new_table
+from pitchframe.workspace import concurrently, new_folder, write_new_table
+
+FAILURES_WITH_MATCHES = """
+WITH failures (check_name, match_id, idx, clock_minute, player_id, event_type) AS (
+    SELECT '1 goal_mismatch', match_id, NULL, NULL, NULL, NULL FROM qa_goal_mismatch
+    UNION ALL
+    SELECT '2 events_after_red_card', match_id, idx, clock_minute, player_id, event_type FROM qa_events_after_red_card
+    UNION ALL
+    SELECT '3 events_outside_sub_window', match_id, NULL, clock_minute, player_id, event_type
+    FROM qa_events_outside_sub_window
+    UNION ALL
+    SELECT '4 bad_pass_recipient', match_id, idx, clock_minute, player_id, NULL FROM qa_bad_pass_recipient
+    UNION ALL
+    SELECT '5 location_out_of_bounds', match_id, idx, clock_minute, NULL, event_type FROM qa_location_out_of_bounds
+    UNION ALL
+    SELECT '6 broken_related_events', match_id, idx, NULL, NULL, event_type FROM qa_broken_related_events
+    UNION ALL
+    SELECT '7 time_goes_backwards', match_id, idx, NULL, NULL, event_type FROM qa_time_goes_backwards
+    UNION ALL
+    SELECT '8 incomplete_shots', match_id, idx, clock_minute, player_id, NULL FROM qa_incomplete_shots
+)
+SELECT check_name, match_id, match_date, home_team, away_team, idx, clock_minute, player_id, event_type
+FROM failures LEFT JOIN store_matches USING (match_id)
+"""
 
 
 def goal_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +88,25 @@ def qa_match_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_validated(DataFolder(spark, data_dir).tables, MatchStore(spark, new_folder(spark, "validated")))
 
 
+def qa_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the scorecard, recheck only the matches that load, and show it with each match's earlier verdict."""
+    data, saved = DataFolder(spark, data_dir), PublishedTables(spark, new_folder(spark, "scorecard"))
+    before, batch = concurrently(
+        spark,
+        lambda: refresh_scorecard(data.tables, saved).selectExpr("match_id", "passed AS passed_before"),
+        lambda: assess_batch(data.landing, data.events, TYPED_EVENT_COLUMNS),
+    )
+    after = refresh_scorecard(batch.incoming(data.matches), saved)
+    loaded = batch.loaded_ids.selectExpr("match_id", "true AS rechecked")
+    return after.join(before, "match_id", "left").join(loaded, "match_id", "left").fillna(False, ["rechecked"])
+
+
+def sql_result_export(spark: SparkSession, data_dir: str, statement: str = FAILURES_WITH_MATCHES) -> DataFrame:
+    """Save the whole result of a SQL query over the tables and views, by default every failure with its match."""
+    output = PublishedTables(spark, new_folder(spark, "export"))
+    return export_query(DataFolder(spark, data_dir).tables, statement, output)
+
+
 def qa_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure counts and rates per season and check."""
     return scorecards.season_rates(DataFolder(spark, data_dir).tables)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.operators import links, possession, pressing, ratings, seasons, sides
+from pitchframe.operators.scorecards import match_scorecard
+from pitchframe.operators.tallies import failure_tallies
 from pitchframe.operators.verdicts import assess_batch
 from pitchframe.plans.pressing import ppda_changes, refresh_ppda
 from pitchframe.plans.views import register_ppda_view
@@ -76,6 +78,13 @@ def ppda_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return ppda_changes(before, refresh_ppda(loaded.matches, loaded.events, saved))
 
 
+def ppda_on_validated_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's PPDA on all matches and on those that pass every check, to show how far faults move it."""
+    tables = DataFolder(spark, data_dir).tables
+    scorecard = match_scorecard(tables.matches, failure_tallies(tables))
+    return pressing.ppda_with_and_without_faults(tables.matches, tables.events, scorecard)
+
+
 def pressing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's pressing and exposure to pressing, adjusted for all opponents at once."""
     data = DataFolder(spark, data_dir)

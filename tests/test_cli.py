@@ -7,7 +7,7 @@ import pytest
 from pitchframe import MatchStore
 from pitchframe.cli import main
 from pitchframe.sources.published import PublishedTables
-from tests.support.dataset import assert_same, run_sql
+from tests.support.dataset import Dataset, assert_same, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,28 @@ def test_manifest_of_one_season_or_the_labels_to_choose_from(spark, sample, raw,
     assert season["label"] in run("manifest", "--raw", raw, "--out", tmp_path, "--season", "No", "Such", status=1)
 
 
+def test_all_labels_of_a_large_catalog_come_back(spark, run, tmp_path):
+    entries = [dict(entry_no=number, competition_name=f"Cup {number:04d}", season_name="1") for number in range(1500)]
+    data, labels = Dataset.write(tmp_path, competitions=entries), [f"Cup {number:04d} | 1" for number in range(1500)]
+    printed = run("manifest", "--tables", data.path, "--out", tmp_path / "out", "--season", "No", "Such", status=1)
+    heading, *listed = map(str.strip, printed.splitlines())
+    assert str(tmp_path / "out") in heading and listed == labels
+    saved = PublishedTables(spark, f"{tmp_path}/out").read("available_labels")
+    assert sorted(row.label for row in saved.collect()) == labels
+
+
+def test_a_wrong_xg_key_shows_and_is_mended_by_loading_again(spark, sample, raw, run, tmp_path):
+    load = ("load", "--raw", raw, "--store", tmp_path / "store", "--scorecard", tmp_path / "card")
+    values = [row["shot_xg"] for row in sample.first_load.after["stored_events"] if row["event_type"] == "Shot"]
+    assert f"|{len(values)}|{len(values)}|" in run(*load, "--xg-key", "xg").replace(" ", "")
+    assert f"|{len(values)}|{values.count(None)}|" in run(*load).replace(" ", "")
+    scorecard = PublishedTables(spark, str(tmp_path / "card")).read("scorecard")
+    assert_same(scorecard, run_sql("qa_match_scorecard", sample.first_load.after))
+
+    assert "worse_checks" in run("release", "--raw", raw, "--store", tmp_path / "gated")
+    assert MatchStore(spark, str(tmp_path / "gated")).table("matches").count() == scorecard.where("passed").count()
+
+
 def test_load_check_and_analyse_step_by_step(spark, sample, raw, run, tmp_path):
     store, reports = tmp_path / "store", tmp_path / "reports"
     assert "Match " in run("load", "--raw", raw, "--store", store, "--strict", status=1)
@@ -53,7 +75,9 @@ def test_load_check_and_analyse_step_by_step(spark, sample, raw, run, tmp_path):
     assert "7 time_goes_backwards" in run("check", "--store", store)
     assert "def_actions" in run("ppda", "--store", store)
     assert "prev_ts_ms" in run("sql", "--store", store, "SELECT * FROM qa_time_goes_backwards")
-    run("compact", "--store", store)
+    run("sql", "--store", store, "SELECT * FROM qa_summary;", "--save", tmp_path / "summary")
+    run("show", tmp_path / "summary", "result", "--save", tmp_path / "plain")
+    assert_same(spark.read.parquet(str(tmp_path / "plain")), run_sql("qa_summary", sample.first_load.after))
     run("query", "ppda_ranking", "--store", store, "--save", tmp_path / "ranking")
     assert_same(spark.read.parquet(str(tmp_path / "ranking")), run_sql("ppda_ranking", sample.first_load.after))
     assert "own_auc" in run("xg", "--store", store, "--out", reports)

@@ -5,9 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pitchframe import DataFolder
 from pitchframe.operators.freeze_frames import FRAME_FEATURES
 from pitchframe.operators.shots import FEATURES
+from pitchframe.plans.xg import publish_xg_reports
 from pitchframe.queries import expected_goals
+from pitchframe.sources.published import PublishedTables
 from tests.support.dataset import assert_same, rows_of, runs
 from tests.support.plain_loader import grouped
 from tests.support.plain_model import PlainModel, bin_row, deciles, event_features, frame_features, measures
@@ -68,6 +71,16 @@ def test_model_report(result, scored):
     assert_same(result, [expected])
 
 
+def test_every_written_report(spark, dataset, shots, scored, tmp_path):
+    data, output = DataFolder(spark, dataset.path), PublishedTables(spark, str(tmp_path))
+    publish_xg_reports(data.events, data.lineups, output)
+    assert_same(output.read("xg_scores").select("match_id", "idx", "goal", "fold", "provider_xg", "own_xg"), scored)
+    assert_same(output.read("xg_coefficients"), PlainModel(shots).coefficients())
+    assert_same(output.read("xg_top_finishers").drop("own_xg"), dataset.sql("top_finishers"))
+    assert_same(output.read("xg_exclusions"), dataset.sql("xg_shot_exclusions"))
+    assert_same(expected_goals.xg_calibration(spark, dataset.path), rows_of(output.read("xg_calibration")))
+
+
 @runs("xg_calibration")
 def test_calibration_of_both_models(result, scored):
     expected = [row | {"model": model} for model in ("own", "provider") for row in deciles(scored, f"{model}_xg")]

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pitchframe.operators.checks import CHECKS
 from tests.support.dataset import assert_same, run_sql, runs
-from tests.support.plain_loader import grouped
+from tests.support.plain_loader import PlainLoad, grouped
 from tests.support.plain_model import PlainModel
 
 
@@ -87,6 +87,43 @@ def test_batch_regression_equals_checking_the_whole_store_twice(dataset, result)
     assert_same(result, expected)
 
 
+@runs("qa_incremental_refresh")
+def test_incremental_scorecard_equals_a_full_one(dataset, result):
+    before = {row["match_id"]: row["passed"] for row in dataset.sql("qa_match_scorecard")}
+    expected = [
+        row | {"passed_before": before.get(row["match_id"]), "rechecked": row["match_id"] in dataset.reload.loaded}
+        for row in run_sql("qa_match_scorecard", dataset.reload.after)
+    ]
+    assert_same(result, expected)
+
+
+@runs("ingest_quality_gate")
+def test_quality_gate_equals_comparing_two_full_scorecards(dataset, result):
+    load, decisions = dataset.reload, {}
+    states = [{row["match_id"]: row for row in run_sql("qa_match_scorecard", s)} for s in (load.before, load.after)]
+    for match_id in load.loaded:
+        stored, landed = ([state.get(match_id, {}).get(check.name, 0) for check in CHECKS] for state in states)
+        worse = sum(after > before for before, after in zip(stored, landed))
+        counts = dict(failures_stored=sum(stored), failures_landed=sum(landed), worse_checks=worse)
+        decisions[match_id] = counts | {"match_id": match_id, "released": not worse}
+    held = grouped(match_contents(load.store_with({m for m in decisions if decisions[m]["released"]})), "match_id")
+    absent = dict.fromkeys(["home_score", "away_score", "n_events", "n_players"])
+    assert_same(result, [decision | held.get(match_id, [absent])[0] for match_id, decision in decisions.items()])
+
+
+@runs("load_xg_coverage")
+def test_xg_coverage_after_a_wrong_key_and_the_right_one(dataset, result):
+    store, expected = dict.fromkeys(["stored_matches", "stored_lineups", "stored_events"], []), []
+    for run_no, xg_key in (1, "xg"), (2, "provider_xg"):
+        store = PlainLoad(dataset.tables | store, xg_key).after
+        events = grouped(store["stored_events"], "match_id", "event_type")
+        for match in store["stored_matches"]:
+            values = [shot["shot_xg"] for shot in events[match["match_id"], "Shot"]]
+            counts = dict(shots=len(values), shots_without_xg=values.count(None), total_xg=sum(filter(None, values)))
+            expected.append(match | counts | {"run_no": run_no})
+    assert_same(result, expected)
+
+
 @runs("raw_files_to_reports")
 def test_raw_files_to_reports(dataset, result):
     tables = dataset.first_load.after
