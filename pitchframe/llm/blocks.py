@@ -139,7 +139,8 @@ class Corpus:
         def send(key: tuple, rows: pa.Table) -> pa.Table:
             block = Block.of(key, rows)
             addresses, counts = np.unique(_addresses(hashes_of(block.texts), n_buckets), return_counts=True)
-            return pack(addresses >> 32, block.number, keys=addresses.astype(np.uint32), counts=counts.astype(np.uint32))
+            keys, counts = addresses.astype(np.uint32), counts.astype(np.uint32)
+            return pack(addresses >> 32, block.number, keys=keys, counts=counts)
 
         schema = packed_schema("keys", "counts")
         return self.rows.groupBy("block").applyInArrow(send, schema).groupBy("target").applyInArrow(_add_up, schema)

@@ -70,7 +70,6 @@ class _Token(NamedTuple):
     likeness: int
 
 
-@lru_cache(maxsize=1 << 18)
 def _described(piece: bytes) -> bytes:
     """The fields of a `_Token` as packed 32-bit numbers."""
     text = piece.decode()
@@ -88,6 +87,9 @@ def _described(piece: bytes) -> bytes:
     return np.array(token, np.uint32).tobytes()
 
 
+_remembered = lru_cache(maxsize=1 << 18)(_described)
+
+
 def _cue(word: str) -> int:
     """The number of a cue word, also as the last part of a name such as `db_password`. Otherwise 0."""
     return _CUE_OF.get(word.lower().rpartition("_")[2], 0)
@@ -109,7 +111,7 @@ class _Tokens:
     def __init__(self, texts: Texts):
         pieces, start = texts.split()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        described = b"".join([_described(piece) if len(piece) < 64 else _described.__wrapped__(piece) for piece in distinct])
+        described = b"".join([(_remembered if len(piece) < 64 else _described)(piece) for piece in distinct])
         table = np.frombuffer(described, np.int32).reshape(-1, len(_Token._fields)).T.copy()
         token = _Token(*table.take(np.asarray(pieces.indices), axis=1))
         self.text = np.searchsorted(texts.offsets, start, "right") - 1

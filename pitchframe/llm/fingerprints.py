@@ -61,7 +61,11 @@ def longest_common_extension(
 
 
 def spans_equal(
-    first: Column | str, first_start: Column | int, second: Column | str, second_start: Column | int, length: Column | int
+    first: Column | str,
+    first_start: Column | int,
+    second: Column | str,
+    second_start: Column | int,
+    length: Column | int,
 ) -> Column:
     """Whether two spans hold the same text. False if a number is null or negative, or a span passes its text's end."""
 

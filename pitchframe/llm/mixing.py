@@ -36,7 +36,7 @@ _LEVELS_PER_STAGE = 6
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, source and `size`, the number of words between ASCII white space. This is the only pass over the texts."""
+    """doc_id, source and `size`, the number of words between ASCII white space. No later step needs the texts."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
     rows = documents.where("doc_id IS NOT NULL").select("doc_id", text_digest(), "source", size.alias("size"))
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("doc_id").orderBy("digest", "source")))
@@ -96,7 +96,7 @@ def mix(
 
 
 def mixed_documents(documents: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The documents as `mix` scheduled them, each shard in order. `epoch`, `shard` and `position` are (re)placed last."""
+    """The documents as `mix` scheduled them, each shard in order. Columns named like the three it adds give way."""
     places = ["epoch", "shard", "position"]
     rows = one_row_per_id(documents.drop(*places), "source").join(schedule.select("doc_id", *places), "doc_id")
     return rows.repartition("shard").sortWithinPartitions("shard", "position")
@@ -107,7 +107,8 @@ def shard_quotas(quotas: DataFrame, shard_blocks: int = SHARD_BLOCKS, seed: int
 
     Every shard but the last gets `shard_blocks` blocks.
     """
-    root = checkpoint(quotas.selectExpr("array_sort(collect_list(struct(source, quota, 0L AS first, quota AS n))) runs"))
+    every_draw = "struct(source, quota, 0L AS first, quota AS n)"
+    root = checkpoint(quotas.selectExpr(f"array_sort(collect_list({every_draw})) AS runs"))
     n_shards = math.ceil(root.select(_total(F.col("runs"))).first()[0] / shard_blocks)
     nodes = root.selectExpr("0L AS shard", "runs")
     for depth, height in enumerate(reversed(range(max(n_shards - 1, 0).bit_length())), start=1):
@@ -133,7 +134,8 @@ def _halves(nodes: DataFrame, half: int, shard_blocks: int, seed: int) -> DataFr
         return _hypergeometric(urn["pool"], run["n"], urn["wanted"], noise, after)
 
     pool, nothing = _total(F.col("runs")), F.array().cast("array<bigint>")
-    urn = F.struct(pool.alias("pool"), F.least(pool, F.lit(half * shard_blocks)).alias("wanted"), nothing.alias("drawn"))
+    wanted = F.least(pool, F.lit(half * shard_blocks))
+    urn = F.struct(pool.alias("pool"), wanted.alias("wanted"), nothing.alias("drawn"))
     split = nodes.withColumn("drawn", F.aggregate("runs", urn, draw, lambda emptied: emptied["drawn"]))
 
     def child(shard: str, first: str, n: str) -> str:
@@ -154,16 +156,16 @@ def _hypergeometric(pool: Column, good: Column, draws: Column, noise: Column, th
     low = F.greatest(F.floor(mean - reach), draws + good - pool, F.lit(0))
     high = F.least(F.ceil(mean + reach), good, draws)
 
-    def state(log_weight: Column, key: Column, number: Column) -> Column:
-        return F.struct(log_weight.alias("log_weight"), F.struct(key.alias("key"), number.alias("number")).alias("best"))
+    def rival(key: Column, number: Column) -> Column:
+        return F.struct(key.alias("key"), number.alias("number"))
 
     def consider(so_far: Column, number: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(noise, number), 12) + 0.5) / 2.0**52
+        best = F.greatest(rival(so_far["log_weight"] - F.ln(-F.ln(uniform)), number), so_far["best"])
         ratio = (good - number) / (number + 1) * (draws - number) / (pool - good - draws + number + 1)
-        rival = state(so_far["log_weight"] + F.ln(ratio), so_far["log_weight"] - F.ln(-F.ln(uniform)), number)
-        return F.struct(rival["log_weight"].alias("log_weight"), F.greatest(rival["best"], so_far["best"]).alias("best"))
+        return F.struct((so_far["log_weight"] + F.ln(ratio)).alias("log_weight"), best.alias("best"))
 
-    start = state(F.lit(0.0), F.lit(-math.inf), low)
+    start = F.struct(F.lit(0.0).alias("log_weight"), rival(F.lit(-math.inf), low).alias("best"))
     return F.aggregate(F.sequence(low, high), start, consider, lambda end: then(end["best"]["number"]))
 
 

@@ -97,7 +97,9 @@ class Beliefs:
         )
 
 
-def fit(graph: Graph, labels: np.ndarray, n_labels: int, n_features: int, steps: int = 80, ridge: float = 0.1) -> Weights:
+def fit(
+    graph: Graph, labels: np.ndarray, n_labels: int, n_features: int, steps: int = 80, ridge: float = 0.1
+) -> Weights:
     """Raise the penalised likelihood of the labels with Adam, taking expected counts from belief propagation."""
     one_hot = np.eye(n_labels, dtype=np.float32)
     token, second = one_hot[:, labels], np.flatnonzero(graph.joined)

@@ -83,10 +83,12 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_dir: str) ->
     spark = documents.sparkSession
     rows = documents.selectExpr("doc_id", "xxhash64(doc_id, text) AS row_key", "coalesce(text, '') AS text")
     digest = F.unhex(F.sha2(tokenizer.normalised(well_formed("text")), 256)).alias("digest")
-    digests = stage(rows.select("doc_id", "row_key", F.expr("bigint(octet_length(text)) AS n_bytes"), digest), "digests")
+    n_bytes = F.expr("bigint(octet_length(text)) AS n_bytes")
+    digests = stage(rows.select("doc_id", "row_key", n_bytes, digest), "digests")
 
     distinct = digests.groupBy("digest").agg(F.min("row_key").alias("row_key"))
-    misses = stage(distinct.join(_cached(spark, tokenizer, cache_dir), "digest", "left_anti").select("row_key"), "misses")
+    unknown = distinct.join(_cached(spark, tokenizer, cache_dir), "digest", "left_anti")
+    misses = stage(unknown.select("row_key"), "misses")
     if not misses.isEmpty():
         # The digest is taken anew from the text that is encoded, so two rows with one key cannot mix up their counts.
         texts = rows.join(misses, "row_key", "left_semi").dropDuplicates(["row_key", "text"])

@@ -45,7 +45,8 @@ def test_fingerprints_are_equal_exactly_where_texts_are(spark):
 def test_likeness_sees_most_of_a_common_start_and_end(spark):
     chance = random.Random(1)
     base = "".join(chance.choices("abcdé😀 ", k=3000))
-    variants = [base[:cut] + "X" * chance.randrange(3) + base[cut + chance.randrange(900) :] for cut in range(0, 3000, 99)]
+    cuts = [(start, start + chance.randrange(900)) for start in range(0, 3000, 99)]
+    variants = [base[:start] + "X" * chance.randrange(3) + base[end:] for start, end in cuts]
     pairs = small_table(spark, list(product([base, "", None], [base, *ODD_TEXTS, *variants])), "a string, b string")
     for a, b, found in pairs.select("*", likeness(fingerprint("a"), fingerprint("b"))).collect():
         a, b = a or "", b or ""
@@ -58,7 +59,8 @@ def test_likeness_sees_most_of_a_common_start_and_end(spark):
 
 def test_span_questions_with_positions_of_every_kind(spark):
     texts, numbers = [None, "", "aé😀aé😀a", "😀aé😀"], [None, -1, 0, 1, 3, 4, 9]
-    cases = small_table(spark, list(product(texts, numbers, texts, numbers, numbers)), "a string, i int, b string, j int, n int")
+    rows = list(product(texts, numbers, texts, numbers, numbers))
+    cases = small_table(spark, rows, "a string, i int, b string, j int, n int")
     i, j, n = map(F.col, "ijn")
     answers = cases.select("*", longest_common_extension("a", "b", i, j), spans_equal("a", i, "b", j, n))
     for a, i, b, j, n, extension, equal in answers.collect():

@@ -36,7 +36,8 @@ def plain_components(texts: dict, threshold: Fraction = Fraction(3, 4), n: int =
 def families(seed: int) -> dict:
     """Families of near copies on both sides of the threshold, a drifting chain, shared boilerplate and odd texts."""
     chance = random.Random(seed)
-    texts, boilerplate, drifting = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO "], words(chance, 40), words(chance, 90)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO "]
+    boilerplate, drifting = words(chance, 40), words(chance, 90)
     for _ in range(25):
         base = words(chance, chance.randrange(3, 120))
         texts += [" ".join(edited(chance, base, chance.randrange(4))) for _ in range(chance.randrange(1, 14))]

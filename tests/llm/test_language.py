@@ -48,7 +48,8 @@ def test_normalising_keeps_texts_apart():
 def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, labelled, tmp_path):
     report = by_id(queries.language_predictions(spark, sample_dir()))
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in report.items())
-    held_out = [row for row in sample_rows("documents") if report[row["doc_id"]].held_out and row["text"] and row["lang"]]
+    usable = [row for row in sample_rows("documents") if row["text"] and row["lang"]]
+    held_out = [row for row in usable if report[row["doc_id"]].held_out]
     assert sum(report[row["doc_id"]].lang_pred == row["lang"] for row in held_out) >= 0.98 * len(held_out)
 
     misleading = labelled.withColumn("lang", F.expr("IF(crc32(string(doc_id)) % 3 = 1, 'xx', lang)")).repartition(3)
@@ -59,7 +60,8 @@ def test_held_out_accuracy_does_not_rest_on_held_out_labels(spark, labelled, tmp
 def test_odd_foreign_and_very_long_texts(spark, labelled):
     learned = learn_languages(labelled, bytes_per_language=20_000)
     assert set(map(len, learned.samples)) == {20_000}
-    prose = {lang: " ".join(row["text"] or "" for row in sample_rows("documents") if row["lang"] == lang) for lang in ("en", "de")}
+    rows = sample_rows("documents")
+    prose = {lang: " ".join(row["text"] or "" for row in rows if row["lang"] == lang) for lang in ("en", "de")}
     gibberish = "".join(random.Random(1).choices(string.ascii_lowercase + " ", k=500))
     texts = [None, "", "12 + 3 ½ 😀", "漢字のテキスト" * 9, gibberish, prose["en"][:30_000] + prose["de"] * 4]
     found = dict(documents(spark, texts).select("doc_id", identify_language("text", learned)).collect())
@@ -71,7 +73,8 @@ def test_odd_foreign_and_very_long_texts(spark, labelled):
 def test_ties_go_to_the_first_language_and_nothing_is_learned_from_nothing(spark):
     rows = documents(spark, ["the same long line of words in both languages"] * 4)
     tied = learn_languages(rows.withColumn("lang", F.expr("elt(int(doc_id) + 1, 'b', 'a', NULL, 'und')")))
-    assert [row[0][:2] for row in rows.select(identify_language("text", tied)).collect()] == [("a", pytest.approx(0.5))] * 4
+    found = [row[0][:2] for row in rows.select(identify_language("text", tied)).collect()]
+    assert found == [("a", pytest.approx(0.5))] * 4
 
     empty = documents(spark, []).withColumn("lang", F.lit("a"))
     assert rows.select(identify_language("text", learn_languages(empty))["lang"]).distinct().collect() == [("und",)]

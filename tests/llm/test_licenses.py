@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -17,7 +18,8 @@ BASE = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all",
 
 def plain_base(text: str | None) -> tuple:
     found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    hits = {at: label for at in range(len(found)) for key, label in BASE.items() if tuple(found[at : at + len(key)]) == key}
+    places = product(range(len(found)), BASE)
+    hits = {at: BASE[phrase] for at, phrase in places if tuple(found[at : at + len(phrase)]) == phrase}
     return len(found), len(hits), min(hits, default=None), max(hits, default=None), ",".join(sorted({*hits.values()}))
 
 
@@ -36,8 +38,14 @@ def test_the_report_equals_a_plain_word_search(spark, tmp_path):
 
 def test_terms_of_tags_and_notices(spark):
     expected = {
-        "é /* SPDX-License-Identifier: MIT OR GPL-2.0+ */ All rights reserved": ("permissive", ["gpl-2.0+", "mit", "reserved"]),
-        "SPDX-License-Identifier: MIT\nand more. spdx-license-identifier: (MPL-2.0)": ("weak-copyleft", ["mit", "mpl-2.0"]),
+        "é /* SPDX-License-Identifier: MIT OR GPL-2.0+ */ All rights reserved": (
+            "permissive",
+            ["gpl-2.0+", "mit", "reserved"],
+        ),
+        "SPDX-License-Identifier: MIT\nand more. spdx-license-identifier: (MPL-2.0)": (
+            "weak-copyleft",
+            ["mit", "mpl-2.0"],
+        ),
         "SPDX-License-Identifier: MIT AND": ("unknown", []),
         "GNU Lesser General\n# Public License": ("weak-copyleft", ["gpl", "lgpl"]),
         "Licensed under CC BY-NC 4.0": ("restricted", ["cc-by", "cc-by-nc"]),

@@ -63,7 +63,8 @@ def test_uneven_sources_with_odd_and_repeated_rows_mix_alike_on_every_run(spark,
 
 def test_the_report_on_the_sample_runs_no_python(spark):
     report = queries.source_mix(spark, sample_dir())
-    assert_is_the_mix_of(by_id(report), [(row["doc_id"], row["text"], row["source"]) for row in sample_rows("documents")])
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in sample_rows("documents")]
+    assert_is_the_mix_of(by_id(report), rows)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(report))
 
 

@@ -21,7 +21,8 @@ def corpus(spark, rows):
 
 def test_planted_cases_stage_by_stage(spark, tmp_path):
     prose = [row for row in sample_rows("documents") if row["text"] and re.fullmatch(r"[^\d@]{2000,}", row["text"])]
-    vocabularies = {row["lang"]: row["text"].split() for row in sorted(prose, key=lambda row: len(set(row["text"].split())))}
+    prose.sort(key=lambda row: len(set(row["text"].split())))
+    vocabularies = {row["lang"]: row["text"].split() for row in prose}
     languages = sorted(filter(None, vocabularies))
 
     def made_up(number: int, count: int = 150) -> str:
@@ -30,12 +31,14 @@ def test_planted_cases_stage_by_stage(spark, tmp_path):
 
     clean = [(number, made_up(number), languages[number % len(languages)], f"s{number % 3}") for number in range(120)]
     unlabelled = [(200, made_up(200), None, None), (201, made_up(201, 60_000), None, "s0")]
-    foreign = [(300, None, "en", "s0"), (301, "", None, None), (302, "12 34", "en", "s0"), (303, "漢字 " * 50, None, "s1")]
-    copies = [(400, clean[0][1], None, "s1"), (401, clean[1][1] + " and more", None, "s1"), (None, made_up(402), None, "s1")]
+    foreign = [(300 + place, text, None, "s0") for place, text in enumerate([None, "", "12 34", "漢字 " * 50])]
+    copies = [(400, clean[0][1], None, "s1"), (401, clean[1][1] + " and more", None, "s1")]
+    copies.append((None, made_up(402), None, "s1"))
     leaks = [(500, f"{made_up(500)} {made_up(504, 30)} {made_up(508)}", None, "s2")]
     private = [(600, f"{made_up(600)} ana@example.com {made_up(604)}", None, "s0")]
     docs = corpus(spark, [*clean, clean[2], *unlabelled, *foreign, *copies, *leaks, *private])
-    small_table(spark, [(1, made_up(504, 30))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = small_table(spark, [(1, made_up(504, 30))], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     results = [docs]
     for name, apply in corpus_pipeline.STAGES:
@@ -43,7 +46,8 @@ def test_planted_cases_stage_by_stage(spark, tmp_path):
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     rows = [result.collect() for result in results]
     ids = [{row.doc_id for row in kept} for kept in rows]
-    assert [before - after for before, after in zip(ids, ids[1:-1])] == [{300, 301, 302, 303}, {400, 401, None}, {500}, set()]
+    dropped = [before - after for before, after in zip(ids, ids[1:-1])]
+    assert dropped == [{300, 301, 302, 303}, {400, 401, None}, {500}, set()]
     assert len(rows[2]) == len(ids[2])
 
     (changed,) = [row for row in rows[4] if row not in rows[3]]

@@ -30,7 +30,8 @@ def library_counts(name: str, texts: list) -> list[int]:
 )
 def test_counts_equal_the_librarys_on_odd_texts(spark, tmp_path, name, by_word):
     chance = random.Random(1)
-    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301\0'.<|1Σİß😀漢", "  ", "'s", "word", "<|endoftext|>", "<|STARTOFTEXT|>"]
+    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́\0'.<|1Σİß😀漢", "  ", "'s", "word"]
+    parts += ["<|endoftext|>", "<|STARTOFTEXT|>"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=30)) for _ in range(500)), "many words " * 30_000]
     counted = count_tokens(documents(spark, texts), Tokenizer.from_file(vocabulary(name), by_word), f"{tmp_path}/cache")
     sizes = [len((text or "").encode()) for text in texts]

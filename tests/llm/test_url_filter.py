@@ -66,7 +66,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, rules_per_cascade):
     rows = list(enumerate([*ODD_URLS, *("http://" + "".join(address()) for _ in range(1500))]))
     rows += [rows[5], (None, "http://a.org/")]
     judged = judge_urls(pages(spark, rows), rule_table(spark, rules), rules_per_cascade=rules_per_cascade)
-    assert Counter(map(tuple, judged.collect())) == Counter((number, *plain_verdict(url, rules)) for number, url in rows)
+    expected = Counter((number, *plain_verdict(url, rules)) for number, url in rows)
+    assert Counter(map(tuple, judged.collect())) == expected
 
 
 def test_the_report_equals_its_sql_and_needs_no_join_shuffle_or_python(spark):
@@ -78,7 +79,8 @@ def test_the_report_equals_its_sql_and_needs_no_join_shuffle_or_python(spark):
 
 def test_unusable_rules_no_rules_and_no_pages(spark):
     one = pages(spark, [(1, "http://a.org/x"), (2, None)])
-    rules = [("block", None, "/"), ("block", "", ""), (None, "org", "/"), ("block", "a.or", "g/x"), ("allow", "ORG", None)]
+    unusable = [("block", None, "/"), ("block", "", ""), (None, "org", "/"), ("block", "a.or", "g/x")]
+    rules = [*unusable, ("allow", "ORG", None)]
     judged = judge_urls(one, rule_table(spark, rules), default="block")
     assert sorted(judged.collect()) == [(1, "a.org", "/x", "org", "allow"), (2, "", "", None, "block")]
     assert {row[3:] for row in judge_urls(one, rule_table(spark, [])).collect()} == {(None, "allow")}
