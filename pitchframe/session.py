@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit this library. Any other session works as well."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -30,9 +33,14 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make the one setting that results depend on: of a key repeated in a JSON object, the last counts.
+    """Give any session the little that the library relies on. Every source of this library calls it.
 
-    Without it such a text is unreadable. Every source of this library prepares the session that it is given.
+    Of a key repeated in a JSON object the last must count, or such a text is unreadable. The Python workers of a
+    local session must find this package, wherever the session was started. On a cluster, `--py-files` does that.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    context, home = spark.sparkContext, str(Path(__file__).resolve().parent.parent)
+    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.startswith("local") and home not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, home]))
     return spark

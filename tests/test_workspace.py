@@ -1,5 +1,8 @@
 """Scratch space lies in the shared folder, and only what a block staged itself is removed."""
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -35,3 +38,17 @@ def test_concurrent_actions_inherit_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")
     assert concurrently(spark, lambda: context.getLocalProperty("owner"), lambda: 2) == ["test", 2]
+
+
+def test_workers_of_a_session_started_elsewhere_find_the_package(sample, tmp_path):
+    script = f"""
+import sys
+from pyspark.sql import SparkSession
+settings = {{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2"}}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+sys.path.insert(0, {str(Path(__file__).parent.parent)!r})
+from pitchframe.queries.team_play import pressing_ratings
+assert pressing_ratings(spark, {sample.path!r}).count()
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=300)
