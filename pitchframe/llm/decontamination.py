@@ -58,7 +58,7 @@ class Seeding:
 
 
 @dataclass(frozen=True)
-class Verdict:
+class Threshold:
     """An alignment is a copy if it scores like `share` of the item's words unedited.
 
     That number of words is at least `min_words`, or the whole of a shorter item, and at most `enough_words`.
@@ -73,14 +73,15 @@ class Verdict:
 
 
 def benchmark_copies(
-    documents: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding(), verdict: Verdict = Verdict()
+    documents: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding(), threshold: Threshold = Threshold()
 ) -> DataFrame:
     """The best copy of each item (item_id, text) in each document (doc_id, text).
 
     Returns doc_id, item_id, `score` (1 for an unedited whole item) and the document's words [first_word, end_word).
     Of equally good copies the earliest counts.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), well_formed("text").alias("text")).dropna()
+    identified = documents.where("doc_id IS NOT NULL")
+    texts = identified.select(F.col("doc_id").cast("bigint"), well_formed("text").alias("text"))
     items = stage(_hashed_items(benchmark, seeding.words), "benchmark-items")
     seeds = stage(_seeds(texts, items, seeding), "seeds")
     passages = stage(_passages(texts, seeds, seeding), "passages")
@@ -89,7 +90,7 @@ def benchmark_copies(
     candidates = seeded.join(seeds, "ngram").select("doc_id", "first_word", "item").distinct()
     item_words = stage(items.selectExpr("item", "words AS item_words").distinct(), "item-words")
     pairs = candidates.join(passages.drop("ngrams"), ["doc_id", "first_word"]).join(item_words, "item")
-    best = _aligned(pairs, verdict).groupBy("doc_id", "item").agg(
+    best = _aligned(pairs, threshold).groupBy("doc_id", "item").agg(
         F.expr("min_by(struct(score, first_word, end_word), struct(-score, first_word, end_word)) AS best")
     )
     return best.join(items.select("item", "item_id").distinct(), "item").select("doc_id", "item_id", "best.*")
@@ -222,7 +223,7 @@ def _passages(texts: DataFrame, seeds: DataFrame, seeding: Seeding) -> DataFrame
     return texts.mapInArrow(extract, "doc_id bigint, first_word bigint, words array<bigint>, ngrams array<bigint>")
 
 
-def _aligned(pairs: DataFrame, verdict: Verdict) -> DataFrame:
+def _aligned(pairs: DataFrame, threshold: Threshold) -> DataFrame:
     """The pairs of passage and item that align well enough to be copies."""
 
     def align(batches):
@@ -231,7 +232,7 @@ def _aligned(pairs: DataFrame, verdict: Verdict) -> DataFrame:
             keys = (batch[name].to_pylist() for name in ("doc_id", "item", "first_word"))
             for doc_id, item, offset, item_words, words in zip(*keys, batch["item_words"], batch["words"]):
                 points, start, end = smith_waterman(item_words.values.to_numpy(), words.values.to_numpy())
-                if points >= verdict.points_needed(len(item_words)):
+                if points >= threshold.points_needed(len(item_words)):
                     copies.append((doc_id, item, points / (MATCH * len(item_words)), offset + start, offset + end))
             if copies:
                 names = ["doc_id", "item", "score", "first_word", "end_word"]

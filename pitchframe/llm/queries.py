@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe import session
 from pitchframe.llm import mixing
 from pitchframe.llm.decontamination import benchmark_copies
 from pitchframe.llm.jaccard import JaccardJoin
@@ -55,7 +56,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return session.prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
