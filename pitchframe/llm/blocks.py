@@ -1,7 +1,7 @@
 """Corpus-wide counts of keys that are about as numerous as the words, such as shingles.
 
 A Spark row per key would cost several times the text. Instead the distinct texts are dealt into blocks of bounded
-size, and the keys into as many buckets. A block sums its own keys first and sends each bucket one row of packed
+size, and the keys into as many buckets. A block sums its own keys first and sends them to their buckets as packed
 arrays. The bucket adds up and tells the block which of its keys occur again. However frequent a key is, it takes
 one entry per block. What a block holds depends on the ids alone, so a task that is run again sends the same rows.
 """
@@ -10,6 +10,7 @@ import hashlib
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,36 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.identity import text_digest
-from pitchframe.llm.texts import Texts, run_offsets
+from pitchframe.llm.post import FAN_OUT, Post, unpack
+from pitchframe.llm.texts import run_offsets
 from pitchframe.operators.skew import salted_join
 from pitchframe.workspace import checkpoint
 
-BLOCK_BYTES = 6 << 20
+# Beyond this many blocks, a task works through several of them, one at a time.
+_MAX_TASKS = 100_000
 
 
-def pack(targets: np.ndarray, sender: int, **columns: np.ndarray) -> pa.Table:
-    """One row (target, sender, ...) per run of equal `targets`, with that run of each array as bytes."""
-    runs = run_offsets(targets)
-    packed = {
-        name: Texts(np.ascontiguousarray(values).view(np.uint8), runs * values.itemsize).to_arrow()
-        for name, values in columns.items()
-    }
-    addresses = {"target": targets[runs[:-1]].astype(np.int32), "sender": np.full(len(runs) - 1, sender, np.int32)}
-    return pa.table(addresses | packed)
+class Layout(NamedTuple):
+    """How the work is cut up. It changes no result. A task needs about twenty times `block_bytes` of memory."""
 
-
-def packed_schema(*columns: str) -> str:
-    return ", ".join(["target int", "sender int", *(f"{name} binary" for name in columns)])
-
-
-def unpack(rows: pa.Table, column: str, dtype: np.dtype) -> np.ndarray:
-    """The arrays that all rows hold in `column`, end to end."""
-    return Texts.of(rows[column]).data.view(dtype)
-
-
-def senders(rows: pa.Table, column: str, dtype: np.dtype) -> np.ndarray:
-    """The sender of each element that `unpack` returns."""
-    return np.repeat(np.asarray(rows["sender"]), np.diff(Texts.of(rows[column]).offsets) // np.dtype(dtype).itemsize)
+    block_bytes: int = 6 << 20
+    fan_out: int = FAN_OUT
 
 
 class Block(NamedTuple):
@@ -80,12 +65,13 @@ class Counts:
     the same count for the same hash.
     """
 
-    def __init__(self, rows: pa.Table, n_buckets: int):
-        addresses = senders(rows, "keys", np.uint32).astype(np.uint64) << 32 | unpack(rows, "keys", np.uint32)
+    def __init__(self, rows: pa.Table, post: Post):
+        rows = rows.filter(rows["keys"].is_valid())
+        addresses = post.senders(rows).astype(np.uint64) << 32 | unpack(rows, "keys", np.uint32)
         order = np.argsort(addresses)
         self._addresses = np.append(addresses[order], np.uint64(2**64 - 1))
         self._counts = np.append(unpack(rows, "counts", np.int64)[order], 1)
-        self._n_buckets = n_buckets
+        self._n_buckets = post.n
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         addresses = _addresses(hashes, self._n_buckets)
@@ -93,7 +79,7 @@ class Counts:
         return np.where(self._addresses[place] == addresses, self._counts[place], 1)
 
 
-def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
+def _add_up(post: Post, bucket: int, rows: pa.Table) -> pa.Table:
     keys = unpack(rows, "keys", np.uint32)
     ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
     order, runs = ordered.astype(np.uint32), run_offsets(ordered >> 32)
@@ -101,7 +87,7 @@ def _add_up(key: tuple, rows: pa.Table) -> pa.Table:
     counts = np.empty(len(keys), np.int64)
     counts[order] = np.repeat(sums, np.diff(runs))
     again = counts > 1
-    return pack(senders(rows, "keys", np.uint32)[again], key[0].as_py(), keys=keys[again], counts=counts[again])
+    return post.pack(post.senders(rows)[again], bucket, keys=keys[again], counts=counts[again])
 
 
 @dataclass(frozen=True)
@@ -110,40 +96,46 @@ class Corpus:
 
     members: DataFrame
     rows: DataFrame
-    n_blocks: int
+    post: Post
 
     @classmethod
-    def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Corpus":
+    def of(cls, documents: DataFrame, layout: Layout = Layout(), min_copy_bytes: int = 0) -> "Corpus":
         """Deal out (doc_id, text). A null text is empty, and a row without doc_id is left out.
 
         Rows that share a doc_id are one document. If their texts differ, the one with the least SHA-256 counts.
+        A text shorter than `min_copy_bytes` is nobody's copy.
         """
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").dropna()
         content = F.struct(text_digest(), F.octet_length("text").cast("bigint").alias("n_bytes")).alias("content")
         digests = texts.select("doc_id", content).groupBy("doc_id").agg(F.min("content").alias("content"))
         digests = checkpoint(digests.select("doc_id", "content.*"))
-        copied = digests.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+        long_enough = digests.where(F.col("n_bytes") >= min_copy_bytes).groupBy("digest")
+        copied = long_enough.agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
         members = salted_join(digests, copied, ["digest"], ["doc_id"], "left")
         members = checkpoint(members.selectExpr("doc_id", "n_bytes", "coalesce(least, doc_id) AS original_id"))
 
         size = members.selectExpr("coalesce(sum(n_bytes + 32), 0)").first()[0]
-        n_blocks = max(math.ceil(size / block_bytes), 2 * documents.sparkSession.sparkContext.defaultParallelism)
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(size / layout.block_bytes), 2 * cores)
         rows = texts.union(members.where("doc_id <> original_id").selectExpr("doc_id", "string(NULL) AS text"))
         rows = rows.withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id), {n_blocks}))"))
-        return cls(members, rows.repartition(n_blocks, "block"), n_blocks)
+        return cls(members, rows.repartition(min(n_blocks, _MAX_TASKS), "block"), Post(n_blocks, layout.fan_out))
 
     def count_keys(self, hashes_of: Callable[[pa.ChunkedArray], np.ndarray]) -> DataFrame:
         """Count the uniform 64-bit hashes that `hashes_of` finds in texts. Returns rows for `Counts`."""
-        n_buckets = self.n_blocks
+        post = self.post
 
         def send(key: tuple, rows: pa.Table) -> pa.Table:
             block = Block.of(key, rows)
-            addresses, counts = np.unique(_addresses(hashes_of(block.texts), n_buckets), return_counts=True)
+            addresses, counts = np.unique(_addresses(hashes_of(block.texts), post.n), return_counts=True)
             keys, counts = addresses.astype(np.uint32), counts.astype(np.uint32)
-            return pack(addresses >> 32, block.number, keys=keys, counts=counts)
+            return post.pack(addresses >> 32, block.number, keys=keys, counts=counts)
+
+        def add_up(key: tuple, rows: pa.Table) -> pa.Table:
+            return _add_up(post, key[0].as_py(), rows)
 
-        schema = packed_schema("keys", "counts")
-        return self.rows.groupBy("block").applyInArrow(send, schema).groupBy("target").applyInArrow(_add_up, schema)
+        sent = post.deliver(partial(self.rows.groupBy("block").applyInArrow, send), "keys", "counts")
+        return post.deliver(partial(sent.groupBy("target").applyInArrow, add_up), "keys", "counts")
 
     def map_blocks(self, mail: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run `work` on each block and the packed rows addressed to it. One query shuffles the texts only once."""

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.llm.blocks import BLOCK_BYTES, Block, Corpus, Counts
+from pitchframe.llm.blocks import Block, Corpus, Counts, Layout
 from pitchframe.llm.identity import one_row_per_id
 from pitchframe.llm.texts import NOT_WHITE_SPACE, Hashes, Texts, chunks, ngram_hashes, owners_of, word_hashes
 from pitchframe.operators.graph import contract_to_stars
@@ -46,12 +46,12 @@ class JaccardJoin:
         documents: DataFrame,
         threshold: float = THRESHOLD,
         shingle_words: int = SHINGLE_WORDS,
-        block_bytes: int = BLOCK_BYTES,
+        layout: Layout = Layout(),
     ):
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("The threshold must lie in (0, 1], and a shingle needs at least one word.")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        corpus = Corpus.of(documents, block_bytes)
+        corpus = Corpus.of(documents, layout)
         self.members = corpus.members.select("doc_id", "original_id")
         self._sets = stage(_ranked_sets(corpus, shingle_words, self._threshold), "shingle-sets")
         self._prefixes = _prefixes(self._sets, self._threshold)
@@ -119,13 +119,13 @@ def _ranked_sets(corpus: Corpus, shingle_words: int, threshold: Fraction) -> Dat
     Shingles that occur once come before all others and meet nothing, so it is enough to count them. A text with too
     many of them can have no link, and keeps no shingles at all.
     """
-    n_blocks, (top, bottom) = corpus.n_blocks, threshold.as_integer_ratio()
+    post, (top, bottom) = corpus.post, threshold.as_integer_ratio()
 
     def shingles(texts: pa.ChunkedArray) -> np.ndarray:
         return np.concatenate([_shingle_sets(chunk, shingle_words).values for chunk in chunks(texts)])
 
     def rank(block: Block, mail: pa.Table) -> pa.Table:
-        counts, sizes, shared = Counts(mail, n_blocks), [], []
+        counts, sizes, shared = Counts(mail, post), [], []
         for chunk in chunks(block.texts):
             sets = _shingle_sets(chunk, shingle_words)
             frequency, size = counts.of(sets.values), np.diff(sets.offsets)

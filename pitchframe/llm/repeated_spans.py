@@ -13,6 +13,7 @@ position gets a suffix, dealt out by its whole window, so that no task receives
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,8 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from pitchframe.llm.blocks import BLOCK_BYTES, Block, Corpus, Counts, pack, packed_schema, senders, unpack
-from pitchframe.llm.identity import one_row_per_id
+from pitchframe.llm.blocks import Block, Corpus, Counts, Layout
+from pitchframe.llm.post import Post, unpack
 from pitchframe.llm.prefix_hashes import WideHashes
 from pitchframe.llm.suffix_sort import sort_suffixes
 from pitchframe.llm.texts import Texts, batches, chunks, list_array, merged_spans, offsets_of, run_offsets, scrambled
@@ -36,7 +37,7 @@ _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, en
 
 
 def remove_repeated_spans(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES, crowd: int = CROWD
+    documents: DataFrame, min_bytes: int = MIN_BYTES, layout: Layout = Layout(), crowd: int = CROWD
 ) -> DataFrame:
     """Cut each byte that lies in a string of `min_bytes` bytes which a document with a smaller doc_id also holds.
 
@@ -50,28 +51,18 @@ def remove_repeated_spans(
     """
     if not 2 <= min_bytes < 2**15:
         raise ValueError("min_bytes must lie between 2 and 32767.")
-    corpus = Corpus.of(documents, block_bytes)
-    steps = _Steps(min_bytes, crowd, corpus.n_blocks)
+    corpus = Corpus.of(documents, layout, min_copy_bytes=min_bytes)
+    post, steps = corpus.post, _Steps(min_bytes, crowd, corpus.post)
     counts = corpus.count_keys(steps.anchor_hashes)
-    suffixes = corpus.map_blocks(counts, steps.send_suffixes, packed_schema("suffixes", "doc_ids", "numbers"))
-    repeats = suffixes.groupBy("target").applyInArrow(
-        lambda key, rows: steps.find_repeats(key[0].as_py(), rows), packed_schema("numbers", "back", "ahead")
-    )
+    suffixes = post.deliver(partial(corpus.map_blocks, counts, steps.send_suffixes), "suffixes", "doc_ids", "numbers")
+    sort = partial(suffixes.groupBy("target").applyInArrow, lambda key, rows: steps.find_repeats(key[0].as_py(), rows))
+    repeats = post.deliver(sort, "numbers", "back", "ahead")
     originals = corpus.map_blocks(counts.unionByName(repeats, allowMissingColumns=True), steps.cut, _RESULT)
-    return originals.unionByName(_exact_copies(documents, corpus.members, min_bytes))
 
-
-def _exact_copies(documents: DataFrame, members: DataFrame, min_bytes: int) -> DataFrame:
-    """The result for later copies of a whole text, which blocks leave out: they go entirely, unless too short."""
-    short = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-    short = one_row_per_id(short.where(f"octet_length(text) < {min_bytes}"))
-    copies = members.where("doc_id <> original_id").join(short, "doc_id", "left")
-    return copies.selectExpr(
-        "doc_id",
-        "n_bytes",
-        f"IF(n_bytes < {min_bytes}, array(), array(struct(0L AS start, n_bytes AS end))) AS removed",
-        f"binary(IF(n_bytes < {min_bytes}, text, '')) AS kept",
-    )
+    # Blocks leave out the later copies of a whole text. All of such a copy goes.
+    whole = "array(struct(0L AS start, n_bytes AS end)) AS removed"
+    copies = corpus.members.where("doc_id <> original_id").selectExpr("doc_id", "n_bytes", whole, "binary('') AS kept")
+    return originals.unionByName(copies)
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -99,7 +90,7 @@ class _Steps:
 
     window: int
     crowd: int
-    n_blocks: int
+    post: Post
 
     @property
     def slack(self) -> int:
@@ -118,10 +109,10 @@ class _Steps:
 
     def send_suffixes(self, block: Block, mail: pa.Table) -> pa.Table:
         starts = self._starts(block, mail)
-        bucket = starts.suffixes["group"] % np.uint64(self.n_blocks)
+        bucket = starts.suffixes["group"] % np.uint64(self.post.n)
         order = np.argsort(bucket, kind="stable").astype(np.uint32)
-        doc_ids = block.doc_ids[starts.first_text[order]]
-        return pack(bucket[order], block.number, suffixes=starts.suffixes[order], doc_ids=doc_ids, numbers=order)
+        suffixes, doc_ids = starts.suffixes[order], block.doc_ids[starts.first_text[order]]
+        return self.post.pack(bucket[order], block.number, suffixes=suffixes, doc_ids=doc_ids, numbers=order)
 
     def find_repeats(self, bucket: int, rows: pa.Table) -> pa.Table:
         """Tell each block how far `back` and `ahead` of its suffixes the text repeats an earlier document."""
@@ -134,8 +125,8 @@ class _Steps:
             offsets = groups[first : last + 1] - groups[first]
             back[part], ahead[part] = self._repeated_reach(suffixes[part], doc_ids[part], offsets)
         found = ahead > 0
-        blocks, numbers = senders(rows, "numbers", np.uint32), unpack(rows, "numbers", np.uint32)
-        return pack(blocks[found], bucket, numbers=numbers[found], back=back[found], ahead=ahead[found])
+        blocks, numbers = self.post.senders(rows), unpack(rows, "numbers", np.uint32)
+        return self.post.pack(blocks[found], bucket, numbers=numbers[found], back=back[found], ahead=ahead[found])
 
     def cut(self, block: Block, mail: pa.Table) -> pa.Table:
         starts, texts = self._starts(block, mail), Texts.of(block.texts)
@@ -193,7 +184,7 @@ class _Steps:
         return place, records
 
     def _starts(self, block: Block, mail: pa.Table) -> _Starts:
-        counts, places, encoded, origin = Counts(mail, self.n_blocks), [], [], 0
+        counts, places, encoded, origin = Counts(mail, self.post), [], [], 0
         as_bytes = pa.binary(self.record.itemsize)
         for texts in map(Texts.of, chunks(block.texts)):
             place, records = self._chunk_suffixes(texts, counts)

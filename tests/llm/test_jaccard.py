@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from pitchframe.llm import jaccard, queries
+from pitchframe.llm.blocks import Layout
 from pitchframe.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, sample_dir, sample_rows, words
 
@@ -46,10 +47,10 @@ def families(seed: int) -> dict:
     return dict(zip(chance.sample(range(-(2**61), 2**61), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("threshold", "n"), [(Fraction(3, 4), 5), (Fraction(9, 10), 2)])
-def test_links_and_components_equal_those_of_all_pairs(spark, threshold, n):
+@pytest.mark.parametrize(("threshold", "n", "fan_out"), [(Fraction(3, 4), 5, 8192), (Fraction(9, 10), 2, 4)])
+def test_links_and_components_equal_those_of_all_pairs(spark, threshold, n, fan_out):
     texts = families(n)
-    join = JaccardJoin(documents(spark, texts.items()), float(threshold), n, block_bytes=4096)
+    join = JaccardJoin(documents(spark, texts.items()), float(threshold), n, Layout(4096, fan_out))
     assert by_id(join.components()) == plain_components(texts, threshold, n)
 
     originals = {row.original_id for row in join.members.collect()}

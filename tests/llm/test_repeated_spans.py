@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from pitchframe.llm import queries, suffix_sort
+from pitchframe.llm.blocks import Layout
 from pitchframe.llm.prefix_hashes import PrefixHashes
 from pitchframe.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_dir, sample_rows
@@ -42,9 +43,10 @@ def patchwork(seed: int) -> dict:
 
 
 @pytest.mark.parametrize(("width", "crowd"), [(50, 8192), (50, 3), (50, 1), (13, 6), (2, 8192)])
-def test_removal_equals_that_of_a_set_of_all_windows(spark, width, crowd):
+@pytest.mark.parametrize("fan_out", [8192, 4])
+def test_removal_equals_that_of_a_set_of_all_windows(spark, width, crowd, fan_out):
     texts = patchwork(crowd)
-    result = remove_repeated_spans(documents(spark, texts.items()), width, block_bytes=4096, crowd=crowd)
+    result = remove_repeated_spans(documents(spark, texts.items()), width, Layout(4096, fan_out), crowd)
     assert by_id(result) == plain_removal(texts, width)
 
 
