@@ -9,7 +9,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchframe import session
 from pitchframe.llm import mixing
 from pitchframe.llm.decontamination import benchmark_copies
 from pitchframe.llm.jaccard import JaccardJoin
@@ -18,6 +17,7 @@ from pitchframe.llm.licenses import scan_licenses
 from pitchframe.llm.patterns import PATTERN_KINDS
 from pitchframe.llm.personal_data import find_personal_data
 from pitchframe.llm.repeated_spans import remove_repeated_spans
+from pitchframe.llm.session import prepare
 from pitchframe.llm.token_counts import Tokenizer, count_tokens
 from pitchframe.llm.url_filter import judge_urls, rule_table
 from pitchframe.workspace import new_folder
@@ -56,7 +56,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return session.prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
