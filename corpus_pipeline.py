@@ -14,6 +14,7 @@ from pitchframe.llm.jaccard import drop_near_duplicates
 from pitchframe.llm.language import identify_language, learn_languages
 from pitchframe.llm.personal_data import redact_personal_data
 from pitchframe.llm.queries import SOURCE_WEIGHTS, read_table
+from pitchframe.llm.session import prepare
 from pitchframe.workspace import new_folder, temporary_stages, write_new_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -24,11 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null, letterless and foreign texts go. A row's own label is not needed, but with no label at all nothing is known.
     """
+    prepare(spark)
     return docs.where(identify_language("text", learn_languages(docs))["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least doc_id of each group of exact and near duplicates, once. Rows without a doc_id go."""
+    prepare(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and keep `n_chars` true if there is such a column. Every row stays."""
+    prepare(spark)
     redacted = docs.withColumn("text", redact_personal_data("text"))
     if "n_chars" not in docs.columns:
         return redacted
