@@ -12,6 +12,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pitchframe.llm import skip_chain
 from pitchframe.llm.patterns import Span, passes_luhn
@@ -87,7 +88,21 @@ def _described(piece: bytes) -> bytes:
     return np.array(token, np.uint32).tobytes()
 
 
-_remembered = lru_cache(maxsize=1 << 18)(_described)
+_remembered = lru_cache(maxsize=1 << 15)(_described)
+
+
+def _all_described(pieces: pa.Array) -> np.ndarray:
+    """`_described` of each piece as a row. Most are ordinary lower-case words, which are settled all at once."""
+    core = pc.ascii_rtrim(pieces.cast(pa.string()), ".,")
+    is_word = pc.and_(pc.utf8_is_alpha(core), pc.utf8_is_lower(core))
+    others = np.flatnonzero(pc.or_(pc.invert(is_word), pc.is_in(core, pa.array(list(_CUE_OF)))))
+    end, length = np.asarray(pc.binary_length(core)), np.asarray(pc.binary_length(pieces))
+    word = _Token(_SHAPE_NAMES.index("lower"), cue=0, assigned_to=0, closes=end < length, start=0, end=end, likeness=0)
+    table = np.stack(np.broadcast_arrays(*word), axis=1, dtype=np.int32)
+    rest = pieces.take(others).to_numpy(zero_copy_only=False)
+    described = b"".join([(_remembered if len(piece) < 64 else _described)(piece) for piece in rest])
+    table[others] = np.frombuffer(described, np.int32).reshape(-1, len(word))
+    return table
 
 
 def _cue(word: str) -> int:
@@ -110,10 +125,7 @@ class _Tokens:
 
     def __init__(self, texts: Texts):
         pieces, start = texts.split()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        described = b"".join([(_remembered if len(piece) < 64 else _described)(piece) for piece in distinct])
-        table = np.frombuffer(described, np.int32).reshape(-1, len(_Token._fields)).T.copy()
-        token = _Token(*table.take(np.asarray(pieces.indices), axis=1))
+        token = _Token(*_all_described(pieces.dictionary).T.take(np.asarray(pieces.indices), axis=1))
         self.text = np.searchsorted(texts.offsets, start, "right") - 1
         self.start, self.end = start + token.start, start + token.end
 

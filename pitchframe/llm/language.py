@@ -5,13 +5,14 @@ name a phrase of that sample, estimate the cross entropy, and the language with
 language with a small sample from losing for that reason alone.
 """
 
-from functools import lru_cache
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchframe.llm.suffix_automaton import PADDING, CrossParser
@@ -37,12 +38,17 @@ _BITS_PER_DOUBLING = 8
 _LETTERS = np.array([byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
 
 
-class LanguageSamples(NamedTuple):
+@dataclass(frozen=True)
+class LanguageSamples:
     """The learned languages in order, and a normalised sample of each."""
 
     languages: tuple[str, ...]
     samples: tuple[bytes, ...]
 
+    @cached_property
+    def parsers(self) -> list[CrossParser]:
+        return [CrossParser(sample) for sample in self.samples]
+
 
 def learn_languages(
     labelled: DataFrame, bytes_per_language: int = BYTES_PER_LANGUAGE, bytes_in_all: int = BYTES_IN_ALL
@@ -83,9 +89,11 @@ def identify_language(text: Column | str, learned: LanguageSamples) -> Column:
     very short texts and for gibberish. Ties go to the first language in order. A text that is null or has no letter,
     and any text if nothing was learned, is `und` with score 0. Repeated rows get equal results.
     """
+    # Only the bounded samples travel. A worker builds their automata once, and drops them with the broadcast.
+    shared = SparkSession.active().sparkContext.broadcast(learned)
 
     def identify(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_identified(chunk, learned) for chunk in chunks(texts, 1 << 20)])
+        return pa.concat_arrays([_identified(chunk, shared.value) for chunk in chunks(texts, 1 << 20)])
 
     return F.arrow_udf(identify, "lang string, score double, bits_per_byte double")(well_formed(text))
 
@@ -100,21 +108,15 @@ def normalised(texts: pa.Array) -> Texts:
     return Texts(data[~repeats[:-1]], spaced.offsets - np.searchsorted(np.flatnonzero(repeats), spaced.offsets))
 
 
-def phrase_counts(texts: Texts, samples: tuple[bytes, ...]) -> np.ndarray:
-    """The phrases of each text (columns) against each sample (rows)."""
+def phrase_counts(texts: Texts, parsers: Sequence[CrossParser]) -> np.ndarray:
+    """The phrases of each text (columns) by each parser (rows)."""
     lengths = np.diff(texts.offsets)
     n_pieces = -(-lengths // PIECE_BYTES)
     runs = np.column_stack([lengths, n_pieces * PIECE_BYTES - lengths]).ravel()
     padded = np.full(runs.sum(), PADDING, np.uint8)
     padded[np.repeat(np.arange(len(runs)) % 2 == 0, runs)] = texts.data
     pieces, bounds = np.ascontiguousarray(padded.reshape(-1, PIECE_BYTES).T), offsets_of(n_pieces)
-    return np.array([np.diff(offsets_of(parser.count_phrases(pieces))[bounds]) for parser in _parsers(samples)])
-
-
-@lru_cache(maxsize=1)
-def _parsers(samples: tuple[bytes, ...]) -> list[CrossParser]:
-    """Built once per worker, so that only the samples travel."""
-    return [CrossParser(sample) for sample in samples]
+    return np.array([np.diff(offsets_of(parser.count_phrases(pieces))[bounds]) for parser in parsers])
 
 
 def _identified(chunk: pa.Array, learned: LanguageSamples) -> pa.StructArray:
@@ -123,7 +125,7 @@ def _identified(chunk: pa.Array, learned: LanguageSamples) -> pa.StructArray:
     if known.any():
         texts = normalised(chunk)
         lengths, phrase_bits = np.diff(texts.offsets), np.log2([[len(sample) + 256] for sample in learned.samples])
-        bits = phrase_counts(texts, learned.samples) * phrase_bits
+        bits = phrase_counts(texts, learned.parsers) * phrase_bits
         best, least = bits.argmin(axis=0), bits.min(axis=0)
         leads = (least - np.vstack([bits, FOREIGN_BITS * lengths])) / _BITS_PER_DOUBLING
         score, entropy = known / np.exp2(np.minimum(leads, 1000)).sum(axis=0), least / lengths

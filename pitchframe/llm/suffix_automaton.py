@@ -1,61 +1,65 @@
 """Greedy cross-parsing with a suffix automaton, for many texts in step."""
 
+from array import array
+from collections.abc import Iterable
+
 import numpy as np
 
 # No UTF-8 text holds this byte. It fills a piece up, ends the current phrase and costs nothing.
 PADDING = 255
 
 
-def suffix_automaton(text: bytes) -> list[dict[int, int]]:
-    """The transitions of the smallest automaton whose paths from state 0 are the substrings of `text`.
+def suffix_automaton(symbols: Iterable[int], width: int) -> np.ndarray:
+    """The smallest automaton whose paths from state 0 are the substrings of `symbols`, all of which are below `width`.
 
-    This is the online construction of Blumer et al. (1985), with at most two states per byte.
+    Row by state and column by symbol, it holds the next state, or 0 if there is none. This is the online construction
+    of Blumer et al. (1985), with at most two states per symbol.
     """
-    moves, link, length, last = [{}], [-1], [0], 0
-    for byte in text:
-        state, last = last, len(moves)
-        moves.append({})
+    blank = array("i", [0] * width)
+    moves, link, length, last = blank[:], array("i", [-1]), array("i", [0]), 0
+    for symbol in symbols:
+        state, last = last, len(link)
+        moves.extend(blank)
         link.append(0)
         length.append(length[state] + 1)
-        while state >= 0 and byte not in moves[state]:
-            moves[state][byte] = last
+        while state >= 0 and not moves[state * width + symbol]:
+            moves[state * width + symbol] = last
             state = link[state]
         if state < 0:
             continue
-        link[last] = follower = moves[state][byte]
+        link[last] = follower = moves[state * width + symbol]
         if length[follower] > length[state] + 1:
-            clone = len(moves)
-            moves.append(dict(moves[follower]))
+            clone = len(link)
+            moves.extend(moves[follower * width : (follower + 1) * width])
             link.append(link[follower])
             length.append(length[state] + 1)
             link[follower] = link[last] = clone
-            while state >= 0 and moves[state].get(byte) == follower:
-                moves[state][byte] = clone
+            while state >= 0 and moves[state * width + symbol] == follower:
+                moves[state * width + symbol] = clone
                 state = link[state]
-    return moves
+    return np.frombuffer(moves, np.intc).reshape(-1, width)
 
 
 class CrossParser:
     """Cuts texts into the longest phrases that a sample holds. A byte that it lacks is a phrase of its own.
 
-    The automaton is one table with a row per state. Where a match cannot go on, it leads to a copy of the state that
-    the byte reaches from the start. Those copies come last, so one comparison tells that a new phrase has begun.
+    Where a match cannot go on, the automaton leads to a copy of the state that the byte reaches from the start. Those
+    copies come last in the table, so one comparison tells that a new phrase has begun.
     """
 
     def __init__(self, sample: bytes):
-        moves, alphabet = suffix_automaton(sample), sorted(set(sample))
-        unknown, padding, idle = len(alphabet), len(alphabet) + 1, len(moves)
+        alphabet = sorted(set(sample))
+        unknown, padding, width = range(len(alphabet), len(alphabet) + 3)
         self._columns = np.full(256, unknown, np.uint8)
         self._columns[[*alphabet, PADDING]] = [*range(unknown), padding]
 
-        table = np.empty((idle + 1 + padding, padding + 1), np.int32)
-        table[:] = [*range(idle + 1, idle + 1 + padding), idle]
-        edges = [(state, *move) for state, row in enumerate(moves) for move in row.items()]
-        state, byte, follower = np.array(edges, np.int32).reshape(-1, 3).T
-        table[state, self._columns[byte]] = follower
+        moves = suffix_automaton(sample.translate(self._columns), width)
+        idle = len(moves)
+        table = np.tile(np.array([*range(idle + 1, idle + width), idle], np.int32), (idle + width, 1))
+        np.copyto(table[:idle], moves, where=moves > 0)
         table[idle + 1 : -1] = table[table[0, :unknown]]
-        table *= padding + 1
-        self._table, self._idle = table.ravel(), idle * (padding + 1)
+        table *= width
+        self._table, self._idle = table.ravel(), idle * width
 
     def count_phrases(self, pieces: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of a matrix of bytes."""

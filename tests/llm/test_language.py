@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.llm import queries
 from pitchframe.llm.language import PIECE_BYTES, identify_language, learn_languages, normalised, phrase_counts
+from pitchframe.llm.suffix_automaton import CrossParser
 from pitchframe.llm.texts import Texts
 from tests.llm.corpora import by_id, documents, sample_dir, sample_rows
 
@@ -36,7 +37,7 @@ def labelled(spark):
 @given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", max_size=50), min_size=1, max_size=4))
 def test_phrase_counts_equal_a_greedy_substring_search(sample, texts):
     texts = [*texts, sample * 12]
-    counts = phrase_counts(Texts.of(pa.array(texts)), (sample.encode(),))
+    counts = phrase_counts(Texts.of(pa.array(texts)), [CrossParser(sample.encode())])
     assert counts[0].tolist() == [plain_phrases(text, sample) for text in texts]
 
 

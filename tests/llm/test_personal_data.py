@@ -8,8 +8,10 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pitchframe.llm import queries, skip_chain
+from pitchframe.llm import entity_tagger, queries, skip_chain
 from pitchframe.llm.entity_examples import made_up_examples
 from pitchframe.llm.entity_tagger import tagged_spans
 from pitchframe.llm.personal_data import default_tagger, find_personal_data, redact_personal_data, train_tagger
@@ -76,6 +78,13 @@ def test_beliefs_are_exact_without_loops_and_close_with_them():
         assert skip_chain.Beliefs(graph, weights).marginals() == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("adrsAßé漢ǅ1.,'=_(", min_size=1, max_size=4)))
+def test_the_shortcut_for_ordinary_words_changes_no_feature(pieces):
+    table = entity_tagger._all_described(pa.array(pieces, pa.binary()))
+    assert [row.tobytes() for row in table] == [entity_tagger._described(piece.encode()) for piece in pieces]
+
+
 def test_one_introduction_labels_distant_mentions_in_its_own_document_only():
     later = " and so on" * 3000 + " then Vale left for Lisbon with VALE's car."
     texts = ["We met Dr. Ana Vale today" + later, "We met today" + later]
