@@ -62,7 +62,11 @@ def quantile_bins(counts: DataFrame, bins: int = 10) -> DataFrame:
 
 def calibration(shots: DataFrame, scores: dict[str, str], bins: int = 10) -> DataFrame:
     """Shots, goals, `predicted` and `actual` goal rate per model and non-empty exact quantile bin of its own."""
-    counts = checkpoint(score_counts(stack_scores(shots, scores), ["model"]))
+    return calibration_of_counts(checkpoint(score_counts(stack_scores(shots, scores), ["model"])), bins)
+
+
+def calibration_of_counts(counts: DataFrame, bins: int = 10) -> DataFrame:
+    """`calibration` from checkpointed `score_counts` per model."""
     return (
         quantile_bins(counts, bins)
         .withColumn("xg", fixed_point(F.expr("score * shots")))

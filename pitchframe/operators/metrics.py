@@ -46,6 +46,11 @@ def score_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     The auc is the share of (goal, miss) pairs that the score puts in the right order, ties counting half. It is
     counted from running totals, never from the pairs, and is null without both classes.
     """
+    return metrics_of_counts(score_counts(scored, by), by)
+
+
+def metrics_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`score_metrics` from `score_counts` that are at hand."""
     score, goals, misses = F.col("score"), F.col("goals"), F.expr("shots - goals")
     scored_goal, scored_miss = F.lit(True), F.lit(False)
     sums = {
@@ -56,7 +61,7 @@ def score_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         "error": fixed_point(goals * squared_error(scored_goal, score) + misses * squared_error(scored_miss, score)),
         "wins": _goals_over_lower_misses([*by, "score_range"], "score") + F.expr(_TIED_PAIRS),
     }
-    per_score = score_counts(scored, by).withColumns(sums)
+    per_score = counts.withColumns(sums)
     ranges = per_score.groupBy(*by, "score_range").agg(*(F.sum(name).alias(name) for name in sums))
     ranges = ranges.withColumn("wins", F.col("wins") + _goals_over_lower_misses(by, "score_range"))
     return ranges.groupBy(*by).agg(

@@ -45,21 +45,27 @@ def _shots(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_shooters(shots: DataFrame, lineups: DataFrame) -> DataFrame:
-    return shots.join(lineups.select("match_id", "player_id", "player_name"), ["match_id", "player_id"], "left")
+def shots_with_shooters(events: DataFrame, lineups: DataFrame) -> DataFrame:
+    """Every shot with its features and, if the lineups know it, its shooter's name."""
+    shooters = lineups.select("match_id", "player_id", "player_name")
+    return _shots(events).join(shooters, ["match_id", "player_id"], "left")
 
 
-def shot_features(events: DataFrame, lineups: DataFrame, *keep: str) -> DataFrame:
-    """The modelling table: complete non-penalty shots by known players, with label, features and `keep` columns.
+def modelled(shots: DataFrame, *keep: str) -> DataFrame:
+    """Of `shots_with_shooters`, the complete non-penalty ones by known players, with label, features and `keep`.
 
     provider_xg stays a decimal, so that sums of it are exact in any order.
     """
-    shots = _without(_with_shooters(_shots(events), lineups), *EXCLUSIONS)
-    return shots.select(
+    return _without(shots, *EXCLUSIONS).select(
         "match_id", "idx", "team_id", "player_id", "player_name", "x", "y", "provider_xg", "goal", *FEATURES, *keep
     )
 
 
+def shot_features(events: DataFrame, lineups: DataFrame, *keep: str) -> DataFrame:
+    """The modelling table."""
+    return modelled(shots_with_shooters(events, lineups), *keep)
+
+
 def scorable_shots(events: DataFrame) -> DataFrame:
     """The non-penalty shots that have every feature. Scoring needs no lineup, outcome or provider xG."""
     return _without(_shots(events), "shootout", "no_shot_type", "penalty", "no_feature")
@@ -70,10 +76,10 @@ def shot_totals() -> list[Column]:
     return [F.expr("count(goal) AS shots"), F.expr("count_if(goal) AS goals")]
 
 
-def shot_exclusions(events: DataFrame, lineups: DataFrame) -> DataFrame:
-    """Shots and goals per reason for being left out, and those `used`. Every shot counts once, zeros included."""
+def shot_exclusions(all_shots: DataFrame) -> DataFrame:
+    """`shots_with_shooters` and their goals per first reason for being left out, and those `used`, zeros included."""
     first_reason = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in EXCLUSIONS.items())
-    shots = _with_shooters(_shots(events), lineups).selectExpr(f"CASE {first_reason} ELSE 'used' END AS reason", "goal")
+    shots = all_shots.selectExpr(f"CASE {first_reason} ELSE 'used' END AS reason", "goal")
     rows = ", ".join(
         f"struct('{reason}', count_if(reason = '{reason}'), count_if(reason = '{reason}' AND goal))"
         for reason in (*EXCLUSIONS, "used")

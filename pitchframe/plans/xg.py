@@ -2,40 +2,44 @@
 
 from pyspark.sql import DataFrame
 
-from pitchframe.operators.calibration import calibration
+from pitchframe.operators.calibration import calibration_of_counts
 from pitchframe.operators.finishing import top_finishers
-from pitchframe.operators.metrics import compare_models
-from pitchframe.operators.shots import shot_exclusions, shot_features
-from pitchframe.operators.xg import coefficients, cross_validate
+from pitchframe.operators.folds import stratified_folds
+from pitchframe.operators.metrics import metrics_of_counts, score_counts, stack_scores
+from pitchframe.operators.shots import modelled, shot_exclusions, shots_with_shooters
+from pitchframe.operators.xg import coefficients, out_of_fold_xg
 from pitchframe.sources.published import PublishedTables
+from pitchframe.workspace import checkpoint
 
 SCORES = {"provider": "provider_xg", "own": "own_xg"}
 
 _MEASURES = {"log_loss": "log_loss", "brier": "brier", "auc": "auc", "total": "total_xg"}
 
 
-def model_summary(scored: DataFrame) -> DataFrame:
+def model_summary(counts: DataFrame) -> DataFrame:
     """One row: shots, goals, and both scores' log loss, Brier score, AUC and total, null where there is no score."""
     measures = (
         f"max({column}) FILTER (WHERE model = '{model}') AS {model}_{name}"
         for model in SCORES
         for name, column in _MEASURES.items()
     )
-    return compare_models(scored, SCORES).selectExpr(
+    return metrics_of_counts(counts, ["model"]).selectExpr(
         "coalesce(max(shots), 0) AS shots", "coalesce(max(goals), 0) AS goals", *measures
     )
 
 
 def xg_reports(events: DataFrame, lineups: DataFrame) -> dict[str, DataFrame]:
     """Train the five fold models and the full model once, and return every report on them by table name."""
-    scored, model = cross_validate(shot_features(events, lineups))
+    shots = checkpoint(shots_with_shooters(events, lineups).drop("event_id", "related_events"))
+    scored, model = out_of_fold_xg(checkpoint(stratified_folds(modelled(shots))))
+    counts = checkpoint(score_counts(stack_scores(scored, SCORES), ["model"]))
     return {
-        "xg_summary": model_summary(scored),
+        "xg_summary": model_summary(counts),
         "xg_scores": scored,
         "xg_coefficients": coefficients(events.sparkSession, model),
         "xg_top_finishers": top_finishers(scored),
-        "xg_calibration": calibration(scored, SCORES),
-        "xg_exclusions": shot_exclusions(events, lineups),
+        "xg_calibration": calibration_of_counts(counts),
+        "xg_exclusions": shot_exclusions(shots),
     }
 
 

@@ -25,7 +25,7 @@ def xg_shot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def xg_shot_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shots reach the model, and why the others do not."""
     data = DataFolder(spark, data_dir)
-    return shots.shot_exclusions(data.events, data.lineups)
+    return shots.shot_exclusions(shots.shots_with_shooters(data.events, data.lineups))
 
 
 def xg_standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
