@@ -11,7 +11,7 @@ from pitchframe.plans.landing import lay_out_raw_folder, plan_downloads
 from pitchframe.schema import PROMOTED_COLUMNS
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
-from pitchframe.workspace import new_folder
+from pitchframe.workspace import checkpoint, new_folder, temporary_stages
 
 
 def competition_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,8 @@ def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that landed files repeat, among themselves or with another stored match."""
     data = DataFolder(spark, data_dir)
-    return constraints.key_violations(Records.staged(data.landing, EVENT_KEY_COLUMNS), data.events)
+    with temporary_stages(spark):
+        return checkpoint(constraints.key_violations(Records.staged(data.landing, EVENT_KEY_COLUMNS), data.events))
 
 
 def orphan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +84,15 @@ def orphan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: whether each listed match would load, and if not, why."""
     data = DataFolder(spark, data_dir)
-    return assess_batch(data.landing, data.events).verdicts.select("match_id", "listings", "status")
+    with temporary_stages(spark):
+        return checkpoint(assess_batch(data.landing, data.events).verdicts.select("match_id", "listings", "status"))
 
 
 def reload_event_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that landed corrections would add, remove or change in stored matches."""
     data = DataFolder(spark, data_dir)
-    return audit.reload_event_diff(data.read("event_files"), data.matches, data.events)
+    with temporary_stages(spark):
+        return checkpoint(audit.reload_event_diff(data.read("event_files"), data.matches, data.events))
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pitchframe.schema import TYPED_EVENT_COLUMNS
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
 from pitchframe.sources.store import MatchStore
-from pitchframe.workspace import concurrently, new_folder, write_new_table
+from pitchframe.workspace import checkpoint, concurrently, new_folder, temporary_stages, write_new_table
 
 FAILURES_WITH_MATCHES = """
 WITH failures (check_name, match_id, idx, clock_minute, player_id, event_type) AS (
@@ -91,13 +91,14 @@ def qa_match_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def qa_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the scorecard, recheck only the matches that load, and show it with each match's earlier verdict."""
     data, saved = DataFolder(spark, data_dir), PublishedTables(spark, new_folder(spark, "scorecard"))
-    before, batch = concurrently(
-        spark,
-        lambda: refresh_scorecard(data.tables, saved).selectExpr("match_id", "passed AS passed_before"),
-        lambda: assess_batch(data.landing, data.events, TYPED_EVENT_COLUMNS),
-    )
-    after = refresh_scorecard(batch.incoming(data.matches), saved)
-    loaded = batch.loaded_ids.selectExpr("match_id", "true AS rechecked")
+    with temporary_stages(spark):
+        before, batch = concurrently(
+            spark,
+            lambda: refresh_scorecard(data.tables, saved).selectExpr("match_id", "passed AS passed_before"),
+            lambda: assess_batch(data.landing, data.events, TYPED_EVENT_COLUMNS),
+        )
+        after = refresh_scorecard(batch.incoming(data.matches), saved)
+        loaded = checkpoint(batch.loaded_ids.selectExpr("match_id", "true AS rechecked"))
     return after.join(before, "match_id", "left").join(loaded, "match_id", "left").fillna(False, ["rechecked"])
 
 
@@ -140,8 +141,9 @@ def clock_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all events with a corrected time beside the original, and show those that needed one."""
-    repaired = timing.repair_timestamps(DataFolder(spark, data_dir).events)
-    corrected = write_new_table(repaired, new_folder(spark, "repaired-events")).where("reason IS NOT NULL")
+    with temporary_stages(spark):
+        repaired = timing.repair_timestamps(DataFolder(spark, data_dir).events)
+        corrected = write_new_table(repaired, new_folder(spark, "repaired-events")).where("reason IS NOT NULL")
     return corrected.select("match_id", "idx", "period_no", "ts_ms", "lower_ms", "upper_ms", "corrected_ms", "reason")
 
 

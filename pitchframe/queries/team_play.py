@@ -10,7 +10,7 @@ from pitchframe.plans.pressing import ppda_changes, refresh_ppda
 from pitchframe.plans.views import register_ppda_view
 from pitchframe.sources.data_folder import DataFolder
 from pitchframe.sources.published import PublishedTables
-from pitchframe.workspace import concurrently, new_folder
+from pitchframe.workspace import concurrently, new_folder, temporary_stages
 
 
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +69,14 @@ def ppda_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the store's pressing counts, recount only the matches that load, and show PPDA before and after."""
     data = DataFolder(spark, data_dir)
     saved = PublishedTables(spark, new_folder(spark, "ppda"))
-    before, batch = concurrently(
-        spark,
-        lambda: refresh_ppda(data.matches, data.events, saved),
-        lambda: assess_batch(data.landing, data.events, pressing.EVENT_COLUMNS),
-    )
-    loaded = batch.incoming(data.matches)
-    return ppda_changes(before, refresh_ppda(loaded.matches, loaded.events, saved))
+    with temporary_stages(spark):
+        before, batch = concurrently(
+            spark,
+            lambda: refresh_ppda(data.matches, data.events, saved),
+            lambda: assess_batch(data.landing, data.events, pressing.EVENT_COLUMNS),
+        )
+        loaded = batch.incoming(data.matches)
+        return ppda_changes(before, refresh_ppda(loaded.matches, loaded.events, saved))
 
 
 def ppda_on_validated_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from pitchframe import queries
 from pitchframe.workspace import concurrently, shared_folder, stage, temporary_stages
 
 
@@ -28,6 +29,16 @@ def test_temporary_stages_are_removed_even_after_an_error_and_others_stay(spark)
     assert all(path.is_relative_to(urlparse(shared_folder(spark)).path) for path in local_files(kept))
 
 
+@pytest.mark.parametrize("name", ["key_violations", "load_verdicts", "reload_event_diff", "related_event_groups"])
+def test_a_query_leaves_no_staged_table_behind(spark, hostile, name):
+    def tables() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).glob("*/_SUCCESS"))
+
+    before = tables()
+    assert queries.by_name()[name](spark, hostile.path).count()
+    assert tables() == before
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
