@@ -13,7 +13,6 @@ bounded share that the strength of the ties suggests (successive over-relaxation
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from pitchframe.workspace import checkpoint
 BLOCK_TEAMS = 1000
 
 _MAX_UPDATES = 100_000
+_PASSES_PER_CHECKPOINT = 4
 
 # Per rating: its opposite, and the columns of the actions and the passes behind it.
 _RATINGS = {"press": ("exposure", "actions", "passes"), "exposure": ("press", "actions_faced", "passes_made")}
@@ -52,29 +52,32 @@ def pressing_ratings(
     pairs = pairs.join(teams.select("team_id", "block"), "team_id")
     pairs = checkpoint(pairs.join(teams.selectExpr("team_id AS opp_id", "block AS opp_block"), "opp_id"))
     inside = pairs.where("block = opp_block").select("block", "team_id", "opp_id", "passes", "passes_made")
-    across = pairs.where("block <> opp_block")
+    # Each team also meets itself, without passes. That carries its own state through the join.
+    itself = teams.selectExpr("block", "team_id", "team_id AS opp_id")
+    across = union_all([pairs.where("block <> opp_block").select(*inside.columns), itself])
+    passes, actions = pairs.agg(total("passes"), total("actions")).first()
 
-    n_teams, passes, actions, tying = pairs.agg(
-        F.count_distinct("team_id"),
-        total("passes"),
-        total("actions"),
-        total(F.expr("IF(block = opp_block, 0, actions)")),
-    ).first()
-    settle = partial(_settled, actions / max(passes, 1), prior, tolerance, _overshoot(tying, prior * max(n_teams, 1)))
+    def settle(rows: pa.Table) -> pa.Table:
+        return _settled(rows, actions / max(passes, 1), prior, tolerance)
 
     state = teams.select(*_FIXED).withColumns(dict.fromkeys(_MOVING, F.lit(1.0)))
-    for _ in range(_MAX_UPDATES):
-        opponents = across.join(state.selectExpr("team_id AS opp_id", *_RATINGS), "opp_id")
-        outside = opponents.groupBy("block", "team_id").agg(
-            *(F.expr(f"sum({n} * {opposite}) AS outside_{name}") for name, (opposite, _, n) in _RATINGS.items())
-        )
-        blocks = union_all([state, inside, outside]).groupBy("block")
-        state = checkpoint(blocks.applyInArrow(lambda rows: settle(rows), _STATE))
-        if state.where(F.col("gap") > tolerance).isEmpty():
-            return state.select("team_id", "sides", *_RATINGS)
+    for number in range(1, _MAX_UPDATES):
+        state = union_all([_with_outside_sums(state, across), inside]).groupBy("block").applyInArrow(settle, _STATE)
+        if number % _PASSES_PER_CHECKPOINT == 0:
+            state = checkpoint(state)
+            if state.where(F.col("gap") > tolerance).isEmpty():
+                return state.select("team_id", "sides", *_RATINGS)
     raise ArithmeticError("The pressing ratings did not converge.")
 
 
+def _with_outside_sums(state: DataFrame, across: DataFrame) -> DataFrame:
+    """Each team's state, and its passes with teams of other blocks, weighed by their ratings."""
+    met = across.join(state.selectExpr("team_id AS opp_id", "struct(*) AS met"), "opp_id")
+    own = (f"max(met.{name}) FILTER (WHERE opp_id = team_id) AS {name}" for name in (*_FIXED[2:], *_MOVING))
+    sums = (f"coalesce(sum({n} * met.{opposite}), 0) AS outside_{name}" for name, (opposite, _, n) in _RATINGS.items())
+    return met.groupBy("block", "team_id").agg(*map(F.expr, (*own, *sums)))
+
+
 def _meetings(matches: DataFrame, events: DataFrame) -> DataFrame:
     """What each team did to each opponent in each competition, and what it had done to it."""
     sides = side_pressing(matches, events, "competition_id").withColumn("counts", F.expr("bigint(opp_passes > 0)"))
@@ -105,32 +108,34 @@ def _gap(target: np.ndarray, rating: np.ndarray) -> np.ndarray:
     return (target - rating) / np.maximum(target, rating)
 
 
-def _settled(rate: float, prior: float, tolerance: float, momentum: float, rows: pa.Table) -> pa.Table:
-    """A block's next state, from its state, its inside pairs and its teams' outside sums."""
+def _settled(rows: pa.Table, rate: float, prior: float, tolerance: float) -> pa.Table:
+    """A block's next state, from its teams with their outside sums, and the pairs inside it."""
     rows = rows.sort_by([("team_id", "ascending"), ("opp_id", "ascending")])
-    teams, pairs, sums = (rows.filter(rows[name].is_valid()) for name in ("press", "opp_id", "outside_press"))
-    team, opponent, tied = (
-        np.searchsorted(teams["team_id"], ids) for ids in (pairs["team_id"], pairs["opp_id"], sums["team_id"])
-    )
-    ratings, terms = {name: teams[name].to_numpy() for name in _RATINGS}, {}
+    teams, pairs = (rows.filter(rows[name].is_valid()) for name in ("press", "opp_id"))
+    team, opponent = (np.searchsorted(teams["team_id"], pairs[name]) for name in ("team_id", "opp_id"))
+    before, terms = {name: teams[name].to_numpy() for name in _RATINGS}, {}
     for name, (opposite, actions, passes) in _RATINGS.items():
-        outside = np.bincount(tied, sums[f"outside_{name}"], len(teams))
-        observed, weights = prior + teams[actions].to_numpy(), rate * pairs[passes].to_numpy()
-        terms[name] = opposite, observed, prior + rate * outside, weights
+        outside, weights = rate * teams[f"outside_{name}"].to_numpy(), rate * pairs[passes].to_numpy()
+        terms[name] = opposite, prior + teams[actions].to_numpy(), outside, weights
 
-    overshoot, targets = _overshoot(teams["actions"].to_numpy().sum(), prior * len(teams)), {}
+    pull = prior * len(teams)
+    ratings, targets, overshoot = dict(before), {}, _overshoot(teams["actions"].to_numpy().sum(), pull)
     for _ in range(_MAX_UPDATES):
         worst = 0.0
-        for name, (opposite, observed, fixed, weights) in terms.items():
-            targets[name] = observed / (fixed + np.bincount(team, weights * ratings[opposite][opponent], len(teams)))
+        for name, (opposite, observed, outside, weights) in terms.items():
+            inside = np.bincount(team, weights * ratings[opposite][opponent], len(teams))
+            targets[name] = observed / (prior + outside + inside)
             gap = _gap(targets[name], ratings[name])
             ratings[name], worst = targets[name] * (1 + overshoot * gap), max(worst, np.abs(gap).max())
-        if worst <= tolerance / 100:
+        # The outside sums will move again, so a block settles only to a small share of how far it has come.
+        travelled = np.maximum(*(np.abs(_gap(targets[name], before[name])) for name in _RATINGS))
+        if worst <= max(tolerance, travelled.max()) / 200:
             break
 
-    moved = {"gap": np.maximum(*(np.abs(_gap(targets[name], teams[name].to_numpy())) for name in _RATINGS))}
+    # All blocks move at once, so their overshoot is measured from two passes ago.
+    overshoot = _overshoot(sum(outside @ targets[name] for name, (_, _, outside, _) in terms.items()) / 2, pull)
+    moved = {"gap": travelled}
     for name, target in targets.items():
-        # All blocks move at once, so the overshoot is measured from two passes ago. A block on its own needs none.
-        moved[name] = target * (1 + momentum * bool(len(sums)) * _gap(target, teams[f"earlier_{name}"].to_numpy()))
-        moved[f"earlier_{name}"] = teams[name]
+        moved[name] = target * (1 + overshoot * _gap(target, teams[f"earlier_{name}"].to_numpy()))
+        moved[f"earlier_{name}"] = before[name]
     return pa.table({name: teams[name] for name in _FIXED} | {name: moved[name] for name in _MOVING})
