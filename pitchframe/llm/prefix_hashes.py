@@ -7,6 +7,9 @@ import numpy as np
 
 PRIME = 2**31 - 1
 
+# A longer sequence is hashed in stretches of this many symbols, and so takes only eight bytes per symbol.
+_STRETCH = 1 << 19
+
 
 def _reduced(values: np.ndarray) -> np.ndarray:
     """`values` modulo the prime, in place. NumPy divides by a constant much faster than it takes remainders."""
@@ -15,13 +18,19 @@ def _reduced(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=16)
-def _powers(base: int, bits: int) -> np.ndarray:
+def _first_powers(base: int) -> np.ndarray:
     powers = np.ones(1, np.int64)
-    for _ in range(bits):
+    while len(powers) < _STRETCH:
         powers = np.concatenate([powers, _reduced(powers * pow(base, len(powers), PRIME))])
     return powers.astype(np.int32)
 
 
+def _powers(base: int, start: int, count: int) -> np.ndarray:
+    """`count` powers of `base` from the exponent `start` on, one stretch at most."""
+    first = _first_powers(base)[:count]
+    return _reduced(first * np.int64(pow(base, start, PRIME))) if start else first
+
+
 class PrefixHashes:
     """The modular prefix array of `symbols`. Each `lane` has its own base, and so gives 31 independent bits.
 
@@ -30,17 +39,17 @@ class PrefixHashes:
 
     def __init__(self, symbols: np.ndarray, lane: int = 0):
         base = 2**21 + int(random.Random(lane).random() * 2**30)
-        bits = max(len(symbols).bit_length(), 20)
-        terms = symbols.astype(np.int64) + 1
-        terms *= _powers(base, bits)[: len(symbols)]
-        self._sums = np.zeros(len(symbols) + 1, np.int64)
-        np.cumsum(_reduced(terms), out=self._sums[1:])
-        _reduced(self._sums)
-        self._shifts = _powers(pow(base, -1, PRIME), bits)
+        self._sums, self._shifts = np.zeros((2, len(symbols) + 1), np.int32)
+        for start in range(0, len(symbols), _STRETCH):
+            terms = symbols[start : start + _STRETCH].astype(np.int64) + 1
+            terms *= _powers(base, start, len(terms))
+            terms[0] += self._sums[start]
+            self._sums[start + 1 : start + 1 + len(terms)] = _reduced(np.cumsum(_reduced(terms), out=terms))
+            self._shifts[start : start + len(terms)] = _powers(pow(base, -1, PRIME), start, len(terms))
 
     def span(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         """The hash of symbols[start:end], which does not depend on where the span lies."""
-        return _reduced((self._sums[end] - self._sums[start]) * self._shifts[start])
+        return _reduced(np.multiply(self._sums[end] - self._sums[start], self._shifts[start], dtype=np.int64))
 
     def windows(self, length: int) -> np.ndarray:
         """The hash of every span of `length` symbols."""

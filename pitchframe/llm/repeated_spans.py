@@ -12,6 +12,7 @@ Suffixes travel only as deep as a window reaches, and a block sends equal ones o
 position gets a suffix, dealt out by its whole window, so that no task receives all that follows a common phrase.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -32,7 +33,7 @@ MIN_BYTES = 50
 # An anchor that occurs more often than this is crowded. The limit moves work between tasks and changes no result.
 CROWD = 8192
 
-_SUFFIXES_PER_SORT = 16_384
+_SUFFIXES_AT_ONCE = 16_384
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -120,7 +121,7 @@ class _Steps:
         by_group = np.argsort(suffixes["group"])
         groups = run_offsets(suffixes["group"][by_group])
         back, ahead = np.zeros((2, len(suffixes)), np.int16)
-        for first, last in batches(groups, _SUFFIXES_PER_SORT):
+        for first, last in batches(groups, _SUFFIXES_AT_ONCE):
             part = by_group[groups[first] : groups[last]]
             offsets = groups[first : last + 1] - groups[first]
             back[part], ahead[part] = self._repeated_reach(suffixes[part], doc_ids[part], offsets)
@@ -161,8 +162,8 @@ class _Steps:
         place = np.flatnonzero(best[: len(values)] == values)
         return place, scrambled(hashes.span(place, place + length))
 
-    def _chunk_suffixes(self, texts: Texts, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
-        """The place and record of each suffix that may begin a repeat."""
+    def _chunk_suffixes(self, texts: Texts, counts: Counts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places and records of the suffixes that may begin a repeat, a bounded number at a time."""
         hashes = WideHashes(texts.data)
         anchor, anchor_hash = self._anchors(texts, hashes)
         count = counts.of(anchor_hash)
@@ -172,25 +173,26 @@ class _Steps:
         dense = np.flatnonzero(_sliding(np.maximum, near_crowd, self.slack + 1))
         dense = dense[dense + self.window <= texts.offsets[np.searchsorted(texts.offsets, dense, "right")]]
 
-        place = np.concatenate([dense, anchor[shared]])
-        text = np.searchsorted(texts.offsets, place, "right") - 1
-        around = sliding_window_view(np.pad(texts.data, (self.slack, self.window)), self.slack + self.window)[place]
-        records = np.zeros(len(place), self.record)
-        records["group"] = np.concatenate([scrambled(hashes.span(dense, dense + self.window)), anchor_hash[shared]])
-        records["n_after"] = np.minimum(texts.offsets[text + 1] - place, self.window)
-        records["n_before"][len(dense) :] = np.minimum(place - texts.offsets[text], self.slack)[len(dense) :]
-        for side, rows in (("after", around[:, self.slack :]), ("before", around[:, self.slack - 1 :: -1])):
-            records[side] = rows * (np.arange(rows.shape[1], dtype=np.int16) < records[f"n_{side}"][:, None])
-        return place, records
+        surroundings = sliding_window_view(np.pad(texts.data, (self.slack, self.window)), self.slack + self.window)
+        for places, is_dense in (anchor[shared], False), (dense, True):
+            for place in np.array_split(places, len(places) // _SUFFIXES_AT_ONCE + 1):
+                text, around = np.searchsorted(texts.offsets, place, "right") - 1, surroundings[place]
+                slack, records = 0 if is_dense else self.slack, np.zeros(len(place), self.record)
+                records["group"] = scrambled(hashes.span(place, place + self.window - slack))
+                records["n_after"] = np.minimum(texts.offsets[text + 1] - place, self.window)
+                records["n_before"] = np.minimum(place - texts.offsets[text], slack)
+                for side, rows in ("after", around[:, self.slack :]), ("before", around[:, self.slack - 1 :: -1]):
+                    records[side] = rows * (np.arange(rows.shape[1], dtype=np.int16) < records[f"n_{side}"][:, None])
+                yield place, records
 
     def _starts(self, block: Block, mail: pa.Table) -> _Starts:
         counts, places, encoded, origin = Counts(mail, self.post), [], [], 0
         as_bytes = pa.binary(self.record.itemsize)
         for texts in map(Texts.of, chunks(block.texts)):
-            place, records = self._chunk_suffixes(texts, counts)
-            places.append(place + origin)
-            buffers = [None, pa.py_buffer(records.view(np.uint8))]
-            encoded.append(pa.Array.from_buffers(as_bytes, len(records), buffers).dictionary_encode())
+            for place, records in self._chunk_suffixes(texts, counts):
+                places.append(place + origin)
+                buffers = [None, pa.py_buffer(records.view(np.uint8))]
+                encoded.append(pa.Array.from_buffers(as_bytes, len(records), buffers).dictionary_encode())
             origin += len(texts.data)
         distinct, place = pa.concat_arrays(encoded), np.concatenate(places)
         suffixes, number = Texts.of(distinct.dictionary).data.view(self.record), np.asarray(distinct.indices)
