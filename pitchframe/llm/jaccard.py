@@ -176,16 +176,21 @@ def _pairs_across(prefixes: DataFrame) -> DataFrame:
     A component stands for its sets, with their loosest bounds, until it is known to meet another. The smaller set
     of a pair must have room for a partner of its own size, which shortens the prefixes on one side of the join.
     """
-    bounds = prefixes.groupBy("shingle", "component_id").agg(
-        F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")
-    )
-    smaller = prefixes.where("size <= largest_partner").alias("a")
+
+    def bounds(rows: DataFrame) -> DataFrame:
+        loosest = F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")
+        return rows.groupBy("shingle", "component_id").agg(*loosest)
+
+    def members(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+        at_home = f"a.shingle = b.shingle AND a.visits = b.component_id AND {_FITS}"
+        return visitors.alias("a").join(hosts.alias("b"), F.expr(at_home))
+
+    smaller = prefixes.where("size <= largest_partner")
     across = F.expr(f"a.shingle = b.shingle AND a.component_id <> b.component_id AND {_FITS}")
-    visitors = smaller.join(bounds.alias("b"), across).selectExpr(
-        "a.shingle", "a.doc_id", "a.size", "a.largest_partner", "b.component_id"
-    )
-    inside = "a.shingle = b.shingle AND a.component_id = b.component_id AND (a.size, a.doc_id) < (b.size, b.doc_id)"
-    return _once_per_pair(visitors.alias("a").join(prefixes.alias("b"), F.expr(f"{inside} AND {_FITS}")))
+    meeting = bounds(smaller).alias("a").join(bounds(prefixes).alias("b"), across)
+    one_side = members(meeting.selectExpr("b.*", "a.component_id AS visits"), smaller)
+    both_sides = members(one_side.selectExpr("b.*", "a.component_id AS visits"), prefixes)
+    return _once_per_pair(both_sides.where("(a.size, a.doc_id) < (b.size, b.doc_id)"))
 
 
 def _overlap(a: np.ndarray, b: np.ndarray, met_at: int, needed: int) -> int:
