@@ -29,7 +29,7 @@ _MAX_TASKS = 100_000
 
 
 class Layout(NamedTuple):
-    """How the work is cut up. It changes no result. A task needs about twenty times `block_bytes` of memory."""
+    """How the work is cut up. It changes no result. The memory of a task follows `block_bytes`."""
 
     block_bytes: int = 6 << 20
     fan_out: int = FAN_OUT

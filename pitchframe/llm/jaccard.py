@@ -63,6 +63,16 @@ class JaccardJoin:
         """
         return self._verified(_pairs_across(self._prefixes.withColumn("component_id", F.col("doc_id"))))
 
+    def link_counts(self) -> DataFrame:
+        """Per document, `n_links`: the other documents that it links with, copies included. It costs all `links`."""
+        linkable = self._sets.where("size > 0").selectExpr("doc_id AS original_id")
+        copies = checkpoint(self.members.groupBy("original_id").count().join(linkable, "original_id"))
+        ends = self.links().selectExpr("stack(2, earlier, later, later, earlier) AS (own_id, original_id)")
+        partners = ends.join(copies, "original_id").select("own_id", "count")
+        totals = copies.selectExpr("original_id", "count - 1 AS n").union(partners).groupBy("original_id").sum("n")
+        counted = self.members.join(checkpoint(totals.toDF("original_id", "n_links")), "original_id", "left")
+        return counted.selectExpr("doc_id", "coalesce(n_links, 0) AS n_links")
+
     def components(self) -> DataFrame:
         """Per document: doc_id, n_shingles and component_id, the least doc_id that its links lead to.
 

@@ -94,6 +94,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
         "array_join(found.labels, ',') AS labels",
         "found.score",
+        "array_join(found.expressions, ',') AS expressions",
         "found.terms",
     )
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -58,6 +59,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark, threshold, n, fan_
     expected = all_links({doc_id: shingles(texts[doc_id], n) for doc_id in originals}, threshold)
     assert sorted(join.links().collect()) == sorted((*pair, ratio) for pair, ratio in expected.items())
 
+    degrees = Counter(sum(all_links({doc_id: shingles(text, n) for doc_id, text in texts.items()}, threshold), ()))
+    assert dict(join.link_counts().collect()) == {doc_id: degrees[doc_id] for doc_id in texts}
+
 
 def test_the_report_on_the_sample(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}

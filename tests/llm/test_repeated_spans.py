@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
 
-from pitchframe.llm import queries, suffix_sort
-from pitchframe.llm.blocks import Layout
+from pitchframe.llm import queries, repeated_spans, suffix_sort
+from pitchframe.llm.blocks import Corpus, Layout
+from pitchframe.llm.post import unpack
 from pitchframe.llm.prefix_hashes import PrefixHashes
 from pitchframe.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_dir, sample_rows
@@ -65,6 +67,19 @@ def test_very_long_texts_odd_ids_and_repeated_rows(spark):
     assert by_id(remove_repeated_spans(documents(spark, rows))) == plain_removal(texts, 50)
 
 
+def test_all_that_follows_a_common_phrase_does_not_meet_in_one_group(spark):
+    chance, phrase = random.Random(1), "a phrase that every one of the made-up documents holds, word for word"
+    corpus = Corpus.of(documents(spark, [phrase + chance.randbytes(30).hex() for _ in range(6000)]))
+
+    def largest_group(crowd: int) -> int:
+        steps = repeated_spans._Steps(50, crowd, corpus.post)
+        send = partial(corpus.map_blocks, corpus.count_keys(steps.anchor_hashes), steps.send_suffixes)
+        sent = corpus.post.deliver(send, "suffixes", "doc_ids", "numbers").toArrow()
+        return np.unique(unpack(sent, "suffixes", steps.record)["group"], return_counts=True)[1].max()
+
+    assert largest_group(crowd=500) <= 500 < 5000 < largest_group(crowd=10_000)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
