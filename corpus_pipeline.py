@@ -5,9 +5,12 @@ return the columns that they were given, extra ones included. Every stage takes
 column. Its own docstring and that of its operator say what becomes of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchframe import get_session
 from pitchframe.llm import mixing
 from pitchframe.llm.decontamination import drop_contaminated
 from pitchframe.llm.jaccard import drop_near_duplicates
@@ -72,3 +75,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with temporary_stages(spark):
             docs = write_new_table(apply(spark, docs, sf_dir), new_folder(spark, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the shards")
+    arguments = parser.parse_args()
+    shards = run(get_session(), arguments.tables).sortWithinPartitions("shard", "position")
+    shards.write.partitionBy("shard").parquet(arguments.out)
