@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.workspace import checkpoint
+from pitchframe.workspace import checkpoint, stage, temporary_stages
 
 # idx is unique within a match, so a task holds only links among at most this many events.
 BLOCK_SIZE = 16_384
@@ -60,24 +60,26 @@ def contract_to_stars(edges: DataFrame, *keys: str) -> DataFrame:
     """Rewire edges (*keys, earlier, later), where earlier < later, until each component is a star on its least node.
 
     These are the alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). They never add edges. Both sides of each join are checkpointed, so Spark can split a hub.
+    and Beyond" (2014). They never add edges. Both sides of each join are staged, so Spark knows their true sizes and
+    can split a hub. A checkpoint would pass on size estimates instead, which square with every join.
     """
 
     def least_neighbours(current: DataFrame) -> DataFrame:
         least = current.groupBy(*keys, "later").agg(F.min("earlier").alias("least"), F.count("*").alias("n"))
-        return checkpoint(least)
+        return stage(least, "least-neighbours")
 
-    edges = checkpoint(edges.distinct())
-    while True:
-        least = least_neighbours(edges)
-        onward = edges.join(least.withColumnRenamed("later", "earlier"), [*keys, "earlier"], "left")
-        large = checkpoint(onward.selectExpr(*keys, "coalesce(least, earlier) AS earlier", "later", "n > 0 AS moved"))
-        if large.where("moved").select("later").union(least.where("n > 1").select("later")).count() == 0:
-            return edges
-        small = large.join(least_neighbours(large), [*keys, "later"]).selectExpr(
-            *keys, "least AS earlier", "IF(earlier = least, later, earlier) AS later"
-        )
-        edges = checkpoint(small.distinct())
+    with temporary_stages(edges.sparkSession):
+        edges = stage(edges.distinct(), "star-edges")
+        while True:
+            least = least_neighbours(edges)
+            onward = edges.join(least.withColumnRenamed("later", "earlier"), [*keys, "earlier"], "left")
+            if onward.where("n > 0").select("later").union(least.where("n > 1").select("later")).count() == 0:
+                return checkpoint(edges)
+            large = stage(onward.selectExpr(*keys, "coalesce(least, earlier) AS earlier", "later"), "large-star")
+            small = large.join(least_neighbours(large), [*keys, "later"]).selectExpr(
+                *keys, "least AS earlier", "IF(earlier = least, later, earlier) AS later"
+            )
+            edges = stage(small.distinct(), "small-star")
 
 
 def trace_origins(parents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -93,10 +95,11 @@ def trace_origins(parents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
 
     # Only the events at which paths enter another block take part in the doubling. All others follow in one step.
     entries = crossing.selectExpr("match_id", "origin AS idx").distinct()
-    relays = checkpoint(paths.join(entries, ["match_id", "idx"], "left_semi"))
-    while _can_extend(relays):
-        relays = checkpoint(_extend(relays, relays))
-    return _extend(paths, relays)
+    with temporary_stages(parents.sparkSession):
+        relays = stage(paths.join(entries, ["match_id", "idx"], "left_semi"), "relays")
+        while _can_extend(relays):
+            relays = stage(_extend(relays, relays), "relays")
+        return _extend(paths, checkpoint(relays))
 
 
 def _can_extend(paths: DataFrame) -> bool:

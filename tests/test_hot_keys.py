@@ -14,7 +14,7 @@ from pitchframe import DataFolder
 from pitchframe.functions.frames import small_table
 from pitchframe.operators import documents
 from pitchframe.operators.bootstrap import goals_above_xg_interval
-from pitchframe.operators.graph import BLOCK_SIZE, connected_components, split_edges, trace_origins
+from pitchframe.operators.graph import BLOCK_SIZE, connected_components, contract_to_stars, split_edges, trace_origins
 from pitchframe.operators.links import related_event_groups, shot_buildup_chains
 from pitchframe.operators.records import event_records
 from pitchframe.operators.scorecards import qa_summary
@@ -59,6 +59,11 @@ def test_a_long_path_in_random_order_is_one_component(spark):
     assert_same(components, [dict(match_id=1, idx=node, root=-50) for node in nodes])
 
 
+def test_a_path_that_takes_many_passes_contracts_to_one_star(spark):
+    stars = contract_to_stars(spark.range(20_000).selectExpr("id AS earlier", "id + 1 AS later"))
+    assert stars.groupBy("earlier").count().collect() == [(0, 20_000)]
+
+
 def test_links_of_very_many_events_to_one_do_not_meet_in_a_task(spark):
     edges = spark.range(200_000).selectExpr("1L AS match_id", "int(id % 100000) AS earlier", "100000 AS later")
     inner, _ = split_edges(edges)
