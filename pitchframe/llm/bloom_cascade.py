@@ -56,9 +56,9 @@ class BloomCascade(NamedTuple):
         """The cascade that tells the `listed` keys from all others in `universe`. Both have one column, `key`.
 
         The first level is sized to let about as many keys pass as are listed. So the universe is only scanned, and
-        all later work is in proportion to the list, whose size the caller must bound.
+        all later work is in proportion to the list, whose size the caller must bound. A null key is never listed.
         """
-        held = listed = checkpoint(listed.distinct())
+        held = listed = checkpoint(listed.dropna().distinct())
         tested, levels = universe, []
         while n_held := held.count():
             n_hashes = _LATER_HASHES if levels else max((universe.count() // n_held).bit_length(), 1)

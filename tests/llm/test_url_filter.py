@@ -47,11 +47,12 @@ def plain_verdict(url: str | None, rules: list) -> tuple:
 
 
 def test_a_cascade_makes_no_mistake_on_its_universe(spark):
-    universe = spark.range(200_000).selectExpr("id % 150000 AS key")
-    cascade = BloomCascade.of(spark.range(-7000, 140_000, 7).toDF("key"), universe)
+    universe = spark.range(200_000).selectExpr("nullif(id % 150000, 1) AS key")
+    cascade = BloomCascade.of(spark.range(-7000, 140_000, 7).selectExpr("nullif(id, -7) AS key"), universe)
     assert len(cascade.levels) > 3
     assert sum(len(level.bits) for level in cascade.levels) < 2 * 21_000
-    assert universe.where(cascade.holds(F.col("key")) != F.expr("key % 7 = 0 AND key < 140000")).count() == 0
+    is_listed = F.expr("(key % 7 = 0 AND key < 140000) IS TRUE")
+    assert universe.where(cascade.holds(F.col("key")) != is_listed).count() == 0
 
 
 @pytest.mark.parametrize("rules_per_cascade", [1000, 40])
