@@ -55,11 +55,15 @@ def test_workers_of_a_session_started_elsewhere_find_the_package(sample, tmp_pat
     script = f"""
 import sys
 from pyspark.sql import SparkSession
-settings = {{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2"}}
-spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
 sys.path.insert(0, {str(Path(__file__).parent.parent)!r})
-from pitchframe.queries.team_play import pressing_ratings
-assert pressing_ratings(spark, {sample.path!r}).count()
+from pitchframe import DataFolder
+
+def needs_the_package(batches):
+    assert DataFolder
+    return batches
+
+assert DataFolder(spark, {sample.path!r}).matches.select("match_id").mapInArrow(needs_the_package, "id long").count()
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True, timeout=300)
