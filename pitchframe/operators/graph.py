@@ -65,21 +65,26 @@ def contract_to_stars(edges: DataFrame, *keys: str) -> DataFrame:
     """
 
     def least_neighbours(current: DataFrame) -> DataFrame:
-        least = current.groupBy(*keys, "later").agg(F.min("earlier").alias("least"), F.count("*").alias("n"))
-        return stage(least, "least-neighbours")
+        return stage(current.groupBy(*keys, "later").agg(F.min("earlier").alias("least")), "least-neighbours")
 
     with temporary_stages(edges.sparkSession):
         edges = stage(edges.distinct(), "star-edges")
-        while True:
-            least = least_neighbours(edges)
-            onward = edges.join(least.withColumnRenamed("later", "earlier"), [*keys, "earlier"], "left")
-            if onward.where("n > 0").select("later").union(least.where("n > 1").select("later")).count() == 0:
-                return checkpoint(edges)
+        while not _are_stars(edges, keys):
+            least = least_neighbours(edges).withColumnRenamed("later", "earlier")
+            onward = edges.join(least, [*keys, "earlier"], "left")
             large = stage(onward.selectExpr(*keys, "coalesce(least, earlier) AS earlier", "later"), "large-star")
             small = large.join(least_neighbours(large), [*keys, "later"]).selectExpr(
                 *keys, "least AS earlier", "IF(earlier = least, later, earlier) AS later"
             )
             edges = stage(small.distinct(), "small-star")
+        return checkpoint(edges)
+
+
+def _are_stars(edges: DataFrame, keys: tuple[str, ...]) -> bool:
+    """Whether each node is only a centre or the leaf of one edge. A hub's edges are combined before the shuffle."""
+    ends = edges.selectExpr(*keys, "stack(2, earlier, 1, 0, later, 0, 1) AS (node, as_centre, as_leaf)")
+    nodes = ends.groupBy(*keys, "node").agg(F.expr("max(as_centre) + sum(as_leaf) AS roles"))
+    return nodes.where("roles > 1").count() == 0
 
 
 def trace_origins(parents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
