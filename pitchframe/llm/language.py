@@ -35,6 +35,9 @@ PIECE_BYTES = 256
 # A lead of this many bits doubles the odds of a language. Phrases are not independent, so one bit would overstate.
 _BITS_PER_DOUBLING = 8
 
+# Addresses, keys and numbers: runs of visible ASCII with a digit, an at sign or a URL's scheme. They have no language.
+_CODE = r"[!-~]*(?:[0-9@]|://)[!-~]*"
+
 _LETTERS = np.array([byte if byte >= 128 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
 
 
@@ -83,11 +86,13 @@ def learn_languages(
 
 
 def identify_language(text: Column | str, learned: LanguageSamples) -> Column:
-    """A struct of `lang`, `score` and `bits_per_byte`, from the whole text and nothing else.
+    """A struct of `lang`, `score`, `bits_per_byte` and `foreign`, from the whole text and nothing else.
 
     `score` is the chance of that language against the other learned ones and against a foreign one, so it is low for
-    very short texts and for gibberish. Ties go to the first language in order. A text that is null or has no letter,
-    and any text if nothing was learned, is `und` with score 0. Repeated rows get equal results.
+    very short texts and for gibberish. `foreign` is the chance that the text is in none of the learned ones. Email
+    addresses, URLs and keys count neither for nor against a language. Ties go to the first language in order. A text
+    that is null or has no letter, and any text if nothing was learned, is `und` with score 0 and `foreign` 1. Repeated
+    rows get equal results.
     """
     # Only the bounded samples travel. A worker builds their automata once, and drops them with the broadcast.
     shared = SparkSession.active().sparkContext.broadcast(learned)
@@ -95,12 +100,13 @@ def identify_language(text: Column | str, learned: LanguageSamples) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_identified(chunk, shared.value) for chunk in chunks(texts, 1 << 20)])
 
-    return F.arrow_udf(identify, "lang string, score double, bits_per_byte double")(well_formed(text))
+    return F.arrow_udf(identify, "lang string, score double, bits_per_byte double, foreign double")(well_formed(text))
 
 
 def normalised(texts: pa.Array) -> Texts:
-    """Each text in lower case, with one space for each run of ASCII non-letters and one at either end."""
-    spaced = Texts.of(pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " "))
+    """Each text in lower case, with one space for each run of codes and ASCII non-letters, and one at either end."""
+    prose = pc.replace_substring_regex(pc.utf8_lower(texts).cast(pa.string()), _CODE, " ")
+    spaced = Texts.of(pc.binary_join_element_wise("", prose, "", " "))
     data = _LETTERS.take(spaced.data)
     repeats = np.zeros(len(data) + 1, bool)
     repeats[1:-1] = (data[1:] == 32) & (data[:-1] == 32)
@@ -120,7 +126,7 @@ def phrase_counts(texts: Texts, parsers: Sequence[CrossParser]) -> np.ndarray:
 
 
 def _identified(chunk: pa.Array, learned: LanguageSamples) -> pa.StructArray:
-    best, score, entropy = np.zeros(len(chunk), np.int64), np.zeros(len(chunk)), np.zeros(len(chunk))
+    best, (score, entropy, foreign) = np.zeros(len(chunk), np.int64), np.zeros((3, len(chunk)))
     known = np.asarray(pc.match_substring_regex(chunk, r"\p{L}")) & bool(learned.samples)
     if known.any():
         texts = normalised(chunk)
@@ -128,6 +134,8 @@ def _identified(chunk: pa.Array, learned: LanguageSamples) -> pa.StructArray:
         bits = phrase_counts(texts, learned.parsers) * phrase_bits
         best, least = bits.argmin(axis=0), bits.min(axis=0)
         leads = (least - np.vstack([bits, FOREIGN_BITS * lengths])) / _BITS_PER_DOUBLING
-        score, entropy = known / np.exp2(np.minimum(leads, 1000)).sum(axis=0), least / lengths
+        odds = np.exp2(np.minimum(leads, 1000))
+        score, entropy, foreign = known / odds.sum(axis=0), least / lengths, odds[-1] / odds.sum(axis=0)
     lang = pa.array([*learned.languages, UNDETERMINED]).take(np.where(known, best, len(learned.languages)))
-    return pa.StructArray.from_arrays([lang, score, pa.array(entropy, mask=~known)], ["lang", "score", "bits_per_byte"])
+    fields = [lang, score, pa.array(entropy, mask=~known), np.where(known, foreign, 1.0)]
+    return pa.StructArray.from_arrays(fields, ["lang", "score", "bits_per_byte", "foreign"])

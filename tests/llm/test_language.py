@@ -66,9 +66,25 @@ def test_odd_foreign_and_very_long_texts(spark, labelled):
     gibberish = "".join(random.Random(1).choices(string.ascii_lowercase + " ", k=500))
     texts = [None, "", "12 + 3 ½ 😀", "漢字のテキスト" * 9, gibberish, prose["en"][:30_000] + prose["de"] * 4]
     found = dict(documents(spark, texts).select("doc_id", identify_language("text", learned)).collect())
-    assert found[0] == found[1] == found[2] == ("und", 0, None)
+    assert found[0] == found[1] == found[2] == ("und", 0, None, 1)
     assert all(found[doc_id].lang in learned.languages and found[doc_id].score < 0.01 for doc_id in (3, 4))
     assert found[5][:2] == ("de", 1)
+    assert [found[doc_id].foreign for doc_id in (3, 4, 5)] == pytest.approx([1, 1, 0])
+
+
+def test_addresses_and_keys_count_for_no_language(spark, labelled):
+    longest = max((row["text"] or "" for row in sample_rows("documents") if row["lang"] == "en"), key=len)
+    sentence = " ".join(longest.split()[:12])
+    # The address, link and key are made up for the test.
+    codes = "qz.kovx@mail.example.com https://example.org/zxq/wvk?jq=xz 7qzxkvjwqpzmxkq9vbzjxw"
+    rows = documents(spark, [sentence, f"{codes} {sentence}", codes])
+    found = dict(rows.select("doc_id", identify_language("text", learn_languages(labelled))).collect())
+    assert found[0] == found[1] and found[1].lang == "en" and found[1].foreign < 0.01
+    assert found[2].lang != "und" and found[2].score < found[2].foreign
+
+
+def test_a_number_takes_no_words_from_a_script_without_spaces():
+    assert normalised(pa.array(["漢字2024年のテキスト"])).data.tobytes().decode() == " 漢字 年のテキスト "
 
 
 def test_ties_go_to_the_first_language_and_nothing_is_learned_from_nothing(spark):
