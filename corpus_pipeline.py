@@ -21,15 +21,18 @@ from pitchframe.llm.session import prepare
 from pitchframe.workspace import new_folder, temporary_stages, write_new_table
 
 MIN_LANGUAGE_SCORE = 0.5
+MAX_FOREIGN_CHANCE = 0.01
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows whose text is more likely than not in one particular language of those that `lang` names.
 
-    Null, letterless and foreign texts go. A row's own label is not needed, but with no label at all nothing is known.
+    A text that is surely in one of them also stays where two fit equally well. Null, letterless and foreign texts go,
+    and so do those too short to tell. A row's own label is not needed, but with no label at all nothing is known.
     """
     prepare(spark)
-    return docs.where(identify_language("text", learn_languages(docs))["score"] >= MIN_LANGUAGE_SCORE)
+    found = identify_language("text", learn_languages(docs))
+    return docs.where((found["score"] >= MIN_LANGUAGE_SCORE) | (found["foreign"] <= MAX_FOREIGN_CHANCE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
