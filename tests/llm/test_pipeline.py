@@ -56,6 +56,12 @@ def test_planted_cases_stage_by_stage(spark, tmp_path):
     assert [row.doc_id for row in rows[5]].count(200) == 3
 
 
+def test_a_text_that_fits_two_known_languages_stays_unless_it_is_too_short_to_tell(spark):
+    line = "the same long line of words in both languages"
+    docs = corpus(spark, [(1, line, "a", "s"), (2, line, "b", "s"), (3, "of", None, "s"), (4, "qqq zzz", None, "s")])
+    assert sorted(row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
 def test_an_empty_table(spark, name, apply):
     assert apply(spark, corpus(spark, []), sample_dir()).collect() == []
