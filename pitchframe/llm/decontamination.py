@@ -1,7 +1,7 @@
 """Find benchmark items in training documents, also where they were edited, by seed and alignment.
 
 1. The benchmark's word n-grams are counted over the whole corpus, and the rare ones become seeds.
-2. The passages around seeds are joined to the items that hold those seeds.
+2. The distinct passages around seeds are joined to the items that hold those seeds.
 3. Smith-Waterman alignment of each passage with each such item tells a copy from a chance phrase.
 
 No document text is shuffled. A Bloom filter of bounded size lets only likely n-grams leave the scan, and the joins
@@ -84,13 +84,17 @@ def benchmark_copies(
     texts = identified.select(F.col("doc_id").cast("bigint"), well_formed("text").alias("text"))
     items = stage(_hashed_items(benchmark, seeding.words), "benchmark-items")
     seeds = stage(_seeds(texts, items, seeding), "seeds")
-    passages = stage(_passages(texts, seeds, seeding), "passages")
+    places = stage(_passages(texts, seeds, seeding), "places")
+    passages = stage(places.select("passage", "words", "ngrams").distinct(), "passages")
 
-    seeded = passages.selectExpr("doc_id", "first_word", "explode(array_distinct(ngrams)) AS ngram")
-    candidates = seeded.join(seeds, "ngram").select("doc_id", "first_word", "item").distinct()
+    seeded = passages.selectExpr("passage", "explode(array_distinct(ngrams)) AS ngram")
+    candidates = seeded.join(seeds, "ngram").select("passage", "item").distinct()
     item_words = stage(items.selectExpr("item", "words AS item_words").distinct(), "item-words")
-    pairs = candidates.join(passages.drop("ngrams"), ["doc_id", "first_word"]).join(item_words, "item")
-    best = _aligned(pairs, threshold).groupBy("doc_id", "item").agg(
+    pairs = candidates.join(passages.drop("ngrams"), "passage").join(item_words, "item")
+    copies = places.join(stage(_aligned(pairs, threshold), "alignments"), "passage").selectExpr(
+        "doc_id", "item", "score", "first_word + start AS first_word", "first_word + end AS end_word"
+    )
+    best = copies.groupBy("doc_id", "item").agg(
         F.expr("min_by(struct(score, first_word, end_word), struct(-score, first_word, end_word)) AS best")
     )
     return best.join(items.select("item", "item_id").distinct(), "item").select("doc_id", "item_id", "best.*")
@@ -189,7 +193,7 @@ def _seeds(texts: DataFrame, items: DataFrame, seeding: Seeding) -> DataFrame:
 
 
 def _passages(texts: DataFrame, seeds: DataFrame, seeding: Seeding) -> DataFrame:
-    """The words around likely seeds, with those `ngrams`. Passages that overlap are one."""
+    """The words around likely seeds, with those `ngrams` and, as `passage`, a hash. Passages that overlap are one."""
     sieve = _Sieve(seeds)
 
     def passages_of(doc_ids: pa.Array, chunk: pa.Array) -> pa.RecordBatch:
@@ -220,22 +224,24 @@ def _passages(texts: DataFrame, seeds: DataFrame, seeding: Seeding) -> DataFrame
                 yield passages_of(doc_ids, chunk)
                 doc_ids = doc_ids[len(chunk) :]
 
-    return texts.mapInArrow(extract, "doc_id bigint, first_word bigint, words array<bigint>, ngrams array<bigint>")
+    found = texts.mapInArrow(extract, "doc_id bigint, first_word bigint, words array<bigint>, ngrams array<bigint>")
+    return found.withColumn("passage", F.expr("struct(xxhash64(words) AS high, hash(words) AS low)"))
 
 
 def _aligned(pairs: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs of passage and item that align well enough to be copies."""
+    """The pairs of passage and item that align well enough to be copies, with the passage's words [start, end)."""
 
     def align(batches):
         for batch in batches:
             copies = []
-            keys = (batch[name].to_pylist() for name in ("doc_id", "item", "first_word"))
-            for doc_id, item, offset, item_words, words in zip(*keys, batch["item_words"], batch["words"]):
+            for row, (item_words, words) in enumerate(zip(batch["item_words"], batch["words"])):
                 points, start, end = smith_waterman(item_words.values.to_numpy(), words.values.to_numpy())
                 if points >= threshold.points_needed(len(item_words)):
-                    copies.append((doc_id, item, points / (MATCH * len(item_words)), offset + start, offset + end))
+                    copies.append((row, points / (MATCH * len(item_words)), start, end))
             if copies:
-                names = ["doc_id", "item", "score", "first_word", "end_word"]
-                yield pa.record_batch(list(map(pa.array, zip(*copies))), names)
+                rows, *found = map(pa.array, zip(*copies))
+                keys = batch.select(["passage", "item"]).take(rows)
+                yield pa.record_batch([*keys.columns, *found], [*keys.column_names, "score", "start", "end"])
 
-    return pairs.mapInArrow(align, "doc_id bigint, item bigint, score double, first_word bigint, end_word bigint")
+    schema = "passage struct<high: bigint, low: int>, item bigint, score double, start bigint, end bigint"
+    return pairs.mapInArrow(align, schema)

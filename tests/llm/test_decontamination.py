@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,6 +18,19 @@ def benchmark(spark, rows):
     return with_clashes(small_table(spark, rows, "item_id bigint, text string"))
 
 
+@pytest.fixture
+def pairs(monkeypatch) -> list[int]:
+    """The number of pairs that each search hands to the alignment."""
+    aligned, counts = decontamination._aligned, []
+
+    def recording(candidates, threshold):
+        counts.append(candidates.count())
+        return aligned(candidates, threshold)
+
+    monkeypatch.setattr(decontamination, "_aligned", recording)
+    return counts
+
+
 def plain_alignment(first: list, second: list) -> int:
     cells = [[0] * (len(second) + 1) for _ in range(len(first) + 1)]
     for i, a in enumerate(first):
@@ -57,14 +71,8 @@ def test_edited_and_partial_copies_are_found_with_their_places(spark):
     assert found[106] == (106, None, 1.0, 0, 6)
 
 
-def test_an_item_that_leaked_everywhere_is_found_but_common_phrases_seed_nothing(spark, monkeypatch):
-    chance, aligned, pairs = random.Random(2), decontamination._aligned, []
-
-    def recording(candidates, verdict):
-        pairs.append(candidates.count())
-        return aligned(candidates, verdict)
-
-    monkeypatch.setattr(decontamination, "_aligned", recording)
+def test_an_item_that_leaked_everywhere_is_found_but_common_phrases_seed_nothing(spark, pairs):
+    chance = random.Random(2)
     template, idiom = words(chance, 7), words(chance, 4)
     items = [template + words(chance, 25) for _ in range(40)] + [words(chance, 10) + idiom + words(chance, 10)]
     texts = [[f"before{copy}", *body, f"after{copy}"] for body in [items[0], template, idiom] for copy in range(150)]
@@ -75,9 +83,19 @@ def test_an_item_that_leaked_everywhere_is_found_but_common_phrases_seed_nothing
     assert pairs == [150]
 
 
+def test_a_passage_that_many_documents_share_is_aligned_once_and_placed_in_each(spark, pairs):
+    chance, context = random.Random(4), Seeding().context
+    item = words(chance, 20)
+    shared = words(chance, context) + item + words(chance, context)
+    rows = documents(spark, [" ".join(words(chance, lead) + shared + words(chance, 9) + shared) for lead in range(100)])
+    copies = benchmark_copies(rows, benchmark(spark, [(1, " ".join(item))]))
+    assert sorted(copies.collect()) == [(lead, 1, 1.0, lead + context, lead + context + 20) for lead in range(100)]
+    assert pairs == [1]
+
+
 def test_the_report_on_the_sample_flags_the_documents_that_hold_an_item(spark):
     def spaced(text: str | None) -> str:
-        return f" {' '.join(re.findall(r'[^\W_]+', (text or '').lower()))} "
+        return " ".join(["", *re.findall(r"[^\W_]+", (text or "").lower()), ""])
 
     items = {spaced(row["text"]) for row in sample_rows("benchmark") if row["text"]}
     expected = {row["doc_id"]: sum(map(spaced(row["text"]).__contains__, items)) for row in sample_rows("documents")}
