@@ -110,14 +110,17 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's tokens, and whether it overflows a context window. The cache starts empty on every run.
+def token_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
+    """Each document's tokens, and whether it overflows a context window.
 
-    `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
+    `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR. Without `cache_dir` the cache starts empty.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path, drops_white_space=True)
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer, new_folder(spark, "token-cache"))
+    documents = read_table(spark, data_dir, "documents")
+    counts = count_tokens(documents, tokenizer, cache_dir or new_folder(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
