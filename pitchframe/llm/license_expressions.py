@@ -1,6 +1,8 @@
 """Licence expressions such as `MIT OR (GPL-2.0+ WITH Classpath-exception-2.0)`, and the terms that they come to."""
 
 import re
+import sys
+from collections import Counter
 from typing import NamedTuple
 
 # What a licence asks of those who use the text, from least to most.
@@ -30,6 +32,14 @@ class Expression(NamedTuple):
     licenses: tuple[str, ...]
 
 
+class _Operand(NamedTuple):
+    """A part of an expression, by its first and last word. Holding its text would copy that at every operator."""
+
+    first: int
+    last: int
+    terms: str
+
+
 def terms_of(identifier: str) -> str:
     family = _FAMILY.match(identifier)
     return _TERMS_OF[family[1]] if family else "unknown"
@@ -39,21 +49,25 @@ def strictest(*terms: str) -> str:
     return max(terms, key=TERMS.index)
 
 
-def evaluate(text: str, start: int = 0) -> Expression | None:
-    """The expression at `start` of a lower-cased text, by the shunting-yard method. None if it is malformed.
+def evaluate(text: str, start: int = 0, end: int = sys.maxsize) -> Expression | None:
+    """The expression that the lower-cased text[start:end] begins with, by the shunting-yard method. None if malformed.
 
     It ends where the line or the grammar does, so comment marks or prose may follow. WITH binds before AND, and AND
     before OR. AND demands the stricter terms, OR allows the milder ones, and an exception weakens copyleft.
     """
-    values: list[Expression] = []
+    values: list[_Operand] = []
     waiting: list[str] = []
+    words, licenses, opened, closed = [], [], Counter(), Counter()
 
     def apply_down_to(precedence: int) -> None:
         while waiting and _PRECEDENCE[waiting[-1]] >= precedence:
-            values[-2:] = [_applied(waiting.pop(), *values[-2:])]
+            left, right = values[-2:]
+            opened[left.first] += 1
+            closed[right.last] += 1
+            values[-2:] = [_Operand(left.first, right.last, _combined(waiting.pop(), left.terms, right.terms))]
 
     previous, depth = "(", 0
-    while found := _TOKEN.match(text, start):
+    while found := _TOKEN.match(text, start, end):
         token, start = found[1], found.end()
         if previous in _PRECEDENCE:
             if token == "(" and previous != "with":
@@ -62,10 +76,14 @@ def evaluate(text: str, start: int = 0) -> Expression | None:
             elif token in _PRECEDENCE or token == ")":
                 return None
             else:
-                values.append(Expression(token, terms_of(token), (token,)))
+                values.append(_Operand(len(words), len(words), terms_of(token)))
+                words.append(token)
+                if previous != "with":
+                    licenses.append(token)
         elif token in ("or", "and", "with"):
             apply_down_to(_PRECEDENCE[token])
             waiting.append(token)
+            words.append(token)
         elif token == ")" and depth:
             apply_down_to(1)
             waiting.pop()
@@ -76,12 +94,11 @@ def evaluate(text: str, start: int = 0) -> Expression | None:
     if previous in _PRECEDENCE or depth:
         return None
     apply_down_to(1)
-    return values[0]
+    bracketed = " ".join("(" * opened[place] + word + ")" * closed[place] for place, word in enumerate(words))
+    return Expression(bracketed, values[0].terms, tuple(licenses))
 
 
-def _applied(operator: str, left: Expression, right: Expression) -> Expression:
-    text = f"({left.text} {operator} {right.text})"
+def _combined(operator: str, left: str, right: str) -> str:
     if operator == "with":
-        return Expression(text, "weak-copyleft" if left.terms == "copyleft" else left.terms, left.licenses)
-    terms = (max if operator == "and" else min)(left.terms, right.terms, key=TERMS.index)
-    return Expression(text, terms, left.licenses + right.licenses)
+        return "weak-copyleft" if left == "copyleft" else left
+    return (max if operator == "and" else min)(left, right, key=TERMS.index)

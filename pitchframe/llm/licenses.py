@@ -105,16 +105,16 @@ def _automaton(phrases: tuple[tuple[str, str], ...]) -> ahocorasick.Automaton:
 
 
 def _findings(data: bytes, automaton: ahocorasick.Automaton) -> tuple:
-    spaced, notices, tag_ends, read, words_read = _spaced(data), [], [], 0, 0
+    spaced, notices, tag_words, read, words_read = _spaced(data), [], [], 0, 0
     for last, (n_words, phrase, label) in automaton.iter(spaced):
         read, words_read = last, words_read + spaced.count(" ", read, last)
         if label is None:
-            tag_ends.append(words_read - 1)
+            tag_words.append((words_read - n_words, words_read - 1))
         else:
             notices.append((words_read - n_words, words_read, phrase, label))
     notices.sort(key=lambda notice: (notice[0], -notice[1]))
 
-    tags = _tagged(data, tag_ends) if tag_ends else []
+    tags = _tagged(data, tag_words) if tag_words else []
     expressions = [tag for tag in tags if tag]
     terms = [tag.terms if tag else "unknown" for tag in tags] or _noticed_terms(notices)
     return (
@@ -127,11 +127,13 @@ def _findings(data: bytes, automaton: ahocorasick.Automaton) -> tuple:
     )
 
 
-def _tagged(data: bytes, last_words: list[int]) -> list[Expression | None]:
-    """The expression after each tag, read from the text as written."""
-    _, ends = Texts(np.frombuffer(data, np.uint8), np.array([0, len(data)])).word_spans(LETTER_OR_DIGIT)
+def _tagged(data: bytes, tag_words: list[tuple[int, int]]) -> list[Expression | None]:
+    """The expression after each tag (first word, last word), read from the text as written up to the next tag."""
+    starts, ends = Texts(np.frombuffer(data, np.uint8), np.array([0, len(data)])).word_spans(LETTER_OR_DIGIT)
     text = data.lower().decode("latin-1")
-    return [evaluate(text, end + text.startswith(":", end)) for end in ends[last_words].tolist()]
+    first_words, last_words = np.transpose(tag_words)
+    stretches = zip(ends[last_words].tolist(), [*starts[first_words[1:]].tolist(), len(text)])
+    return [evaluate(text, start + text.startswith(":", start), end) for start, end in stretches]
 
 
 def _noticed_terms(notices: list[tuple]) -> list[str]:

@@ -76,6 +76,20 @@ def test_malformed_expressions(text):
     assert evaluate(text) is None
 
 
+def test_a_very_long_expression_is_read_whole_and_exceptions_are_no_licences():
+    count = 100_000
+    found = evaluate("gpl-2.0 with some-exception" + " and mit" * count)
+    assert found.text == "(" * count + "(gpl-2.0 with some-exception)" + " and mit)" * count
+    assert (found.terms, found.licenses) == ("weak-copyleft", ("gpl-2.0", *["mit"] * count))
+
+
+def test_an_expression_never_reaches_into_the_next_tag(spark):
+    texts = ["SPDX-License-Identifier:MIT OR " * 20_000 + "ISC", "SPDX-License-Identifier: " * 2 + "MIT"]
+    found = by_id(documents(spark, texts).select("doc_id", scan_licenses("text").alias("found")))
+    assert (found[0].found.expressions, found[0].found.labels) == (["(mit or isc)"], ["isc", "mit"])
+    assert (found[1].found.expressions, found[1].found.terms) == (["mit"], "unknown")
+
+
 def _joined(parts):
     (left, a), operator, (right, b) = parts
     return f"({left} {operator} {right})", (min if operator == "or" else max)(a, b, key=TERMS.index)
