@@ -2,7 +2,8 @@
 
 1. The benchmark's word n-grams are counted over the whole corpus, and the rare ones become seeds.
 2. The distinct passages around seeds are joined to the items that hold those seeds.
-3. Smith-Waterman alignment of each passage with each such item tells a copy from a chance phrase.
+3. A pair is left out only if the words that it shares cannot reach the threshold in any alignment.
+4. Smith-Waterman alignment of each remaining pair tells a copy from a chance phrase.
 
 No document text is shuffled. A Bloom filter of bounded size lets only likely n-grams leave the scan, and the joins
 behind it are exact, so a very large benchmark costs time and changes no result.
@@ -29,6 +30,8 @@ from pitchframe.llm.texts import (
     merged_spans,
     ngram_hashes,
     offsets_of,
+    owners_of,
+    scrambled,
     well_formed,
     word_hashes,
 )
@@ -44,16 +47,13 @@ class Seeding:
 
     An n-gram is rare if it occurs at most `rare_count` times plus `rare_rate` times per document. Among any `window`
     consecutive n-grams that all occur, the rarest is a seed as well, so an item is found however often it leaked, as
-    long as `words + window - 1` of its words stand together. An n-gram in more than `template_items` different items
-    is the benchmark's own boilerplate, and seeds only items that have nothing more specific. A passage reaches
-    `context` words beyond its seeds.
+    long as `words + window - 1` of its words stand together. A passage reaches `context` words beyond its seeds.
     """
 
     words: int = 4
     rare_count: int = 32
     rare_rate: float = 1e-4
     window: int = 3
-    template_items: int = 16
     context: int = 64
 
 
@@ -87,11 +87,10 @@ def benchmark_copies(
     places = stage(_passages(texts, seeds, seeding), "places")
     passages = stage(places.select("passage", "words", "ngrams").distinct(), "passages")
 
-    seeded = passages.selectExpr("passage", "explode(array_distinct(ngrams)) AS ngram")
-    candidates = seeded.join(seeds, "ngram").select("passage", "item").distinct()
     item_words = stage(items.selectExpr("item", "words AS item_words").distinct(), "item-words")
-    pairs = candidates.join(passages.drop("ngrams"), "passage").join(item_words, "item")
-    copies = places.join(stage(_aligned(pairs, threshold), "alignments"), "passage").selectExpr(
+    pairs = _candidates(passages, seeds).join(passages.drop("ngrams"), "passage").join(item_words, "item")
+    alignments = stage(_aligned(_within_reach(pairs, threshold), threshold), "alignments")
+    copies = places.join(alignments, "passage").selectExpr(
         "doc_id", "item", "score", "first_word + start AS first_word", "first_word + end AS end_word"
     )
     best = copies.groupBy("doc_id", "item").agg(
@@ -177,16 +176,12 @@ def _seeds(texts: DataFrame, items: DataFrame, seeding: Seeding) -> DataFrame:
             yield pa.record_batch(list(np.unique(found.view(np.int64), return_counts=True)), ["ngram", "n"])
 
     in_corpus = texts.select("text").mapInArrow(count, "ngram bigint, n bigint")
-    in_items = ngrams.select("ngram", "item").distinct().selectExpr("ngram", "0L AS n", "1 AS n_items")
-    counts = in_items.unionByName(in_corpus, allowMissingColumns=True).groupBy("ngram").sum("n", "n_items")
-    counted = ngrams.join(counts.toDF("ngram", "n", "n_items"), "ngram")
+    counted = ngrams.join(in_corpus.groupBy("ngram").agg(F.sum("n").alias("n")), "ngram", "left").fillna({"n": 0})
 
     item = Window.partitionBy("item")
     ahead, back = (item.orderBy("place").rowsBetween(low, low + seeding.window - 1) for low in (0, 1 - seeding.window))
-    is_specific = F.col("n_items") <= F.greatest(F.lit(seeding.template_items), F.min("n_items").over(item))
-    specific = counted.withColumn("is_specific", is_specific).where("is_specific")
     is_full = F.count("*").over(ahead) == F.least(F.lit(seeding.window), F.count("*").over(item))
-    ranked = specific.withColumn("least", F.when(is_full, F.min("n").over(ahead)))
+    ranked = counted.withColumn("least", F.when(is_full, F.min("n").over(ahead)))
     ranked = ranked.withColumn("is_rarest", F.col("n") == F.max("least").over(back))
     rare = seeding.rare_count + seeding.rare_rate * texts.count()
     return ranked.where(f"n > 0 AND (n <= {rare} OR is_rarest)").select("ngram", "item").distinct()
@@ -228,6 +223,47 @@ def _passages(texts: DataFrame, seeds: DataFrame, seeding: Seeding) -> DataFrame
     return found.withColumn("passage", F.expr("struct(xxhash64(words) AS high, hash(words) AS low)"))
 
 
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every pair of a passage and an item that share a seed.
+
+    Seeds with the same `holders` count as one, so a long run that many items share meets each of them only once.
+    """
+    runs = stage(seeds.groupBy("ngram").agg(F.bit_xor("item").alias("holders")), "seed-holders")
+    held = seeds.join(runs, "ngram").select("holders", "item").distinct()
+    seeded = passages.selectExpr("passage", "explode(array_distinct(ngrams)) AS ngram")
+    met = seeded.join(runs, "ngram").select("passage", "holders").distinct()
+    return met.join(held, "holders").select("passage", "item").distinct()
+
+
+def _most_points(words: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    """For each row of two columns of non-empty word lists, points that no alignment of the two exceeds.
+
+    That is the best stretch of `words` if all those match that occur anywhere in `others`.
+    """
+
+    def keyed(lists: pa.ListArray) -> Hashes:
+        offsets = offsets_of(np.asarray(lists.value_lengths()))
+        return Hashes(np.asarray(lists.flatten()).view(np.uint64) + scrambled(owners_of(offsets)), offsets)
+
+    keys, offsets = keyed(words)
+    gain = np.where(pc.is_in(keys, pa.array(keyed(others).values)), MATCH, -min(MISMATCH, GAP))
+    # Each row starts below all earlier ones, so that one running minimum serves them all.
+    total = np.cumsum(gain) - owners_of(offsets) * np.int64(MATCH * len(gain))
+    return np.maximum.reduceat(total - np.minimum.accumulate(total - gain), offsets[:-1]).clip(0)
+
+
+def _within_reach(pairs: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs of passage and item that share enough words, closely enough, to be worth an alignment."""
+
+    def sift(batches):
+        for batch in batches:
+            item_words, words = batch["item_words"], batch["words"]
+            needed = list(map(threshold.points_needed, item_words.value_lengths().to_pylist()))
+            yield batch.filter(np.minimum(_most_points(item_words, words), _most_points(words, item_words)) >= needed)
+
+    return pairs.mapInArrow(sift, pairs.schema)
+
+
 def _aligned(pairs: DataFrame, threshold: Threshold) -> DataFrame:
     """The pairs of passage and item that align well enough to be copies, with the passage's words [start, end)."""
 

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +47,15 @@ def test_alignment_equals_the_full_matrix(item, passage):
     assert points == plain_alignment(item, passage) == plain_alignment(item, passage[start:end])
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.lists(st.integers(-3, 3), min_size=1, max_size=20)] * 2), min_size=1, max_size=6))
+def test_no_alignment_exceeds_the_bound_whatever_else_is_in_the_batch(rows):
+    bounds = decontamination._most_points(*map(pa.array, zip(*rows)))
+    for (first, second), bound in zip(rows, bounds, strict=True):
+        alone = decontamination._most_points(pa.array([first]), pa.array([second]))[0]
+        assert bound == alone >= plain_alignment(first, second)
+
+
 def test_edited_and_partial_copies_are_found_with_their_places(spark):
     chance = random.Random(1)
     item, short = words(chance, 40), words(chance, 6)
@@ -83,6 +93,18 @@ def test_an_item_that_leaked_everywhere_is_found_but_common_phrases_seed_nothing
     assert pairs == [150]
 
 
+@pytest.mark.parametrize(("n_items", "length"), [(17, 200), (60, 13)])
+def test_a_passage_that_many_items_share_is_a_copy_of_each(spark, n_items, length):
+    chance = random.Random(5)
+    shared = words(chance, length)
+    items = [shared + words(chance, 15) for _ in range(n_items)]
+    rows = documents(spark, map(" ".join, [shared, items[3], shared[:12]]))
+    copies = benchmark_copies(rows, benchmark(spark, list(enumerate(map(" ".join, items)))))
+    partial = (length / (length + 15), 0, length)
+    expected = {(doc_id, item_id): partial for doc_id in (0, 1) for item_id in range(n_items)}
+    assert {row[:2]: row[2:] for row in copies.collect()} == expected | {(1, 3): (1.0, 0, length + 15)}
+
+
 def test_a_passage_that_many_documents_share_is_aligned_once_and_placed_in_each(spark, pairs):
     chance, context = random.Random(4), Seeding().context
     item = words(chance, 20)
