@@ -1,6 +1,6 @@
 """Find benchmark items in training documents, also where they were edited, by seed and alignment.
 
-1. The benchmark's word n-grams are counted over the whole corpus, and the rare ones become seeds.
+1. Every word n-gram of the benchmark is a seed, however many items or documents hold it.
 2. The distinct passages around seeds are joined to the items that hold those seeds.
 3. A pair is left out only if the words that it shares cannot reach the threshold in any alignment.
 4. Smith-Waterman alignment of each remaining pair tells a copy from a chance phrase.
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.texts import (
@@ -43,17 +43,9 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 
 @dataclass(frozen=True)
 class Seeding:
-    """Which n-grams of `words` words lead to an alignment.
-
-    An n-gram is rare if it occurs at most `rare_count` times plus `rare_rate` times per document. Among any `window`
-    consecutive n-grams that all occur, the rarest is a seed as well, so an item is found however often it leaked, as
-    long as `words + window - 1` of its words stand together. A passage reaches `context` words beyond its seeds.
-    """
+    """Every run of `words` words of an item is a seed. A passage reaches `context` words beyond its seeds."""
 
     words: int = 4
-    rare_count: int = 32
-    rare_rate: float = 1e-4
-    window: int = 3
     context: int = 64
 
 
@@ -83,7 +75,7 @@ def benchmark_copies(
     identified = documents.where("doc_id IS NOT NULL")
     texts = identified.select(F.col("doc_id").cast("bigint"), well_formed("text").alias("text"))
     items = stage(_hashed_items(benchmark, seeding.words), "benchmark-items")
-    seeds = stage(_seeds(texts, items, seeding), "seeds")
+    seeds = stage(items.selectExpr("explode(ngrams) AS ngram", "item").distinct(), "seeds")
     places = stage(_passages(texts, seeds, seeding), "places")
     passages = stage(places.select("passage", "words", "ngrams").distinct(), "passages")
 
@@ -164,29 +156,6 @@ def _hashed_items(benchmark: DataFrame, n: int) -> DataFrame:
     return items.selectExpr("item_id", "xxhash64(hashes.words) AS item", "hashes.*")
 
 
-def _seeds(texts: DataFrame, items: DataFrame, seeding: Seeding) -> DataFrame:
-    """The (ngram, item) pairs that `seeding` selects, given how often the corpus holds each n-gram."""
-    ngrams = items.selectExpr("item", "posexplode(ngrams) AS (place, ngram)").distinct()
-    sieve = _Sieve(ngrams)
-
-    def count(batches):
-        for batch in batches:
-            hashes = (ngram_hashes(_words(chunk), seeding.words).values for chunk in chunks(batch["text"]))
-            found = np.concatenate([values[sieve.passing(values)] for values in hashes])
-            yield pa.record_batch(list(np.unique(found.view(np.int64), return_counts=True)), ["ngram", "n"])
-
-    in_corpus = texts.select("text").mapInArrow(count, "ngram bigint, n bigint")
-    counted = ngrams.join(in_corpus.groupBy("ngram").agg(F.sum("n").alias("n")), "ngram", "left").fillna({"n": 0})
-
-    item = Window.partitionBy("item")
-    ahead, back = (item.orderBy("place").rowsBetween(low, low + seeding.window - 1) for low in (0, 1 - seeding.window))
-    is_full = F.count("*").over(ahead) == F.least(F.lit(seeding.window), F.count("*").over(item))
-    ranked = counted.withColumn("least", F.when(is_full, F.min("n").over(ahead)))
-    ranked = ranked.withColumn("is_rarest", F.col("n") == F.max("least").over(back))
-    rare = seeding.rare_count + seeding.rare_rate * texts.count()
-    return ranked.where(f"n > 0 AND (n <= {rare} OR is_rarest)").select("ngram", "item").distinct()
-
-
 def _passages(texts: DataFrame, seeds: DataFrame, seeding: Seeding) -> DataFrame:
     """The words around likely seeds, with those `ngrams` and, as `passage`, a hash. Passages that overlap are one."""
     sieve = _Sieve(seeds)

@@ -105,6 +105,19 @@ def test_a_passage_that_many_items_share_is_a_copy_of_each(spark, n_items, lengt
     assert {row[:2]: row[2:] for row in copies.collect()} == expected | {(1, 3): (1.0, 0, length + 15)}
 
 
+@pytest.mark.parametrize(("n_edited", "n_verbatim"), [(150, 0), (1, 150)])
+def test_an_edited_copy_is_found_however_often_its_item_leaked(spark, n_edited, n_verbatim):
+    chance = random.Random(6)
+    item = words(chance, 40)
+    # The damage to the item is made up for the test.
+    changed = ["changed" if place % 5 == 2 else word for place, word in enumerate(item)]
+    bodies = [changed] * n_edited + [item] * n_verbatim
+    rows = documents(spark, [" ".join(words(chance, 30) + body + words(chance, 30)) for body in bodies])
+    copies = benchmark_copies(rows, benchmark(spark, [(1, " ".join(item))]))
+    scores = [56 / 80] * n_edited + [1.0] * n_verbatim
+    assert sorted(copies.collect()) == [(doc_id, 1, score, 30, 70) for doc_id, score in enumerate(scores)]
+
+
 def test_a_passage_that_many_documents_share_is_aligned_once_and_placed_in_each(spark, pairs):
     chance, context = random.Random(4), Seeding().context
     item = words(chance, 20)
