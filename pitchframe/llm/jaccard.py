@@ -12,6 +12,7 @@ other than doc_id and text are ignored. An empty table gives empty results.
 """
 
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,12 @@ THRESHOLD = 0.75
 # The suffix filter cuts a suffix into this many parts, as four levels of halving would.
 _SUFFIX_PARTS = 16
 
+# To count its links, a component is dealt into tiles that on average hold at most so many sets and shingles.
+_TILE_SETS, _TILE_SHINGLES = 512, 1 << 18
+
+# The matrix of sets by shingles is multiplied in slabs of about this many entries.
+_SLAB_ENTRIES = 1 << 22
+
 # The length and positional filters in one: each set is no larger than the other still has room for.
 _FITS = "a.size <= b.largest_partner AND b.size <= a.largest_partner"
 
@@ -64,17 +71,28 @@ class JaccardJoin:
         return self._verified(_pairs_across(self._prefixes.withColumn("component_id", F.col("doc_id"))))
 
     def link_counts(self) -> DataFrame:
-        """Per document, `n_links`: the other documents that it links with, copies included. It costs all `links`."""
+        """Per document, `n_links`: the other documents that it links with, copies included.
+
+        Every link lies within a component, so links are counted there, tile against tile, without a row per pair.
+        """
         linkable = self._sets.where("size > 0").selectExpr("doc_id AS original_id")
         copies = checkpoint(self.members.groupBy("original_id").count().join(linkable, "original_id"))
-        ends = self.links().selectExpr("stack(2, earlier, later, later, earlier) AS (own_id, original_id)")
-        partners = ends.join(copies, "original_id").select("own_id", "count")
+        weighted = self._sets.join(copies.toDF("doc_id", "copies"), "doc_id").where("size(shared) > 0")
+        tiled = stage(_tiled(weighted, self._stars), "tiles")
+        partners = _partner_counts(_tile_pairs(tiled, self._threshold), self._threshold)
         totals = copies.selectExpr("original_id", "count - 1 AS n").union(partners).groupBy("original_id").sum("n")
         counted = self.members.join(checkpoint(totals.toDF("original_id", "n_links")), "original_id", "left")
         return counted.selectExpr("doc_id", "coalesce(n_links, 0) AS n_links")
 
     def components(self) -> DataFrame:
-        """Per document: doc_id, n_shingles and component_id, the least doc_id that its links lead to.
+        """Per document: doc_id, n_shingles and component_id, the least doc_id that its links lead to."""
+        sized = self.members.join(self._sets.selectExpr("doc_id AS original_id", "size"), "original_id")
+        own = sized.selectExpr("doc_id", "size AS n_shingles", "IF(size > 0, original_id, doc_id) AS component_id")
+        return _relabelled(own, self._stars).select("doc_id", "n_shingles", "component_id")
+
+    @cached_property
+    def _stars(self) -> DataFrame:
+        """The components of different texts, as edges from the least id, `earlier`, to each `later` one.
 
         Pairs that are connected already cannot change a component, so they are never formed. First each set is tried
         against two hubs per prefix shingle, which connects a family of near copies with work in proportion to its
@@ -85,11 +103,7 @@ class JaccardJoin:
         prefixes = _relabelled(self._prefixes.withColumn("component_id", F.col("doc_id")), families)
         remaining = _pairs_across(stage(prefixes, "prefixes")).join(tried, ["earlier", "later"], "left_anti")
         further = checkpoint(self._verified(remaining).select("earlier", "later"))
-        stars = families if further.count() == 0 else contract_to_stars(families.unionByName(further))
-
-        sized = self.members.join(self._sets.selectExpr("doc_id AS original_id", "size"), "original_id")
-        own = sized.selectExpr("doc_id", "size AS n_shingles", "IF(size > 0, original_id, doc_id) AS component_id")
-        return _relabelled(own, stars).select("doc_id", "n_shingles", "component_id")
+        return families if further.count() == 0 else contract_to_stars(families.unionByName(further))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (earlier, later, shingle) that reach the threshold."""
@@ -216,6 +230,61 @@ def _overlap(a: np.ndarray, b: np.ndarray, met_at: int, needed: int) -> int:
     return np.count_nonzero(a.take(a.searchsorted(b), mode="clip") == b)
 
 
+def _tiled(sets: DataFrame, stars: DataFrame) -> DataFrame:
+    """The sets that have a link, each with its component_id and its `tile` among that component's `n_tiles`."""
+    linked = stars.selectExpr("explode(array(earlier, later)) AS doc_id", "earlier AS component_id").distinct()
+    sized = checkpoint(linked.join(sets.select("doc_id", "size"), "doc_id"))
+    n_tiles = F.expr(f"ceil(greatest(count(*) / {_TILE_SETS}, sum(size) / {_TILE_SHINGLES})) AS n_tiles")
+    dealt = sized.join(checkpoint(sized.groupBy("component_id").agg(n_tiles)), "component_id").drop("size")
+    return sets.join(dealt, "doc_id").withColumn("tile", F.expr("pmod(xxhash64(doc_id), n_tiles)"))
+
+
+def _tile_pairs(tiled: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set in the pairs of tiles (low, high) where it may link: its own twice, and with any its prefix meets."""
+    split = tiled.where("n_tiles > 1")
+    prefixes = _prefixes(split, threshold).join(split.select("doc_id", "component_id", "tile"), "doc_id")
+    hosts = checkpoint(prefixes.groupBy("component_id", "shingle").agg(F.collect_set("tile").alias("tiles")))
+    met = prefixes.join(hosts, ["component_id", "shingle"]).groupBy("doc_id")
+    visits = met.agg(F.expr("array_distinct(flatten(collect_list(tiles))) AS tiles"))
+    rows = tiled.join(visits, "doc_id", "left").withColumn("other", F.expr("explode(coalesce(tiles, array(tile)))"))
+    pair = "least(tile, other) AS low", "greatest(tile, other) AS high"
+    return rows.selectExpr("component_id", *pair, "tile", "doc_id", "size", "copies", "shared")
+
+
+def _partner_counts(tile_pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set in each pair of tiles, the `n` documents with another text that it links with there."""
+    top, bottom = threshold.as_integer_ratio()
+
+    def count(rows: pa.Table) -> pa.Table:
+        low, high, tile, size, copies = (np.asarray(rows[name]) for name in ("low", "high", "tile", "size", "copies"))
+        left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        overlaps = _all_overlaps(rows["shared"].combine_chunks(), left, right)
+        linked = (top + bottom) * overlaps >= top * (size[left, None] + size[right])
+        if low[0] == high[0]:
+            linked = np.triu(linked, 1)
+        n = np.zeros(len(rows), np.int64)
+        n[left] += linked @ copies[right]
+        n[right] += copies[left] @ linked
+        return pa.table({"doc_id": rows["doc_id"], "n": n})
+
+    return tile_pairs.groupBy("component_id", "low", "high").applyInArrow(count, "doc_id bigint, n bigint")
+
+
+def _all_overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The overlap of each set numbered in `left` with each other one in `right`, as a product of 0/1 matrices."""
+    _, shingle, holders = np.unique(np.asarray(sets.flatten()), return_inverse=True, return_counts=True)
+    repeated = holders[shingle] > 1
+    row, column = np.asarray(sets.value_parent_indices())[repeated], (np.cumsum(holders > 1) - 1)[shingle[repeated]]
+    n_columns, width = np.count_nonzero(holders > 1), -(-_SLAB_ENTRIES // len(sets))
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, n_columns, width):
+        inside = (start <= column) & (column < start + width)
+        holds = np.zeros((len(sets), min(width, n_columns - start)), np.float32)
+        holds[row[inside], column[inside] - start] = 1
+        overlaps += (holds[left] @ holds[right].T).astype(np.int64)
+    return overlaps
+
+
 def _relabelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
     centres = stars.selectExpr("later AS component_id", "earlier AS centre")
     labelled = rows.join(centres, "component_id", "left")

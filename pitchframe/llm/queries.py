@@ -77,8 +77,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of five-word shingles and its group of near duplicates, at a similarity of 0.75."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+    """Each document's number of five-word shingles, its group and its number of links, at a similarity of 0.75."""
+    join = JaccardJoin(read_table(spark, data_dir, "documents"))
+    return join.components().join(join.link_counts(), "doc_id")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ def plain_components(texts: dict, threshold: Fraction = Fraction(3, 4), n: int =
     return {doc_id: (doc_id, len(sets[doc_id]), label[doc_id]) for doc_id in sets}
 
 
+def plain_report(texts: dict) -> dict:
+    links = all_links({doc_id: shingles(text) for doc_id, text in texts.items()}, Fraction(3, 4))
+    degrees = Counter(doc_id for pair in links for doc_id in pair)
+    return {doc_id: (*row, degrees[doc_id]) for doc_id, row in plain_components(texts).items()}
+
+
 def families(seed: int) -> dict:
     """Families of near copies on both sides of the threshold, a drifting chain, shared boilerplate and odd texts."""
     chance = random.Random(seed)
@@ -65,7 +71,18 @@ def test_links_and_components_equal_those_of_all_pairs(spark, threshold, n, fan_
 
 def test_the_report_on_the_sample(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
-    assert by_id(queries.near_duplicate_components(spark, sample_dir())) == plain_components(texts)
+    assert by_id(queries.near_duplicate_components(spark, sample_dir())) == plain_report(texts)
+
+
+def test_the_report_counts_every_link_of_a_family_that_fills_several_tiles(spark, tmp_path):
+    chance = random.Random(2)
+    base = words(chance, 70)
+    family = [" ".join(edited(chance, base, chance.choice([1, 1, 2]))) for _ in range(1500)]
+    texts = dict(enumerate([*family, *family[:40]])) | families(3)
+    documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.near_duplicate_components(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert by_id(report) == plain_report(texts)
 
 
 def test_a_large_family_takes_few_comparisons_and_none_twice(spark, monkeypatch):
@@ -101,4 +118,5 @@ def test_odd_ids_repeated_rows_and_the_exact_threshold(spark):
 
 
 def test_an_empty_table(spark):
-    assert JaccardJoin(documents(spark, [])).components().collect() == []
+    join = JaccardJoin(documents(spark, []))
+    assert join.components().collect() == join.link_counts().collect() == []
