@@ -21,6 +21,7 @@ _UNMISTAKABLE_FORMS = {
 }
 _HARMLESS_FORMS = ("N", "N N", "N N N", "XXXX", "X", "9", "9999", "99 99 99", "999 9999", "(9999)", "9999-99-99", "9.9")
 _HARMLESS_CODES = ("9999999", "9" * 12, "999-9999", "X9", "***9******", "%" * 39 + "9")
+_HARMLESS_NUMBERS = (*_FORMS["tel"], *_FORMS["account"])
 _LINKS = (" ", " ", ": ", " is ", " = ", "=", " number ", " me at ")
 _GAPS = (" ", " ", " ", " ", ", ", ". ", " | ")
 _FILLERS = (" and ", " and ", " is so ", ", and ", " | ", ". ", ". N and ", ". On and ", ". On. ", ". A and ")
@@ -64,11 +65,11 @@ def _phrases(chance: random.Random) -> list[tuple[str, str, str | None]]:
         link = chance.choice((" ", ". ", ": ", " is ") if kind == "name" else _LINKS)
         phrases.append((chance.choice([cue, cue.capitalize()]) + link, value, kind))
         parts = value.split()
-        again = [value, parts[0], parts[-1], parts[-1].upper()] if kind == "name" else [value] * (len(parts) == 1)
+        again = [value, parts[0], parts[-1], parts[-1].upper()] if kind == "name" else [value]
         phrases += [("", mention, kind) for mention in again if chance.random() < 0.4]
     for kind, forms in _UNMISTAKABLE_FORMS.items():
         phrases += [("", _value(chance, form), kind) for form in forms if chance.random() < 0.06]
-    for forms in (_HARMLESS_FORMS, _HARMLESS_FORMS, _HARMLESS_FORMS[:4], _HARMLESS_CODES):
+    for forms in (_HARMLESS_FORMS, _HARMLESS_FORMS, _HARMLESS_FORMS[:4], _HARMLESS_CODES, _HARMLESS_NUMBERS):
         phrases += [("", _value(chance, chance.choice(forms)), None)] * chance.choice([1, 1, 1, 1, 2, 2, 3, 8])
     idle_cue = chance.choice(" ".join(CUES.values()).split())
     return [*phrases, ("", f"{chance.choice([idle_cue, idle_cue.capitalize()])} {_word(chance)}", None)]

@@ -2,6 +2,7 @@
 
 The features are the shapes of tokens and the cue words before them. No word is learned by heart, so the weights hold
 no personal data. A name introduced once as "Dr. Vale" is found again through the skip edges wherever "Vale" recurs.
+A number in several parts is found again by its joined digits.
 """
 
 import re
@@ -48,7 +49,9 @@ SHAPES = {
 }
 
 _SHAPE_NAMES = ("edge", "mark", "lower", "initial", "capital", "upper", "luhn", *SHAPES)
-_UNLINKED_SHAPES = ("mark", "lower", "initial", "area_code", "few_digits", "some_digits", "other_number")
+_UNLINKED_SHAPES = ("mark", "lower", "initial", "area_code", "few_digits", "some_digits")
+_NUMBER_PARTS = ("area_code", "few_digits", "some_digits", "many_digits", "seven_digit_phone", "other_number")
+_IS_NUMBER_PART = np.isin(_SHAPE_NAMES, _NUMBER_PARTS)
 _SHAPE = re.compile("|".join(f"(?P<{name}>{form})" for name, form in SHAPES.items()), re.ASCII)
 _CUE_OF = {word: number for number, words in enumerate(CUES.values(), start=1) for word in words.split()}
 _LINK = len(CUES)
@@ -71,6 +74,11 @@ class _Token(NamedTuple):
     likeness: int
 
 
+def _likeness(mention: str) -> int:
+    """A number, never 0, that mentions share if they differ only in case, spaces and punctuation."""
+    return crc32(re.sub(r"\W", "", mention.casefold()).encode()) | 1
+
+
 def _described(piece: bytes) -> bytes:
     """The fields of a `_Token` as packed 32-bit numbers."""
     text = piece.decode()
@@ -82,7 +90,7 @@ def _described(piece: bytes) -> bytes:
     shape = _shape(core) if found else "mark"
     closes = start + len(core) < len(text) and not (shape == "initial" and text[end:] == ".")
     cue = _cue(core)
-    likeness = 0 if shape in _UNLINKED_SHAPES else crc32(re.sub(r"\W", "", core.casefold()).encode()) | 1
+    likeness = 0 if shape in _UNLINKED_SHAPES else _likeness(core)
     start = len(text[:start].encode())
     token = _Token(_SHAPE_NAMES.index(shape), cue, assigned_to, closes, start, start + len(core.encode()), likeness)
     return np.array(token, np.uint32).tobytes()
@@ -144,12 +152,22 @@ class _Tokens:
         contexts = np.array([token.cue, announced, continued, previous(token.shape) * joined, next_shape])
         templates = np.arange(_N_TEMPLATES)[:, None]
 
-        mentions = np.flatnonzero(token.likeness)
-        entity = self.text[mentions] << 32 | token.likeness[mentions].view(np.uint32)
+        likeness = np.where(token.likeness, token.likeness.view(np.uint32), self._whole_numbers(texts, token, joined))
+        mentions = np.flatnonzero(likeness)
+        entity = self.text[mentions] << 32 | likeness[mentions]
         order = np.argsort(entity, kind="stable")
         features = (templates * _N_VALUES + token.shape) * _N_VALUES + contexts
         self.graph = skip_chain.Graph(features, joined, mentions[order], run_offsets(entity[order]))
 
+    def _whole_numbers(self, texts: Texts, token: _Token, joined: np.ndarray) -> np.ndarray:
+        """For each token in a chain of several digit groups, the likeness of the whole chain. Otherwise 0."""
+        is_part = _IS_NUMBER_PART.take(token.shape)
+        continues = is_part & np.roll(is_part, 1) & joined & (token.assigned_to == 0)
+        likeness = np.zeros(len(continues), np.uint32)
+        for first, last in np.flatnonzero(np.diff(continues, append=False)).reshape(-1, 2).tolist():
+            likeness[first : last + 1] = _likeness(texts.data[self.start[first] : self.end[last]].tobytes().decode())
+        return likeness
+
 
 def _in_code_points(texts: Texts, text: np.ndarray, *places: np.ndarray) -> list[list[int]]:
     """Byte offsets into `texts` as code points from the start of their own text."""

@@ -93,6 +93,23 @@ def test_one_introduction_labels_distant_mentions_in_its_own_document_only():
     assert ("name", "Vale") not in tagged(texts, without_skips)[0]
 
 
+# These numbers are made up for the test.
+@pytest.mark.parametrize(
+    ("kind", "number", "other"),
+    [
+        ("account", "1234-567890", "1234-567891"),
+        ("account", "1234 5678 9012", "1234 5678 9013"),
+        ("tel", "555 123 4567", "555 123 4568"),
+        ("tel", "(555) 123 4567", "(555) 123 4568"),
+        ("tel", "0555 123456", "0555 123457"),
+        ("tel", "05 55 12 34 56", "05 55 12 34 57"),
+    ],
+)
+def test_one_introduction_labels_bare_repeats_of_a_number_in_several_parts(kind, number, other):
+    later = " and so on" * 300 + f" then {number} and {other} on 2020-01-02 for 555 days"
+    assert tagged([f"my {kind} is {number}{later}", later]) == [[(kind, number)] * 2, []]
+
+
 def test_entities_are_told_from_harmless_tokens_of_the_same_shape():
     code = "9f" * 20
     expected = {
