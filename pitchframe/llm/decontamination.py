@@ -81,7 +81,9 @@ def benchmark_copies(
 
     item_words = stage(items.selectExpr("item", "words AS item_words").distinct(), "item-words")
     pairs = _candidates(passages, seeds).join(passages.drop("ngrams"), "passage").join(item_words, "item")
-    alignments = stage(_aligned(_within_reach(pairs, threshold), threshold), "alignments")
+    # Staged, because two Python steps in one task would take two workers and their memory.
+    promising = stage(_within_reach(pairs, threshold), "promising-pairs")
+    alignments = stage(_aligned(promising, threshold), "alignments")
     copies = places.join(alignments, "passage").selectExpr(
         "doc_id", "item", "score", "first_word + start AS first_word", "first_word + end AS end_word"
     )
