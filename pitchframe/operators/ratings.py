@@ -8,15 +8,17 @@ Teams mostly meet within their competition, so the equations are solved by block
 up what every team faced outside its block, and each block then settles its own ratings against those sums. The
 passes needed depend on how strongly blocks are tied to each other, not on how many there are.
 
-Plain updates crawl once teams have many actions. Within and between blocks, each update therefore overshoots by a
-bounded share that the strength of the ties suggests (successive over-relaxation; Young, 1954).
+Plain updates crawl once teams have many actions. Within a block, each update therefore overshoots by a bounded share
+that the strength of the ties suggests (successive over-relaxation; Young, 1954). Between blocks no such share can be
+told from one block, least of all if a team plays in many competitions. Each pass instead starts from the mix of the
+latest results in which their steps cancel best (Anderson, 1965). Only one row per remembered pass is collected.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
@@ -28,15 +30,16 @@ from pitchframe.workspace import checkpoint
 BLOCK_TEAMS = 1000
 
 _MAX_UPDATES = 100_000
-_PASSES_PER_CHECKPOINT = 4
+_REMEMBERED_PASSES = 32
 
 # Per rating: its opposite, and the columns of the actions and the passes behind it.
 _RATINGS = {"press": ("exposure", "actions", "passes"), "exposure": ("press", "actions_faced", "passes_made")}
 _COUNTS = ("sides", "actions", "passes", "actions_faced", "passes_made")
 
 _FIXED = ("team_id", "block", "sides", "actions", "actions_faced")
-_MOVING = ("press", "exposure", "earlier_press", "earlier_exposure", "gap")
-_STATE = ", ".join([*(f"{name} bigint" for name in _FIXED), *(f"{name} double" for name in _MOVING)])
+# Per rating and remembered pass, newest first and as logarithms: where it settled, and the step that took it there.
+_HISTORY = tuple(f"{name}_{part}" for name in _RATINGS for part in ("results", "steps"))
+_STATE = ", ".join([*(f"{name} bigint" for name in _FIXED), *(f"{name} array<double>" for name in _HISTORY)])
 
 
 def pressing_ratings(
@@ -52,30 +55,59 @@ def pressing_ratings(
     pairs = pairs.join(teams.select("team_id", "block"), "team_id")
     pairs = checkpoint(pairs.join(teams.selectExpr("team_id AS opp_id", "block AS opp_block"), "opp_id"))
     inside = pairs.where("block = opp_block").select("block", "team_id", "opp_id", "passes", "passes_made")
-    # Each team also meets itself, without passes. That carries its own state through the join.
-    itself = teams.selectExpr("block", "team_id", "team_id AS opp_id")
-    across = union_all([pairs.where("block <> opp_block").select(*inside.columns), itself])
+    across = pairs.where("block <> opp_block").select(*inside.columns)
     passes, actions = pairs.agg(total("passes"), total("actions")).first()
 
     def settle(rows: pa.Table) -> pa.Table:
         return _settled(rows, actions / max(passes, 1), prior, tolerance)
 
-    state = teams.select(*_FIXED).withColumns(dict.fromkeys(_MOVING, F.lit(1.0)))
-    for number in range(1, _MAX_UPDATES):
-        state = union_all([_with_outside_sums(state, across), inside]).groupBy("block").applyInArrow(settle, _STATE)
-        if number % _PASSES_PER_CHECKPOINT == 0:
-            state = checkpoint(state)
-            if state.where(F.col("gap") > tolerance).isEmpty():
-                return state.select("team_id", "sides", *_RATINGS)
+    start = dict.fromkeys(_RATINGS, F.lit(1.0)) | dict.fromkeys(_HISTORY, F.array().cast("array<double>"))
+    state, products = teams.where("team_id IS NOT NULL").select(*_FIXED).withColumns(start), np.zeros((0, 0))
+    for _ in range(_MAX_UPDATES):
+        # Blocks are few bytes for the work on them, so going by size Spark would give them all to one task.
+        tasks = matches.sparkSession.sparkContext.defaultParallelism
+        blocks = union_all([state, _outside_sums(state, across), inside]).repartition(tasks, "block")
+        state = checkpoint(blocks.groupBy("block").applyInArrow(settle, _STATE))
+        longest_step, newest = _latest_steps(state, prior)
+        if longest_step <= tolerance:
+            return state.selectExpr("team_id", "sides", *(f"exp({name}_results[0]) AS {name}" for name in _RATINGS))
+        products = np.pad(products, (1, 0))[: len(newest), : len(newest)]
+        products[0] = products[:, 0] = newest
+        shares = _best_shares(products)
+        state = state.withColumns({name: _mixed(F.col(f"{name}_results"), shares) for name in _RATINGS})
     raise ArithmeticError("The pressing ratings did not converge.")
 
 
-def _with_outside_sums(state: DataFrame, across: DataFrame) -> DataFrame:
-    """Each team's state, and its passes with teams of other blocks, weighed by their ratings."""
-    met = across.join(state.selectExpr("team_id AS opp_id", "struct(*) AS met"), "opp_id")
-    own = (f"max(met.{name}) FILTER (WHERE opp_id = team_id) AS {name}" for name in (*_FIXED[2:], *_MOVING))
-    sums = (f"coalesce(sum({n} * met.{opposite}), 0) AS outside_{name}" for name, (opposite, _, n) in _RATINGS.items())
-    return met.groupBy("block", "team_id").agg(*map(F.expr, (*own, *sums)))
+def _outside_sums(state: DataFrame, across: DataFrame) -> DataFrame:
+    """Each team's passes with teams of other blocks, weighed by their ratings."""
+    met = across.join(state.selectExpr("team_id AS opp_id", *_RATINGS), "opp_id")
+    sums = (F.expr(f"sum({n} * {opposite}) AS outside_{name}") for name, (opposite, _, n) in _RATINGS.items())
+    return met.groupBy("block", "team_id").agg(*sums)
+
+
+def _latest_steps(state: DataFrame, prior: float) -> tuple[float, list[float]]:
+    """The latest pass's longest step, and the products of its steps with each remembered pass's, weighed by actions."""
+    both = (f"{name}_steps, {actions}" for name, (_, actions, _) in _RATINGS.items())
+    steps = state.selectExpr(f"stack(2, {', '.join(both)}) AS (steps, actions)")
+    by_age = steps.selectExpr("actions", "steps[0] AS latest", "posexplode(steps) AS (age, step)").groupBy("age")
+    product = F.sum((F.col("actions") + prior) * F.expr("latest * step")).alias("product")
+    ages = sorted(by_age.agg(product, F.expr("max(abs(step)) AS longest")).collect())
+    return ages[0].longest if ages else 0.0, [age.product for age in ages]
+
+
+def _best_shares(products: np.ndarray) -> np.ndarray:
+    """The shares, adding up to 1, that mix steps with these inner products into the shortest one."""
+    scale = 1 / np.sqrt(np.diag(products))
+    # Steps may be parallel, so a small ridge keeps the system solvable.
+    shares = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-10 * np.eye(len(scale)), scale)
+    return shares / shares.sum()
+
+
+def _mixed(results: Column, shares: np.ndarray) -> Column:
+    """The rating that is the given mix of its remembered results, within a factor of e of the latest."""
+    parts = F.zip_with(results, F.lit(shares.tolist()), lambda result, share: share * (result - results[0]))
+    leap = F.aggregate(parts, F.lit(0.0), lambda summed, part: summed + part)
+    return F.exp(results[0] + F.greatest(F.least(leap, F.lit(1.0)), F.lit(-1.0)))
 
 
 def _meetings(matches: DataFrame, events: DataFrame) -> DataFrame:
@@ -109,14 +141,16 @@ def _gap(target: np.ndarray, rating: np.ndarray) -> np.ndarray:
 
 
 def _settled(rows: pa.Table, rate: float, prior: float, tolerance: float) -> pa.Table:
-    """A block's next state, from its teams with their outside sums, and the pairs inside it."""
+    """A block's next state, from its teams, their outside sums, and the pairs inside it."""
     rows = rows.sort_by([("team_id", "ascending"), ("opp_id", "ascending")])
-    teams, pairs = (rows.filter(rows[name].is_valid()) for name in ("press", "opp_id"))
-    team, opponent = (np.searchsorted(teams["team_id"], pairs[name]) for name in ("team_id", "opp_id"))
+    teams, sums, pairs = (rows.filter(rows[name].is_valid()) for name in ("press", "outside_press", "opp_id"))
+    team, opponent, tied = (
+        np.searchsorted(teams["team_id"], ids) for ids in (pairs["team_id"], pairs["opp_id"], sums["team_id"])
+    )
     before, terms = {name: teams[name].to_numpy() for name in _RATINGS}, {}
     for name, (opposite, actions, passes) in _RATINGS.items():
-        outside, weights = rate * teams[f"outside_{name}"].to_numpy(), rate * pairs[passes].to_numpy()
-        terms[name] = opposite, prior + teams[actions].to_numpy(), outside, weights
+        outside = rate * np.bincount(tied, sums[f"outside_{name}"].to_numpy(), len(teams))
+        terms[name] = opposite, prior + teams[actions].to_numpy(), outside, rate * pairs[passes].to_numpy()
 
     pull = prior * len(teams)
     ratings, targets, overshoot = dict(before), {}, _overshoot(teams["actions"].to_numpy().sum(), pull)
@@ -127,15 +161,14 @@ def _settled(rows: pa.Table, rate: float, prior: float, tolerance: float) -> pa.
             targets[name] = observed / (prior + outside + inside)
             gap = _gap(targets[name], ratings[name])
             ratings[name], worst = targets[name] * (1 + overshoot * gap), max(worst, np.abs(gap).max())
-        # The outside sums will move again, so a block settles only to a small share of how far it has come.
-        travelled = np.maximum(*(np.abs(_gap(targets[name], before[name])) for name in _RATINGS))
-        if worst <= max(tolerance, travelled.max()) / 200:
+        # Mixing magnifies errors in the steps, so a block settles to a tiny share of how far it has come.
+        travelled = max(np.abs(_gap(targets[name], before[name])).max() for name in _RATINGS)
+        if worst <= max(tolerance / 200, travelled * 1e-7):
             break
 
-    # All blocks move at once, so their overshoot is measured from two passes ago.
-    overshoot = _overshoot(sum(outside @ targets[name] for name, (_, _, outside, _) in terms.items()) / 2, pull)
-    moved = {"gap": travelled}
+    history = {}
     for name, target in targets.items():
-        moved[name] = target * (1 + overshoot * _gap(target, teams[f"earlier_{name}"].to_numpy()))
-        moved[f"earlier_{name}"] = before[name]
-    return pa.table({name: teams[name] for name in _FIXED} | {name: moved[name] for name in _MOVING})
+        for column, latest in (f"{name}_results", target), (f"{name}_steps", target / before[name]):
+            earlier = teams[column].combine_chunks().flatten().to_numpy().reshape(len(teams), -1)
+            history[column] = list(np.column_stack([np.log(latest), earlier[:, : _REMEMBERED_PASSES - 1]]))
+    return pa.table({name: teams[name] for name in _FIXED} | history)

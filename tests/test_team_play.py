@@ -1,14 +1,18 @@
 """Ratings, possession value and the sketched profiles against plain iteration and exact counts."""
 
 from collections import Counter
+from itertools import count
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from pitchframe import DataFolder
+from pitchframe.operators.pressing import side_pressing
 from pitchframe.operators.ratings import pressing_ratings
 from pitchframe.operators.seasons import ppda_versus_results
+from pitchframe.schema import MATCHES, PROMOTED_EVENTS
 from tests.support.dataset import assert_same, rows_of, runs
 from tests.support.plain_loader import grouped
 
@@ -48,6 +52,42 @@ def test_both_rating_equations_hold_when_competitions_are_split_into_blocks(spar
             assert rated[team][name] == pytest.approx((10 + observed) / (10 + expected), rel=1e-9)
 
 
+def test_a_team_in_hundreds_of_competitions_needs_few_passes(spark, monkeypatch):
+    # Made up: in each competition, team 0 visits three local teams, which also meet each other.
+    fixtures = spark.range(1800).selectExpr(
+        "id AS match_id",
+        "id DIV 6 AS competition_id",
+        "1 + 3 * (id DIV 6) + id % 3 AS home_team_id",
+        "IF(id % 6 < 3, 0, 1 + 3 * (id DIV 6) + (id + 1) % 3) AS away_team_id",
+    )
+    played = fixtures.withColumn("idx", F.expr("explode(sequence(1, 100))")).selectExpr(
+        "match_id",
+        "IF(idx % 3 = 0, home_team_id, away_team_id) AS team_id",
+        "IF(pmod(hash(match_id, idx), 4) = 0, 'Interception', 'Pass') AS event_type",
+        "1 AS period_no",
+        "60 AS x",
+    )
+    matches = fixtures.unionByName(MATCHES.empty(spark), allowMissingColumns=True)
+    events = played.unionByName(PROMOTED_EVENTS.empty(spark), allowMissingColumns=True)
+    passes, apply_in_arrow = count(1), GroupedData.applyInArrow
+
+    def counted(*arguments):
+        assert next(passes) <= 20
+        return apply_in_arrow(*arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    rated = {row.team_id: row for row in pressing_ratings(matches, events).collect()}
+    sides = rows_of(side_pressing(matches, events))
+    rate = sum(side["def_actions"] for side in sides) / sum(side["opp_passes"] for side in sides)
+    roles = [("press", "team_id"), ("exposure", "opp_id")]
+    assert len(rated) == 901
+    for (name, owner), (opposite, other) in roles, roles[::-1]:
+        for team, own in grouped(sides, owner).items():
+            expected = sum(rate * side["opp_passes"] * rated[side[other]][opposite] for side in own)
+            observed = sum(side["def_actions"] for side in own)
+            assert rated[team][name] == pytest.approx((10 + observed) / (10 + expected), rel=1e-9)
+
+
 def cell(x, y) -> tuple | None:
     on_pitch = x is not None and y is not None and 0 <= x <= 120 and 0 <= y <= 80
     return (min(int(x // 10), 11), min(int(y // 10), 7)) if on_pitch else None
