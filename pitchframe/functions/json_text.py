@@ -17,6 +17,8 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _DECIMAL = r"-?[0-9.]{1,38}+(?![0-9.eE])"
 _ANY_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+(?:[,\]}]|\z))"
 _UP_TO_INEXACT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_DECIMAL})*+)({_ANY_NUMBER})'
+# Part of every such number. Searching for it is much quicker than stepping through a text's strings.
+_SIGN_OF_INEXACT_NUMBER = r"[0-9](?:[eE][+-]?+[0-9]++\s*+(?:[,\]}]|\z)|[0-9.]{38})"
 
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column, sql_type: str) -> DataFrame:
@@ -38,7 +40,8 @@ def guard_numbers(text: Column) -> Column:
     Those are the ones with an exponent or over 38 digits. The rules in `values` read them as numbers, and
     `to_json_text` writes them as they came.
     """
-    return F.regexp_replace(text, _UP_TO_INEXACT_NUMBER, f'$1"{MARK}$2"')
+    guarded = F.regexp_replace(text, _UP_TO_INEXACT_NUMBER, f'$1"{MARK}$2"')
+    return F.when(text.rlike(_SIGN_OF_INEXACT_NUMBER), guarded).otherwise(text)
 
 
 def to_json_text(variant: Column) -> Column:

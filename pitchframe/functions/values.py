@@ -57,7 +57,7 @@ def text(variant: Column) -> Reading:
     """A JSON string, kept exactly. Any other value is malformed."""
     token = variant.cast("string")
     is_string = (F.schema_of_variant(variant) == "STRING") & ~token.startswith(MARK)
-    return Reading(F.when(is_string, token), _is_given(variant))
+    return Reading(F.when(is_string, token), token.isNotNull())
 
 
 def date(variant: Column) -> Reading:

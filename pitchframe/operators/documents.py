@@ -12,6 +12,7 @@ OPENS_FILE = "coalesce(pos, 0) = 0"
 # Several times the size of a full match's events.
 LARGE_FILE_BYTES = 16 * 2**20
 _DOCUMENTS_PER_PIECE = 1000
+_FILES_PER_TASK = 400
 
 
 def _latest_per(deliveries: DataFrame, key: str) -> DataFrame:
@@ -26,10 +27,18 @@ def current_files(deliveries: DataFrame, kind: str) -> DataFrame:
 
 
 def current_files_now(deliveries: DataFrame, kind: str) -> DataFrame:
-    """`current_files` after a look at the paths alone. If none came twice, as in a folder, no text is shuffled."""
+    """`current_files` after a look at the paths alone. If none came twice, as in a folder, no text is shuffled.
+
+    Otherwise many files are dealt out evenly over the cores. Going by their compressed bytes, Spark would make a few
+    long parsing tasks, and most cores would wait for the last of them.
+    """
     proper = deliveries.where(~is_stray(kind))
-    each_once = proper.groupBy("file_path").count().where("count > 1").isEmpty()
-    return proper if each_once else _latest_per(proper, "file_path")
+    count, paths = proper.selectExpr("count(*)", "count(DISTINCT file_path)").first()
+    if count == paths:
+        return proper
+    latest, cores = _latest_per(proper, "file_path"), deliveries.sparkSession.sparkContext.defaultParallelism
+    tasks_per_core = paths // (cores * _FILES_PER_TASK)
+    return latest.repartition(cores * tasks_per_core, "file_path") if tasks_per_core else latest
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
-"""The match store: matches, lineups and events as Parquet tables with a folder per season, which change together."""
+"""The match store: matches, lineups and events as Parquet tables in folders by season, which change together."""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.functions.payload import with_payload_fields
 from pitchframe.operators.merge import delete_matches
 from pitchframe.schema import EVENTS, LINEUPS, MATCHES, PROMOTED_EVENTS, Tables
 from pitchframe.sources.published import SLICE, WHOLE, Changes, PublishedTables, Rewrite
-from pitchframe.workspace import checkpoint
+from pitchframe.workspace import checkpoint, stage
 
 _SPECS = {spec.name: spec for spec in (MATCHES, LINEUPS, PROMOTED_EVENTS)}
 
@@ -21,9 +21,15 @@ _FILE_ORDER = {
 }
 
 # A match never changes its season. Lineups and events whose match the store lacks have a folder of their own.
-_SEASON = f"concat(competition_id, '_', season_id) AS {SLICE}"
+_OWN_FOLDER = "concat(competition_id, '_', season_id)"
 _NO_SEASON = "none"
 
+# Creating, listing and opening a folder costs more than the rows of a small season. So where a commit writes many
+# small seasons, they share a bounded number of folders. A season always lies whole in one folder.
+_SHARED_FOLDER = f"concat('shared_', pmod(crc32({_OWN_FOLDER}), 64))"
+_LARGE_SEASON_MATCHES = 100
+_FEWEST_SHARING_SEASONS = 4
+
 BY_MATCH = ("match_id",)
 
 
@@ -40,7 +46,7 @@ class MatchStore(PublishedTables):
     def adopt(self, matches: str, lineups: str, events: str) -> None:
         """Make the store hold three existing Parquet tables. They are read in place and never changed.
 
-        The first load or withdrawal copies them into season folders. Later ones write only the seasons they touch.
+        The first load or withdrawal copies them into season folders. Later ones write only the folders they touch.
         """
         self.attach(
             {"matches": (matches, MATCHES.ddl), "lineups": (lineups, LINEUPS.ddl), "events": (events, EVENTS.ddl)}
@@ -77,7 +83,7 @@ class MatchStore(PublishedTables):
 
 def _by_season(tables: Tables, slices: Collection[str] | None = None) -> Changes:
     """The changes that write `tables` in place of the given season folders, by default of all."""
-    seasons = tables.matches.selectExpr("match_id", _SEASON).dropDuplicates(["match_id"])
+    seasons = _folder_per_match(tables.matches)
 
     def laid_out(name: str, rows: DataFrame) -> DataFrame:
         placed = _conformed(name, rows).join(seasons, "match_id", "left")
@@ -88,10 +94,21 @@ def _by_season(tables: Tables, slices: Collection[str] | None = None) -> Changes
     return {name: Rewrite(laid_out(name, rows), slices) for name, rows in tables._asdict().items()}
 
 
+def _folder_per_match(matches: DataFrame) -> DataFrame:
+    """Where each match is written, given all matches of its season. Computed once, as all three tables join it."""
+    placed = matches.selectExpr("match_id", f"{_OWN_FOLDER} AS own", f"{_SHARED_FOLDER} AS shared")
+    is_small = F.col("count") < _LARGE_SEASON_MATCHES
+    is_crowded = F.count_if(is_small).over(Window.partitionBy("shared")) >= _FEWEST_SHARING_SEASONS
+    folder = F.when(is_small & is_crowded, F.col("shared")).otherwise(F.col("own"))
+    seasons = placed.groupBy("own", "shared").count().select("own", folder.alias(SLICE))
+    return stage(placed.join(seasons, "own").select("match_id", SLICE).dropDuplicates(["match_id"]), "match-folders")
+
+
 def _conformed(name: str, rows: DataFrame) -> DataFrame:
     return _SPECS[name].conform(with_payload_fields(rows) if name == "events" else rows)
 
 
 def _folders_of(matches: DataFrame) -> set[str]:
-    """The names of the folders that may hold rows of `matches`: no more than the version file lists anyway."""
-    return {WHOLE, _NO_SEASON, *(row[0] for row in matches.selectExpr(_SEASON).distinct().collect())}
+    """The names of the folders that may hold rows of `matches`: for each season, its own and its shared one."""
+    folders = matches.selectExpr(f"explode(array({_OWN_FOLDER}, {_SHARED_FOLDER}))").distinct()
+    return {WHOLE, _NO_SEASON, *(row[0] for row in folders.collect())}

@@ -7,11 +7,12 @@ import uuid
 import pytest
 
 from pitchframe import MatchStore
-from pitchframe.functions.frames import small_table
+from pitchframe.functions.frames import small_table, union_all
 from pitchframe.plans import ingest as ingest_module
 from pitchframe.plans.ingest import ingest
 from pitchframe.plans.maintenance import withdraw_matches
 from pitchframe.plans.views import register_check_views
+from pitchframe.schema import EVENTS, LINEUPS, MATCHES, Tables
 from pitchframe.sources.raw_folder import read_raw_folder
 
 
@@ -86,6 +87,27 @@ def test_one_correction_parses_one_match_and_rewrites_one_season(feed, monkeypat
     assert seasons_of(before ^ feed.files()) == {"3"}
 
 
+def test_many_small_seasons_share_folders_and_a_change_rewrites_one(spark, tmp_path):
+    def tables(ids, idx: int) -> Tables:
+        rows = ids.selectExpr("id AS match_id", "1 AS competition_id", "least(id, 600) AS season_id", f"{idx} AS idx")
+        return Tables(*(spec.conform(union_all([rows, spec.empty(spark)])) for spec in (MATCHES, LINEUPS, EVENTS)))
+
+    store, expected = MatchStore(spark, str(tmp_path)), dict.fromkeys(range(1, 700), 0)
+    store.commit(store.replacing(tables(spark.range(1, 700), 0)))
+    for name in Tables._fields:
+        assert len(store.folders(name)) < 80 and "1_600" in store.folders(name)
+
+    for match_id, idx in (7, 1), (0, 2), (8, None):
+        before, changed = set(store.folders("events").values()), tables(spark.range(match_id, match_id + 1), idx or 0)
+        store.commit(store.replacing(changed) if idx else store.deleting(changed.matches))
+        assert len(before - set(store.folders("events").values())) == 1
+        expected[match_id] = idx
+    del expected[8]
+    assert sorted(store.table("events").select("match_id", "idx").collect()) == sorted(expected.items())
+    for rows in store.tables:
+        assert sorted(row.match_id for row in rows.collect()) == sorted(expected)
+
+
 def test_a_new_season_file_changes_only_the_matches_whose_listing_differs(feed):
     feed.list_season(1, {13: 0, 11: 0, 12: 4, 14: 0})
     feed.deliver(13, [1300])
