@@ -1,5 +1,8 @@
 """Typed columns for values that only an event's source payload holds."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +30,24 @@ def with_payload(events: DataFrame, *keys: str, only: Column | None = None) -> D
     return with_parsed_json(events, "payload", text, f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
 
 
+def _may_hold(names: list[str]) -> Column:
+    """False where raw_json cannot hold any of the named fields: it lacks their keys, and spells no letter by escape."""
+    text = F.col("raw_json")
+
+    def has_keys(name: str) -> Column:
+        key, path, *_ = _FIELDS[name]
+        outer, inner = f'"{key}"', f'"{path.split(".")[1]}"'
+        before, after = F.substring_index(text, outer, 1), F.substring_index(text, inner, -1)
+        return text.contains(outer) & (F.octet_length(before) + F.octet_length(after) < F.octet_length(text))
+
+    return reduce(or_, map(has_keys, names), text.contains("\\") & text.rlike(r"\\u00[5-7]"))
+
+
 def with_payload_fields(events: DataFrame, *names: str, only: Column | None = None) -> DataFrame:
     """Make sure that `events` has the named promoted columns, by default all four.
 
     Columns that the table already has cost nothing. The others are read from raw_json in a single parse, on the
-    rows where `only` holds. A value that is absent, null or malformed gives null.
+    rows where `only` holds and their keys occur. A value that is absent, null or malformed gives null.
     """
     wanted = {name: _FIELDS[name] for name in names or _FIELDS if name not in events.columns}
     if not wanted:
@@ -41,4 +57,5 @@ def with_payload_fields(events: DataFrame, *names: str, only: Column | None = No
         for name, (key, path, form, rule) in wanted.items()
     }
     keys = [key for key, *_ in wanted.values()]
+    only = _may_hold(list(wanted)) if only is None else only & _may_hold(list(wanted))
     return with_payload(events, *keys, only=only).withColumns(columns).drop("payload")

@@ -22,6 +22,9 @@ from pitchframe.workspace import stage, temporary_stages
 # The verdicts of the matches that a finished load has written, unless a gate held them back.
 WAS_WRITTEN = "status = 'loaded' AND NOT unchanged"
 
+# The table in which a stopped load keeps the parsed events of the good matches that it did not reach.
+_WAITING = "waiting_events"
+
 
 class LoadStopped(Exception):
     """A strict load met a bad match. The matches listed before it are in the store."""
@@ -87,11 +90,14 @@ class _Load:
             self._commit(records, verdicts, ~listed_after(obstacle) if obstacle else F.lit(True), obstacle is None)
 
     def resume(self) -> None:
-        """Load the matches after the one at which a strict run stopped. No other match's files are parsed again."""
+        """Load the matches after the one at which a strict run stopped, with the events that it parsed for them."""
         verdicts = self.store.read("verdicts")
         is_due = listed_after(_first_rejected(verdicts))
-        files = _files_of(self.landing, verdicts.where(WAS_WRITTEN).where(is_due))
-        self._commit(Records.of(files, self.xg_key), verdicts, is_due, finished=True)
+        records = Records.of(_files_of(self.landing, verdicts.where(WAS_WRITTEN).where(is_due)), self.xg_key)
+        if _WAITING in self.store:
+            records = records._replace(events=self.store.read(_WAITING))
+        with temporary_stages(self.store.spark):
+            self._commit(records, verdicts, is_due, finished=True)
 
     def _assess(self) -> Batch:
         def assess(landing: Landing) -> Batch:
@@ -122,6 +128,11 @@ class _Load:
         changes = changes | bookkeeping | self.store.replacing(incoming)
         if finished:
             changes["quarantine"] = Replace(verdicts.where(IS_REJECTED), BY_MATCH, keys_from="verdicts")
+            if _WAITING in self.store:
+                changes[_WAITING] = self.store.read(_WAITING).limit(0)
+        else:
+            not_reached = verdicts.where(WAS_WRITTEN).where(~is_due)
+            changes[_WAITING] = records.events.join(not_reached, "match_id", "left_semi")
         self.store.commit(changes, note={"batch": self.identity, "finished": finished})
 
 

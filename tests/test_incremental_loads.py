@@ -5,11 +5,12 @@ import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchframe import MatchStore
 from pitchframe.functions.frames import small_table, union_all
 from pitchframe.plans import ingest as ingest_module
-from pitchframe.plans.ingest import ingest
+from pitchframe.plans.ingest import LoadStopped, ingest
 from pitchframe.plans.maintenance import withdraw_matches
 from pitchframe.plans.views import register_check_views
 from pitchframe.schema import EVENTS, LINEUPS, MATCHES, Tables
@@ -125,6 +126,21 @@ def test_bad_corrections_are_quarantined_and_the_stored_rows_stay(feed):
     assert feed.sizes() == dict.fromkeys((11, 12, 21, 22, 31, 32), 1)
 
 
+def test_a_restart_reads_no_event_text_again(feed):
+    feed.deliver(11, [1100, 1101])
+    feed.write("events/21.json", "[")
+    feed.deliver(31, [3100, 3101, 3102])
+    landing = read_raw_folder(feed.spark, str(feed.raw))
+    with pytest.raises(LoadStopped, match="Match 21 "):
+        ingest(landing, feed.store, strict=True)
+    assert feed.sizes() == {11: 2, 12: 1, 21: 1, 22: 1, 31: 1, 32: 1}
+
+    feed.store = MatchStore(feed.spark, feed.store.root)
+    ingest(landing._replace(events=landing.events.withColumn("file_text", F.lit("[]"))), feed.store)
+    assert feed.sizes() == {11: 2, 12: 1, 21: 1, 22: 1, 31: 3, 32: 1}
+    assert feed.store.read("waiting_events").isEmpty()
+
+
 def test_reading_costs_the_same_after_many_loads(feed, capsys):
     def joins_and_files() -> tuple[int, int]:
         register_check_views(feed.store.tables).explain()
