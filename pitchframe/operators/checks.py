@@ -149,7 +149,7 @@ class Check(NamedTuple):
         return self.function(*(getattr(tables, table) for table in self.reads))
 
 
-# Summaries, scorecards and views are built from this list, so a new check needs only an entry here.
+# Summaries, scorecards and views are built from this list, so a new check needs only an entry and its columns here.
 CHECKS = (
     Check(1, goal_mismatch, ("matches", "events")),
     Check(2, events_after_red_card),
@@ -161,3 +161,26 @@ CHECKS = (
     Check(8, incomplete_shots),
 )
 EVENT_CHECKS = tuple(check for check in CHECKS if check.reads == ("events",))
+
+# All that the checks read of an event.
+CHECKED_EVENT_COLUMNS = (
+    "event_id",
+    "match_id",
+    "idx",
+    "period_no",
+    "ts_ms",
+    "clock_minute",
+    "event_type",
+    "team_id",
+    "player_id",
+    "x",
+    "y",
+    "end_x",
+    "end_y",
+    "related_events",
+    "pass_recipient_id",
+    "shot_outcome",
+    "shot_xg",
+    "card",
+    "replacement_id",
+)

@@ -121,6 +121,7 @@ class _Load:
         due = Batch(records, verdicts.where(is_due).where("NOT unchanged"))
         incoming, loading, changes = due.incoming(self.store.table("matches")), due.loaded_ids, {}
         if self.gate:
+            incoming = incoming._replace(matches=stage(incoming.matches, "candidates"))
             loading, changes = self.gate(incoming, self.store)
             incoming = keep_matches(incoming, loading)
         sources = match_sources(records.listings, self.landing, self.xg_key).join(loading, "match_id", "left_semi")

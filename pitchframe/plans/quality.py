@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pitchframe.functions.payload import with_payload_fields
+from pitchframe.operators.checks import CHECKED_EVENT_COLUMNS
 from pitchframe.operators.merge import keep_matches
 from pitchframe.operators.scorecards import (
     failing_rows,
@@ -70,17 +72,26 @@ def release_batch(landing: Landing, store: MatchStore, xg_key: str | None = None
 
 
 def _no_check_gets_worse(incoming: Tables, store: MatchStore) -> Release:
-    candidates = stage(incoming.matches, "candidates")
-    incoming, seasons = incoming._replace(matches=candidates), store.seasons_of(candidates)
-    stored = keep_matches(seasons, stage(seasons.matches.join(candidates, "match_id", "left_semi"), "known-candidates"))
+    candidates, seasons = incoming.matches, store.seasons_of(incoming.matches)
+    if "events" in store and "replacement_id" not in store.read("events").columns:
+        # Adopted tables lack this column, and the store would parse the payloads of all matches to supply it.
+        seasons = seasons._replace(events=seasons.events.drop("replacement_id"))
+    known = stage(seasons.matches.join(candidates, "match_id", "left_semi"), "known-candidates")
+    stored = _staged_for_checks(keep_matches(seasons, known)._replace(matches=known), "known-events")
     changes = failure_changes(failure_tallies(stored), failure_tallies(incoming), candidates)
     decisions = stage(release_decisions(changes, candidates), "decisions")
-    held_back = keep_matches(incoming, decisions.where("NOT released"))
+    held_back = _staged_for_checks(keep_matches(incoming, decisions.where("NOT released")), "held-back-events")
     evidence = {"held_back_matches": held_back.matches, "held_back_failures": failing_rows(held_back)}
     replaced = {name: Replace(rows, BY_MATCH, keys_from="release_decisions") for name, rows in evidence.items()}
     return Release(decisions.where("released"), replaced | {"release_decisions": decisions})
 
 
+def _staged_for_checks(tables: Tables, label: str) -> Tables:
+    """Cut some matches' events out of their source once, or every check would scan and filter all of that source."""
+    events = with_payload_fields(tables.events, "replacement_id").select(*CHECKED_EVENT_COLUMNS)
+    return tables._replace(events=stage(events, label))
+
+
 class Regression(NamedTuple):
     """Whether a batch leaves every match at most as faulty as it was, and what it changes per check."""
 
