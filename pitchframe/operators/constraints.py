@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
@@ -69,19 +69,32 @@ def type_violations(records: Records) -> DataFrame:
     return _column_faults(records, "malformed")
 
 
-def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
-    """The non-null values of `key` that occur more than once, with their count `n`."""
-    return rows.select(*key).dropna().groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
+def repeated_keys(rows: DataFrame, *key: str, aggregates: Sequence[Column] = ()) -> DataFrame:
+    """The non-null values of `key` that occur more than once, with their count `n` and any other `aggregates`."""
+    return rows.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("n"), *aggregates).where("n > 1")
+
+
+def _holders_of_repeated_ids(landed: DataFrame) -> DataFrame:
+    """The event ids that occur `n` times, more than once, with every match that holds them.
+
+    The count itself finds an id's lowest and highest match. Only ids that may have others are joined back to the
+    events, and where there are none, adaptive execution drops that scan.
+    """
+    ends = [F.min("match_id").alias("lowest"), F.max("match_id").alias("highest")]
+    repeated = stage(repeated_keys(landed, "event_id", aggregates=ends), "repeated-ids")
+    holders = repeated.selectExpr("explode(array(lowest, highest)) AS match_id", "event_id", "n")
+    widespread = repeated.where("n > 2 AND lowest < highest").select("event_id", "n")
+    return holders.union(salted_join(landed, widespread, ["event_id"], ["match_id", "pos"]).select(*holders.columns))
 
 
 def contested_event_ids(events: DataFrame, stored_events: DataFrame) -> DataFrame:
-    """Landed events whose id has other holders: once if `landed` events share it, once if a `stored` one does.
+    """Each landed match's event ids that have other holders: `landed` events, or a `stored` one. Rows may repeat.
 
     A match's own stored events are due to be replaced, and contest nothing. The landed events are read several
     times, so they should be staged.
     """
     landed = events.select("match_id", "event_id", "pos").dropna()
-    among_landed = salted_join(landed, repeated_keys(landed, "event_id"), ["event_id"], ["match_id", "pos"])
+    among_landed = _holders_of_repeated_ids(landed)
     owners = stored_events.selectExpr("event_id", "match_id AS owner")
     against_store = landed.join(owners, "event_id").where("owner <> match_id")
     return among_landed.selectExpr("match_id", "event_id", "n AS landed", "0 AS stored").union(

@@ -18,18 +18,25 @@ STATUSES = ("skipped", "no_lineups", "unreadable", "missing_value", "malformed_v
 IS_REJECTED = "status NOT IN ('skipped', 'loaded')"
 
 
-def record_faults(records: DataFrame, *keep: str) -> DataFrame:
-    """The faults that a file shows row by row: the `keep` columns with a status and, for a value, its column_name."""
-    faults = """inline(concat(
+def record_faults(records: DataFrame, *keep: str, every_file: bool = False) -> DataFrame:
+    """The faults that a file shows row by row: the `keep` columns with a status and, for a value, its column_name.
+
+    With `every_file`, a file that opens without a fault shows too, with a null status.
+    """
+    faults = """inline_outer(concat(
         IF(readable, array(), array(struct('unreadable', string(NULL) AS name))),
         transform(missing, name -> struct('missing_value', name AS name)),
         transform(malformed, name -> struct('malformed_value', name AS name))
     )) AS (status, column_name)"""
-    return records.where("NOT readable OR size(missing) > 0 OR size(malformed) > 0").selectExpr(*keep, faults)
+    is_faulty = "NOT readable OR size(missing) > 0 OR size(malformed) > 0"
+    return records.where(f"{is_faulty} OR {OPENS_FILE}" if every_file else is_faulty).selectExpr(*keep, faults)
 
 
 def _reasons(records: Records, stored_events: DataFrame) -> DataFrame:
-    """Everything that is wrong in the landed files, as match_id and a `reason` of status, table and column."""
+    """Everything that is wrong in the landed files, as match_id and a `reason` of status, table and column.
+
+    A reason without a status says only that the table's file is there, which spares a scan of its records.
+    """
     # Files of unlisted matches are never loaded, so their ids contest nobody's.
     listed_events = records.events.join(records.listed_ids, "match_id", "left_semi")
     repeats = {
@@ -38,7 +45,8 @@ def _reasons(records: Records, stored_events: DataFrame) -> DataFrame:
         ("events", "event_id"): contested_event_ids(listed_events, stored_events),
     }
     found = [
-        record_faults(rows, "match_id", f"'{table}' AS table_name") for table, rows in zip(Tables._fields, records)
+        record_faults(rows, "match_id", f"'{table}' AS table_name", every_file=True)
+        for table, rows in zip(Tables._fields, records)
     ]
     for (table, column), rows in repeats.items():
         labels = (f"'{table}' AS table_name", "'repeated_key' AS status", f"'{column}' AS column_name")
@@ -54,16 +62,15 @@ def load_verdicts(records: Records, stored_events: DataFrame) -> DataFrame:
     evidence = union_all(
         [
             records.listings.where("match_id IS NOT NULL").selectExpr("match_id", "struct(file_path, pos) AS place"),
-            records.players.where(OPENS_FILE).selectExpr("match_id", "true AS has_lineups"),
-            records.events.where(OPENS_FILE).selectExpr("match_id", "true AS has_events"),
             _reasons(records, stored_events),
         ]
     )
+    has_lineups, has_events = (f"bool_or(reason.table_name = '{table}')" for table in ("lineups", "events"))
     matches = evidence.groupBy("match_id").agg(
         F.expr("count(place) AS listings"),
         F.expr("min(place) AS first_listing"),
-        F.expr("IF(bool_or(has_events), IF(bool_or(has_lineups), 'loaded', 'no_lineups'), 'skipped') AS by_files"),
-        F.expr("sort_array(collect_set(reason)) AS reasons"),
+        F.expr(f"IF({has_events}, IF({has_lineups}, 'loaded', 'no_lineups'), 'skipped') AS by_files"),
+        F.expr("sort_array(collect_set(IF(reason.status IS NULL, NULL, reason))) AS reasons"),
     )
     applying = F.array_intersect(F.lit(list(STATUSES)), F.expr("array_append(reasons.status, by_files)"))
     return matches.where("listings > 0").select(

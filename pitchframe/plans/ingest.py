@@ -97,6 +97,7 @@ class _Load:
         if _WAITING in self.store:
             records = records._replace(events=self.store.read(_WAITING))
         with temporary_stages(self.store.spark):
+            records = records._replace(listings=stage(records.listings, "listings"))
             self._commit(records, verdicts, is_due, finished=True)
 
     def _assess(self) -> Batch:
@@ -125,6 +126,9 @@ class _Load:
             loading, changes = self.gate(incoming, self.store)
             incoming = keep_matches(incoming, loading)
         sources = match_sources(records.listings, self.landing, self.xg_key).join(loading, "match_id", "left_semi")
+        if "sources" in self.store:
+            # Replacing reads them twice: as rows, and as the keys to clear.
+            sources = stage(sources, "sources")
         bookkeeping = {"verdicts": verdicts, "sources": Replace(sources, BY_MATCH)}
         changes = changes | bookkeeping | self.store.replacing(incoming)
         if finished:

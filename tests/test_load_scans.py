@@ -1,14 +1,23 @@
 """How often a load scans its large inputs, and that odd rows fare the same for it. All files and rows are made up."""
 
+import json
 import re
+import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from pitchframe import DataFolder, MatchStore
+from pitchframe.functions.frames import small_table
+from pitchframe.operators.constraints import contested_event_ids
 from pitchframe.operators.scorecards import failing_rows
-from pitchframe.plans.quality import _staged_for_checks, release_batch
-from pitchframe.schema import Tables
+from pitchframe.operators.verdicts import assess_batch
+from pitchframe.plans import quality
+from pitchframe.plans.ingest import LoadStopped, ingest
+from pitchframe.plans.quality import release_batch
+from pitchframe.schema import DELIVERIES, EVENTS, Landing, Tables
+from pitchframe.workspace import stage
 from tests.support.dataset import assert_same, rows_of, run_sql
 
 PARSED_EVENTS = r"/events-\w+"
@@ -38,6 +47,29 @@ def adopted(data: DataFolder, root) -> MatchStore:
     return store
 
 
+def event(number: int, **fields) -> dict:
+    common = {"period": 1, "timestamp": "00:00:00", "minute": 0, "second": 0, "type": {"name": "Shot"}}
+    return common | {"id": str(uuid.UUID(int=number)), "index": number} | fields
+
+
+def landing_of(spark, events: dict[int, list | str | None], without_lineups=(), without_events=()) -> Landing:
+    """One season of the given matches, each with its events or the text of its file, and with empty lineups."""
+
+    def deliveries(texts: dict[str, list | str | None]):
+        texts = {path: json.dumps(text) if isinstance(text, list) else text for path, text in texts.items()}
+        rows = [(number, path, datetime(2024, 1, 1), text) for number, (path, text) in enumerate(texts.items())]
+        return small_table(spark, rows, DELIVERIES.ddl)
+
+    listing = {"competition": {"competition_id": 1}, "season": {"season_id": 1}, "match_date": "2024-01-01"}
+    for team_id, side in enumerate(("home", "away")):
+        listing |= {f"{side}_team": {f"{side}_team_id": team_id, f"{side}_team_name": side}, f"{side}_score": 0}
+    return Landing(
+        deliveries({"matches/1/1.json": [listing | {"match_id": m} for m in (*events, *without_events, None)]}),
+        deliveries({f"lineups/{m}.json": [] for m in (*events, *without_events) if m not in without_lineups}),
+        deliveries({f"events/{m}.json": text for m, text in events.items()}),
+    )
+
+
 def test_a_gate_checks_only_the_events_of_the_matches_in_question(spark, hostile, tmp_path, scans_of):
     data = DataFolder(spark, hostile.path)
     store = adopted(data, tmp_path)
@@ -55,4 +87,52 @@ def test_staged_events_fail_the_same_checks_with_nulls_and_copies(spark, hostile
     matches, lineups, events = DataFolder(spark, hostile.path).tables
     blanked = (f"IF(pmod(hash(event_id, '{name}'), 7) = 0, NULL, {name}) AS {name}" for name in events.columns)
     tables = Tables(matches, lineups, events.union(events.selectExpr(*blanked)))
-    assert_same(failing_rows(_staged_for_checks(tables, "odd-events")), rows_of(failing_rows(tables)))
+    assert_same(failing_rows(quality._staged_for_checks(tables, "odd-events")), rows_of(failing_rows(tables)))
+
+
+def test_verdicts_find_files_and_their_faults_in_the_same_scan(spark, scans_of):
+    stored = small_table(spark, [(str(uuid.UUID(int=9)), 9)], "event_id string, match_id bigint")
+    assess_batch(landing_of(spark, {1: [event(1)], 2: [event(1)], 3: [event(3)] * 3}), stored)
+    # The other scans are for repeated players, repeated idx values and contested ids.
+    assert (scans_of(PARSED_EVENTS), scans_of(r"/lineups-\w+")) == (5, 2)
+
+
+def test_a_stopped_load_and_its_restart_each_read_the_deliveries_once(spark, hostile, tmp_path, scans_of):
+    data = DataFolder(spark, hostile.path)
+    store = adopted(data, tmp_path)
+    with pytest.raises(LoadStopped):
+        ingest(data.landing, store, strict=True)
+    ingest(data.landing, store)
+    # Lineup deliveries are read for their text, and for the keys that say what a match was loaded from.
+    assert (scans_of("match_files.parquet"), scans_of("lineup_files.parquet")) == (2, 4)
+
+
+def test_a_file_counts_as_landed_whether_it_is_empty_broken_or_opens_with_a_fault(spark):
+    events = {1: [], 2: "[", 3: [event(30, id=None), event(31, id=None)], 4: None, 5: [event(50)], 6: [event(60)]}
+    landing = landing_of(spark, events, without_lineups=[5], without_events=[7])
+    verdicts = assess_batch(landing, EVENTS.empty(spark)).verdicts.collect()
+    assert {row.match_id: (row.status, row.reasons) for row in verdicts} == {
+        1: ("loaded", []),
+        2: ("unreadable", [("unreadable", "events", None)]),
+        3: ("missing_value", [("missing_value", "events", "event_id")]),
+        4: ("skipped", []),
+        5: ("no_lineups", []),
+        6: ("loaded", []),
+        7: ("skipped", []),
+    }
+
+
+@pytest.mark.parametrize("holders", [[1, 1], [1, 2], [1, 1, 1], [1, 1, 2], [1, 2, 3], [3, 1, 2, 2, 4]])
+def test_every_holder_of_a_repeated_event_id_is_found(spark, holders):
+    rows = [*((m, "shared", pos) for pos, m in enumerate(holders)), (None, "shared", 0), (8, None, 0), (9, None, 0)]
+    landed = small_table(spark, [*rows, (1, "own", 9)], "match_id bigint, event_id string, pos int")
+    found = contested_event_ids(landed, EVENTS.empty(spark)).collect()
+    assert set(found) == {(m, "shared", len(holders), 0) for m in holders}
+
+
+def test_ids_with_two_holders_are_not_looked_up_in_the_events_again(spark, capsys):
+    landed = stage(spark.range(100).selectExpr("id AS match_id", "string(id DIV 2) AS event_id", "0 AS pos"), "landed")
+    contested = contested_event_ids(landed, EVENTS.empty(spark))
+    assert {row.match_id for row in contested.collect()} == set(range(100))
+    contested.explain()
+    assert "pos#" not in capsys.readouterr().out.split("== Initial Plan ==")[0]
