@@ -87,6 +87,12 @@ def _holders_of_repeated_ids(landed: DataFrame) -> DataFrame:
     return holders.union(salted_join(landed, widespread, ["event_id"], ["match_id", "pos"]).select(*holders.columns))
 
 
+def taken_event_ids(events: DataFrame, stored_events: DataFrame) -> DataFrame:
+    """Landed events whose id the store holds for another match, its `owner`."""
+    owners = stored_events.selectExpr("event_id", "match_id AS owner")
+    return events.select("match_id", "event_id").join(owners, "event_id").where("owner <> match_id")
+
+
 def contested_event_ids(events: DataFrame, stored_events: DataFrame) -> DataFrame:
     """Each landed match's event ids that have other holders: `landed` events, or a `stored` one. Rows may repeat.
 
@@ -95,8 +101,7 @@ def contested_event_ids(events: DataFrame, stored_events: DataFrame) -> DataFram
     """
     landed = events.select("match_id", "event_id", "pos").dropna()
     among_landed = _holders_of_repeated_ids(landed)
-    owners = stored_events.selectExpr("event_id", "match_id AS owner")
-    against_store = landed.join(owners, "event_id").where("owner <> match_id")
+    against_store = taken_event_ids(landed, stored_events)
     return among_landed.selectExpr("match_id", "event_id", "n AS landed", "0 AS stored").union(
         against_store.selectExpr("match_id", "event_id", "1 AS landed", "1 AS stored")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.functions import values
-from pitchframe.functions.json_text import to_json_text
+from pitchframe.functions.json_text import guard_numbers, to_json_text
 from pitchframe.functions.paths import path_ids
 from pitchframe.functions.values import Reading
 from pitchframe.operators.documents import current_files, read_documents, spread_documents
@@ -203,6 +203,15 @@ def event_records(files: DataFrame, xg_key: str | None = None) -> DataFrame:
     return typed_events(spread_documents(files.withColumn("match_id", *path_ids("events"))), xg_key)
 
 
+def with_xg_key(events: DataFrame, xg_key: str) -> DataFrame:
+    """Event records as `xg_key` would have typed them. Only the payloads that mention a shot are parsed for it."""
+    payload, xg = F.col("raw_json"), _event_readings(xg_key)["shot_xg"]
+    documents = events.withColumn("doc", F.when(payload.contains('"shot"'), F.parse_json(guard_numbers(payload))))
+    others = F.array_remove("malformed", "shot_xg")
+    malformed = F.when(xg.given & xg.value.isNull(), F.array_append(others, "shot_xg")).otherwise(others)
+    return documents.withColumns({"shot_xg": xg.value, "malformed": malformed}).drop("doc")
+
+
 def flatten_matches(deliveries: DataFrame) -> DataFrame:
     """One typed row per listing in the current season files. Bad values become null and the row stays."""
     records = listing_records(current_files(deliveries, "matches"))

@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.frames import union_all
-from pitchframe.operators.constraints import AUDITED_EVENT_COLUMNS, Records, contested_event_ids, repeated_keys
+from pitchframe.operators.constraints import (
+    AUDITED_EVENT_COLUMNS,
+    Records,
+    contested_event_ids,
+    repeated_keys,
+    taken_event_ids,
+)
 from pitchframe.operators.documents import OPENS_FILE
 from pitchframe.operators.merge import updated_matches
+from pitchframe.operators.records import with_xg_key
 from pitchframe.schema import Landing, Tables
 from pitchframe.workspace import stage
 
@@ -72,10 +79,13 @@ def load_verdicts(records: Records, stored_events: DataFrame) -> DataFrame:
         F.expr(f"IF({has_events}, IF({has_lineups}, 'loaded', 'no_lineups'), 'skipped') AS by_files"),
         F.expr("sort_array(collect_set(IF(reason.status IS NULL, NULL, reason))) AS reasons"),
     )
+    return _decided(matches.where("listings > 0"))
+
+
+def _decided(matches: DataFrame) -> DataFrame:
+    """The verdicts on matches, given their `reasons` and the status that they have `by_files` being there or not."""
     applying = F.array_intersect(F.lit(list(STATUSES)), F.expr("array_append(reasons.status, by_files)"))
-    return matches.where("listings > 0").select(
-        "match_id", "listings", "first_listing", applying[0].alias("status"), "reasons"
-    )
+    return matches.select("match_id", "listings", "first_listing", applying[0].alias("status"), "reasons")
 
 
 class Batch(NamedTuple):
@@ -107,3 +117,22 @@ def assess_batch(
     """
     records = Records.staged(landing, [*AUDITED_EVENT_COLUMNS, *event_columns], xg_key)
     return Batch(records, stage(load_verdicts(records, stored_events), "verdicts"))
+
+
+def reassess_batch(batch: Batch, stored_events: DataFrame, xg_key: str) -> Batch:
+    """Decide for a store and an xG key on a batch that was assessed, payloads included, for an empty store.
+
+    Only shot_xg depends on the key, and only taken event ids on the store. All other reasons stand.
+    """
+    events = with_xg_key(batch.records.events, xg_key)
+    taken = taken_event_ids(events, stored_events)
+    faults = record_faults(events, "match_id").union(taken.selectExpr("match_id", "'repeated_key'", "'event_id'"))
+    reason = F.expr("struct(status, 'events' AS table_name, column_name)")
+    found = faults.groupBy("match_id").agg(F.collect_set(reason).alias("found"))
+    standing = "filter(reasons, reason -> NOT reason.column_name <=> 'shot_xg')"
+    revised = {
+        "reasons": F.expr(f"sort_array(array_union({standing}, coalesce(found, array())))"),
+        "by_files": F.expr("IF(status IN ('skipped', 'no_lineups'), status, 'loaded')"),
+    }
+    verdicts = _decided(batch.verdicts.join(found, "match_id", "left").withColumns(revised))
+    return Batch(batch.records._replace(events=events), stage(verdicts, "verdicts"))

@@ -1,6 +1,7 @@
 """The load: landed files into the match store, in one commit that writes only the seasons of changed matches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pitchframe.operators.documents import files_of_matches
 from pitchframe.operators.merge import keep_matches
 from pitchframe.operators.provenance import match_sources
 from pitchframe.operators.records import session_xg_key
-from pitchframe.operators.verdicts import IS_REJECTED, Batch, assess_batch
+from pitchframe.operators.verdicts import IS_REJECTED, Batch, assess_batch, reassess_batch
 from pitchframe.schema import PROMOTED_EVENTS, Landing, Tables
 from pitchframe.sources.published import Changes, Replace
 from pitchframe.sources.store import BY_MATCH, MatchStore
@@ -45,8 +46,30 @@ class Release(NamedTuple):
 Gate = Callable[[Tables, MatchStore], Release]
 
 
+class Parsed(NamedTuple):
+    """The files of `landing` as assessed for an empty store, with `xg_key`."""
+
+    landing: Landing
+    xg_key: str
+    batch: Batch
+
+
+@contextmanager
+def parsed_once(landing: Landing, xg_key: str) -> Iterator[Parsed]:
+    """Parse and audit the landed files for all loads inside the block. `xg_key` is that of the first of them."""
+    spark = landing.events.sparkSession
+    with temporary_stages(spark):
+        batch = assess_batch(landing, PROMOTED_EVENTS.empty(spark), PROMOTED_EVENTS.columns, xg_key)
+        yield Parsed(landing, xg_key, batch)
+
+
 def ingest(
-    landing: Landing, store: MatchStore, strict: bool = False, xg_key: str | None = None, gate: Gate | None = None
+    landing: Landing,
+    store: MatchStore,
+    strict: bool = False,
+    xg_key: str | None = None,
+    gate: Gate | None = None,
+    parsed: Parsed | None = None,
 ) -> DataFrame:
     """Load the current landed files into `store` and return the verdict on every listed match.
 
@@ -55,14 +78,17 @@ def ingest(
     and is listed with its reasons in the store's `quarantine` table. Each later batch tries it again.
 
     `xg_key` is the key of the provider's xG in a shot, by default the session's. Another key makes every match a
-    changed one. A `gate` sees the matches that would load and decides which of them do.
+    changed one. A `gate` sees the matches that would load and decides which of them do. Loads of the same files can
+    share what `parsed_once` has `parsed`, whatever their keys and stores.
 
     A `strict` load commits the matches listed before the first bad one and raises LoadStopped, also if a lenient load
     has set that match aside before. A lenient run of the same batch carries on with the verdicts of the first run, so
     the store ends as if nothing had stopped. Running a finished batch again changes nothing.
     """
+    if parsed and parsed.landing is not landing:
+        raise ValueError("The parsed files must be those of the landing that is loaded.")
     xg_key = session_xg_key(store.spark) if xg_key is None else xg_key
-    load = _Load(landing, store, xg_key, gate, [_identify(landing), xg_key, gate and gate.__qualname__])
+    load = _Load(landing, store, xg_key, gate, parsed, [_identify(landing), xg_key, gate and gate.__qualname__])
     if store.note.get("batch") != load.identity:
         load.start(strict)
     if strict and (obstacle := _first_rejected(store.read("verdicts"))):
@@ -80,6 +106,7 @@ class _Load:
     store: MatchStore
     xg_key: str
     gate: Gate | None
+    parsed: Parsed | None
     identity: list
 
     def start(self, strict: bool) -> None:
@@ -102,7 +129,11 @@ class _Load:
 
     def _assess(self) -> Batch:
         def assess(landing: Landing) -> Batch:
-            return assess_batch(landing, self.store.table("events"), PROMOTED_EVENTS.columns, self.xg_key)
+            if self.parsed is None:
+                return assess_batch(landing, self.store.table("events"), PROMOTED_EVENTS.columns, self.xg_key)
+            if self.parsed.xg_key == self.xg_key and "events" not in self.store:
+                return self.parsed.batch
+            return reassess_batch(self.parsed.batch, self.store.table("events"), self.xg_key)
 
         if "sources" not in self.store:
             records, verdicts = assess(self.landing)
@@ -115,7 +146,10 @@ class _Load:
         # The event ids of the files that are left out are in the store, so they still contest those of other matches.
         records, verdicts = assess(_files_of(self.landing, same, "left_anti"))
         verdicts = verdicts.join(same, "match_id", "left").fillna(False, ["unchanged"])
-        return Batch(records, verdicts.withColumn("status", F.expr("IF(unchanged, 'loaded', status)")))
+        verdicts = verdicts.withColumns(
+            {"status": F.expr("IF(unchanged, 'loaded', status)"), "reasons": F.expr("IF(unchanged, array(), reasons)")}
+        )
+        return Batch(records, stage(verdicts, "all-verdicts"))
 
     def _commit(self, records: Records, verdicts: DataFrame, is_due: Column, finished: bool) -> None:
         """Write the changed matches that are due, with the verdicts of the whole batch and how far it has come."""

@@ -10,7 +10,7 @@ from pitchframe.functions.payload import with_payload_fields
 from pitchframe.operators import merge
 from pitchframe.operators.verdicts import assess_batch
 from pitchframe.plans import end_to_end
-from pitchframe.plans.ingest import LoadStopped, ingest, listed_after
+from pitchframe.plans.ingest import LoadStopped, ingest, listed_after, parsed_once
 from pitchframe.plans.maintenance import reset_store, withdraw_matches
 from pitchframe.plans.quality import release_batch
 from pitchframe.schema import EVENTS, PROMOTED_COLUMNS
@@ -95,10 +95,11 @@ def ingest_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_xg_coverage(spark: SparkSession, data_dir: str, xg_keys: Sequence[str] = ("xg", "provider_xg")) -> DataFrame:
     """Load the same files with one xG key after another, and report each match's shots without xG after each run."""
     landing, store, reports = DataFolder(spark, data_dir).landing, _empty_store(spark), []
-    for run_no, xg_key in enumerate(xg_keys, start=1):
-        ingest(landing, store, xg_key=xg_key)
-        coverage = merge.xg_coverage(store.table("matches"), store.table("events"))
-        reports.append(coverage.select(F.lit(run_no).alias("run_no"), "*"))
+    with parsed_once(landing, xg_keys[0]) as parsed:
+        for run_no, xg_key in enumerate(xg_keys, start=1):
+            ingest(landing, store, xg_key=xg_key, parsed=parsed)
+            coverage = merge.xg_coverage(store.table("matches"), store.table("events"))
+            reports.append(coverage.select(F.lit(run_no).alias("run_no"), "*"))
     return union_all(reports)
 
 

@@ -9,7 +9,7 @@ from pitchframe.functions.payload import with_payload_fields
 from pitchframe.operators.merge import delete_matches
 from pitchframe.schema import EVENTS, LINEUPS, MATCHES, PROMOTED_EVENTS, Tables
 from pitchframe.sources.published import SLICE, WHOLE, Changes, PublishedTables, Rewrite
-from pitchframe.workspace import checkpoint, stage
+from pitchframe.workspace import stage
 
 _SPECS = {spec.name: spec for spec in (MATCHES, LINEUPS, PROMOTED_EVENTS)}
 
@@ -64,11 +64,13 @@ class MatchStore(PublishedTables):
 
     def replacing(self, incoming: Tables) -> Changes:
         """The changes that give each incoming match exactly its incoming rows."""
-        incoming = incoming._replace(matches=checkpoint(incoming.matches))
+        incoming = incoming._replace(matches=stage(incoming.matches, "incoming-matches"))
         if "matches" not in self:
             return _by_season(incoming)
         touched = _folders_of(incoming.matches)
-        kept = delete_matches(self._in_folders(touched), incoming.matches)
+        # A folder all of whose matches are replaced has no rows to keep, so it is not read.
+        staying = _folders_of(self.table("matches", touched).join(incoming.matches, "match_id", "left_anti"))
+        kept = delete_matches(self._in_folders(touched & staying), incoming.matches)
         merged = (old.union(_conformed(name, new)) for name, old, new in zip(Tables._fields, kept, incoming))
         return _by_season(Tables(*merged), touched)
 

@@ -2,6 +2,7 @@
 
 import json
 import re
+import shutil
 import uuid
 from datetime import datetime
 
@@ -9,14 +10,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pitchframe import DataFolder, MatchStore
-from pitchframe.functions.frames import small_table
+from pitchframe.functions.frames import small_table, union_all
+from pitchframe.operators import constraints
 from pitchframe.operators.constraints import contested_event_ids
 from pitchframe.operators.scorecards import failing_rows
 from pitchframe.operators.verdicts import assess_batch
 from pitchframe.plans import quality
-from pitchframe.plans.ingest import LoadStopped, ingest
+from pitchframe.plans.ingest import LoadStopped, ingest, parsed_once
 from pitchframe.plans.quality import release_batch
-from pitchframe.schema import DELIVERIES, EVENTS, Landing, Tables
+from pitchframe.queries.loading import load_xg_coverage
+from pitchframe.schema import DELIVERIES, EVENTS, LINEUPS, MATCHES, Landing, Tables
 from pitchframe.workspace import stage
 from tests.support.dataset import assert_same, rows_of, run_sql
 
@@ -32,10 +35,10 @@ def scans_of(monkeypatch, capsys):
         written.append(writer._df)
         parquet(writer, path)
 
-    def count(ending: str) -> int:
+    def count(ending: str, column: str = "") -> int:
         for rows in written:
             rows.explain("formatted")
-        return len(re.findall(rf"Location: .*{ending}\]", capsys.readouterr().out))
+        return len(re.findall(rf"Location: .*{ending}\]\n(?:.*\n)?ReadSchema: .*{column}", capsys.readouterr().out))
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return count
@@ -136,3 +139,56 @@ def test_ids_with_two_holders_are_not_looked_up_in_the_events_again(spark, capsy
     assert {row.match_id for row in contested.collect()} == set(range(100))
     contested.explain()
     assert "pos#" not in capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def test_loads_with_two_xg_keys_parse_the_files_once(spark, hostile, scans_of):
+    assert {row.run_no for row in load_xg_coverage(spark, hostile.path).collect()} == {1, 2}
+    # One parse of the event files has two branches, of which each file takes one by its size.
+    assert (scans_of("event_files.parquet", "file_text"), scans_of("lineup_files.parquet", "file_text")) == (2, 1)
+
+
+def test_a_shared_parse_loads_odd_shots_like_a_fresh_one(spark, tmp_path):
+    shots = [
+        '"shot": {"a": "bad", "b": 0.25}',
+        '"shot": {"a": 0.5, "b": "bad"}',
+        '"shot": {"a": 0.5, "B": 0.1, "b": null}',
+        '"shot": {"b": 0.1, "b": "0.2"}',
+        '"shot": {"b": 1.234549999999999999999999e-1}',
+        '"shot": {"b": 0.12345499999999999999999999999999999999999999}',
+        '"shot": {"b": 0.000000100}',
+        '"shot": {"b": 10.0}',
+        '"shot": {"b": [0.1]}',
+        r'"sh\u006ft": {"b": 0.3}',
+        '"shot": "b", "pass": {"shot": {"b": "bad"}}',
+        '"shot": {"a": "bad"}, "minute": "bad", "id": null',
+    ]
+    files = {m: f"[{json.dumps(event(m))[:-1]}, {shot}}}]" for m, shot in enumerate(shots)}
+    earlier = {20: [event(20)], 21: [event(21)]}
+    odd = {22: [event(20)], 23: [event(21)], 24: [event(24)] * 2, 25: [], 26: "[", 27: None, 28: [event(28)]}
+    landing = landing_of(spark, {20: earlier[20]} | files | odd, without_lineups=[28], without_events=[29])
+
+    ingest(landing_of(spark, earlier), MatchStore(spark, str(tmp_path / "fresh")), xg_key="b")
+    shutil.copytree(tmp_path / "fresh", tmp_path / "shared")
+    fresh, shared = (MatchStore(spark, str(tmp_path / name)) for name in ("fresh", "shared"))
+    assert ingest(landing, fresh, xg_key="b").where("unchanged").count() == 1
+    with parsed_once(landing, "a") as parsed:
+        ingest(landing, shared, xg_key="b", parsed=parsed)
+        with pytest.raises(ValueError, match="landing"):
+            ingest(landing_of(spark, earlier), shared, parsed=parsed)
+    assert shared.table("events").where("shot_xg IS NOT NULL").count() == 6
+    for name in (*Tables._fields, "verdicts", "quarantine", "sources"):
+        assert_same(shared.read(name), rows_of(fresh.read(name)))
+
+
+def test_a_season_whose_matches_are_all_replaced_is_not_read(spark, tmp_path):
+    def tables(ids, idx: int) -> Tables:
+        rows = ids.selectExpr("id AS match_id", "1 AS competition_id", "id DIV 2 AS season_id", f"{idx} AS idx")
+        return Tables(*(spec.conform(union_all([rows, spec.empty(spark)])) for spec in (MATCHES, LINEUPS, EVENTS)))
+
+    # Match 4 has lineups and events, but no row of its own.
+    store = MatchStore(spark, str(tmp_path))
+    store.commit(tables(spark.range(5), 0)._replace(matches=tables(spark.range(4), 0).matches)._asdict())
+    changes = store.replacing(tables(spark.range(3), 1))
+    assert set(re.findall(r"slice=(\w+)", " ".join(changes["events"].rows.inputFiles()))) == {"1_1", "none"}
+    store.commit(changes)
+    assert sorted(store.table("events").select("match_id", "idx").collect()) == [(0, 1), (1, 1), (2, 1), (3, 0), (4, 0)]
